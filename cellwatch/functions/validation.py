@@ -53,110 +53,107 @@ def _finite(x: Column) -> Column:
 def parse_stage(messages: DataFrame) -> DataFrame:
     """Stage 1: decode and parse once; adds ``_v`` (variant) and ``_parse_error``."""
     text = F.col("payload").cast("string")
-    utf8 = F.is_valid_utf8(text)
-    parsed = F.when(utf8, F.try_parse_json(text))
-    df = messages.withColumn("_utf8", utf8).withColumn("_v", parsed)
-    root_type = F.schema_of_variant(F.col("_v"))
-    df = df.withColumn("_root", root_type)
-    is_object = F.col("_root").startswith("OBJECT<")
+    df = messages.withColumn("_utf8", F.is_valid_utf8(text))
+    df = df.withColumn("_v", F.when(F.col("_utf8"), F.try_parse_json(text)))
+    # A parsed document is an object exactly when its text starts with "{".
     # try_parse_json accepts trailing text after a complete value; strict
-    # JSON does not, so an object must also end the (whitespace-trimmed) text.
-    closes = F.expr(f"endswith(trim(TRAILING '{_JSON_WS}' FROM cast(payload as string)), '}}')")
+    # JSON does not, so an object must also end its (trimmed) text.
+    trimmed = F.expr(f"trim(BOTH '{_JSON_WS}' FROM cast(payload as string))")
+    df = df.withColumn("_trim", F.when(F.col("_v").isNotNull(), trimmed))
+    is_object = F.col("_trim").startswith("{")
+    closes = F.col("_trim").endswith("}")
     parse_error = (
         F.when(~F.col("_utf8"), F.lit("invalid json: bytes are not valid UTF-8"))
         .when(F.col("_v").isNull(), F.lit("invalid json: not a complete JSON document"))
         .when(is_object & ~closes, F.lit("invalid json: extra data after the object"))
-    )
-    not_object = F.when(parse_error.isNull() & ~is_object, F.lit("payload is not an object"))
-    return (df.withColumn("_parse_error", F.coalesce(parse_error, not_object))
-              .withColumn("_is_object", parse_error.isNull() & is_object))
+        .when(~is_object, F.lit("payload is not an object")))
+    return df.withColumn("_parse_error", parse_error) \
+             .withColumn("_is_object", F.col("_parse_error").isNull()) \
+             .drop("_utf8", "_trim")
 
 
-def _field(name: str) -> Column:
-    return F.expr(f"variant_get(_v, '$.{name}')")
+def _get(f: str, type_name: str) -> Column:
+    return F.try_variant_get(F.col("_v"), f"$.{f}", type_name)
 
 
 def typed_stage(df: DataFrame) -> DataFrame:
     """Stages 2-3: presence, then typing of the 13 fields.
 
-    Adds one ``_t_<field>`` type name per field, the typed values under their
-    wire names (``timestamp`` becomes ``event_ts``), and ``_missing`` /
-    ``_type_error`` / ``_type_class``.
+    Built as successive projections so every variant lookup runs once per
+    row: field types, then raw extractions, then typed values, then errors.
+    Adds the typed values under their wire names (``timestamp`` becomes
+    ``event_ts``) and ``_missing`` / ``_type_error`` / ``_type_class``.
     """
     obj = F.col("_is_object")
-    types = {f: F.when(obj, F.schema_of_variant(_field(f))) for f in WIRE_FIELDS}
-    df = df.withColumns({f"_t_{f}": t for f, t in types.items()})
+    df = df.withColumns({f"_t_{f}": F.when(obj, F.schema_of_variant(F.expr(f"variant_get(_v, '$.{f}')")))
+                         for f in WIRE_FIELDS})
     t = {f: F.col(f"_t_{f}") for f in WIRE_FIELDS}
 
-    # Stage 2: absent (NULL type) or JSON null (VOID).
-    absent = {f: t[f].isNull() | (t[f] == "VOID") for f in WIRE_FIELDS}
-    missing = F.concat_ws(", ", *[F.when(absent[f], F.lit(f)) for f in WIRE_FIELDS])
-
-    def as_string(f: str) -> Column:
-        return F.when(t[f] == "STRING", F.try_variant_get(F.col("_v"), f"$.{f}", "string"))
-
-    values: dict[str, Column] = {}
-    errors: dict[str, Column] = {}
+    # Raw text of every field in one variant-to-struct cast: a JSON string
+    # gives its value, a number its exact decimal text.  Should the cast
+    # fail as a whole (a nested object in some field), fall back to one
+    # lookup per field for that row only.
+    struct_type = "struct<" + ",".join(f"`{f}`:string" for f in WIRE_FIELDS) + ">"
+    df = df.withColumn("_raw", F.when(obj, F.try_variant_get(F.col("_v"), "$", struct_type)))
+    raw_text = {f: F.when(F.col("_raw").isNotNull(), F.col(f"_raw.{f}"))
+                    .otherwise(F.when(obj, _get(f, "string"))) for f in WIRE_FIELDS}
+    is_str = {f: t[f] == "STRING" for f in WIRE_FIELDS}
+    is_num = {f: _is_number_type(t[f]) for f in WIRE_FIELDS}
+    df = df.withColumns({f"_r_{f}": raw_text[f] for f in WIRE_FIELDS}).drop("_raw")
+    r = {f: F.col(f"_r_{f}") for f in WIRE_FIELDS}
+    sv = {f: F.when(is_str[f], r[f]) for f in WIRE_FIELDS}
+
+    # Typed values from the raw text.
+    au, t_au = r["active_users"], t["active_users"]
+    au_float = F.when(t_au.isin(*_FLOAT_TYPES), au.try_cast("double"))
+    users = (F.when(t_au.isin(*_INTEGER_TYPES) | (t_au.startswith("DECIMAL") & t_au.endswith(",0)")),
+                    au.try_cast("decimal(38,0)"))
+              .when(t_au.isin(*_FLOAT_TYPES),
+                    F.when(_finite(au_float) & (au_float == F.floor(au_float)) & (F.abs(au_float) < F.lit(1e15)),
+                           au_float).cast("decimal(38,0)"))
+              .when(is_str["active_users"] & au.rlike(_INT_TEXT) & (F.length(au) <= 20),
+                    au.try_cast("decimal(38,0)")))
+    typed = {
+        "_users": users,
+        "_ts_text": F.when(is_str["timestamp"] & r["timestamp"].rlike(_ISO_TS), r["timestamp"]).try_cast("timestamp"),
+        "_secs": F.when(is_num["timestamp"], r["timestamp"].try_cast("decimal(38,6)")),
+        **{f"_m_{f}": F.when(is_num[f], r[f].try_cast("double"))
+                       .when(is_str[f] & r[f].rlike(_NUM_TEXT), F.trim(r[f]).try_cast("double"))
+           for f in MEASURE_FIELDS},
+    }
+    df = df.withColumns(typed)
+    secs = F.col("_secs")
+    ts_num = F.when(F.abs(secs) < F.lit(2.5e11), F.timestamp_micros((secs * F.lit(1_000_000)).cast("bigint")))
+    users_ok = F.col("_users").between(INT_MIN, INT_MAX)
+    values = {
+        "timestamp": F.coalesce(F.col("_ts_text"), ts_num),
+        "active_users": F.when(users_ok, F.col("_users").cast("int")),
+        **{f: sv[f] for f in ("site_id", "cell_id", "region", "technology", "network_status")},
+        **{f: F.when(_finite(F.col(f"_m_{f}")), F.col(f"_m_{f}")) for f in MEASURE_FIELDS},
+    }
+    out = {("event_ts" if f == "timestamp" else f): values[f] for f in WIRE_FIELDS}
+    df = df.withColumns(out)
 
+    # Stage 2: absent (NULL type) or JSON null (VOID).
+    missing = F.concat_ws(", ", *[F.when(t[f].isNull() | (t[f] == "VOID"), F.lit(f)) for f in WIRE_FIELDS])
+    c = F.col
+    errors = {
+        "timestamp": F.when(c("event_ts").isNull(), F.lit("timestamp: not an ISO 8601 time or Unix seconds")),
+        "active_users": F.when(c("active_users").isNull(), F.lit("active_users: not a valid integer")),
+    }
     for f in ("site_id", "cell_id", "region"):
-        s = as_string(f)
-        values[f] = s
-        errors[f] = F.when(s.isNull() | (F.length(s) == 0), F.lit(f"{f}: not a non-empty string"))
+        errors[f] = F.when(c(f).isNull() | (F.length(c(f)) == 0), F.lit(f"{f}: not a non-empty string"))
     for f in ("technology", "network_status"):
-        s = as_string(f)
-        values[f] = s
-        errors[f] = F.when(s.isNull(), F.lit(f"{f}: not a string"))
-
-    # active_users: integer, integral number, or integer text, within int range.
-    u_int = F.when(t["active_users"].isin(*_INTEGER_TYPES),
-                   F.try_variant_get(F.col("_v"), "$.active_users", "bigint"))
-    u_dec = F.when(t["active_users"].startswith("DECIMAL") & t["active_users"].endswith(",0)"),
-                   F.try_variant_get(F.col("_v"), "$.active_users", "decimal(38,0)"))
-    u_dbl_raw = F.when(t["active_users"].isin(*_FLOAT_TYPES),
-                       F.try_variant_get(F.col("_v"), "$.active_users", "double"))
-    u_dbl = F.when(_finite(u_dbl_raw) & (u_dbl_raw == F.floor(u_dbl_raw))
-                   & (F.abs(u_dbl_raw) < F.lit(1e15)), u_dbl_raw)
-    u_txt_raw = as_string("active_users")
-    u_txt = F.when(u_txt_raw.rlike(_INT_TEXT) & (F.length(u_txt_raw) <= 20),
-                   F.expr("try_cast(variant_get(_v, '$.active_users', 'string') as decimal(38,0))"))
-    users_any = F.coalesce(u_int.cast("decimal(38,0)"), u_dec, u_dbl.cast("decimal(38,0)"), u_txt)
-    users_ok = users_any.isNotNull() & users_any.between(INT_MIN, INT_MAX)
-    values["active_users"] = F.when(users_ok, users_any.cast("int"))
-    errors["active_users"] = F.when(~users_ok, F.lit("active_users: not a valid integer"))
-
-    # Measures: finite numbers or numeric text parsed to the nearest double.
+        errors[f] = F.when(c(f).isNull(), F.lit(f"{f}: not a string"))
     for f in MEASURE_FIELDS:
-        num = F.when(_is_number_type(t[f]), F.try_variant_get(F.col("_v"), f"$.{f}", "double"))
-        txt_raw = as_string(f)
-        txt = F.when(txt_raw.rlike(_NUM_TEXT), F.expr(f"try_cast(trim(variant_get(_v, '$.{f}', 'string')) as double)"))
-        val = F.coalesce(num, txt)
-        ok = _finite(val)
-        values[f] = F.when(ok, val)
-        errors[f] = F.when(~ok, F.lit(f"{f}: not a finite number"))
-
-    # timestamp: ISO 8601 text (naive = UTC) or Unix seconds as a number.
-    ts_txt = as_string("timestamp")
-    ts_from_text = F.when(ts_txt.rlike(_ISO_TS),
-                          F.expr("try_cast(variant_get(_v, '$.timestamp', 'string') as timestamp)"))
-    secs = F.when(_is_number_type(t["timestamp"]),
-                  F.try_variant_get(F.col("_v"), "$.timestamp", "decimal(38,6)"))
-    ts_from_num = F.when(secs.isNotNull() & (F.abs(secs) < F.lit(2.5e11)),
-                         F.timestamp_micros((secs * F.lit(1_000_000)).cast("bigint")))
-    values["timestamp"] = F.coalesce(ts_from_text, ts_from_num)
-    errors["timestamp"] = F.when(values["timestamp"].isNull(),
-                                 F.lit("timestamp: not an ISO 8601 time or Unix seconds"))
-
-    type_error = F.coalesce(*[errors[f] for f in WIRE_FIELDS])
+        errors[f] = F.when(c(f).isNull(), F.lit(f"{f}: not a finite number"))
     # A type error in signal strength is classed as a range failure.
-    type_class = F.when(errors["signal_strength_dbm"].isNotNull(), F.lit("range_fail")) \
-                  .otherwise(F.lit("schema_fail"))
-    out = {("event_ts" if f == "timestamp" else f): values[f] for f in WIRE_FIELDS}
+    type_class = F.when(c("signal_strength_dbm").isNull(), F.lit("range_fail")).otherwise(F.lit("schema_fail"))
     return df.withColumns({
-        **out,
         "_missing": F.when(obj & (missing != ""), missing),
-        "_type_error": type_error,
+        "_type_error": F.coalesce(*[errors[f] for f in WIRE_FIELDS]),
         "_type_class": type_class,
-        "_payload_cell_id": as_string("cell_id"),
+        "_payload_cell_id": sv["cell_id"],
     })
 
 
@@ -194,8 +191,9 @@ def time_error(now: Column, max_future_s: int = MAX_FUTURE_SECONDS,
 def classify(df: DataFrame, now: Column, max_future_s: int = MAX_FUTURE_SECONDS,
              max_age_s: int = MAX_AGE_SECONDS) -> DataFrame:
     """Stages 1-5: ``_pre_class`` / ``_pre_reason`` of the first failing stage."""
-    rng = range_errors()
-    tim = time_error(now, max_future_s, max_age_s)
+    df = df.withColumns({"_range_error": range_errors(),
+                         "_time_error": time_error(now, max_future_s, max_age_s)})
+    rng, tim = F.col("_range_error"), F.col("_time_error")
     cls = (F.when(F.col("_parse_error").isNotNull(), F.lit("schema_fail"))
             .when(F.col("_missing").isNotNull(), F.lit("missing_field"))
             .when(F.col("_type_error").isNotNull(), F.col("_type_class"))

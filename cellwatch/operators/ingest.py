@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import validation as V
-from ..plans.strategy import checked_broadcast
+from ..plans.strategy import checked_broadcast, spread
 from ..schemas import WIRE_FIELDS
 
 SOURCE_POSITION = ("kafka_partition", "kafka_offset")
@@ -43,7 +43,7 @@ def validated_messages(
     ``payload_cell_id`` (the payload's cell id when it is text).  Copies of a
     re-read message stay as separate rows here.
     """
-    df = V.parse_stage(messages)
+    df = V.parse_stage(spread(messages))
     df = V.typed_stage(df)
     df = V.classify(df, F.col("kafka_ts"), max_future_s, max_age_s)
     df = df.join(known_cells(cells), on="cell_id", how="left")

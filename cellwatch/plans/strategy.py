@@ -24,3 +24,18 @@ def checked_broadcast(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -
 def time_bucket(ts_col: str, seconds: int):
     """Integer bucket of a timestamp: whole ``seconds``-wide slices since the epoch."""
     return F.floor(F.unix_micros(F.col(ts_col)) / F.lit(seconds * 1_000_000)).cast("bigint")
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin an under-partitioned scan over the cluster's task slots.
+
+    A feed delivered as one large Parquet row group is read by one task;
+    the per-row work after it (JSON parsing, typing) would then run on one
+    core.  Only when the scan has fewer partitions than the default
+    parallelism is it redistributed; a scan of many files is left as is, so
+    at scale no extra shuffle is added.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
