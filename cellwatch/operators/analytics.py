@@ -13,12 +13,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..plans.strategy import checked_broadcast
+from ..reference_sql import with_ctes
 
 LIST_LIMIT, LIST_LIMIT_CAP = 50, 200
 SCOPE_COLUMNS = ("cell_id", "event_ts", "site_id", "region", "technology", "active_users",
                  "throughput_mbps", "latency_ms", "packet_loss_pct", "network_status")
 
 
+def round_half_up(col, digits: int) -> Column:
+    """Round to ``digits`` decimals, half away from zero on the value's decimal form.
+
+    The double is first taken to 9 decimals, so float noise from a mean or
+    an interpolation (237.64999999999998 for 237.65) does not decide a tie.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.round(c.cast("decimal(38,9)"), digits).cast("double")
+
+
 def ts(value) -> Column:
     """A timestamp column from a ``datetime`` or ISO text (``Z`` or an offset)."""
     if isinstance(value, Column):
@@ -107,8 +118,8 @@ def worst_cells_p95(hourly: DataFrame, t0, t1, regions=None, technologies=None,
         cond = cond & F.col("technology").isin(list(technologies))
     return (hourly.filter(cond)
             .select("cell_id", "hour_ts", "region", "technology",
-                    F.round("p95_latency_ms", 1).alias("p95_latency_ms"),
-                    F.round("avg_packet_loss_pct", 2).alias("avg_packet_loss_pct"),
+                    round_half_up("p95_latency_ms", 1).alias("p95_latency_ms"),
+                    round_half_up("avg_packet_loss_pct", 2).alias("avg_packet_loss_pct"),
                     "max_active_users", "anomaly_count")
             .orderBy(F.desc_nulls_last("p95_latency_ms"), "cell_id", "hour_ts")
             .limit(limit))
@@ -119,7 +130,7 @@ def top_latency_cells(clean: DataFrame, as_of, hours: float = 6, limit: int = 10
     g = (clean.filter(F.col("event_ts") > ts(since))
          .groupBy("cell_id", "region", "technology").agg(F.avg("latency_ms").alias("_m")))
     return (g.orderBy(F.desc("_m"), "cell_id", "region", "technology").limit(limit)
-            .select("cell_id", "region", "technology", F.round("_m", 2).alias("avg_latency_ms")))
+            .select("cell_id", "region", "technology", round_half_up("_m", 2).alias("avg_latency_ms")))
 
 
 def top_loss_sites(clean: DataFrame, as_of, hours: float = 6, limit: int = 10) -> DataFrame:
@@ -127,7 +138,7 @@ def top_loss_sites(clean: DataFrame, as_of, hours: float = 6, limit: int = 10) -
     g = (clean.filter(F.col("event_ts") > ts(since))
          .groupBy("site_id", "region").agg(F.avg("packet_loss_pct").alias("_m")))
     return (g.orderBy(F.desc("_m"), "site_id", "region").limit(limit)
-            .select("site_id", "region", F.round("_m", 3).alias("avg_packet_loss_pct")))
+            .select("site_id", "region", round_half_up("_m", 3).alias("avg_packet_loss_pct")))
 
 
 def anomalies_by_region(scores: DataFrame, clean: DataFrame) -> DataFrame:
@@ -145,7 +156,7 @@ def anomalies_by_region(scores: DataFrame, clean: DataFrame) -> DataFrame:
 
 def throughput_by_technology(clean: DataFrame) -> DataFrame:
     return (clean.groupBy("technology")
-            .agg(F.round(F.avg("throughput_mbps"), 1).alias("avg_throughput_mbps"),
+            .agg(round_half_up(F.avg("throughput_mbps"), 1).alias("avg_throughput_mbps"),
                  F.count(F.lit(1)).alias("samples"))
             .orderBy("technology"))
 
@@ -165,7 +176,7 @@ def load_bucket(users: Column, low: int = 0, high: int = 1200, buckets: int = 8)
 
 def latency_by_load_bucket(clean: DataFrame) -> DataFrame:
     return (clean.groupBy(load_bucket(F.col("active_users")).alias("bucket"))
-            .agg(F.round(F.avg("latency_ms"), 1).alias("avg_latency_ms"),
+            .agg(round_half_up(F.avg("latency_ms"), 1).alias("avg_latency_ms"),
                  F.count(F.lit(1)).alias("samples"))
             .orderBy("bucket"))
 
@@ -272,9 +283,6 @@ def kpi_status_bands(values: DataFrame) -> DataFrame:
     return out
 
 
-def dec(name: str) -> Column:
-    """A double as a decimal, so rounding is half away from zero on its decimal value."""
-    return F.col(name).cast("decimal(38,12)")
 
 
 def network_health(clean: DataFrame, alerts: DataFrame, as_of, minutes: int = 15) -> DataFrame:
@@ -289,11 +297,101 @@ def network_health(clean: DataFrame, alerts: DataFrame, as_of, minutes: int = 15
         F.avg("packet_loss_pct").alias("_loss"))
     kpis = kpis.select(
         "active_cells",
-        F.round(dec("_up"), 1).cast("double").alias("health_pct"),
-        F.round(dec("_lat"), 1).cast("double").alias("avg_latency_ms"),
-        F.round(dec("_thr"), 1).cast("double").alias("avg_throughput_mbps"),
-        F.round(dec("_loss"), 2).cast("double").alias("avg_packet_loss_pct"))
+        round_half_up("_up", 1).alias("health_pct"),
+        round_half_up("_lat", 1).alias("avg_latency_ms"),
+        round_half_up("_thr", 1).alias("avg_throughput_mbps"),
+        round_half_up("_loss", 2).alias("avg_packet_loss_pct"))
     n_alerts = alerts.filter(F.col("event_ts") > since).agg(F.count(F.lit(1)).alias("active_alerts"))
     # Both sides are single-row aggregates; join them on a constant key.
     return kpis.withColumn("_one", F.lit(1)).join(n_alerts.withColumn("_one", F.lit(1)), "_one") \
                .drop("_one")
+
+
+# ---- reference statements (DuckDB) at the default scope, used by the tests ----
+_T0, _T1 = "TIMESTAMP '2026-03-02 12:00:00'", "TIMESTAMP '2026-03-03 00:00:00'"
+_SCOPE = f"SELECT * FROM clean WHERE event_ts BETWEEN {_T0} AND {_T1}"
+
+
+def _r(x: str, n: int) -> str:
+    return f"CAST(round(CAST({x} AS DECIMAL(38, 9)), {n}) AS DOUBLE)"
+
+
+SCOPE_FILTER_SQL = with_ctes(f"""
+SELECT cell_id, event_ts, site_id, region, technology, active_users, throughput_mbps, latency_ms,
+       packet_loss_pct, network_status FROM ({_SCOPE})""", "clean")
+ACTIVE_CELLS_SQL = with_ctes(f"SELECT count(DISTINCT cell_id) AS active_cells FROM ({_SCOPE})", "clean")
+AVAILABILITY_PCT_SQL = with_ctes(f"""
+SELECT CASE WHEN count(*) = 0 THEN NULL
+            ELSE 100.0 * count(*) FILTER (WHERE network_status = 'UP') / count(*) END AS availability_pct
+FROM ({_SCOPE})""", "clean")
+KPI_AVERAGES_SQL = with_ctes(f"""
+SELECT avg(latency_ms) AS avg_latency_ms, avg(throughput_mbps) AS avg_throughput_mbps FROM ({_SCOPE})""",
+                             "clean")
+ANOMALY_COUNT_SQL = with_ctes(f"""
+SELECT count(*) AS anomalies FROM scores s JOIN ({_SCOPE}) c USING (cell_id, event_ts) WHERE s.is_anomaly""",
+                              "clean", "scores")
+KPI_TIMESERIES_SQL = with_ctes(f"""
+SELECT date_trunc('minute', event_ts) AS minute_ts, avg(latency_ms) AS avg_latency_ms,
+       avg(throughput_mbps) AS avg_throughput_mbps, avg(packet_loss_pct) AS avg_packet_loss_pct,
+       avg(active_users) AS avg_active_users, count(*) AS samples
+FROM ({_SCOPE}) GROUP BY ALL ORDER BY minute_ts""", "clean")
+ANOMALY_TIMESERIES_SQL = with_ctes(f"""
+SELECT date_trunc('minute', event_ts) AS minute_ts, count(*) AS anomalies FROM scores
+WHERE is_anomaly AND event_ts BETWEEN {_T0} AND {_T1} GROUP BY ALL ORDER BY minute_ts""", "scores")
+WORST_CELLS_P95_SQL = with_ctes(f"""
+SELECT h.cell_id, h.hour_ts, h.region, h.technology, {_r('h.p95_latency_ms', 1)} AS p95_latency_ms,
+       {_r('h.avg_packet_loss_pct', 2)} AS avg_packet_loss_pct, h.max_active_users,
+       CAST(coalesce(a.n, 0) AS INTEGER) AS anomaly_count
+FROM (SELECT cell_id, date_trunc('hour', event_ts) AS hour_ts, min(region) AS region,
+             min(technology) AS technology, quantile_cont(latency_ms, 0.95) AS p95_latency_ms,
+             avg(packet_loss_pct) AS avg_packet_loss_pct, max(active_users) AS max_active_users
+      FROM clean GROUP BY ALL) h
+LEFT JOIN (SELECT cell_id, date_trunc('hour', event_ts) AS hour_ts, count(*) AS n FROM scores
+           WHERE is_anomaly GROUP BY ALL) a USING (cell_id, hour_ts)
+WHERE h.hour_ts BETWEEN {_T0} AND {_T1}
+ORDER BY p95_latency_ms DESC NULLS LAST, cell_id, hour_ts LIMIT 20""", "clean", "scores")
+ACTIVE_INCIDENTS_SQL = with_ctes(f"""
+SELECT count(*) FILTER (WHERE start_ts <= {_T1} AND (end_ts IS NULL OR end_ts >= {_T1})) AS active_incidents
+FROM incidents""", "incidents")
+FRESHNESS_SQL = with_ctes(f"""
+SELECT (epoch_us({_T1}) - epoch_us(max(event_ts))) / 1e6 AS freshness_seconds FROM clean""", "clean")
+TOP_LATENCY_CELLS_SQL = with_ctes(f"""
+SELECT cell_id, region, technology, {_r('m', 2)} AS avg_latency_ms
+FROM (SELECT cell_id, region, technology, avg(latency_ms) AS m FROM clean
+      WHERE event_ts > {_T1} - INTERVAL 6 HOUR GROUP BY ALL)
+ORDER BY m DESC, cell_id, region, technology LIMIT 10""", "clean")
+TOP_LOSS_SITES_SQL = with_ctes(f"""
+SELECT site_id, region, {_r('m', 3)} AS avg_packet_loss_pct
+FROM (SELECT site_id, region, avg(packet_loss_pct) AS m FROM clean
+      WHERE event_ts > {_T1} - INTERVAL 6 HOUR GROUP BY ALL)
+ORDER BY m DESC, site_id, region LIMIT 10""", "clean")
+ANOMALIES_BY_REGION_SQL = with_ctes("""
+SELECT c.region, count(*) AS anomalies FROM scores s JOIN clean c USING (cell_id, event_ts)
+WHERE s.is_anomaly GROUP BY ALL ORDER BY anomalies DESC, region""", "clean", "scores")
+THROUGHPUT_BY_TECHNOLOGY_SQL = with_ctes(f"""
+SELECT technology, {_r('avg(throughput_mbps)', 1)} AS avg_throughput_mbps, count(*) AS samples
+FROM clean GROUP BY ALL ORDER BY technology""", "clean")
+REPEAT_INCIDENTS_SQL = with_ctes("""
+SELECT cell_id, incident_type, count(*) AS incidents FROM incidents GROUP BY ALL
+ORDER BY incidents DESC, cell_id, incident_type LIMIT 15""", "incidents")
+LATENCY_BY_LOAD_BUCKET_SQL = with_ctes(f"""
+SELECT CAST(CASE WHEN active_users >= 1200 THEN 9 ELSE 1 + active_users // 150 END AS INTEGER) AS bucket,
+       {_r('avg(latency_ms)', 1)} AS avg_latency_ms, count(*) AS samples
+FROM clean GROUP BY ALL ORDER BY bucket""", "clean")
+RECENT_METRICS_SQL = with_ctes("""
+SELECT cell_id, event_ts, site_id, region, technology, latency_ms, throughput_mbps, packet_loss_pct,
+       network_status FROM clean ORDER BY event_ts DESC, cell_id LIMIT 50""", "clean")
+RECENT_ANOMALIES_SQL = with_ctes("""
+SELECT cell_id, event_ts, model_version, anomaly_score FROM scores WHERE is_anomaly
+ORDER BY event_ts DESC, cell_id, model_version LIMIT 50""", "scores")
+CELL_LATEST_METRICS_SQL = with_ctes("""
+SELECT c.cell_id, c.event_ts, c.site_id, c.region, c.technology, c.active_users, c.throughput_mbps,
+       c.latency_ms, c.packet_loss_pct, c.signal_strength_dbm, c.cpu_usage_pct, c.memory_usage_pct,
+       c.network_status, k.max_capacity_users
+FROM clean c LEFT JOIN cur_cells k USING (cell_id)
+QUALIFY row_number() OVER (PARTITION BY c.cell_id ORDER BY c.event_ts DESC) = 1""", "clean", "cur_cells")
+CELL_RECENT_HISTORY_SQL = with_ctes("""
+SELECT cell_id, event_ts, CAST(row_number() OVER (PARTITION BY cell_id ORDER BY event_ts) AS INTEGER) AS pos,
+       latency_ms, throughput_mbps, packet_loss_pct, active_users, network_status
+FROM (SELECT * FROM clean QUALIFY row_number() OVER (PARTITION BY cell_id ORDER BY event_ts DESC) <= 30)""",
+                                    "clean")

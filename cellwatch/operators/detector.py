@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules
+from ..reference_sql import with_ctes
 from .sequence import interval_matches
 
 FORCED_SCORE = -0.25
@@ -116,3 +117,58 @@ def append_first_wins(target: DataFrame, batch: DataFrame,
     rest = [c for c in batch.columns if c not in keys]
     return (fresh.groupBy(*keys).agg(F.min_by(F.struct(*rest), F.struct(order, *[c for c in rest if c != order])).alias("_r"))
             .select(*keys, "_r.*"))
+
+
+# ---- reference statements (DuckDB), used by the tests ----------------------
+FORCE_ANOMALY_RULE_SQL = with_ctes("""
+SELECT cell_id, event_ts,
+       (network_status = 'DOWN' OR throughput_mbps < 1 OR packet_loss_pct > 50) AS forced
+FROM clean""", "clean")
+BLEND_SCORES_SQL = with_ctes("""
+SELECT s.cell_id, s.event_ts, s.model_version,
+       CASE WHEN f.forced THEN least(s.anomaly_score, -0.25) ELSE s.anomaly_score END AS anomaly_score,
+       (s.anomaly_score < 0 OR f.forced) AS is_anomaly
+FROM scores s JOIN (SELECT cell_id, event_ts,
+                           (network_status = 'DOWN' OR throughput_mbps < 1 OR packet_loss_pct > 50) AS forced
+                    FROM clean) f USING (cell_id, event_ts)""", "clean", "scores")
+CLASSIFY_SEVERITY_SQL = with_ctes("""
+SELECT s.cell_id, s.event_ts, s.model_version,
+       CASE WHEN NOT s.is_anomaly THEN NULL
+            WHEN c.network_status = 'DOWN' OR c.throughput_mbps < 1 OR c.packet_loss_pct >= 50 THEN 'CRITICAL'
+            WHEN c.packet_loss_pct >= 10 AND c.latency_ms >= 150 THEN 'HIGH'
+            WHEN c.packet_loss_pct >= 3 OR c.latency_ms >= 80 THEN 'MEDIUM'
+            ELSE 'LOW' END AS severity
+FROM scores s JOIN clean c USING (cell_id, event_ts)""", "clean", "scores")
+LABEL_SCORES_SQL = with_ctes("""
+SELECT s.cell_id, s.event_ts, s.model_version, s.is_anomaly, i.incident_id,
+       i.incident_id IS NOT NULL AS in_incident
+FROM scores s LEFT JOIN incidents i
+  ON i.cell_id = s.cell_id AND i.start_ts <= s.event_ts AND (i.end_ts IS NULL OR s.event_ts <= i.end_ts)""",
+                             "scores", "incidents")
+EVALUATE_DETECTOR_SQL = with_ctes("""
+SELECT model_version, samples, tp, fp, tn, fn,
+       round(CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END, 4) AS precision,
+       round(CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END, 4) AS recall,
+       round(CASE WHEN p + r = 0 THEN 0 ELSE 2 * p * r / (p + r) END, 4) AS f1,
+       round(CASE WHEN fp + tn = 0 THEN 0 ELSE fp / (fp + tn) END, 4) AS fpr
+FROM (SELECT *, CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END AS p,
+                CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END AS r
+      FROM (SELECT model_version, count(*) AS samples,
+                   count(*) FILTER (WHERE is_anomaly AND in_incident) AS tp,
+                   count(*) FILTER (WHERE is_anomaly AND NOT in_incident) AS fp,
+                   count(*) FILTER (WHERE NOT is_anomaly AND NOT in_incident) AS tn,
+                   count(*) FILTER (WHERE NOT is_anomaly AND in_incident) AS fn
+            FROM (SELECT s.model_version, s.is_anomaly, i.incident_id IS NOT NULL AS in_incident
+                  FROM scores s LEFT JOIN incidents i
+                    ON i.cell_id = s.cell_id AND i.start_ts <= s.event_ts
+                   AND (i.end_ts IS NULL OR s.event_ts <= i.end_ts))
+            GROUP BY model_version))
+ORDER BY model_version""", "scores", "incidents")
+UNSCORED_ROWS_SQL = with_ctes("""
+SELECT c.cell_id, c.event_ts, c.latency_ms, c.throughput_mbps, c.network_status, c.packet_loss_pct,
+       c.prev_latency_ms, c.prev_throughput_mbps
+FROM (SELECT *, lag(latency_ms) OVER w AS prev_latency_ms, lag(throughput_mbps) OVER w AS prev_throughput_mbps
+      FROM clean WINDOW w AS (PARTITION BY cell_id ORDER BY event_ts)) c
+WHERE NOT EXISTS (SELECT 1 FROM scores s WHERE s.cell_id = c.cell_id AND s.event_ts = c.event_ts
+                  AND s.model_version = 'iforest_v2')""", "clean", "scores")
+APPEND_SCORES_SQL = with_ctes("SELECT * FROM scores", "scores")

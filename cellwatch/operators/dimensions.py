@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..plans.strategy import checked_broadcast
+from ..reference_sql import with_ctes
 
 SITE_COLUMNS = ("site_id", "region", "latitude", "longitude", "site_type", "seeded_ts")
 CELL_COLUMNS = ("cell_id", "site_id", "technology", "band", "max_capacity_users",
@@ -159,3 +160,22 @@ def check_constraints(sites: DataFrame, cells: DataFrame, incidents: DataFrame,
                 .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("violations"))
                 .select(F.lit("clean").alias("table_name"), F.lit("duplicate_key").alias("rule"), "violations"))
     return sites_r.unionByName(cells_r).unionByName(inc_r).unionByName(clean_r).unionByName(dup)
+
+
+# ---- reference statements (DuckDB), used by the tests ----------------------
+UPSERT_SITES_SQL = with_ctes("SELECT * FROM cur_sites", "cur_sites")
+UPSERT_CELLS_SQL = with_ctes("SELECT * FROM cur_cells", "cur_cells")
+MERGE_INCIDENT_LABELS_SQL = with_ctes("SELECT * FROM incidents", "incidents")
+LIST_SITES_SQL = with_ctes("""
+SELECT site_id, region, latitude, longitude, site_type FROM cur_sites ORDER BY site_id""", "cur_sites")
+LIST_CELLS_SQL = with_ctes("""
+SELECT c.cell_id, c.site_id, s.region, s.site_type, c.technology, c.band, c.max_capacity_users,
+       c.is_repeat_offender
+FROM cur_cells c LEFT JOIN cur_sites s USING (site_id) ORDER BY c.cell_id""", "cur_cells", "cur_sites")
+FILTER_OPTIONS_SQL = with_ctes("""
+SELECT DISTINCT * FROM (
+    SELECT 'region' AS option, region AS value FROM cur_sites
+    UNION ALL SELECT 'technology', technology FROM cur_cells
+    UNION ALL SELECT 'site', site_id FROM cur_sites
+    UNION ALL SELECT 'cell', cell_id FROM cur_cells)
+ORDER BY option, value""", "cur_cells", "cur_sites")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..plans.strategy import checked_broadcast
+from ..reference_sql import with_ctes
 from ..schemas import KPI_FIELDS
 from .sequence import outside_intervals, previous_values
 
@@ -108,3 +109,24 @@ def zscore_features(loaded: DataFrame, baselines: DataFrame,
     cols.update({"d_latency_ms": F.col("d_latency_ms"), "d_throughput_mbps": F.col("d_throughput_mbps")})
     keep = [c for c in ("cell_id", "event_ts") if c in loaded.columns]
     return df.select(*keep, *[_finite_or_zero(cols[n]).alias(n) for n in FEATURE_COLUMNS])
+
+
+# ---- reference statements (DuckDB), used by the tests ----------------------
+LAG_METRICS_SQL = with_ctes("""
+SELECT cell_id, event_ts, lag(latency_ms) OVER w AS prev_latency_ms,
+       lag(throughput_mbps) OVER w AS prev_throughput_mbps
+FROM clean WINDOW w AS (PARTITION BY cell_id ORDER BY event_ts)""", "clean")
+NORMAL_ROWS_SQL = with_ctes("""
+SELECT n.*, lag(latency_ms) OVER w AS prev_latency_ms, lag(throughput_mbps) OVER w AS prev_throughput_mbps
+FROM (SELECT c.cell_id, c.event_ts, c.latency_ms, c.packet_loss_pct, c.throughput_mbps, c.active_users,
+             c.signal_strength_dbm, c.cpu_usage_pct, c.memory_usage_pct, c.network_status, k.max_capacity_users
+      FROM clean c JOIN cur_cells k USING (cell_id)
+      WHERE NOT EXISTS (SELECT 1 FROM incidents i WHERE i.cell_id = c.cell_id AND i.start_ts <= c.event_ts
+                        AND (i.end_ts IS NULL OR c.event_ts <= i.end_ts))) n
+WINDOW w AS (PARTITION BY cell_id ORDER BY event_ts)""", "clean", "cur_cells", "incidents")
+LOAD_FEATURES_SQL = with_ctes("""
+SELECT c.cell_id, c.event_ts, c.active_users / greatest(k.max_capacity_users, 1) AS utilization,
+       c.latency_ms - coalesce(lag(c.latency_ms) OVER w, c.latency_ms) AS d_latency_ms,
+       c.throughput_mbps - coalesce(lag(c.throughput_mbps) OVER w, c.throughput_mbps) AS d_throughput_mbps
+FROM clean c JOIN cur_cells k USING (cell_id)
+WINDOW w AS (PARTITION BY c.cell_id ORDER BY c.event_ts)""", "clean", "cur_cells")

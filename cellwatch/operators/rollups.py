@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..plans.strategy import checked_broadcast
+from ..reference_sql import with_ctes
 
 DEFAULT_INTERVAL_S = 10
 
@@ -161,3 +162,49 @@ def refresh_rollups(stored_hourly: DataFrame | None, stored_daily: DataFrame | N
         fresh_d = stored_daily.join(touched_d, ["site_id", "day_ts"], "left_anti") \
                               .select(*fresh_d.columns).unionByName(fresh_d)
     return fresh_h, fresh_d
+
+
+# ---- reference statements (DuckDB), used by the tests ----------------------
+
+HOURLY_SELECT = """
+    SELECT cell_id, date_trunc('hour', event_ts) AS hour_ts, min(site_id) AS site_id,
+           min(region) AS region, min(technology) AS technology,
+           avg(latency_ms) AS avg_latency_ms, quantile_cont(latency_ms, 0.95) AS p95_latency_ms,
+           avg(throughput_mbps) AS avg_throughput_mbps, avg(packet_loss_pct) AS avg_packet_loss_pct,
+           max(active_users) AS max_active_users, avg(cpu_usage_pct) AS avg_cpu_usage_pct,
+           CAST(count(*) AS INTEGER) AS sample_count
+    FROM clean GROUP BY ALL"""
+HOURLY_FLAGS = """
+    SELECT cell_id, date_trunc('hour', event_ts) AS hour_ts, CAST(count(*) AS INTEGER) AS n
+    FROM scores WHERE is_anomaly GROUP BY ALL"""
+
+HOURLY_CELL_METRICS_SQL = with_ctes(f"""
+SELECT h.*, CAST(coalesce(a.n, 0) AS INTEGER) AS anomaly_count
+FROM ({HOURLY_SELECT}) h LEFT JOIN ({HOURLY_FLAGS}) a USING (cell_id, hour_ts)
+""", "clean", "scores")
+
+HOURLY_ANOMALY_COUNTS_SQL = with_ctes(f"""
+SELECT h.cell_id, h.hour_ts, CAST(coalesce(a.n, 0) AS INTEGER) AS anomaly_count
+FROM (SELECT DISTINCT cell_id, date_trunc('hour', event_ts) AS hour_ts FROM clean) h
+LEFT JOIN ({HOURLY_FLAGS}) a USING (cell_id, hour_ts)
+""", "clean", "scores")
+
+SITE_DAY_FLAGS = """
+    SELECT c.site_id, CAST(s.event_ts AS DATE) AS day_ts, CAST(count(*) AS INTEGER) AS n
+    FROM scores s JOIN cur_cells c USING (cell_id) WHERE s.is_anomaly GROUP BY ALL"""
+
+DAILY_SITE_METRICS_SQL = with_ctes(f"""
+SELECT d.*, CAST(coalesce(a.n, 0) AS INTEGER) AS anomaly_count
+FROM (SELECT site_id, CAST(event_ts AS DATE) AS day_ts, min(region) AS region,
+             avg(latency_ms) AS avg_latency_ms, avg(throughput_mbps) AS avg_throughput_mbps,
+             avg(packet_loss_pct) AS avg_packet_loss_pct, max(active_users) AS max_active_users,
+             CAST(count(*) FILTER (WHERE network_status = 'DOWN') AS DOUBLE) * 10.0 / 60.0 AS outage_minutes
+      FROM clean GROUP BY ALL) d
+LEFT JOIN ({SITE_DAY_FLAGS}) a USING (site_id, day_ts)
+""", "clean", "scores", "cur_cells")
+
+DAILY_ANOMALY_COUNTS_SQL = with_ctes(f"""
+SELECT d.site_id, d.day_ts, CAST(coalesce(a.n, 0) AS INTEGER) AS anomaly_count
+FROM (SELECT DISTINCT site_id, CAST(event_ts AS DATE) AS day_ts FROM clean) d
+LEFT JOIN ({SITE_DAY_FLAGS}) a USING (site_id, day_ts)
+""", "clean", "scores", "cur_cells")

@@ -1,0 +1,51 @@
+"""DuckDB reference statements: shared CTEs over the raw tables.
+
+Reference statements restate a query in plain SQL over the raw tables
+(``sites``, ``cells``, ``metric_messages``, ``incident_log``,
+``model_scores``) so tests can compare each Spark plan with an independent
+formulation.  Timestamps are naive UTC in every CTE.
+"""
+
+from __future__ import annotations
+
+import os
+
+_HERE = os.path.dirname(os.path.abspath(__file__))
+
+
+def read_sql(relative: str) -> str:
+    with open(os.path.join(_HERE, relative)) as fh:
+        lines = [ln for ln in fh.read().splitlines() if not ln.lstrip().startswith("--")]
+    return "\n".join(lines)
+
+
+CTES = {
+    "clean": lambda: read_sql("operators/clean_rows.sql"),
+    "cur_cells": lambda: """
+        SELECT cell_id, site_id, technology, band, max_capacity_users, is_repeat_offender,
+               timezone('UTC', seeded_ts) AS seeded_ts
+        FROM cells QUALIFY row_number() OVER (PARTITION BY cell_id ORDER BY seeded_ts DESC) = 1""",
+    "cur_sites": lambda: """
+        SELECT site_id, region, latitude, longitude, site_type, timezone('UTC', seeded_ts) AS seeded_ts
+        FROM sites QUALIFY row_number() OVER (PARTITION BY site_id ORDER BY seeded_ts DESC) = 1""",
+    "incidents": lambda: """
+        SELECT s.incident_id, s.cell_id, s.incident_type, s.start_ts, e.end_ts, s.severity, s.created_ts
+        FROM (SELECT incident_id, cell_id, incident_type, severity,
+                     timezone('UTC', phase_ts) AS start_ts, timezone('UTC', logged_ts) AS created_ts
+              FROM incident_log WHERE phase = 'started'
+              QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY logged_ts, phase_ts) = 1) s
+        LEFT JOIN (SELECT incident_id, timezone('UTC', phase_ts) AS end_ts
+                   FROM incident_log WHERE phase = 'ended'
+                   QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY logged_ts DESC, phase_ts DESC) = 1) e
+        USING (incident_id)""",
+    "scores": lambda: """
+        SELECT cell_id, timezone('UTC', event_ts) AS event_ts, model_version, anomaly_score, is_anomaly,
+               timezone('UTC', detected_ts) AS detected_ts
+        FROM model_scores""",
+}
+
+
+def with_ctes(body: str, *names: str) -> str:
+    """Prefix ``body`` with the named CTEs (in the given order)."""
+    parts = [f"{n} AS (\n{CTES[n]()}\n)" for n in names]
+    return "WITH " + ",\n".join(parts) + "\n" + body
