@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import ingest, quality
+from ..operators import dimensions, ingest, quality
 from ..sources import topics
 from ..sources.tables import write_table
 from ..session import scratch_dir
@@ -85,3 +85,29 @@ def ingest_metrics_batch(spark: SparkSession, base_dir: str, out_dir: str | None
     write_table(quality.quality_counters(v), out_dir, "quality_counters")
     stored = spark.read.parquet(os.path.join(out_dir, "clean"))
     return stored.drop("event_date")
+
+
+def _stream_run(spark: SparkSession, base_dir: str, hooks=()) -> str:
+    from ..streaming import ingest as stream_ingest
+    work = scratch_dir(spark, f"stream-{uuid.uuid4().hex[:12]}")
+    q = stream_ingest.start_ingest(
+        spark, os.path.join(work, "out"), os.path.join(work, "checkpoint"),
+        source(spark, base_dir, "cells"),
+        source_path=os.path.join(base_dir, "metric_messages.parquet"), hooks=hooks)
+    q.awaitTermination()
+    return os.path.join(work, "out")
+
+
+def ingest_metrics_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the checkpointed ingest stream over the metrics records; return the clean table."""
+    from ..streaming import ingest as stream_ingest
+    return stream_ingest.clean_table(spark, _stream_run(spark, base_dir))
+
+
+def refresh_rollups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest as a stream with the rollup refresh after each batch; return the hourly table."""
+    from ..streaming import rollups as stream_rollups
+    hook = stream_rollups.RollupRefresh(source(spark, base_dir, "model_scores"),
+                                        dimensions.upsert_cells(source(spark, base_dir, "cells")))
+    out = _stream_run(spark, base_dir, hooks=[hook])
+    return stream_rollups.hourly_table(spark, out)

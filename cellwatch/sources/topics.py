@@ -7,6 +7,8 @@ timestamp, value bytes).  Both give the same frame shape.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,6 +85,11 @@ def read_topic_stream(spark: SparkSession, *, path: str | None = None,
                                      else schemas.DLQ_MESSAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if os.path.isfile(path):
+        # A file stream source watches folders or glob patterns; a single
+        # record file is watched through a pattern that matches only it.
+        folder, name = os.path.split(path)
+        path = os.path.join(folder, f"[{name[0]}]{name[1:]}")
     return reader.parquet(path)
 
 
