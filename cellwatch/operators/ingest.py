@@ -38,8 +38,9 @@ def validated_messages(
 
     Columns: source position, ``kafka_ts``, ``payload`` (the original bytes),
     ``is_valid``, ``error_class``, ``error_reason``, the 13 typed fields
-    (``event_ts`` for the timestamp), ``payload_json`` (the parsed object as
-    JSON text, NULL when the bytes did not parse to an object) and
+    (``event_ts`` for the timestamp), ``payload_json`` (for rejected messages,
+    the parsed object as JSON text; NULL when the bytes did not parse to an
+    object) and
     ``payload_cell_id`` (the payload's cell id when it is text).  Copies of a
     re-read message stay as separate rows here.
     """
@@ -58,7 +59,9 @@ def validated_messages(
         error_class.alias("error_class"),
         error_reason.alias("error_reason"),
         *TYPED_FIELDS,
-        F.when(F.col("_is_object"), F.to_json(F.col("_v"))).alias("payload_json"),
+        # Only rejected messages keep their parsed payload (for quarantine
+        # and dead letters); serialising it for every message would be waste.
+        F.when(error_class.isNotNull() & F.col("_is_object"), F.to_json(F.col("_v"))).alias("payload_json"),
         F.col("_payload_cell_id").alias("payload_cell_id"),
     )
 

@@ -23,9 +23,17 @@ def source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
-def validated(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ingest.validated_messages(source(spark, base_dir, "metric_messages"),
-                                     source(spark, base_dir, "cells"))
+def validated(spark: SparkSession, base_dir: str, with_bytes: bool = False) -> DataFrame:
+    """Verdicts and typed fields of all messages, materialised once.
+
+    Materialising keeps later filters (``is_valid``, time ranges) from being
+    pushed into the validator's projections, where they would evaluate the
+    typing expressions a second time.  The original payload bytes are kept
+    only when asked for (quarantine needs them).
+    """
+    v = ingest.validated_messages(source(spark, base_dir, "metric_messages"),
+                                  source(spark, base_dir, "cells"))
+    return materialize(v if with_bytes else v.drop("payload"))
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -39,8 +47,8 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def clean(spark: SparkSession, base_dir: str, reuse: bool = False) -> DataFrame:
-    """Clean rows of all metric messages; ``reuse=True`` materialises them once."""
+def clean(spark: SparkSession, base_dir: str, reuse: bool = True) -> DataFrame:
+    """Clean rows of all metric messages, materialised as a table would be stored."""
     rows = ingest.clean_rows(validated(spark, base_dir))
     return materialize(rows) if reuse else rows
 

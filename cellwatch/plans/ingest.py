@@ -39,7 +39,7 @@ def raw_audit_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_invalid(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ingest.quarantine_invalid(validated(spark, base_dir))
+    return ingest.quarantine_invalid(validated(spark, base_dir, with_bytes=True))
 
 
 def dlq_envelope(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def ingest_metrics_batch(spark: SparkSession, base_dir: str, out_dir: str | None
     checkpoint folder); the job records its quality counters and returns
     the stored clean table.
     """
-    v = materialize(validated(spark, base_dir))
+    v = validated(spark, base_dir, with_bytes=True)
     if out_dir is None:
         out_dir = scratch_dir(spark, f"ingest-{uuid.uuid4().hex[:12]}")
     write_table(ingest.raw_audit_rows(v), out_dir, "raw_audit")

@@ -139,7 +139,7 @@ def freshness(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFr
 
 def kpi_status_bands(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Band of each headline tile; consumer lag has no live value in a batch run."""
-    v = materialize(validated(spark, base_dir))
+    v = validated(spark, base_dir)
     clean_rows = ingest.clean_rows(v)
     avail = A.availability_pct(_scope_of(clean_rows, as_of)).select(F.col("availability_pct").alias("availability"))
     inc = A.active_incidents(incidents(spark, base_dir), as_of).select(F.col("active_incidents"))
@@ -168,7 +168,7 @@ def quality_timeseries(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
 
 
 def recent_invalid(spark: SparkSession, base_dir: str, limit: int = 50) -> DataFrame:
-    return A.recent_invalid(ingest.quarantine_invalid(validated(spark, base_dir)), limit)
+    return A.recent_invalid(ingest.quarantine_invalid(validated(spark, base_dir, with_bytes=True)), limit)
 
 
 def consumer_lag(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,14 +8,17 @@ formulation.  Timestamps are naive UTC in every CTE.
 
 from __future__ import annotations
 
-import os
-
-_HERE = os.path.dirname(os.path.abspath(__file__))
+import pkgutil
 
 
 def read_sql(relative: str) -> str:
-    with open(os.path.join(_HERE, relative)) as fh:
-        lines = [ln for ln in fh.read().splitlines() if not ln.lstrip().startswith("--")]
+    """A statement shipped with the package, without its comment lines.
+
+    Read as package data, so it also works when the package is imported
+    from a zip on the executors.
+    """
+    text = pkgutil.get_data("cellwatch", relative).decode("utf-8")
+    lines = [ln for ln in text.splitlines() if not ln.lstrip().startswith("--")]
     return "\n".join(lines)
 
 
