@@ -40,6 +40,9 @@ _ISO_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1
 _INT_TEXT = r"^[+-]?[0-9]+$"
 _NUM_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _JSON_WS = " \t\r\n"
+# Text of a field that could come from a non-string JSON value: a number,
+# a boolean or nested JSON.  Only such text needs the field's JSON type.
+_AMBIGUOUS_TEXT = r"^(\s*[+-]?[0-9.]|true$|false$|[\[{]|[+-]?Infinity$|NaN$)"
 
 
 def _is_number_type(t: Column) -> Column:
@@ -76,66 +79,55 @@ def _get(f: str, type_name: str) -> Column:
     return F.try_variant_get(F.col("_v"), f"$.{f}", type_name)
 
 
+def _type_of(f: str) -> Column:
+    """JSON type name of field ``f`` (only evaluated on the rare ambiguous path)."""
+    return F.schema_of_variant(F.expr(f"variant_get(_v, '$.{f}')"))
+
+
 def typed_stage(df: DataFrame) -> DataFrame:
     """Stages 2-3: presence, then typing of the 13 fields.
 
-    Built as successive projections so every variant lookup runs once per
-    row: field types, then raw extractions, then typed values, then errors.
-    Adds the typed values under their wire names (``timestamp`` becomes
-    ``event_ts``) and ``_missing`` / ``_type_error`` / ``_type_class``.
+    One variant-to-struct cast yields every field's text: a JSON string gives
+    its value, a number its exact decimal text, a nested value its JSON, and
+    an absent field or JSON null gives NULL.  That text alone decides most
+    cases; the field's JSON type is looked up only when the text is
+    ambiguous (a text field that looks like a number, a boolean or nested
+    JSON; a number-looking timestamp; a non-integer-looking user count), in
+    a lazily evaluated branch.  Adds the typed values under their wire
+    names (``timestamp`` becomes ``event_ts``) and ``_missing`` /
+    ``_type_error`` / ``_type_class``.
     """
     obj = F.col("_is_object")
-    df = df.withColumns({f"_t_{f}": F.when(obj, F.schema_of_variant(F.expr(f"variant_get(_v, '$.{f}')")))
-                         for f in WIRE_FIELDS})
-    t = {f: F.col(f"_t_{f}") for f in WIRE_FIELDS}
-
-    # Raw text of every field in one variant-to-struct cast: a JSON string
-    # gives its value, a number its exact decimal text.  Should the cast
-    # fail as a whole (a nested object in some field), fall back to one
-    # lookup per field for that row only.
     struct_type = "struct<" + ",".join(f"`{f}`:string" for f in WIRE_FIELDS) + ">"
     df = df.withColumn("_raw", F.when(obj, F.try_variant_get(F.col("_v"), "$", struct_type)))
-    raw_text = {f: F.when(F.col("_raw").isNotNull(), F.col(f"_raw.{f}"))
-                    .otherwise(F.when(obj, _get(f, "string"))) for f in WIRE_FIELDS}
-    is_str = {f: t[f] == "STRING" for f in WIRE_FIELDS}
-    is_num = {f: _is_number_type(t[f]) for f in WIRE_FIELDS}
-    df = df.withColumns({f"_r_{f}": raw_text[f] for f in WIRE_FIELDS}).drop("_raw")
+    df = df.withColumns({f"_r_{f}": F.col(f"_raw.{f}") for f in WIRE_FIELDS}).drop("_raw")
     r = {f: F.col(f"_r_{f}") for f in WIRE_FIELDS}
-    sv = {f: F.when(is_str[f], r[f]) for f in WIRE_FIELDS}
-
-    # Typed values from the raw text.
-    au, t_au = r["active_users"], t["active_users"]
-    au_float = F.when(t_au.isin(*_FLOAT_TYPES), au.try_cast("double"))
-    users = (F.when(t_au.isin(*_INTEGER_TYPES) | (t_au.startswith("DECIMAL") & t_au.endswith(",0)")),
-                    au.try_cast("decimal(38,0)"))
-              .when(t_au.isin(*_FLOAT_TYPES),
-                    F.when(_finite(au_float) & (au_float == F.floor(au_float)) & (F.abs(au_float) < F.lit(1e15)),
-                           au_float).cast("decimal(38,0)"))
-              .when(is_str["active_users"] & au.rlike(_INT_TEXT) & (F.length(au) <= 20),
-                    au.try_cast("decimal(38,0)")))
-    typed = {
-        "_users": users,
-        "_ts_text": F.when(is_str["timestamp"] & r["timestamp"].rlike(_ISO_TS), r["timestamp"]).try_cast("timestamp"),
-        "_secs": F.when(is_num["timestamp"], r["timestamp"].try_cast("decimal(38,6)")),
-        **{f"_m_{f}": F.when(is_num[f], r[f].try_cast("double"))
-                       .when(is_str[f] & r[f].rlike(_NUM_TEXT), F.trim(r[f]).try_cast("double"))
-           for f in MEASURE_FIELDS},
-    }
-    df = df.withColumns(typed)
-    secs = F.col("_secs")
+
+    def text(f: str) -> Column:
+        return (F.when(r[f].rlike(_AMBIGUOUS_TEXT), F.when(_type_of(f) == "STRING", r[f]))
+                 .otherwise(r[f]))
+
+    au = r["active_users"]
+    au_num = au.try_cast("double")
+    users = (F.when(au.rlike(_INT_TEXT) & (F.length(au) <= 40), au.try_cast("decimal(38,0)"))
+              .when(au.rlike(_NUM_TEXT) & _type_of("active_users").isin(*_FLOAT_TYPES)
+                    & _finite(au_num) & (au_num == F.floor(au_num)) & (F.abs(au_num) < F.lit(1e15)),
+                    au_num.cast("decimal(38,0)")))
+    ts = r["timestamp"]
+    secs = F.when(ts.rlike(_NUM_TEXT) & _is_number_type(_type_of("timestamp")),
+                  ts.try_cast("decimal(38,6)"))
     ts_num = F.when(F.abs(secs) < F.lit(2.5e11), F.timestamp_micros((secs * F.lit(1_000_000)).cast("bigint")))
-    users_ok = F.col("_users").between(INT_MIN, INT_MAX)
+    measures = {f: F.when(r[f].rlike(_NUM_TEXT), F.trim(r[f]).try_cast("double")) for f in MEASURE_FIELDS}
     values = {
-        "timestamp": F.coalesce(F.col("_ts_text"), ts_num),
-        "active_users": F.when(users_ok, F.col("_users").cast("int")),
-        **{f: sv[f] for f in ("site_id", "cell_id", "region", "technology", "network_status")},
-        **{f: F.when(_finite(F.col(f"_m_{f}")), F.col(f"_m_{f}")) for f in MEASURE_FIELDS},
+        "timestamp": F.when(ts.rlike(_ISO_TS), ts.try_cast("timestamp")).otherwise(ts_num),
+        "active_users": F.when(users.between(INT_MIN, INT_MAX), users.cast("int")),
+        **{f: text(f) for f in ("site_id", "cell_id", "region", "technology", "network_status")},
+        **{f: F.when(_finite(m), m) for f, m in measures.items()},
     }
-    out = {("event_ts" if f == "timestamp" else f): values[f] for f in WIRE_FIELDS}
-    df = df.withColumns(out)
+    df = df.withColumns({("event_ts" if f == "timestamp" else f): values[f] for f in WIRE_FIELDS})
 
-    # Stage 2: absent (NULL type) or JSON null (VOID).
-    missing = F.concat_ws(", ", *[F.when(t[f].isNull() | (t[f] == "VOID"), F.lit(f)) for f in WIRE_FIELDS])
+    # Stage 2: absent or JSON null.
+    missing = F.concat_ws(", ", *[F.when(r[f].isNull(), F.lit(f)) for f in WIRE_FIELDS])
     c = F.col
     errors = {
         "timestamp": F.when(c("event_ts").isNull(), F.lit("timestamp: not an ISO 8601 time or Unix seconds")),
@@ -153,7 +145,7 @@ def typed_stage(df: DataFrame) -> DataFrame:
         "_missing": F.when(obj & (missing != ""), missing),
         "_type_error": F.coalesce(*[errors[f] for f in WIRE_FIELDS]),
         "_type_class": type_class,
-        "_payload_cell_id": sv["cell_id"],
+        "_payload_cell_id": c("cell_id"),
     })
 
 
