@@ -46,6 +46,24 @@ def c_factor(n):
     return out
 
 
+_MASK = (1 << 64) - 1
+
+
+def _mix64(z: int) -> int:
+    """SplitMix64 finaliser: a well-mixed 64-bit value from a 64-bit input."""
+    z = (z + 0x9E3779B97F4A7C15) & _MASK
+    z = ((z ^ (z >> 30)) * 0xBF58476D1CE4E5B9) & _MASK
+    z = ((z ^ (z >> 27)) * 0x94D049BB133111EB) & _MASK
+    return z ^ (z >> 31)
+
+
+def _uniforms(seed: int, tree_id: int, node_id: int) -> tuple[float, float]:
+    """Two uniforms in [0, 1) determined only by (seed, tree, node)."""
+    a = _mix64(_mix64(_mix64(seed) ^ tree_id) ^ node_id)
+    b = _mix64(a)
+    return (a >> 11) / float(1 << 53), (b >> 11) / float(1 << 53)
+
+
 def _grow(x: np.ndarray, tree_id: int, seed: int, max_depth: int) -> list[tuple]:
     """Grow one tree breadth-first; returns node rows."""
     nodes: list[tuple] = []
@@ -63,9 +81,9 @@ def _grow(x: np.ndarray, tree_id: int, seed: int, max_depth: int) -> list[tuple]
         if usable.size == 0:
             nodes.append((tree_id, node_id, -1, 0.0, -1, -1, len(idx), depth))
             continue
-        rng = np.random.default_rng([seed, tree_id, node_id])
-        f = int(usable[rng.integers(usable.size)])
-        thr = float(rng.uniform(lo[f], hi[f]))
+        u1, u2 = _uniforms(seed, tree_id, node_id)
+        f = int(usable[min(int(u1 * usable.size), usable.size - 1)])
+        thr = float(lo[f] + u2 * (hi[f] - lo[f]))
         go_left = sub[:, f] < thr
         left_id, right_id = next_id, next_id + 1
         next_id += 2

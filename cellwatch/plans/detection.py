@@ -141,16 +141,18 @@ def iforest_score(spark: SparkSession, base_dir: str, min_rows: int = 1000) -> D
 
 
 def score_metrics(spark: SparkSession, base_dir: str, min_rows: int = 1000,
-                  model_version: str = MODEL_VERSION) -> DataFrame:
-    """Train once on normal rows, then score and blend every clean sample."""
-    forest, rows, cells, base, _, _ = fit_detector(spark, base_dir, min_rows)
-    scored = iforest.score(scoring_features(rows, cells, base), forest, "_model")
-    forced = rows.select("cell_id", "event_ts", rules.forced_anomaly().alias("forced"))
-    joined = scored.join(forced, ["cell_id", "event_ts"])
-    score, flag = detector.blend("_model", "forced")
-    return joined.select("cell_id", "event_ts", F.lit(model_version).alias("model_version"),
-                         score.alias("anomaly_score"), flag.alias("is_anomaly"),
-                         F.current_timestamp().alias("detected_ts"))
+                  model_version: str = MODEL_VERSION, work_dir: str | None = None) -> DataFrame:
+    """The scoring job over all clean rows: train once, store the bundle, score, append.
+
+    Returns the stored score table of the job's folder (one row per clean
+    sample of a current cell).
+    """
+    from ..streaming.scoring import ScoringJob
+    job = ScoringJob(work_dir or scratch_dir(spark, f"scoring-{uuid.uuid4().hex[:12]}"),
+                     model_version, min_rows)
+    rows = clean(spark, base_dir)
+    job.run(spark, rows, current_cells(spark, base_dir), incidents(spark, base_dir), run_id=0)
+    return job.stored_scores(spark)
 
 
 def train_detector(spark: SparkSession, base_dir: str, min_rows: int = 1000,
