@@ -104,3 +104,29 @@ def cell_analysis(spark: SparkSession, base_dir: str, cell_ids=None) -> DataFram
            .join(al, "cell_id", "left").join(hist, "cell_id", "left"))
     return out.select("cell_id", "latest_event_ts", "possible_cause", "evidence", "score_event_ts",
                       "latest_anomaly", "alert_id", "alert_severity", "history_samples")
+
+
+def alert_stream(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, passes: int = 3,
+                 every_min: int = 20) -> DataFrame:
+    """Replay the alerting job's passes ending at ``as_of``; return the stored alerts.
+
+    Each pass applies the cooldown against alerts of the earlier passes, so
+    a cell alerted in one pass is quiet for the next ``cooldown`` minutes.
+    """
+    import uuid
+    from datetime import timedelta
+
+    from ..session import scratch_dir
+    from ..streaming.alerting import AlertJob
+    rows = clean(spark, base_dir)
+    cells = current_cells(spark, base_dir)
+    base = features.cell_baselines(features.normal_rows(rows, cells, incidents(spark, base_dir)))
+    base = materialize(base)
+    job = AlertJob(scratch_dir(spark, f"alerts-{uuid.uuid4().hex[:12]}"))
+    end = A.parse_instant(as_of)
+    for i in range(passes):
+        at = end - timedelta(minutes=every_min * (passes - 1 - i))
+        job.run_once(spark, scores(spark, base_dir), rows, cells, base, at, i)
+    return job.alerts(spark).select(
+        "alert_id", "cell_id", "site_id", "event_ts", "severity", "alert_type", "anomaly_score",
+        "created_ts", "possible_cause", "servicenow_number", "servicenow_sys_id", "sink")

@@ -47,3 +47,38 @@ def test_alert_id_is_stable(spark):
     a = df.select(alerts.alert_id(F.col("cell_id"), F.col("event_ts"))).first()[0]
     b = df.select(alerts.alert_id(F.col("cell_id"), F.col("event_ts"))).first()[0]
     assert a == b and a.startswith("ALT-") and len(a) == 14
+
+
+def test_alert_passes(spark, sf001):
+    import os
+    import tempfile
+
+    from cellwatch.operators import features
+    from cellwatch.plans import common
+    from cellwatch.streaming.alerting import AlertJob
+
+    rows = common.clean(spark, sf001)
+    cells = common.current_cells(spark, sf001)
+    base = features.cell_baselines(features.normal_rows(rows, cells, common.incidents(spark, sf001)))
+    scores = common.scores(spark, sf001)
+    job = AlertJob(os.path.join(tempfile.mkdtemp(prefix="cellwatch-alerts-"), "job"))
+    at = datetime(2026, 3, 2, 23, 40)
+    n1 = job.run_once(spark, scores, rows, cells, base, at, 0)
+    assert 0 < n1 <= 40
+    first_cells = {r["cell_id"] for r in job.alerts(spark).collect()}
+    # Five minutes later every alerted cell is still cooling down.
+    job.run_once(spark, scores, rows, cells, base, at + timedelta(minutes=5), 1)
+    second = job.alerts(spark).filter(F.col("created_ts") > at).collect()
+    assert not ({r["cell_id"] for r in second} & first_cells)
+    # Repeating a pass rewrites only its own output.
+    before = job.alerts(spark).count()
+    job.run_once(spark, scores, rows, cells, base, at + timedelta(minutes=5), 1)
+    assert job.alerts(spark).count() == before
+    t = job.tickets(spark).toPandas()
+    nums = sorted(int(x[3:]) for x in t["number"])
+    assert nums == list(range(1, len(nums) + 1))
+    alerts = job.alerts(spark)
+    assert alerts.count() == alerts.select("cell_id", "event_ts").distinct().count()
+    linked = alerts.filter(F.col("servicenow_number").isNotNull()).count()
+    assert linked == len(nums)
+    assert alerts.filter(F.col("severity").isin("HIGH", "CRITICAL")).count() == linked
