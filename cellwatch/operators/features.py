@@ -31,16 +31,20 @@ def with_capacity(df: DataFrame, cells: DataFrame) -> DataFrame:
     return df.join(cap, "cell_id", "inner")
 
 
+def normal_samples(clean: DataFrame, cells: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Samples of current cells outside every incident of their cell, with capacity."""
+    base = clean.select("cell_id", "event_ts", *KPI_FIELDS, "network_status")
+    return outside_intervals(with_capacity(base, cells), incidents.select("cell_id", "start_ts", "end_ts"),
+                             "cell_id", "event_ts")
+
+
 def normal_rows(clean: DataFrame, cells: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Samples of current cells outside every incident of their cell, with capacity
-    and the previous kept sample's latency and throughput.
+    """Normal samples with the previous kept sample's latency and throughput.
 
     The lag runs after removing incident rows, so a training row's delta
     never points into an incident.
     """
-    base = clean.select("cell_id", "event_ts", *KPI_FIELDS, "network_status")
-    kept = outside_intervals(with_capacity(base, cells), incidents.select("cell_id", "start_ts", "end_ts"),
-                             "cell_id", "event_ts")
+    kept = normal_samples(clean, cells, incidents)
     return previous_values(kept, "cell_id", "event_ts", ["latency_ms", "throughput_mbps"])
 
 

@@ -15,7 +15,7 @@ from .detection import explained
 def _alerts(spark, base_dir, rows=None):
     rows = rows if rows is not None else clean(spark, base_dir, reuse=True)
     cells = current_cells(spark, base_dir)
-    base = features.cell_baselines(features.normal_rows(rows, cells, incidents(spark, base_dir)))
+    base = features.cell_baselines(features.normal_samples(rows, cells, incidents(spark, base_dir)))
     return AL.build_alerts(scores(spark, base_dir), rows, cells, base)
 
 
@@ -82,14 +82,15 @@ def network_health(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> D
 
 
 def event_time_alert_suppression(spark: SparkSession, base_dir: str, quiet_min: int = 15) -> DataFrame:
-    return AL.event_time_alert_suppression(_alerts(spark, base_dir), quiet_min)
+    pairs = materialize(_alerts(spark, base_dir).select("cell_id", "event_ts", "severity"))
+    return AL.event_time_alert_suppression(pairs, quiet_min)
 
 
 def cell_analysis(spark: SparkSession, base_dir: str, cell_ids=None) -> DataFrame:
     """Per cell: newest sample with its explanation, newest score, newest alert, history size."""
     rows = clean(spark, base_dir, reuse=True)
     cells = current_cells(spark, base_dir)
-    base = features.cell_baselines(features.normal_rows(rows, cells, incidents(spark, base_dir)))
+    base = features.cell_baselines(features.normal_samples(rows, cells, incidents(spark, base_dir)))
     latest = A.cell_latest_metrics(rows, cells, cell_ids)
     ex = explained(latest.drop("max_capacity_users"), cells, base).select(
         "cell_id", "possible_cause", "evidence")
@@ -120,7 +121,7 @@ def alert_stream(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, passes
     from ..streaming.alerting import AlertJob
     rows = clean(spark, base_dir)
     cells = current_cells(spark, base_dir)
-    base = features.cell_baselines(features.normal_rows(rows, cells, incidents(spark, base_dir)))
+    base = features.cell_baselines(features.normal_samples(rows, cells, incidents(spark, base_dir)))
     base = materialize(base)
     job = AlertJob(scratch_dir(spark, f"alerts-{uuid.uuid4().hex[:12]}"))
     end = A.parse_instant(as_of)

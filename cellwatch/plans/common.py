@@ -70,4 +70,4 @@ def scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def baselines_from(clean_rows: DataFrame, cells: DataFrame, incident_rows: DataFrame) -> DataFrame:
-    return features.cell_baselines(features.normal_rows(clean_rows, cells, incident_rows))
+    return features.cell_baselines(features.normal_samples(clean_rows, cells, incident_rows))

@@ -28,7 +28,8 @@ def normal_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cell_baselines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return features.cell_baselines(normal_rows(spark, base_dir))
+    return features.cell_baselines(features.normal_samples(
+        clean(spark, base_dir), current_cells(spark, base_dir), incidents(spark, base_dir)))
 
 
 def load_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def load_features(spark: SparkSession, base_dir: str) -> DataFrame:
 def _inputs(spark, base_dir):
     rows = clean(spark, base_dir, reuse=True)
     cells = current_cells(spark, base_dir)
-    base = features.cell_baselines(features.normal_rows(rows, cells, incidents(spark, base_dir)))
+    base = features.cell_baselines(features.normal_samples(rows, cells, incidents(spark, base_dir)))
     return rows, cells, base
 
 
