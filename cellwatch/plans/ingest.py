@@ -111,3 +111,15 @@ def refresh_rollups(spark: SparkSession, base_dir: str) -> DataFrame:
                                         dimensions.upsert_cells(source(spark, base_dir, "cells")))
     out = _stream_run(spark, base_dir, hooks=[hook])
     return stream_rollups.hourly_table(spark, out)
+
+
+def kpi_timeseries_stream(spark: SparkSession, base_dir: str, as_of: str = "2026-03-03T00:00:00Z") -> DataFrame:
+    """Per-minute KPI means of the last 12 hours, maintained by the ingest stream."""
+    from datetime import timedelta
+
+    from ..operators.analytics import parse_instant
+    from ..streaming import rollups as stream_rollups
+    out = _stream_run(spark, base_dir, hooks=[stream_rollups.MinuteRefresh()])
+    end = parse_instant(as_of)
+    return stream_rollups.kpi_timeseries_from_partials(
+        stream_rollups.minute_table(spark, out), end - timedelta(hours=12), end)

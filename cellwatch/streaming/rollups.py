@@ -48,3 +48,50 @@ def hourly_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def daily_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return _latest(spark, os.path.join(out_dir, "daily"), ["site_id", "day_ts"])
+
+
+MINUTE_KEYS = ["minute_ts", "cell_id", "site_id", "region", "technology"]
+
+
+def minute_partials(clean: DataFrame) -> DataFrame:
+    """Additive per-(minute, cell) sums and counts of the dashboard KPIs."""
+    return clean.groupBy(F.date_trunc("minute", "event_ts").alias("minute_ts"),
+                         "cell_id", "site_id", "region", "technology").agg(
+        F.sum("latency_ms").alias("sum_latency_ms"),
+        F.sum("throughput_mbps").alias("sum_throughput_mbps"),
+        F.sum("packet_loss_pct").alias("sum_packet_loss_pct"),
+        F.sum(F.col("active_users").cast("double")).alias("sum_active_users"),
+        F.count(F.lit(1)).alias("samples"))
+
+
+class MinuteRefresh:
+    """Ingest hook: recompute the per-(minute, cell) partials of touched minutes."""
+
+    def __call__(self, spark: SparkSession, out_dir: str, batch_id: int, new_rows: DataFrame) -> None:
+        touched = new_rows.select("cell_id", F.date_trunc("minute", "event_ts").alias("minute_ts")).distinct()
+        clean = clean_table(spark, out_dir).withColumn("minute_ts", F.date_trunc("minute", "event_ts"))
+        rows = clean.join(touched, ["cell_id", "minute_ts"], "left_semi").drop("minute_ts")
+        minute_partials(rows).write.mode("overwrite").parquet(
+            os.path.join(out_dir, "minutes", f"batch_id={batch_id}"))
+
+
+def kpi_timeseries_from_partials(partials: DataFrame, t0, t1, regions=None, technologies=None,
+                                 site_ids=None, cell_ids=None) -> DataFrame:
+    """Per-minute means in scope from the partial sums (exact: sums and counts add)."""
+    from ..operators.analytics import ts
+    cond = F.col("minute_ts").between(F.date_trunc("minute", ts(t0)), ts(t1))
+    for col, values in (("region", regions), ("technology", technologies),
+                        ("site_id", site_ids), ("cell_id", cell_ids)):
+        if values is not None:
+            cond = cond & F.col(col).isin(list(values))
+    g = partials.filter(cond).groupBy("minute_ts").agg(
+        *[F.sum(f"sum_{k}").alias(f"_s_{k}") for k in
+          ("latency_ms", "throughput_mbps", "packet_loss_pct", "active_users")],
+        F.sum("samples").alias("samples"))
+    return g.select("minute_ts", *[(F.col(f"_s_{k}") / F.col("samples")).alias(f"avg_{k}") for k in
+                                   ("latency_ms", "throughput_mbps", "packet_loss_pct", "active_users")],
+                    F.col("samples").cast("bigint").alias("samples")).orderBy("minute_ts")
+
+
+def minute_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _latest(spark, os.path.join(out_dir, "minutes"), ["minute_ts", "cell_id"])

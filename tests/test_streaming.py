@@ -90,3 +90,16 @@ def test_stream_restart_and_replay_equal_batch(spark, sf001):
         bad = joined.filter(F.abs(F.col("g.avg_latency_ms") - F.col("w.avg_latency_ms")) > 1e-9)
         assert bad.count() == 0
         assert joined.filter(F.col("g.sample_count") != F.col("w.sample_count")).count() == 0
+
+
+def test_minute_partials_equal_batch(spark, sf001):
+    from cellwatch.operators import analytics as A
+    clean = common.clean(spark, sf001)
+    partials = SR.minute_partials(clean)
+    t0, t1 = "2026-03-02T12:00:00Z", "2026-03-03T00:00:00Z"
+    got = SR.kpi_timeseries_from_partials(partials, t0, t1, regions=None).collect()
+    want = A.kpi_timeseries(A.scope_filter(clean, t0, t1)).collect()
+    assert [r["minute_ts"] for r in got] == [r["minute_ts"] for r in want]
+    for g, w in zip(got, want):
+        assert g["samples"] == w["samples"]
+        assert abs(g["avg_latency_ms"] - w["avg_latency_ms"]) < 1e-9
