@@ -153,7 +153,7 @@ def score_metrics(spark: SparkSession, base_dir: str, min_rows: int = 1000,
                      model_version, min_rows)
     rows = clean(spark, base_dir)
     job.run(spark, rows, current_cells(spark, base_dir), incidents(spark, base_dir), run_id=0)
-    return job.stored_scores(spark)
+    return job.score_table(spark)
 
 
 def train_detector(spark: SparkSession, base_dir: str, min_rows: int = 1000,

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ..functions import rules
 from ..operators import detector, features, iforest
 from ..plans.strategy import checked_broadcast
+from ..schemas import SCORES
 
 
 class ScoringJob:
@@ -49,10 +50,16 @@ class ScoringJob:
                 spark.read.parquet(os.path.join(path, "global_baseline")))
 
     def stored_scores(self, spark: SparkSession) -> DataFrame | None:
+        """The score table, or None before the first scored run."""
         if not os.path.isdir(self.scores_dir) or not os.listdir(self.scores_dir):
             return None
         return spark.read.parquet(self.scores_dir).drop("run")
 
+    def score_table(self, spark: SparkSession) -> DataFrame:
+        """The score table; empty (with its schema) until a model exists."""
+        stored = self.stored_scores(spark)
+        return stored if stored is not None else spark.createDataFrame([], SCORES)
+
     def new_rows(self, spark, clean: DataFrame) -> DataFrame:
         stored = self.stored_scores(spark)
         if stored is None:
