@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import rules
 from ..plans.strategy import checked_broadcast, time_bucket
+from ..session import checkpoint_dir
 from .analytics import parse_instant, ts
 
 ALERT_ID_HEX = 10
@@ -158,6 +159,10 @@ def global_rank(df: DataFrame, order: list[str], name: str = "_seq") -> DataFram
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     with_pid = ranged.withColumn("_pid", F.spark_partition_id()) \
                      .withColumn("_mid", F.monotonically_increasing_id())
+    # Partition ids and row ids must come from one computation: materialise
+    # them, so a recomputation after a lost executor cannot shift a boundary.
+    checkpoint_dir(df.sparkSession)
+    with_pid = with_pid.checkpoint(eager=True)
     counts = with_pid.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("_pid", "_m0", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_start"))
