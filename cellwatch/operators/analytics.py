@@ -301,10 +301,8 @@ def network_health(clean: DataFrame, alerts: DataFrame, as_of, minutes: int = 15
         round_half_up("_lat", 1).alias("avg_latency_ms"),
         round_half_up("_thr", 1).alias("avg_throughput_mbps"),
         round_half_up("_loss", 2).alias("avg_packet_loss_pct"))
-    n_alerts = alerts.filter(F.col("event_ts") > since).agg(F.count(F.lit(1)).alias("active_alerts"))
-    # Both sides are single-row aggregates; join them on a constant key.
-    return kpis.withColumn("_one", F.lit(1)).join(n_alerts.withColumn("_one", F.lit(1)), "_one") \
-               .drop("_one")
+    n_alerts = alerts.filter(F.col("event_ts") > since).count()
+    return kpis.withColumn("active_alerts", F.lit(n_alerts).cast("bigint"))
 
 
 # ---- reference statements (DuckDB) at the default scope, used by the tests ----

@@ -90,21 +90,22 @@ def zscore_features(loaded: DataFrame, baselines: DataFrame,
 
     A cell without a baseline is standardised with ``global_baseline`` (one
     row of ``mean_*``/``std_*``), by default the statistics of ``loaded``
-    itself.  The one-row frame joins on a constant key; per-cell baselines
-    join on the cell with a size-checked broadcast.  NaN or infinite
-    features become 0.
+    itself.  Per-cell baselines join on the cell with a size-checked
+    broadcast.  NaN or infinite features become 0.
     """
     if global_baseline is None:
         global_baseline = loaded.agg(*baseline_aggs())
-    g = global_baseline.select(*[F.col(c).alias(f"_g_{c}") for c in global_baseline.columns]) \
-                       .withColumn("_one", F.lit(1))
+    # One row of 14 statistics: bounded, so it is read once and inlined as
+    # literals rather than joined (a constant-key join plans as a cross join).
+    g_row = global_baseline.first()
+    g = {c: (g_row[c] if g_row is not None else None) for c in global_baseline.columns}
     b = checked_broadcast(baselines.select("cell_id", *[f"{p}_{k}" for k in KPI_FIELDS for p in ("mean", "std")]))
-    df = loaded.join(b, "cell_id", "left").withColumn("_one", F.lit(1)).join(F.broadcast(g), "_one")
+    df = loaded.join(b, "cell_id", "left")
     has = F.col(f"mean_{KPI_FIELDS[0]}").isNotNull()
     z = {}
     for k in KPI_FIELDS:
-        mean = F.when(has, F.col(f"mean_{k}")).otherwise(F.col(f"_g_mean_{k}"))
-        std = F.when(has, F.col(f"std_{k}")).otherwise(F.col(f"_g_std_{k}"))
+        mean = F.when(has, F.col(f"mean_{k}")).otherwise(F.lit(g[f"mean_{k}"]).cast("double"))
+        std = F.when(has, F.col(f"std_{k}")).otherwise(F.lit(g[f"std_{k}"]).cast("double"))
         std = F.when(std == 0, F.lit(1.0)).otherwise(std)
         z[f"z_{k}"] = (F.col(k).cast("double") - mean) / std
     cols = {k: F.col(k).cast("double") for k in KPI_FIELDS}

@@ -18,15 +18,14 @@ def _per_message(validated: DataFrame) -> DataFrame:
 def quality_counters(validated: DataFrame) -> DataFrame:
     """Totals over all messages: received, valid, invalid, duplicate, per class."""
     msgs = _per_message(validated)
-    keys = msgs.filter("is_valid").select("cell_id", "event_ts").distinct().agg(
-        F.count(F.lit(1)).alias("_stored"))
+    accepted_key = F.when(F.col("is_valid"), F.struct("cell_id", "event_ts"))
     counts = msgs.agg(
         F.count(F.lit(1)).alias("records_received"),
         F.count_if("is_valid").alias("records_valid"),
         F.count_if(~F.col("is_valid")).alias("records_invalid"),
-        *[F.count_if(F.col("error_class") == c).alias(c) for c in ERROR_CLASSES])
-    out = counts.withColumn("_one", F.lit(1)).join(keys.withColumn("_one", F.lit(1)), "_one")
-    return out.select(
+        *[F.count_if(F.col("error_class") == c).alias(c) for c in ERROR_CLASSES],
+        F.count_distinct(accepted_key).alias("_stored"))
+    return counts.select(
         "records_received", "records_valid", "records_invalid",
         (F.col("records_valid") - F.col("_stored")).alias("records_duplicate"),
         *ERROR_CLASSES, F.lit(0).cast("bigint").alias("db_error"))

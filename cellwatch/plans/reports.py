@@ -141,14 +141,15 @@ def kpi_status_bands(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) ->
     """Band of each headline tile; consumer lag has no live value in a batch run."""
     v = validated(spark, base_dir)
     clean_rows = ingest.clean_rows(v)
-    avail = A.availability_pct(_scope_of(clean_rows, as_of)).select(F.col("availability_pct").alias("availability"))
-    inc = A.active_incidents(incidents(spark, base_dir), as_of).select(F.col("active_incidents"))
-    inv = quality.quality_counters(v).select(F.col("records_invalid").alias("invalid_records"))
-    fr = A.freshness(clean_rows, as_of).select(F.col("freshness_seconds").alias("freshness"))
-    one = F.lit(1)
-    row = (avail.withColumn("_one", one).join(inc.withColumn("_one", one), "_one")
-           .join(inv.withColumn("_one", one), "_one").join(fr.withColumn("_one", one), "_one")
-           .withColumn("consumer_lag", F.lit(None).cast("double")).drop("_one"))
+    values = {
+        "availability": A.availability_pct(_scope_of(clean_rows, as_of)).first()[0],
+        "active_incidents": A.active_incidents(incidents(spark, base_dir), as_of).first()[0],
+        "invalid_records": quality.quality_counters(v).first()["records_invalid"],
+        "freshness": A.freshness(clean_rows, as_of).first()[0],
+        "consumer_lag": None,
+    }
+    row = spark.createDataFrame([tuple(None if x is None else float(x) for x in values.values())],
+                                ", ".join(f"{k} double" for k in values))
     return A.kpi_status_bands(row)
 
 

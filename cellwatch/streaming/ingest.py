@@ -104,12 +104,12 @@ class IngestBatch:
         old_acc = _stored(spark, out, "accepted", exclude_batch=batch_id)
         if old_acc is not None:
             new_keys = new_keys.join(old_acc.select("cell_id", "event_ts"), ["cell_id", "event_ts"], "left_anti")
-        n_new = new_keys.agg(F.count(F.lit(1)).alias("new_keys"))
+        n_new = new_keys.count()
         newest = accepted.agg(F.max("event_ts").alias("newest_event_ts"),
-                              F.max("kafka_ts").alias("last_ingest_ts"))
-        one = F.lit(1)
-        row = (counts.withColumn("_k", one).join(n_new.withColumn("_k", one), "_k")
-               .join(newest.withColumn("_k", one), "_k").drop("_k")
+                              F.max("kafka_ts").alias("last_ingest_ts")).first()
+        row = (counts.withColumn("new_keys", F.lit(n_new).cast("bigint"))
+               .withColumn("newest_event_ts", F.lit(newest["newest_event_ts"]).cast("timestamp"))
+               .withColumn("last_ingest_ts", F.lit(newest["last_ingest_ts"]).cast("timestamp"))
                .withColumn("batch_ts", F.current_timestamp()))
         _write(row.coalesce(1), out, "quality_batches", batch_id)
 
