@@ -1,6 +1,6 @@
-"""DuckDB reference statements: shared CTEs over the raw tables.
+"""DuckDB restatements of the queries: shared CTEs over the raw tables.
 
-Reference statements restate a query in plain SQL over the raw tables
+SQL restatements express a query in plain SQL over the raw tables
 (``sites``, ``cells``, ``metric_messages``, ``incident_log``,
 ``model_scores``) so tests can compare each Spark plan with an independent
 formulation.  Timestamps are naive UTC in every CTE.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..plans.strategy import checked_broadcast
-from ..reference_sql import with_ctes
+from ..duckdb_sql import with_ctes
 
 LIST_LIMIT, LIST_LIMIT_CAP = 50, 200
 SCOPE_COLUMNS = ("cell_id", "event_ts", "site_id", "region", "technology", "active_users",
@@ -305,7 +305,7 @@ def network_health(clean: DataFrame, alerts: DataFrame, as_of, minutes: int = 15
     return kpis.withColumn("active_alerts", F.lit(n_alerts).cast("bigint"))
 
 
-# ---- reference statements (DuckDB) at the default scope, used by the tests ----
+# ---- SQL restatements (DuckDB) at the default scope, used by the tests ----
 _T0, _T1 = "TIMESTAMP '2026-03-02 12:00:00'", "TIMESTAMP '2026-03-03 00:00:00'"
 _SCOPE = f"SELECT * FROM clean WHERE event_ts BETWEEN {_T0} AND {_T1}"
 

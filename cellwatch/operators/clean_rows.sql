@@ -1,5 +1,5 @@
 -- Clean telemetry rows from the raw metric messages, in DuckDB SQL.
--- Reference statement of the ingest rules, used to test the Spark job:
+-- SQL restatement of the ingest rules, used to test the Spark job:
 -- strict JSON object, 13 fields present, typed, in range, event time within
 -- [ingest - 25200 s, ingest + 300 s], known cell, then the lowest
 -- (kafka_partition, kafka_offset) wins per (cell_id, event_ts).

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules
-from ..reference_sql import with_ctes
+from ..duckdb_sql import with_ctes
 from .sequence import interval_matches
 
 FORCED_SCORE = -0.25
@@ -119,7 +119,7 @@ def append_first_wins(target: DataFrame, batch: DataFrame,
             .select(*keys, "_r.*"))
 
 
-# ---- reference statements (DuckDB), used by the tests ----------------------
+# ---- SQL restatements (DuckDB), used by the tests ----------------------
 FORCE_ANOMALY_RULE_SQL = with_ctes("""
 SELECT cell_id, event_ts,
        (network_status = 'DOWN' OR throughput_mbps < 1 OR packet_loss_pct > 50) AS forced

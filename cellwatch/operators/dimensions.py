@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..plans.strategy import checked_broadcast
-from ..reference_sql import with_ctes
+from ..duckdb_sql import with_ctes
 
 SITE_COLUMNS = ("site_id", "region", "latitude", "longitude", "site_type", "seeded_ts")
 CELL_COLUMNS = ("cell_id", "site_id", "technology", "band", "max_capacity_users",
@@ -162,7 +162,7 @@ def check_constraints(sites: DataFrame, cells: DataFrame, incidents: DataFrame,
     return sites_r.unionByName(cells_r).unionByName(inc_r).unionByName(clean_r).unionByName(dup)
 
 
-# ---- reference statements (DuckDB), used by the tests ----------------------
+# ---- SQL restatements (DuckDB), used by the tests ----------------------
 UPSERT_SITES_SQL = with_ctes("SELECT * FROM cur_sites", "cur_sites")
 UPSERT_CELLS_SQL = with_ctes("SELECT * FROM cur_cells", "cur_cells")
 MERGE_INCIDENT_LABELS_SQL = with_ctes("SELECT * FROM incidents", "incidents")

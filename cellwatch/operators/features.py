@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..plans.strategy import checked_broadcast
-from ..reference_sql import with_ctes
+from ..duckdb_sql import with_ctes
 from ..schemas import KPI_FIELDS
 from .sequence import outside_intervals, previous_values
 
@@ -116,7 +116,7 @@ def zscore_features(loaded: DataFrame, baselines: DataFrame,
     return df.select(*keep, *[_finite_or_zero(cols[n]).alias(n) for n in FEATURE_COLUMNS])
 
 
-# ---- reference statements (DuckDB), used by the tests ----------------------
+# ---- SQL restatements (DuckDB), used by the tests ----------------------
 LAG_METRICS_SQL = with_ctes("""
 SELECT cell_id, event_ts, lag(latency_ms) OVER w AS prev_latency_ms,
        lag(throughput_mbps) OVER w AS prev_throughput_mbps

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..plans.strategy import checked_broadcast
-from ..reference_sql import with_ctes
+from ..duckdb_sql import with_ctes
 
 DEFAULT_INTERVAL_S = 10
 
@@ -164,7 +164,7 @@ def refresh_rollups(stored_hourly: DataFrame | None, stored_daily: DataFrame | N
     return fresh_h, fresh_d
 
 
-# ---- reference statements (DuckDB), used by the tests ----------------------
+# ---- SQL restatements (DuckDB), used by the tests ----------------------
 
 HOURLY_SELECT = """
     SELECT cell_id, date_trunc('hour', event_ts) AS hour_ts, min(site_id) AS site_id,

@@ -19,7 +19,7 @@ def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
 
 
 # The 13 fields of a metric message, in their declared order.  The order is
-# part of the contract: "missing fields: a, b" lists them in this order.
+# part of the message format: "missing fields: a, b" lists them in this order.
 WIRE_FIELDS = (
     "timestamp", "site_id", "cell_id", "region", "technology", "active_users",
     "throughput_mbps", "latency_ms", "packet_loss_pct", "signal_strength_dbm",

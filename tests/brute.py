@@ -1,4 +1,4 @@
-"""Brute-force, row-at-a-time versions of the rules, used only as test oracles."""
+"""Brute-force, row-at-a-time versions of the rules, used only to check the Spark operators."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each query with a reference statement equals it at sf0.01."""
+"""Each query with a SQL restatement equals it at sf0.01."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from cellwatch.operators import rollups as R
 from cellwatch.plans import detection, reports
 from tests.compare import assert_same, duck, rows_of
 
-# (query function, reference statement, rows in a defined order)
+# (query function, SQL restatement, rows in a defined order)
 CASES = {
     "hourly_cell_metrics": (reports.hourly_cell_metrics, R.HOURLY_CELL_METRICS_SQL, False),
     "hourly_anomaly_counts": (reports.hourly_anomaly_counts, R.HOURLY_ANOMALY_COUNTS_SQL, False),
@@ -58,7 +58,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_equals_reference(spark, sf001, name):
+def test_query_equals_restatement(spark, sf001, name):
     fn, sql, ordered = CASES[name]
     got = fn(spark, sf001)
     cols = got.columns

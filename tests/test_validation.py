@@ -1,4 +1,4 @@
-"""Validation: the reference cases, boundary cases and a brute-force comparison."""
+"""Validation: worked cases, boundary cases and a brute-force comparison."""
 
 from __future__ import annotations
 
