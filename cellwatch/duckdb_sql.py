@@ -23,7 +23,14 @@ def read_sql(relative: str) -> str:
 
 
 CTES = {
-    "clean": lambda: read_sql("operators/clean_rows.sql"),
+    "accepted": lambda: read_sql("operators/accepted_messages.sql"),
+    # The lowest (kafka_partition, kafka_offset) wins per (cell_id, event_ts).
+    "clean": lambda: f"""
+        SELECT * EXCLUDE (rn) FROM (
+            SELECT *, row_number() OVER (PARTITION BY cell_id, event_ts
+                                         ORDER BY kafka_partition, kafka_offset) AS rn
+            FROM ({read_sql("operators/accepted_messages.sql")}))
+        WHERE rn = 1""",
     "cur_cells": lambda: """
         SELECT cell_id, site_id, technology, band, max_capacity_users, is_repeat_offender,
                timezone('UTC', seeded_ts) AS seeded_ts

@@ -1,8 +1,7 @@
--- Clean telemetry rows from the raw metric messages, in DuckDB SQL.
+-- Accepted metric messages (one row per distinct source position), in DuckDB SQL.
 -- SQL restatement of the ingest rules, used to test the Spark job:
 -- strict JSON object, 13 fields present, typed, in range, event time within
--- [ingest - 25200 s, ingest + 300 s], known cell, then the lowest
--- (kafka_partition, kafka_offset) wins per (cell_id, event_ts).
+-- [ingest - 25200 s, ingest + 300 s], known cell.
 WITH msg AS (
     SELECT DISTINCT kafka_partition, kafka_offset, kafka_ts, payload FROM metric_messages
 ), txt AS (
@@ -77,11 +76,8 @@ WITH msg AS (
       AND isfinite(memory_usage_pct) AND memory_usage_pct BETWEEN 0 AND 100
       AND epoch_us(timezone('UTC', kafka_ts)) - epoch_us(event_ts) BETWEEN -300000000 AND 25200000000
       AND cell_id IN (SELECT cell_id FROM cells)
-), ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY cell_id, event_ts ORDER BY kafka_partition, kafka_offset) AS rn
-    FROM accepted
 )
 SELECT cell_id, event_ts, site_id, region, technology, CAST(users AS INTEGER) AS active_users,
        throughput_mbps, latency_ms, packet_loss_pct, signal_strength_dbm, cpu_usage_pct,
        memory_usage_pct, network_status, kafka_partition, kafka_offset, kafka_ts
-FROM ranked WHERE rn = 1
+FROM accepted

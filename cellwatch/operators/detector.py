@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules
+from .features import NORMAL_SAMPLES
 from ..duckdb_sql import with_ctes
 from .sequence import interval_matches
 
@@ -172,3 +173,16 @@ FROM (SELECT *, lag(latency_ms) OVER w AS prev_latency_ms, lag(throughput_mbps)
 WHERE NOT EXISTS (SELECT 1 FROM scores s WHERE s.cell_id = c.cell_id AND s.event_ts = c.event_ts
                   AND s.model_version = 'iforest_v2')""", "clean", "scores")
 APPEND_SCORES_SQL = with_ctes("SELECT * FROM scores", "scores")
+EXPLAIN_CAUSE_SQL = with_ctes(f"""
+SELECT cell_id, event_ts,
+       CASE WHEN network_status = 'DOWN' OR throughput_mbps < 1 OR packet_loss_pct >= 50 THEN 'OUTAGE'
+            WHEN cpu_usage_pct >= 80 AND memory_usage_pct >= 70 THEN 'HARDWARE'
+            WHEN coalesce(nullif(signal_strength_dbm, 0), -80) <= -100 AND packet_loss_pct >= 3 THEN 'INTERFERENCE'
+            WHEN active_users / greatest(coalesce(nullif(max_capacity_users, 0), 1), 1) >= 0.75
+                 AND throughput_mbps < 0.75 * coalesce(nullif(base, 0), greatest(throughput_mbps, 1))
+                 AND latency_ms >= 50 THEN 'CONGESTION'
+            ELSE 'MULTIVARIATE_ANOMALY' END AS possible_cause
+FROM (SELECT c.*, k.max_capacity_users, b.base
+      FROM clean c JOIN cur_cells k USING (cell_id)
+      LEFT JOIN (SELECT cell_id, avg(throughput_mbps) AS base FROM ({NORMAL_SAMPLES}) GROUP BY cell_id) b
+      USING (cell_id))""", "clean", "cur_cells", "incidents")

@@ -135,3 +135,10 @@ SELECT c.cell_id, c.event_ts, c.active_users / greatest(k.max_capacity_users, 1)
        c.throughput_mbps - coalesce(lag(c.throughput_mbps) OVER w, c.throughput_mbps) AS d_throughput_mbps
 FROM clean c JOIN cur_cells k USING (cell_id)
 WINDOW w AS (PARTITION BY c.cell_id ORDER BY c.event_ts)""", "clean", "cur_cells")
+NORMAL_SAMPLES = """
+    SELECT c.* FROM clean c JOIN cur_cells k USING (cell_id)
+    WHERE NOT EXISTS (SELECT 1 FROM incidents i WHERE i.cell_id = c.cell_id AND i.start_ts <= c.event_ts
+                      AND (i.end_ts IS NULL OR c.event_ts <= i.end_ts))"""
+CELL_BASELINES_SQL = with_ctes("SELECT cell_id, " + ", ".join(
+    f"avg({k}) AS mean_{k}, CASE WHEN min({k}) = max({k}) THEN 1.0 ELSE stddev_pop({k}) END AS std_{k}"
+    for k in KPI_FIELDS) + f" FROM ({NORMAL_SAMPLES}) GROUP BY cell_id", "clean", "cur_cells", "incidents")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import validation as V
+from ..duckdb_sql import with_ctes
 from ..plans.strategy import checked_broadcast, spread
 from ..schemas import WIRE_FIELDS
 
@@ -203,3 +204,16 @@ def dlq_envelope(validated: DataFrame) -> DataFrame:
         value.alias("value"),
         "error_class",
     )
+
+
+# ---- SQL restatements (DuckDB), used by the tests ----------------------------
+DEDUP_FIRST_WINS_SQL = with_ctes("""
+SELECT cell_id, event_ts,
+       first(kafka_partition ORDER BY kafka_partition, kafka_offset) AS kafka_partition,
+       first(kafka_offset ORDER BY kafka_partition, kafka_offset) AS kafka_offset,
+       count(*) AS messages, count(*) - 1 AS duplicates
+FROM accepted GROUP BY cell_id, event_ts""", "accepted")
+COUNT_DUPLICATES_SQL = with_ctes("""
+SELECT count(*) AS accepted, count(DISTINCT (cell_id, event_ts)) AS stored,
+       count(*) - count(DISTINCT (cell_id, event_ts)) AS duplicates
+FROM accepted""", "accepted")

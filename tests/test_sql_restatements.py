@@ -8,8 +8,9 @@ from cellwatch.operators import analytics as A
 from cellwatch.operators import detector as D
 from cellwatch.operators import dimensions as M
 from cellwatch.operators import features as X
+from cellwatch.operators import ingest as G
 from cellwatch.operators import rollups as R
-from cellwatch.plans import detection, reports
+from cellwatch.plans import detection, ingest, reports
 from tests.compare import assert_same, duck, rows_of
 
 # (query function, SQL restatement, rows in a defined order)
@@ -54,6 +55,10 @@ CASES = {
     "lag_metrics": (detection.lag_metrics, X.LAG_METRICS_SQL, False),
     "normal_rows": (detection.normal_rows, X.NORMAL_ROWS_SQL, False),
     "load_features": (detection.load_features, X.LOAD_FEATURES_SQL, False),
+    "dedup_first_wins": (ingest.dedup_first_wins, G.DEDUP_FIRST_WINS_SQL, False),
+    "count_duplicates": (ingest.count_duplicates, G.COUNT_DUPLICATES_SQL, False),
+    "cell_baselines": (detection.cell_baselines, X.CELL_BASELINES_SQL, False),
+    "explain_cause": (detection.explain_cause, D.EXPLAIN_CAUSE_SQL, False),
 }
 
 
