@@ -393,3 +393,14 @@ SELECT cell_id, event_ts, CAST(row_number() OVER (PARTITION BY cell_id ORDER BY
        latency_ms, throughput_mbps, packet_loss_pct, active_users, network_status
 FROM (SELECT * FROM clean QUALIFY row_number() OVER (PARTITION BY cell_id ORDER BY event_ts DESC) <= 30)""",
                                     "clean")
+NETWORK_HEALTH_SQL = with_ctes(f"""
+SELECT count(DISTINCT cell_id) AS active_cells,
+       CASE WHEN count(*) = 0 THEN NULL
+            ELSE {_r("100.0 * count(*) FILTER (WHERE network_status = 'UP') / count(*)", 1)} END AS health_pct,
+       {_r('avg(latency_ms)', 1)} AS avg_latency_ms,
+       {_r('avg(throughput_mbps)', 1)} AS avg_throughput_mbps,
+       {_r('avg(packet_loss_pct)', 2)} AS avg_packet_loss_pct,
+       (SELECT count(*) FROM (SELECT DISTINCT s.cell_id, s.event_ts FROM scores s
+                              JOIN clean c USING (cell_id, event_ts) JOIN cur_cells k USING (cell_id)
+                              WHERE s.is_anomaly AND s.event_ts > {_T1} - INTERVAL 15 MINUTE)) AS active_alerts
+FROM clean WHERE event_ts > {_T1} - INTERVAL 15 MINUTE""", "clean", "scores", "cur_cells")

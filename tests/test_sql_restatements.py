@@ -10,7 +10,7 @@ from cellwatch.operators import dimensions as M
 from cellwatch.operators import features as X
 from cellwatch.operators import ingest as G
 from cellwatch.operators import rollups as R
-from cellwatch.plans import detection, ingest, reports
+from cellwatch.plans import alerting, detection, ingest, reports
 from tests.compare import assert_same, duck, rows_of
 
 # (query function, SQL restatement, rows in a defined order)
@@ -59,6 +59,7 @@ CASES = {
     "count_duplicates": (ingest.count_duplicates, G.COUNT_DUPLICATES_SQL, False),
     "cell_baselines": (detection.cell_baselines, X.CELL_BASELINES_SQL, False),
     "explain_cause": (detection.explain_cause, D.EXPLAIN_CAUSE_SQL, False),
+    "network_health": (alerting.network_health, A.NETWORK_HEALTH_SQL, False),
 }
 
 
