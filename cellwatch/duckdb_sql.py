@@ -48,6 +48,33 @@ CTES = {
                    FROM incident_log WHERE phase = 'ended'
                    QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY logged_ts DESC, phase_ts DESC) = 1) e
         USING (incident_id)""",
+    # One alert per flagged (cell, event time) with a clean sample of a current
+    # cell; needs the clean, scores, cur_cells and incidents CTEs before it.
+    "alerts": lambda: """
+        SELECT 'ALT-' || upper(substr(md5(f.cell_id || '|' || strftime(f.event_ts, '%Y-%m-%dT%H:%M:%S.%f')), 1, 10))
+                   AS alert_id,
+               f.cell_id, f.event_ts, c.site_id, f.anomaly_score,
+               CASE WHEN c.network_status = 'DOWN' OR c.throughput_mbps < 1 OR c.packet_loss_pct >= 50 THEN 'CRITICAL'
+                    WHEN c.packet_loss_pct >= 10 AND c.latency_ms >= 150 THEN 'HIGH'
+                    WHEN c.packet_loss_pct >= 3 OR c.latency_ms >= 80 THEN 'MEDIUM'
+                    ELSE 'LOW' END AS severity,
+               CASE WHEN c.network_status = 'DOWN' OR c.throughput_mbps < 1 OR c.packet_loss_pct >= 50 THEN 'OUTAGE'
+                    WHEN c.cpu_usage_pct >= 80 AND c.memory_usage_pct >= 70 THEN 'HARDWARE'
+                    WHEN coalesce(nullif(c.signal_strength_dbm, 0), -80) <= -100 AND c.packet_loss_pct >= 3
+                        THEN 'INTERFERENCE'
+                    WHEN c.active_users / greatest(coalesce(nullif(k.max_capacity_users, 0), 1), 1) >= 0.75
+                         AND c.throughput_mbps < 0.75 * coalesce(nullif(b.base, 0), greatest(c.throughput_mbps, 1))
+                         AND c.latency_ms >= 50 THEN 'CONGESTION'
+                    ELSE 'MULTIVARIATE_ANOMALY' END AS possible_cause
+        FROM (SELECT cell_id, event_ts, min(anomaly_score) AS anomaly_score FROM scores
+              WHERE is_anomaly GROUP BY ALL) f
+        JOIN clean c USING (cell_id, event_ts)
+        JOIN cur_cells k USING (cell_id)
+        LEFT JOIN (SELECT n.cell_id, avg(n.throughput_mbps) AS base
+                   FROM clean n JOIN cur_cells USING (cell_id)
+                   WHERE NOT EXISTS (SELECT 1 FROM incidents i WHERE i.cell_id = n.cell_id
+                                     AND i.start_ts <= n.event_ts AND (i.end_ts IS NULL OR n.event_ts <= i.end_ts))
+                   GROUP BY n.cell_id) b USING (cell_id)""",
     "scores": lambda: """
         SELECT cell_id, timezone('UTC', event_ts) AS event_ts, model_version, anomaly_score, is_anomaly,
                timezone('UTC', detected_ts) AS detected_ts

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import rules
 from ..plans.strategy import checked_broadcast, time_bucket
+from ..duckdb_sql import with_ctes
 from ..session import checkpoint_dir
 from .analytics import parse_instant, ts
 
@@ -239,3 +240,16 @@ def _episode_ids(p: DataFrame, gap_us: int) -> DataFrame:
     wb = Window.partitionBy("cell_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_b.select("cell_id", "_b", F.coalesce(F.sum("_nb").over(wb), F.lit(0)).alias("_before"))
     return inb.join(carry, ["cell_id", "_b"]).withColumn("_episode", F.col("_before") + F.col("_c"))
+
+
+# ---- SQL restatements (DuckDB), used by the tests ----------------------------
+_ALERT_CTES = ("clean", "scores", "cur_cells", "incidents", "alerts")
+ESCALATE_ALERTS_SQL = with_ctes("""
+SELECT alert_id, cell_id, event_ts, severity, severity IN ('HIGH', 'CRITICAL') AS opens_ticket
+FROM alerts""", *_ALERT_CTES)
+RECENT_ALERTS_SQL = with_ctes("""
+SELECT alert_id, cell_id, site_id, event_ts, severity, possible_cause AS alert_type, anomaly_score
+FROM alerts ORDER BY event_ts DESC, cell_id LIMIT 50""", *_ALERT_CTES)
+CELL_LATEST_ALERT_SQL = with_ctes("""
+SELECT cell_id, alert_id, event_ts, severity, possible_cause, anomaly_score FROM alerts
+QUALIFY row_number() OVER (PARTITION BY cell_id ORDER BY event_ts DESC) = 1""", *_ALERT_CTES)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from cellwatch.operators import alerts as L
 from cellwatch.operators import analytics as A
 from cellwatch.operators import detector as D
 from cellwatch.operators import dimensions as M
@@ -60,6 +61,9 @@ CASES = {
     "cell_baselines": (detection.cell_baselines, X.CELL_BASELINES_SQL, False),
     "explain_cause": (detection.explain_cause, D.EXPLAIN_CAUSE_SQL, False),
     "network_health": (alerting.network_health, A.NETWORK_HEALTH_SQL, False),
+    "escalate_alerts": (alerting.escalate_alerts, L.ESCALATE_ALERTS_SQL, False),
+    "recent_alerts": (alerting.recent_alerts, L.RECENT_ALERTS_SQL, True),
+    "cell_latest_alert": (alerting.cell_latest_alert, L.CELL_LATEST_ALERT_SQL, False),
 }
 
 
