@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 _SHIPPED_KEY = "cellwatch.pyfiles.shipped"
@@ -72,3 +73,18 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A per-run folder under the checkpoint folder for intermediate tables."""
     base = checkpoint_dir(spark)
     return os.path.join(base, name)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    Cuts the lineage without computing the frame twice, as ``checkpoint()``
+    does.  Spark deletes the folder, which only this call uses, when the
+    application ends.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
