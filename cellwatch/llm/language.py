@@ -113,7 +113,7 @@ class KneserNey:
 
     def entropies(self, text: str) -> tuple[np.ndarray, int]:
         """Cross-entropy of the whole text by language, in bits per character, and the number of characters."""
-        packed = grams(text)
+        packed = grams(text) if self.languages else ()
         total = np.zeros(len(self.languages))
         for k in range(0, len(packed), 1 << 18):
             total -= self._log_probability(packed[k:k + (1 << 18)], ORDER).sum(0, dtype=np.float64)

@@ -7,9 +7,9 @@ whole sets of n-grams.
 
 Pairs inside a group of near copies grow with its square, so they are never
 listed.  Each text is first linked to the most similar of a few leaders of its
-bands.  Then only texts that are not yet in the same class as the bulk of a
-band are compared with all others in it.  A pair that shares a band thus ends
-up in one class or has been compared, whatever the size of the group.
+bands.  Where bands still hold several classes, the texts outside the largest
+one are compared with all around them, in blocks that return only links.  A
+pair that shares a band thus ends up in one class or has been compared.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ TOLERANCE = 1e-6
 HASHES, BAND_ROWS, BANDS = 128, 4, 24
 STEP = 16  # MinHash values per 64-bit word, four bits each
 LEADERS = 3
+# Texts on either side of a comparison within one task.
+BLOCK = 512
 
 _RANDOM = np.random.default_rng(7)
 MULTIPLY = _RANDOM.integers(1 << 32, size=HASHES, dtype=np.uint32) | np.uint32(1)
@@ -145,6 +147,59 @@ def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
             .select("a", "b", jaccard("runs_a", "runs_b").alias("similarity")).where(F.col("similarity") >= threshold))
 
 
+def links_apart(texts: DataFrame, threshold: float, block: int = BLOCK) -> DataFrame:
+    """Links (a, b) between different classes of each group of ``texts`` (doc_id, group, class, values, runs).
+
+    The largest class of a group is not compared with itself.  All others are
+    compared with the whole group, block by block, and only one link from a text
+    to each class of a block is returned, so no list of pairs arises.
+    """
+    limits = most_misses(threshold)
+    sizes = texts.groupBy("group", "class").count()
+    groups = sizes.groupBy("group").agg(F.max_by("class", F.struct("count", "class")).alias("main"),
+                                        F.sum("count").alias("all"), F.max("count").alias("most"))
+    number = lambda rows: F.ceil(rows / F.lit(block)).cast("int")
+    known = texts.join(groups, "group").withColumn("there", number(F.col("all"))).withColumn(
+        "asking", number(F.col("all") - F.col("most"))).where("asking > 0")
+    spread = lambda count: F.pmod(F.xxhash64("doc_id"), F.col(count)).cast("int")
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    columns = ["group", "i", "j", "doc_id", "class", "values", "runs"]
+    whole = known.withColumn("j", spread("there")).withColumn("i", each("asking")).select(columns)
+    apart = (known.where(F.col("class") != F.col("main"))
+             .withColumn("i", spread("asking")).withColumn("j", each("there")).select(columns)
+             .toDF(*columns))  # columns of its own: both sides come from one table
+
+    def unpacked(rows: pd.Series) -> np.ndarray:
+        words = np.stack(rows.to_numpy()).view(np.uint64)[:, :, None]
+        return (words >> np.arange(0, 64, 4, dtype=np.uint64) & np.uint64(15)).astype(np.uint8)
+
+    def compare(rows: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(rows) and len(asking):
+            theirs, classes, ids = unpacked(rows["values"]), rows["class"].to_numpy(), rows["doc_id"].to_numpy()
+            sets = [np.frombuffer(r, dtype=np.uint64) for r in rows["runs"]]
+            sizes = np.array([len(s) for s in sets])
+            for node, own, values, runs in zip(asking["doc_id"], asking["class"], unpacked(asking["values"]), asking["runs"]):
+                runs = np.frombuffer(runs, dtype=np.uint64)
+                least, most = np.minimum(sizes, len(runs)), np.maximum(sizes, len(runs))
+                left = np.flatnonzero((classes != own) & (least >= threshold * most))
+                wrong = np.zeros(len(left), dtype=np.int64)
+                for step, limit in enumerate(limits):
+                    wrong = wrong + (theirs[left, step] != values[step]).sum(1)
+                    left, wrong = left[wrong <= limit], wrong[wrong <= limit]
+                linked = set()
+                for k in left[np.argsort(wrong, kind="stable")].tolist():
+                    if classes[k] not in linked:
+                        both = np.count_nonzero(runs[np.minimum(np.searchsorted(runs, sets[k]), len(runs) - 1)] == sets[k])
+                        if both >= threshold * (len(runs) + sizes[k] - both):
+                            linked.add(classes[k])
+                            found.append((min(node, ids[k]), max(node, ids[k])))
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return whole.groupBy("group", "i", "j").cogroup(apart.groupBy("group", "i", "j")).applyInPandas(
+        compare, "a bigint, b bigint").distinct()
+
+
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, words: int = WORDS) -> DataFrame:
     """Classes of near duplicates among ``docs`` (doc_id, text).
 
@@ -181,17 +236,16 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, words: int =
     ordered = lambda pairs, a, b: pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
     first = stored(verified(ordered(near, "doc_id", "b"), sets, threshold).select("a", "b"))
 
-    # Compare what is not in the main class of a band with everything else in it.
+    # Bands that hold several classes still: compare what is apart from the bulk of them with everything around it.
     classes = connected_components(first)
     placed = stored(members.join(classes, F.col("doc_id") == F.col("node"), "left")
                     .select("doc_id", "band", "values", F.coalesce("component", "doc_id").alias("class")))
-    sizes = placed.groupBy("band", "class").count()
-    main = (sizes.groupBy("band").agg(F.max_by("class", F.struct("count", "class")).alias("main"), F.count("*").alias("classes"))
-            .where("classes > 1").select("band", "main"))
-    apart = (placed.join(main, "band").where(F.col("class") != F.col("main"))
-             .select("band", F.col("doc_id").alias("b"), F.col("values").alias("theirs"), F.col("class").alias("other")))
-    rest = placed.join(apart, "band").where((F.col("class") != F.col("other")) & may_reach("values", "theirs", threshold))
-    second = stored(verified(ordered(rest, "doc_id", "b"), sets, threshold).select("a", "b"))
+    mixed = (placed.groupBy("band").agg(F.min("doc_id").alias("b"), F.min("class").alias("low"), F.max("class").alias("high"))
+             .where("low < high").select("band", "b"))
+    around = connected_components(placed.join(mixed, "band").select(F.col("doc_id").alias("a"), "b")).distinct()
+    grouped = stored(around.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
+                     .join(placed.drop("band").dropDuplicates(["doc_id"]), "doc_id").join(sets, "doc_id"))
+    second = stored(links_apart(grouped, threshold))
 
     links = first.union(second).distinct()
     classes = connected_components(links).distinct()

@@ -19,7 +19,7 @@ from .common import load
 CURVES, DIMENSIONS, BITS = 8, 8, 4
 # Share of a curve that a query sees on either side of its own block.
 WINDOW = 0.15
-BLOCK_ROWS, LEAST_BLOCKS = 4096, 20
+BLOCK_ROWS = 2048
 
 
 def hilbert_keys(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -103,10 +103,11 @@ def nearest_neighbours(vectors: DataFrame, k: int = 5, every: int = 50) -> DataF
     total, asked = keyed.agg(F.count("*"), F.count_if("asked")).first()
     if not asked:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    blocks = max(LEAST_BLOCKS, -(-total // BLOCK_ROWS))
+    blocks = -(-total // BLOCK_ROWS)
     reach = -(-blocks * WINDOW // 1)
     columns = [f"k{c}" for c in range(CURVES)]
-    cuts = keyed.select(*[F.col("keys")[c].alias(n) for c, n in enumerate(columns)]).approxQuantile(
+    cuts = [[]] * CURVES if blocks == 1 else keyed.select(
+        *[F.col("keys")[c].alias(n) for c, n in enumerate(columns)]).approxQuantile(
         columns, [b / blocks for b in range(1, blocks)], 1 / (4 * blocks))
 
     @F.pandas_udf("array<int>")

@@ -67,13 +67,13 @@ class NeighbourModel:
         return NeighbourModel(projection, _unit(np.log1p(counts) @ projection), labels.astype(np.float32))
 
     def vote(self, texts: list[str]) -> np.ndarray:
-        """Share of label 1 among each text's neighbours, weighted by a power of their cosine."""
+        """Share of label 1 among each text's neighbours, weighted exponentially by their cosine."""
         if not len(self.labels):
             return np.full(len(texts), 0.5)
         cosine = _unit(np.log1p([term_counts(t) for t in texts]) @ self.projection) @ self.vectors.T
         k = min(self.neighbours, len(self.labels))
         near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-        weight = np.clip(np.take_along_axis(cosine, near, axis=1), 1e-6, 1).astype(np.float64) ** SHARPNESS
+        weight = np.exp(SHARPNESS * (np.take_along_axis(cosine, near, axis=1).astype(np.float64) - 1))
         return (weight * self.labels[near]).sum(1) / weight.sum(1)
 
     def score(self, text: str | Column) -> Column:
