@@ -51,7 +51,7 @@ CTES = {
     # One alert per flagged (cell, event time) with a clean sample of a current
     # cell; needs the clean, scores, cur_cells and incidents CTEs before it.
     "alerts": lambda: """
-        SELECT 'ALT-' || upper(substr(md5(f.cell_id || '|' || strftime(f.event_ts, '%Y-%m-%dT%H:%M:%S.%f')), 1, 10))
+        SELECT 'ALT-' || upper(md5(f.cell_id || '|' || strftime(f.event_ts, '%Y-%m-%dT%H:%M:%S.%f')))
                    AS alert_id,
                f.cell_id, f.event_ts, c.site_id, f.anomaly_score,
                CASE WHEN c.network_status = 'DOWN' OR c.throughput_mbps < 1 OR c.packet_loss_pct >= 50 THEN 'CRITICAL'

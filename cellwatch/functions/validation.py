@@ -36,7 +36,7 @@ MAX_AGE_SECONDS = 25_200
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _FLOAT_TYPES = ("DOUBLE", "FLOAT")
 # ISO 8601 date-time, optional seconds fraction and zone; naive means UTC.
-_ISO_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?([Zz]|[+-][0-9]{2}:[0-9]{2})?$"
+_ISO_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?([Zz]|[+-][0-9]{2}(:[0-9]{2})?)?$"
 _INT_TEXT = r"^[+-]?[0-9]+$"
 _NUM_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _JSON_WS = " \t\r\n"
@@ -60,11 +60,14 @@ def parse_stage(messages: DataFrame) -> DataFrame:
     df = df.withColumn("_v", F.when(F.col("_utf8"), F.try_parse_json(text)))
     # A parsed document is an object exactly when its text starts with "{".
     # try_parse_json accepts trailing text after a complete value; strict
-    # JSON does not, so an object must also end its (trimmed) text.
+    # JSON does not.  If a brace closes before the end, the text is one value
+    # only if it also parses as an array's element and as an object's member.
     trimmed = F.expr(f"trim(BOTH '{_JSON_WS}' FROM cast(payload as string))")
     df = df.withColumn("_trim", F.when(F.col("_v").isNotNull(), trimmed))
     is_object = F.col("_trim").startswith("{")
-    closes = F.col("_trim").endswith("}")
+    alone = (F.try_parse_json(F.concat(F.lit("["), F.col("_trim"), F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"a":'), F.col("_trim"), F.lit("}"))).isNotNull())
+    closes = F.when(F.instr("_trim", "}") == F.length("_trim"), True).otherwise(F.col("_trim").endswith("}") & alone)
     parse_error = (
         F.when(~F.col("_utf8"), F.lit("invalid json: bytes are not valid UTF-8"))
         .when(F.col("_v").isNull(), F.lit("invalid json: not a complete JSON document"))
@@ -109,7 +112,7 @@ def typed_stage(df: DataFrame) -> DataFrame:
 
     au = r["active_users"]
     au_num = au.try_cast("double")
-    users = (F.when(au.rlike(_INT_TEXT) & (F.length(au) <= 40), au.try_cast("decimal(38,0)"))
+    users = (F.when(au.rlike(_INT_TEXT), F.regexp_replace(au, "^([+-]?)0+(?=[0-9])", "$1").try_cast("decimal(38,0)"))
               .when(au.rlike(_NUM_TEXT) & _type_of("active_users").isin(*_FLOAT_TYPES)
                     & _finite(au_num) & (au_num == F.floor(au_num)) & (F.abs(au_num) < F.lit(1e15)),
                     au_num.cast("decimal(38,0)")))
@@ -119,7 +122,7 @@ def typed_stage(df: DataFrame) -> DataFrame:
     ts_num = F.when(F.abs(secs) < F.lit(2.5e11), F.timestamp_micros((secs * F.lit(1_000_000)).cast("bigint")))
     measures = {f: F.when(r[f].rlike(_NUM_TEXT), F.trim(r[f]).try_cast("double")) for f in MEASURE_FIELDS}
     values = {
-        "timestamp": F.when(ts.rlike(_ISO_TS), ts.try_cast("timestamp")).otherwise(ts_num),
+        "timestamp": F.when(ts.rlike(_ISO_TS), F.regexp_replace(ts, "^(.{16})(?=$|[Zz+-])", "$1:00").try_cast("timestamp")).otherwise(ts_num),
         "active_users": F.when(users.between(INT_MIN, INT_MAX), users.cast("int")),
         **{f: text(f) for f in ("site_id", "cell_id", "region", "technology", "network_status")},
         **{f: F.when(_finite(m), m) for f, m in measures.items()},

@@ -19,7 +19,6 @@ from ..duckdb_sql import with_ctes
 from ..session import checkpoint_dir
 from .analytics import parse_instant, ts
 
-ALERT_ID_HEX = 10
 SAMPLE_METRICS = ("cell_id", "site_id", "region", "technology", "active_users", "throughput_mbps",
                   "latency_ms", "packet_loss_pct", "signal_strength_dbm", "cpu_usage_pct",
                   "memory_usage_pct", "network_status", "max_capacity_users")
@@ -28,10 +27,10 @@ TICKET_CATEGORY, TICKET_SUBCATEGORY, TICKET_CALLER = "Network", "Radio cell", "c
 TICKET_SINK = "table"
 
 
-def alert_id(cell: Column, event_ts: Column, width: int = ALERT_ID_HEX) -> Column:
-    """``ALT-`` plus ``width`` upper-case hex digits of md5(cell | event time)."""
+def alert_id(cell: Column, event_ts: Column) -> Column:
+    """``ALT-`` plus the upper-case hex digits of md5(cell | event time)."""
     key = F.concat_ws("|", cell, F.date_format(event_ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
-    return F.concat(F.lit("ALT-"), F.upper(F.substring(F.md5(key), 1, width)))
+    return F.concat(F.lit("ALT-"), F.upper(F.md5(key)))
 
 
 def flagged_samples(scores: DataFrame, clean: DataFrame, cells: DataFrame) -> DataFrame:
@@ -118,7 +117,7 @@ def ticket_payload(alerts: DataFrame) -> DataFrame:
         F.lit("\nSeverity: "), F.col("severity"), F.lit("\nCause: "), F.col("possible_cause"),
         F.lit("\nAnomaly score: "), F.col("anomaly_score").cast("string"),
         F.lit("\n\nEvidence:\n"), bullets,
-        F.lit("\n\nRecommended action:\n"), F.col("recommended_action"), F.lit("\n"))
+        F.lit("\n\nRecommended action:\n"), F.col("recommended_action"))
     level = F.when(F.col("severity") == "CRITICAL", "1").otherwise("2")
     return a.select(
         "alert_id", "event_ts", "cell_id",

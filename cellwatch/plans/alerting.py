@@ -130,4 +130,4 @@ def alert_stream(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, passes
         job.run_once(spark, scores(spark, base_dir), rows, cells, base, at, i)
     return job.alerts(spark).select(
         "alert_id", "cell_id", "site_id", "event_ts", "severity", "alert_type", "anomaly_score",
-        "created_ts", "possible_cause", "servicenow_number", "servicenow_sys_id", "sink")
+        "created_ts", "possible_cause", "ticket_number", "ticket_sys_id", "sink")

@@ -20,13 +20,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import has_files
 from ..operators import alerts as AL
 from ..operators.analytics import parse_instant, ts
 
 
 class AlertJob:
     def __init__(self, work_dir: str, lookback_min: int = 45, cooldown_min: int = 15,
-                 limit: int | None = 40):
+                 limit: int | None = None):
         self.work_dir = work_dir
         self.lookback_min = lookback_min
         self.cooldown_min = cooldown_min
@@ -34,7 +35,7 @@ class AlertJob:
 
     def _stored(self, spark, name, exclude_pass=None):
         path = os.path.join(self.work_dir, name)
-        if not os.path.isdir(path) or not os.listdir(path):
+        if not has_files(spark, path):
             return None
         df = spark.read.parquet(path)
         if exclude_pass is not None:
@@ -62,8 +63,8 @@ class AlertJob:
         tickets = AL.number_tickets(AL.ticket_payload(new), prior=n_prior)
         tickets = tickets.checkpoint(eager=True)
         linked = new.join(
-            tickets.select("alert_id", F.col("number").alias("servicenow_number"),
-                           F.col("sys_id").alias("servicenow_sys_id"), "sink"), "alert_id", "left")
+            tickets.select("alert_id", F.col("number").alias("ticket_number"),
+                           F.col("sys_id").alias("ticket_sys_id"), "sink"), "alert_id", "left")
         linked.write.mode("overwrite").parquet(os.path.join(self.work_dir, "alerts", f"pass={pass_id}"))
         tickets.write.mode("overwrite").parquet(os.path.join(self.work_dir, "tickets", f"pass={pass_id}"))
         return new.count()

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import rules
+from ..session import has_files
 from ..operators import detector, features, iforest
 from ..plans.strategy import checked_broadcast
 from ..schemas import SCORES
@@ -36,7 +37,7 @@ class ScoringJob:
 
     def _bundle(self, spark, clean: DataFrame, cells: DataFrame, incidents: DataFrame):
         path = os.path.join(self.model_dir, f"model_version={self.version}")
-        if os.path.isdir(os.path.join(path, "meta")):
+        if has_files(spark, os.path.join(path, "meta")):
             forest, _, base, glob = iforest.load(spark, self.model_dir, self.version)
             return forest, base, glob
         from ..plans.detection import training_features
@@ -49,19 +50,20 @@ class ScoringJob:
         return (forest, spark.read.parquet(os.path.join(path, "baselines")),
                 spark.read.parquet(os.path.join(path, "global_baseline")))
 
-    def stored_scores(self, spark: SparkSession) -> DataFrame | None:
-        """The score table, or None before the first scored run."""
-        if not os.path.isdir(self.scores_dir) or not os.listdir(self.scores_dir):
+    def stored_scores(self, spark: SparkSession, but_run: int | None = None) -> DataFrame | None:
+        """The score table without the rows of run ``but_run``, or None before the first scored run."""
+        if not has_files(spark, self.scores_dir):
             return None
-        return spark.read.parquet(self.scores_dir).drop("run")
+        rows = spark.read.parquet(self.scores_dir)
+        return (rows if but_run is None else rows.filter(F.col("run") != but_run)).drop("run")
 
     def score_table(self, spark: SparkSession) -> DataFrame:
         """The score table; empty (with its schema) until a model exists."""
         stored = self.stored_scores(spark)
         return stored if stored is not None else spark.createDataFrame([], SCORES)
 
-    def new_rows(self, spark, clean: DataFrame) -> DataFrame:
-        stored = self.stored_scores(spark)
+    def new_rows(self, spark, clean: DataFrame, but_run: int | None = None) -> DataFrame:
+        stored = self.stored_scores(spark, but_run)
         if stored is None:
             return clean
         done = stored.filter(F.col("model_version") == self.version).select("cell_id", "event_ts")
@@ -86,7 +88,7 @@ class ScoringJob:
         forest, base, glob = self._bundle(spark, clean, cells, incidents)
         if forest is None:
             return 0
-        new = self.new_rows(spark, clean)
+        new = self.new_rows(spark, clean, run_id)
         lagged = self._lagged_new(clean, new)
         loaded = features.load_features(lagged, cells)
         # Cells without a baseline use the training-time global statistics,
@@ -99,10 +101,9 @@ class ScoringJob:
             "cell_id", "event_ts", F.lit(self.version).alias("model_version"),
             score.alias("anomaly_score"), flag.alias("is_anomaly"),
             F.current_timestamp().alias("detected_ts"))
-        stored = self.stored_scores(spark)
+        stored = self.stored_scores(spark, run_id)
         if stored is not None:
-            batch = detector.append_first_wins(stored.filter(F.col("run") != run_id)
-                                               if "run" in stored.columns else stored, batch)
+            batch = detector.append_first_wins(stored, batch)
         out = os.path.join(self.scores_dir, f"run={run_id}")
         batch.write.mode("overwrite").parquet(out)
         return spark.read.parquet(out).count()

@@ -11,7 +11,7 @@ FIELDS = ("timestamp", "site_id", "cell_id", "region", "technology", "active_use
           "throughput_mbps", "latency_ms", "packet_loss_pct", "signal_strength_dbm",
           "cpu_usage_pct", "memory_usage_pct", "network_status")
 MEASURES = FIELDS[6:12]
-ISO = re.compile(r"^\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?([Zz]|[+-]\d{2}:\d{2})?$")
+ISO = re.compile(r"^\d{4}-\d\d-\d\d[Tt ]\d\d:\d\d(:\d\d(\.\d{1,9})?)?([Zz]|[+-]\d\d(:\d\d)?)?$")
 INT_TEXT = re.compile(r"^[+-]?[0-9]+$")
 NUM_TEXT = re.compile(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
 

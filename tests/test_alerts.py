@@ -46,7 +46,7 @@ def test_alert_id_is_stable(spark):
     df = spark.createDataFrame([("CELL_1", T0)], "cell_id string, event_ts timestamp")
     a = df.select(alerts.alert_id(F.col("cell_id"), F.col("event_ts"))).first()[0]
     b = df.select(alerts.alert_id(F.col("cell_id"), F.col("event_ts"))).first()[0]
-    assert a == b and a.startswith("ALT-") and len(a) == 14
+    assert a == b and a.startswith("ALT-") and len(a) == 36
 
 
 def test_alert_passes(spark, sf001):
@@ -79,6 +79,6 @@ def test_alert_passes(spark, sf001):
     assert nums == list(range(1, len(nums) + 1))
     alerts = job.alerts(spark)
     assert alerts.count() == alerts.select("cell_id", "event_ts").distinct().count()
-    linked = alerts.filter(F.col("servicenow_number").isNotNull()).count()
+    linked = alerts.filter(F.col("ticket_number").isNotNull()).count()
     assert linked == len(nums)
     assert alerts.filter(F.col("severity").isin("HIGH", "CRITICAL")).count() == linked
