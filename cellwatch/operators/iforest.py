@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import has_files
+
 EULER_GAMMA = 0.5772156649
 NODE_SCHEMA = T.StructType([
     T.StructField("tree_id", T.IntegerType()), T.StructField("node_id", T.IntegerType()),
@@ -236,6 +238,6 @@ def load(spark, path: str, version: str):
     nodes = spark.read.parquet(f"{base}/trees").toPandas()
     forest = Forest(nodes=nodes, psi=int(meta["psi"]), offset=float(meta["offset"]),
                     features=tuple(meta["features"].split(",")), n_trees=int(meta["n_trees"]))
-    baselines = spark.read.parquet(f"{base}/baselines") if os.path.exists(f"{base}/baselines") else None
-    glob = spark.read.parquet(f"{base}/global_baseline") if os.path.exists(f"{base}/global_baseline") else None
+    baselines = spark.read.parquet(f"{base}/baselines") if has_files(spark, f"{base}/baselines") else None
+    glob = spark.read.parquet(f"{base}/global_baseline") if has_files(spark, f"{base}/global_baseline") else None
     return forest, meta, baselines, glob
