@@ -25,6 +25,7 @@ SAMPLE_METRICS = ("cell_id", "site_id", "region", "technology", "active_users",
 # Ticket constants of this deployment.
 TICKET_CATEGORY, TICKET_SUBCATEGORY, TICKET_CALLER = "Network", "Radio cell", "cellwatch"
 TICKET_SINK = "table"
+LOOKBACK_MIN, COOLDOWN_MIN = 45, 15
 
 
 def alert_id(cell: Column, event_ts: Column) -> Column:
@@ -77,7 +78,7 @@ def build_alerts(scores: DataFrame, clean: DataFrame, cells: DataFrame,
 
 
 def alert_candidates(flagged: DataFrame, as_of, prior_alerts: DataFrame | None = None,
-                     lookback_min: int = 45, cooldown_min: int = 15,
+                     lookback_min: int = LOOKBACK_MIN, cooldown_min: int = COOLDOWN_MIN,
                      limit: int | None = 40) -> DataFrame:
     """Flagged samples of the lookback window not yet alerted, newest first.
 
@@ -96,7 +97,7 @@ def alert_candidates(flagged: DataFrame, as_of, prior_alerts: DataFrame | None =
                     "latency_ms", "packet_loss_pct", "max_capacity_users")
 
 
-def alert_cooldown(candidates: DataFrame, alerts: DataFrame, as_of, cooldown_min: int = 15) -> DataFrame:
+def alert_cooldown(candidates: DataFrame, alerts: DataFrame, as_of, cooldown_min: int = COOLDOWN_MIN) -> DataFrame:
     """Drop candidates of cells with an alert created after ``as_of - cooldown``."""
     since = ts(parse_instant(as_of) - timedelta(minutes=cooldown_min))
     hot = alerts.filter(F.col("created_ts") > since).select("cell_id").distinct()

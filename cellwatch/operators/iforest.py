@@ -156,7 +156,13 @@ def training_pool(rows: DataFrame, key_cols, n_trees: int, max_samples: int, see
     """
     cap = n_trees * max_samples
     h = F.xxhash64(F.lit(seed), *[F.col(k).cast("string") for k in key_cols])
-    pool = rows.withColumn("_h", h).orderBy("_h", *key_cols).limit(cap)
+    hashed = rows.withColumn("_h", h)
+    share = (1.1 * cap + 1000) / max(rows.count(), 1)
+    if share < 1:
+        # The smallest ``cap`` hashes lie far below this bound.  Without it every
+        # input partition would send up to ``cap`` rows to the task that sorts.
+        hashed = hashed.filter(F.col("_h") < F.lit(int(share * (1 << 64)) - (1 << 63)))
+    pool = hashed.orderBy("_h", *key_cols).limit(cap)
     pool = pool.checkpoint(eager=True)
     n = pool.count()
     if n == 0:

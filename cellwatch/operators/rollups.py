@@ -128,15 +128,15 @@ def approx_hourly_p95(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("sample_count"))
 
 
-def approx_active_cells(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_active_cells(clean: DataFrame, log_entries: int = 14) -> DataFrame:
     """Approximate distinct reporting cells per (region, UTC hour).
 
-    A HyperLogLog++ sketch per group (``approx_count_distinct``) combines on
-    the map side; with rsd 0.01 the count stays within a few percent, and
-    HLL++ counts small cardinalities exactly through its sparse form.
+    A theta sketch per group combines on the map side.  It keeps up to
+    2 ** ``log_entries`` hashes: fewer cells are counted exactly, more with a
+    standard error of 2 ** (-``log_entries`` / 2), by default 0.8%.
     """
     return clean.groupBy("region", hour_of().alias("hour_ts")).agg(
-        F.approx_count_distinct("cell_id", rsd).cast("bigint").alias("active_cells"))
+        F.theta_sketch_estimate(F.theta_sketch_agg("cell_id", log_entries)).cast("bigint").alias("active_cells"))
 
 
 def refresh_rollups(stored_hourly: DataFrame | None, stored_daily: DataFrame | None,

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import alerts as AL
 from ..operators import analytics as A
-from ..operators import features
-from .common import DEFAULT_AS_OF, clean, current_cells, incidents, materialize, scores
+from ..session import scratch_dir
+from ..streaming.alerting import AlertJob
+from .common import (DEFAULT_AS_OF, baselines_from, clean, current_cells, incidents, materialize, scores,
+                     within)
 from .detection import explained
 
 
 def _alerts(spark, base_dir, rows=None):
     rows = rows if rows is not None else clean(spark, base_dir, reuse=True)
     cells = current_cells(spark, base_dir)
-    base = features.cell_baselines(features.normal_samples(rows, cells, incidents(spark, base_dir)))
+    base = baselines_from(rows, cells, incidents(spark, base_dir))
     return AL.build_alerts(scores(spark, base_dir), rows, cells, base)
 
 
@@ -26,22 +31,24 @@ def build_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def alert_candidates(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
                      limit: int | None = 40) -> DataFrame:
-    rows = clean(spark, base_dir)
+    since = A.parse_instant(as_of) - timedelta(minutes=AL.LOOKBACK_MIN)
+    rows = clean(spark, base_dir, event_from=since)
     flagged = AL.flagged_samples(scores(spark, base_dir), rows, current_cells(spark, base_dir))
     return AL.alert_candidates(flagged, as_of, None, limit=limit)
 
 
-def alert_cooldown(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Candidates of the pass at ``as_of`` after cooling down cells alerted earlier.
+def alert_cooldown(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, since_pass_min: int = 10) -> DataFrame:
+    """Candidates at ``as_of`` whose cells the alerting job did not alert ``since_pass_min`` minutes before.
 
-    Prior alerts are those of the whole history created (here: event time
-    stands in for creation) within the cooldown before ``as_of``.
+    The earlier pass of the job is run first and its alerts are stored.  Their
+    cells are still cooling down, so only candidates of other cells are left.
     """
-    rows = clean(spark, base_dir, reuse=True)
-    flagged = AL.flagged_samples(scores(spark, base_dir), rows, current_cells(spark, base_dir))
-    prior = _alerts(spark, base_dir, rows).withColumn("created_ts", F.col("event_ts"))
-    prior = prior.filter(F.col("event_ts") <= A.ts(as_of))
-    return AL.alert_candidates(flagged, as_of, prior, limit=None)
+    end = A.parse_instant(as_of)
+    job = _alert_job(spark)
+    rows = clean(spark, base_dir, event_from=end - timedelta(minutes=job.lookback_min + since_pass_min))
+    cells = current_cells(spark, base_dir)
+    job.run_once(spark, scores(spark, base_dir), rows, cells, None, end - timedelta(minutes=since_pass_min), 0)
+    return job.candidates(spark, scores(spark, base_dir), rows, cells, end)
 
 
 def escalate_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,9 +83,11 @@ def cell_latest_alert(spark: SparkSession, base_dir: str, cell_ids=None) -> Data
     return AL.cell_latest_alert(_alerts(spark, base_dir), cell_ids)
 
 
-def network_health(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    rows = clean(spark, base_dir, reuse=True)
-    return A.network_health(rows, _alerts(spark, base_dir, rows), as_of)
+def network_health(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, minutes: int = 15) -> DataFrame:
+    """Health of the last minutes; every flagged sample is one alert, so they are counted unexplained."""
+    rows = clean(spark, base_dir, event_from=A.parse_instant(as_of) - timedelta(minutes=minutes))
+    flagged = AL.flagged_samples(scores(spark, base_dir), rows, current_cells(spark, base_dir))
+    return A.network_health(rows, flagged, as_of, minutes)
 
 
 def event_time_alert_suppression(spark: SparkSession, base_dir: str, quiet_min: int = 15) -> DataFrame:
@@ -90,7 +99,7 @@ def cell_analysis(spark: SparkSession, base_dir: str, cell_ids=None) -> DataFram
     """Per cell: newest sample with its explanation, newest score, newest alert, history size."""
     rows = clean(spark, base_dir, reuse=True)
     cells = current_cells(spark, base_dir)
-    base = features.cell_baselines(features.normal_samples(rows, cells, incidents(spark, base_dir)))
+    base = baselines_from(rows, cells, incidents(spark, base_dir))
     latest = A.cell_latest_metrics(rows, cells, cell_ids)
     ex = explained(latest.drop("max_capacity_users"), cells, base).select(
         "cell_id", "possible_cause", "evidence")
@@ -107,27 +116,27 @@ def cell_analysis(spark: SparkSession, base_dir: str, cell_ids=None) -> DataFram
                       "latest_anomaly", "alert_id", "alert_severity", "history_samples")
 
 
+def _alert_job(spark: SparkSession) -> AlertJob:
+    return AlertJob(scratch_dir(spark, f"alerts-{uuid.uuid4().hex[:12]}"))
+
+
 def alert_stream(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, passes: int = 3,
                  every_min: int = 20) -> DataFrame:
     """Replay the alerting job's passes ending at ``as_of``; return the stored alerts.
 
-    Each pass applies the cooldown against alerts of the earlier passes, so
-    a cell alerted in one pass is quiet for the next ``cooldown`` minutes.
+    Each pass sees the samples and scores known by its time and applies the
+    cooldown against alerts of the earlier passes, so a cell alerted in one
+    pass is quiet for the next ``cooldown`` minutes.  The baselines come from
+    the samples before the first pass.
     """
-    import uuid
-    from datetime import timedelta
-
-    from ..session import scratch_dir
-    from ..streaming.alerting import AlertJob
     rows = clean(spark, base_dir)
     cells = current_cells(spark, base_dir)
-    base = features.cell_baselines(features.normal_samples(rows, cells, incidents(spark, base_dir)))
-    base = materialize(base)
-    job = AlertJob(scratch_dir(spark, f"alerts-{uuid.uuid4().hex[:12]}"))
     end = A.parse_instant(as_of)
-    for i in range(passes):
-        at = end - timedelta(minutes=every_min * (passes - 1 - i))
-        job.run_once(spark, scores(spark, base_dir), rows, cells, base, at, i)
+    times = [end - timedelta(minutes=every_min * k) for k in reversed(range(passes))]
+    base = baselines_from(within(rows, "event_ts", end=times[0]), cells, incidents(spark, base_dir))
+    job = _alert_job(spark)
+    for k, at in enumerate(times):
+        job.run_once(spark, scores(spark, base_dir), rows, cells, base, at, k)
     return job.alerts(spark).select(
         "alert_id", "cell_id", "site_id", "event_ts", "severity", "alert_type", "anomaly_score",
         "created_ts", "possible_cause", "ticket_number", "ticket_sys_id", "sink")

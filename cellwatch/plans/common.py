@@ -7,9 +7,14 @@ dataset per feed (``metric_messages``, ``cells``, ``sites``, ``incident_log``,
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..functions.validation import MAX_AGE_SECONDS, MAX_FUTURE_SECONDS
 from ..operators import dimensions, features, ingest
+from ..operators.analytics import parse_instant, ts
 from ..session import checkpoint_dir, prepare
 from ..sources.tables import read_table
 
@@ -23,16 +28,38 @@ def source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
-def validated(spark: SparkSession, base_dir: str, with_bytes: bool = False) -> DataFrame:
-    """Verdicts and typed fields of all messages, materialised once.
+def within(df: DataFrame, column: str, start=None, end=None) -> DataFrame:
+    """Rows whose timestamp ``column`` lies in [start, end]; ``None`` leaves that side open."""
+    if start is not None:
+        df = df.filter(F.col(column) >= ts(start))
+    if end is not None:
+        df = df.filter(F.col(column) <= ts(end))
+    return df
+
+
+def messages_about(messages: DataFrame, event_from=None, event_to=None) -> DataFrame:
+    """Messages that can hold an accepted sample with event time in [event_from, event_to].
+
+    An accepted sample is ingested at most ``MAX_FUTURE_SECONDS`` before and
+    ``MAX_AGE_SECONDS`` after its event time, and so are its repeats.  The
+    filter on ``kafka_ts`` therefore loses none of them, and it reaches the scan.
+    """
+    start = None if event_from is None else parse_instant(event_from) - timedelta(seconds=MAX_FUTURE_SECONDS)
+    end = None if event_to is None else parse_instant(event_to) + timedelta(seconds=MAX_AGE_SECONDS)
+    return within(messages, "kafka_ts", start, end)
+
+
+def validated(spark: SparkSession, base_dir: str, with_bytes: bool = False,
+              event_from=None, event_to=None) -> DataFrame:
+    """Verdicts and typed fields of all messages (or those about a time range), materialised once.
 
     Materialising keeps later filters (``is_valid``, time ranges) from being
     pushed into the validator's projections, where they would evaluate the
     typing expressions a second time.  The original payload bytes are kept
     only when asked for (quarantine needs them).
     """
-    v = ingest.validated_messages(source(spark, base_dir, "metric_messages"),
-                                  source(spark, base_dir, "cells"))
+    messages = messages_about(source(spark, base_dir, "metric_messages"), event_from, event_to)
+    v = ingest.validated_messages(messages, source(spark, base_dir, "cells"))
     return materialize(v if with_bytes else v.drop("payload"))
 
 
@@ -47,9 +74,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def clean(spark: SparkSession, base_dir: str, reuse: bool = True) -> DataFrame:
-    """Clean rows of all metric messages, materialised as a table would be stored."""
-    rows = ingest.clean_rows(validated(spark, base_dir))
+def clean(spark: SparkSession, base_dir: str, reuse: bool = True, event_from=None, event_to=None) -> DataFrame:
+    """Clean rows of the metric messages, materialised as a table would be stored.
+
+    With ``event_from`` or ``event_to``, exactly the clean rows of that range
+    of event time; only messages that can belong to it are parsed.
+    """
+    rows = within(ingest.clean_rows(validated(spark, base_dir, event_from=event_from, event_to=event_to)),
+                  "event_ts", event_from, event_to)
     return materialize(rows) if reuse else rows
 
 
@@ -70,4 +102,5 @@ def scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def baselines_from(clean_rows: DataFrame, cells: DataFrame, incident_rows: DataFrame) -> DataFrame:
-    return features.cell_baselines(features.normal_samples(clean_rows, cells, incident_rows))
+    """Baselines of every cell, computed once: their size check and their joins read the stored rows."""
+    return materialize(features.cell_baselines(features.normal_samples(clean_rows, cells, incident_rows)))

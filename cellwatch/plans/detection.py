@@ -11,7 +11,7 @@ from ..functions import rules
 from ..operators import detector, features, iforest
 from ..plans.strategy import checked_broadcast
 from ..session import scratch_dir
-from .common import clean, current_cells, incidents, materialize, scores
+from .common import baselines_from, clean, current_cells, incidents, materialize, scores
 
 MODEL_VERSION = "iforest_spark_v1"
 MIN_TRAINING_ROWS = 40_000
@@ -28,8 +28,7 @@ def normal_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cell_baselines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return features.cell_baselines(features.normal_samples(
-        clean(spark, base_dir), current_cells(spark, base_dir), incidents(spark, base_dir)))
+    return _inputs(spark, base_dir)[2]
 
 
 def load_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,14 +40,12 @@ def load_features(spark: SparkSession, base_dir: str) -> DataFrame:
 def _inputs(spark, base_dir):
     rows = clean(spark, base_dir, reuse=True)
     cells = current_cells(spark, base_dir)
-    base = features.cell_baselines(features.normal_samples(rows, cells, incidents(spark, base_dir)))
-    return rows, cells, base
+    return rows, cells, baselines_from(rows, cells, incidents(spark, base_dir))
 
 
 def zscore_features(spark: SparkSession, base_dir: str) -> DataFrame:
     rows, cells, base = _inputs(spark, base_dir)
-    loaded = features.load_features(features.lag_metrics(rows), cells)
-    return features.zscore_features(loaded, base)
+    return scoring_features(rows, cells, base)
 
 
 def force_anomaly_rule(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,9 +102,9 @@ def explain_evidence(spark: SparkSession, base_dir: str) -> DataFrame:
 def training_features(rows: DataFrame, cells: DataFrame, incident_rows: DataFrame):
     """(feature rows of normal samples, per-cell baselines, global baseline)."""
     normal = materialize(features.normal_rows(rows, cells, incident_rows))
-    base = features.cell_baselines(normal)
+    base = materialize(features.cell_baselines(normal))
     loaded = features.load_features(normal, cells)
-    glob = loaded.agg(*features.baseline_aggs())
+    glob = normal.agg(*features.baseline_aggs())
     feats = materialize(features.zscore_features(loaded, base, glob))
     return feats, base, glob
 
@@ -131,7 +128,9 @@ def iforest_fit(spark: SparkSession, base_dir: str, min_rows: int = 1000) -> Dat
 def scoring_features(rows: DataFrame, cells: DataFrame, base: DataFrame) -> DataFrame:
     """Feature rows of every clean sample: lag over all rows, training baselines."""
     loaded = features.load_features(features.lag_metrics(rows), cells)
-    return features.zscore_features(loaded, base)
+    # Means and deviations need no lag, so they come from the plain rows.
+    overall = features.with_capacity(rows, cells).agg(*features.baseline_aggs())
+    return features.zscore_features(loaded, base, overall)
 
 
 def iforest_score(spark: SparkSession, base_dir: str, min_rows: int = 1000) -> DataFrame:

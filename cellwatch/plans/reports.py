@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,7 +81,8 @@ def approx_active_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 def _scope(spark, base_dir, as_of, t0, t1, hours=12, regions=None, technologies=None,
            site_ids=None, cell_ids=None):
     start, end = A.default_window(as_of, hours, t0, t1)
-    return A.scope_filter(clean(spark, base_dir), start, end, regions, technologies, site_ids, cell_ids)
+    rows = clean(spark, base_dir, event_from=start, event_to=end)
+    return A.scope_filter(rows, start, end, regions, technologies, site_ids, cell_ids)
 
 
 def scope_filter(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, t0=None, t1=None,
@@ -125,7 +128,9 @@ def anomaly_timeseries(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
 def worst_cells_p95(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, t0=None, t1=None,
                     regions=None, technologies=None, limit: int = 20) -> DataFrame:
     start, end = A.default_window(as_of, 12, t0, t1)
-    hourly = rollups.hourly_cell_metrics(clean(spark, base_dir), scores(spark, base_dir))
+    # The last hour of the range counts whole.
+    rows = clean(spark, base_dir, event_from=start, event_to=end + timedelta(hours=1))
+    hourly = rollups.hourly_cell_metrics(rows, scores(spark, base_dir))
     return A.worst_cells_p95(hourly, start, end, regions, technologies, limit)
 
 
@@ -201,12 +206,14 @@ def cell_latest_score(spark: SparkSession, base_dir: str, cell_ids=None) -> Data
 
 # ---- example reports ------------------------------------------------------------
 
-def top_latency_cells(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return A.top_latency_cells(clean(spark, base_dir), as_of)
+def top_latency_cells(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, hours: float = 6) -> DataFrame:
+    since, _ = A.default_window(as_of, hours)
+    return A.top_latency_cells(clean(spark, base_dir, event_from=since), as_of, hours)
 
 
-def top_loss_sites(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return A.top_loss_sites(clean(spark, base_dir), as_of)
+def top_loss_sites(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, hours: float = 6) -> DataFrame:
+    since, _ = A.default_window(as_of, hours)
+    return A.top_loss_sites(clean(spark, base_dir, event_from=since), as_of, hours)
 
 
 def anomalies_by_region(spark: SparkSession, base_dir: str) -> DataFrame:

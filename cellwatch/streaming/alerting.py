@@ -3,7 +3,8 @@
 State is the stored alert and ticket tables under the job's folder
 (``alerts/pass=N``, ``tickets/pass=N``).  A pass at time ``as_of``:
 
-1. takes flagged samples of the last ``lookback`` minutes without an alert;
+1. takes flagged samples of the last ``lookback`` minutes without an alert,
+   as far as sample and score are known by then;
 2. drops cells with an alert created after ``as_of - cooldown``;
 3. keeps the newest ``limit`` candidates (``None`` keeps all);
 4. builds their alerts (created at ``as_of``), numbers tickets for HIGH and
@@ -25,8 +26,14 @@ from ..operators import alerts as AL
 from ..operators.analytics import parse_instant, ts
 
 
+def known_scores(scores: DataFrame, as_of) -> DataFrame:
+    """Scores stored by ``as_of`` whose samples lie no later than that."""
+    at = ts(parse_instant(as_of))
+    return scores.filter((F.col("detected_ts") <= at) & (F.col("event_ts") <= at))
+
+
 class AlertJob:
-    def __init__(self, work_dir: str, lookback_min: int = 45, cooldown_min: int = 15,
+    def __init__(self, work_dir: str, lookback_min: int = AL.LOOKBACK_MIN, cooldown_min: int = AL.COOLDOWN_MIN,
                  limit: int | None = None):
         self.work_dir = work_dir
         self.lookback_min = lookback_min
@@ -48,16 +55,19 @@ class AlertJob:
     def tickets(self, spark: SparkSession) -> DataFrame | None:
         return self._stored(spark, "tickets")
 
+    def candidates(self, spark: SparkSession, scores: DataFrame, clean: DataFrame, cells: DataFrame,
+                   as_of, pass_id: int | None = None) -> DataFrame:
+        """Flagged samples that a pass at ``as_of`` has to alert (``pass_id``: the pass itself, if repeated)."""
+        prior = self._stored(spark, "alerts", exclude_pass=pass_id)
+        flagged = AL.flagged_samples(known_scores(scores, as_of), clean, cells)
+        return AL.alert_candidates(flagged, as_of, prior, self.lookback_min, self.cooldown_min, self.limit)
+
     def run_once(self, spark: SparkSession, scores: DataFrame, clean: DataFrame, cells: DataFrame,
                  baselines: DataFrame | None, as_of, pass_id: int) -> int:
-        prior = self._stored(spark, "alerts", exclude_pass=pass_id)
         prior_tickets = self._stored(spark, "tickets", exclude_pass=pass_id)
-        flagged = AL.flagged_samples(scores, clean, cells)
-        cand = AL.alert_candidates(flagged, as_of, prior, self.lookback_min, self.cooldown_min, self.limit)
-        keys = cand.select("cell_id", "event_ts")
-        at = ts(parse_instant(as_of))
-        new = AL.build_alerts(scores.join(keys, ["cell_id", "event_ts"], "left_semi"), clean, cells,
-                              baselines, created_ts=at)
+        keys = self.candidates(spark, scores, clean, cells, as_of, pass_id).select("cell_id", "event_ts")
+        due = known_scores(scores, as_of).join(keys, ["cell_id", "event_ts"], "left_semi")
+        new = AL.build_alerts(due, clean, cells, baselines, created_ts=ts(parse_instant(as_of)))
         new = new.checkpoint(eager=True)
         n_prior = prior_tickets.count() if prior_tickets is not None else 0
         tickets = AL.number_tickets(AL.ticket_payload(new), prior=n_prior)

@@ -82,3 +82,27 @@ def test_alert_passes(spark, sf001):
     linked = alerts.filter(F.col("ticket_number").isNotNull()).count()
     assert linked == len(nums)
     assert alerts.filter(F.col("severity").isin("HIGH", "CRITICAL")).count() == linked
+
+
+def test_cooldown_drops_cells_of_the_pass_before(spark, tmp_path):
+    from cellwatch.streaming.alerting import AlertJob
+
+    at = T0 + timedelta(hours=3)
+    minute = lambda m: at + timedelta(minutes=m)
+    # Cell a is alerted by the first pass; b turns up later; c is scored only after the second.
+    rows = [("a", minute(-5), minute(-4)), ("a", minute(6), minute(7)), ("b", minute(6), minute(7)),
+            ("c", minute(5), minute(11))]
+    scores = spark.createDataFrame([(c, e, d, -0.3, True) for c, e, d in rows],
+                                   "cell_id string, event_ts timestamp, detected_ts timestamp, "
+                                   "anomaly_score double, is_anomaly boolean")
+    clean = scores.select("cell_id", "event_ts", F.lit("s").alias("site_id"), F.lit("r").alias("region"),
+                          F.lit("4G").alias("technology"), F.lit(10).alias("active_users"),
+                          *[F.lit(1.5).alias(k) for k in ("throughput_mbps", "latency_ms", "packet_loss_pct",
+                                                          "signal_strength_dbm", "cpu_usage_pct", "memory_usage_pct")],
+                          F.lit("UP").alias("network_status"))
+    cells = scores.select("cell_id", F.lit(100).alias("max_capacity_users")).distinct()
+    job = AlertJob(f"{tmp_path}/job")
+    assert job.run_once(spark, scores, clean, cells, None, at, 0) == 1
+    due = lambda m: {r["cell_id"] for r in job.candidates(spark, scores, clean, cells, minute(m)).collect()}
+    assert due(10) == {"b"}
+    assert due(16) == {"a", "b", "c"}

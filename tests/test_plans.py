@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cellwatch.plans import alerting, detection, ingest, reports
+from cellwatch.plans import alerting, common, detection, ingest, reports
 
 FORBIDDEN = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython")
 
@@ -31,3 +31,14 @@ def test_recent_history_limits_map_side(spark, sf0001):
 def test_validation_is_not_a_udf(spark, sf0001):
     plan = plan_of(ingest.validate_messages(spark, sf0001))
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_time_range_reaches_the_scan_and_loses_nothing(spark, sf001):
+    start, end = "2026-03-02T12:00:00Z", "2026-03-02T13:30:00Z"
+    about = common.messages_about(common.source(spark, sf001, "metric_messages"), start, end)
+    pushed = plan_of(about).split("PushedFilters:")[1]
+    assert "GreaterThanOrEqual(kafka_" in pushed and "LessThanOrEqual(kafka_" in pushed
+    got = common.clean(spark, sf001, event_from=start, event_to=end).drop("processed_ts")
+    want = common.within(common.clean(spark, sf001), "event_ts", start, end).drop("processed_ts")
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).isEmpty()

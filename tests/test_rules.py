@@ -13,8 +13,9 @@ COLS = ("network_status string, throughput_mbps double, packet_loss_pct double,
         "max_capacity_users int, base double, is_anomaly boolean")
 
 
-def row(status="UP", thr=120.0, loss=0.4, lat=28.0, users=200, signal=-78.0, cpu=40.0, mem=50.0,
-        cap=900, base=None, anomalous=True):
+def row(status="UP", thr=61.5, loss=0.7, lat=33.0, users=310, signal=-84.5, cpu=37.5, mem=44.0,
+        cap=1250, base=None, anomalous=True):
+    """An unremarkable sample but for what a case changes."""
     return (status, thr, loss, lat, users, signal, cpu, mem, cap, base, anomalous)
 
 
@@ -25,50 +26,60 @@ def evaluate(spark, rows):
                      *[e.alias(k) for k, e in ex.items()]).collect()
 
 
-@pytest.mark.parametrize("r, forced", [
-    (row(status="DOWN", thr=80.0, loss=1.0), True),
-    (row(thr=0.2, loss=1.0), True),
-    (row(thr=120.0, loss=0.4), False),
-    (row(thr=10.0, loss=50.0), False),
-    (row(thr=10.0, loss=50.1), True),
-])
-def test_forced(spark, r, forced):
-    assert evaluate(spark, [r])[0]["forced"] is forced
-
-
-def test_severity_cases(spark):
-    out = evaluate(spark, [
-        row(status="DOWN", loss=90.0, lat=400.0, thr=0.2),
-        row(loss=12.0, lat=180.0, thr=40.0),
-        row(loss=90.0, anomalous=False),
-        row(loss=50.0, thr=10.0),
-        row(loss=3.0),
-        row(lat=10.0, loss=0.1),
-    ])
-    assert [o["severity"] for o in out] == ["CRITICAL", "HIGH", None, "CRITICAL", "MEDIUM", "LOW"]
-    assert rules.opens_ticket(F.lit("CRITICAL")) is not None
-
-
-def test_causes(spark):
-    congestion = dict(users=800, cap=900, thr=40.0, lat=90.0, loss=4.0, signal=-80.0, cpu=60.0, mem=50.0)
-    out = evaluate(spark, [
-        row(status="DOWN", thr=0.3, loss=88.0),
-        row(**congestion, base=180.0),
-        row(**congestion),
-        row(cpu=92.0, mem=88.0, thr=50.0, lat=70.0, loss=2.0, users=200, signal=-78.0),
-        row(thr=50.0, signal=-100.0, loss=3.0),
-        row(thr=120.0, signal=0.0, loss=3.0),
-    ])
-    assert [o["possible_cause"] for o in out] == [
-        "OUTAGE", "CONGESTION", "MULTIVARIATE_ANOMALY", "HARDWARE", "INTERFERENCE", "MULTIVARIATE_ANOMALY"]
-    assert all(o["source"] == "rules" for o in out)
-    assert "capacity" in out[1]["recommended_action"]
-    assert out[1]["evidence"] == ["active_users=800 (utilization=89%)",
-                                  "throughput=40.0 Mbps (baseline ~180.0)", "latency=90.0 ms",
-                                  "packet_loss=4.0%"]
-    assert out[0]["evidence"] == ["network_status=DOWN", "throughput=0.3 Mbps", "packet_loss=88.0%"]
+def outcomes(spark, cases, column):
+    """(case, got, wanted) of every case that differs."""
+    got = evaluate(spark, [case for case, _ in cases])
+    return [(case, g[column], want) for (case, want), g in zip(cases, got) if g[column] != want]
+
+
+def test_forced_on_both_sides_of_each_limit(spark):
+    assert outcomes(spark, [
+        (row(), False), (row(status="DOWN"), True), (row(status=None), False),
+        (row(thr=0.99), True), (row(thr=1.0), False), (row(thr=None), False),
+        (row(loss=50.01), True), (row(loss=50.0), False), (row(loss=None), False),
+    ], "forced") == []
+
+
+def test_severity_on_both_sides_of_each_limit(spark):
+    assert outcomes(spark, [
+        (row(status="DOWN"), "CRITICAL"), (row(thr=0.99), "CRITICAL"), (row(thr=1.0), "LOW"),
+        (row(thr=None), "CRITICAL"), (row(loss=50.0), "CRITICAL"), (row(loss=49.99), "MEDIUM"),
+        (row(loss=10.0, lat=150.0), "HIGH"), (row(loss=9.99, lat=150.0), "MEDIUM"),
+        (row(loss=10.0, lat=149.99), "MEDIUM"),
+        (row(loss=3.0), "MEDIUM"), (row(lat=80.0), "MEDIUM"), (row(loss=2.99, lat=79.99), "LOW"),
+        (row(status="DOWN", anomalous=False), None),
+    ], "severity") == []
+
+
+def test_tickets_open_for_the_two_highest_severities(spark):
+    df = spark.createDataFrame([("CRITICAL",), ("HIGH",), ("MEDIUM",), ("LOW",), (None,)], "s string")
+    assert [r[0] for r in df.select(rules.opens_ticket(F.col("s"))).collect()] == [True, True, False, False, False]
+
+
+def test_causes_on_both_sides_of_each_limit(spark):
+    busy = dict(users=1000, thr=59.0, lat=50.0, base=80.0)
+    other = "MULTIVARIATE_ANOMALY"
+    assert outcomes(spark, [
+        (row(status="DOWN", cpu=99.0, mem=99.0), "OUTAGE"), (row(loss=50.0), "OUTAGE"),
+        (row(cpu=80.0, mem=70.0), "HARDWARE"), (row(cpu=79.9, mem=70.0), other), (row(cpu=80.0, mem=69.9), other),
+        (row(signal=-100.0, loss=3.0), "INTERFERENCE"), (row(signal=-99.9, loss=3.0), other),
+        (row(signal=-100.0, loss=2.9), other),
+        (row(**busy), "CONGESTION"), (row(**busy | {"base": None}), other), (row(**busy | {"thr": 60.0}), other),
+        (row(**busy | {"lat": 49.9}), other), (row(**busy | {"users": 937}), other),
+    ], "possible_cause") == []
+
+
+def test_evidence_and_advice(spark):
+    down, busy, plain = evaluate(spark, [
+        row(status="DOWN", thr=0.5, loss=61.5), row(users=1000, thr=59.0, lat=50.0, base=80.0), row(signal=0.0)])
+    assert down["evidence"] == ["network_status=DOWN", "throughput=0.5 Mbps", "packet_loss=61.5%"]
+    assert busy["evidence"] == ["active_users=1000 (utilization=80%)", "throughput=59.0 Mbps (baseline ~80.0)",
+                                "latency=50.0 ms", "packet_loss=0.7%"]
     # A signal of 0 counts as -80.
-    assert out[5]["evidence"][-1] == "signal=-80.0 dBm"
+    assert plain["evidence"][-1] == "signal=-80.0 dBm"
+    assert [o["recommended_action"] for o in (down, busy, plain)] == [
+        rules.ACTIONS[k] for k in ("OUTAGE", "CONGESTION", "MULTIVARIATE_ANOMALY")]
+    assert {o["source"] for o in (down, busy, plain)} == {"rules"}
 
 
 def test_one_decimal_rounds_from_the_exact_double(spark):
@@ -113,3 +124,14 @@ def test_blend(spark):
     assert got == [(-0.25, True), (-0.4, True), (0.3, False), (-0.1, True)]
     again = df.select(score.alias("anomaly_score"), F.col("forced")).select(*detector.blend())
     assert [r[0] for r in again.collect()] == [-0.25, -0.4, 0.3, -0.1]
+
+
+def test_active_cells_are_exact_when_few_and_close_when_many(spark):
+    sizes = [*range(1, 100), 20_000, 60_000]
+    df = (spark.createDataFrame([(f"r{n}", n) for n in sizes], "region string, n int")
+          .select("region", F.explode(F.sequence(F.lit(1), "n")).alias("i"))
+          .select("region", F.concat_ws("_", F.lit("CELL"), "region", "i").alias("cell_id"),
+                  F.lit("2026-03-02 10:20:00").cast("timestamp").alias("event_ts")))
+    got = {int(r["region"][1:]): r["active_cells"] for r in rollups.approx_active_cells(df.union(df)).collect()}
+    assert [n for n in range(1, 100) if got[n] != n] == []
+    assert all(got[n] == pytest.approx(n, rel=0.05) for n in sizes)
