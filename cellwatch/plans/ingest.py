@@ -119,7 +119,8 @@ def kpi_timeseries_stream(spark: SparkSession, base_dir: str, as_of: str = "2026
 
     from ..operators.analytics import parse_instant
     from ..streaming import rollups as stream_rollups
+    from ..streaming.ingest import clean_table
     out = _stream_run(spark, base_dir, hooks=[stream_rollups.MinuteRefresh()])
     end = parse_instant(as_of)
     return stream_rollups.kpi_timeseries_from_partials(
-        stream_rollups.minute_table(spark, out), end - timedelta(hours=12), end)
+        stream_rollups.minute_table(spark, out), clean_table(spark, out), end - timedelta(hours=12), end)

@@ -11,11 +11,13 @@ overwrites its own folder.
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import rollups
+from ..operators.analytics import parse_instant, ts
 from .ingest import clean_table
 
 
@@ -50,9 +52,6 @@ def daily_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return _latest(spark, os.path.join(out_dir, "daily"), ["site_id", "day_ts"])
 
 
-MINUTE_KEYS = ["minute_ts", "cell_id", "site_id", "region", "technology"]
-
-
 def minute_partials(clean: DataFrame) -> DataFrame:
     """Additive per-(minute, cell) sums and counts of the dashboard KPIs."""
     return clean.groupBy(F.date_trunc("minute", "event_ts").alias("minute_ts"),
@@ -75,11 +74,22 @@ class MinuteRefresh:
             os.path.join(out_dir, "minutes", f"batch_id={batch_id}"))
 
 
-def kpi_timeseries_from_partials(partials: DataFrame, t0, t1, regions=None, technologies=None,
-                                 site_ids=None, cell_ids=None) -> DataFrame:
-    """Per-minute means in scope from the partial sums (exact: sums and counts add)."""
-    from ..operators.analytics import ts
-    cond = F.col("minute_ts").between(F.date_trunc("minute", ts(t0)), ts(t1))
+def kpi_timeseries_from_partials(partials: DataFrame, clean: DataFrame, t0, t1, regions=None,
+                                 technologies=None, site_ids=None, cell_ids=None) -> DataFrame:
+    """Per-minute means in scope from the partial sums (exact: sums and counts add).
+
+    Minutes that lie only partly in [t0, t1] are summed from their samples in ``clean``.
+    """
+    start, end = parse_instant(t0), parse_instant(t1)
+    whole_to = end.replace(second=0, microsecond=0)
+    whole_from = start.replace(second=0, microsecond=0)
+    if whole_from < start:
+        whole_from += timedelta(minutes=1)
+    at = F.col("event_ts")
+    edges = clean.filter(at.between(ts(start), ts(end)) & ((at < ts(whole_from)) | (at >= ts(whole_to))))
+    inside = (F.col("minute_ts") >= ts(whole_from)) & (F.col("minute_ts") < ts(whole_to))
+    partials = partials.filter(inside).unionByName(minute_partials(edges))
+    cond = F.lit(True)
     for col, values in (("region", regions), ("technology", technologies),
                         ("site_id", site_ids), ("cell_id", cell_ids)):
         if values is not None:
@@ -94,4 +104,7 @@ def kpi_timeseries_from_partials(partials: DataFrame, t0, t1, regions=None, tech
 
 
 def minute_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _latest(spark, os.path.join(out_dir, "minutes"), ["minute_ts", "cell_id"])
+    """Partials of each (minute, cell) from the batch that touched it last, all its label sets included."""
+    log = spark.read.parquet(os.path.join(out_dir, "minutes"))
+    last = log.groupBy("minute_ts", "cell_id").agg(F.max("batch_id").alias("batch_id"))
+    return log.join(last, ["minute_ts", "cell_id", "batch_id"], "left_semi").drop("batch_id")

@@ -97,9 +97,29 @@ def test_minute_partials_equal_batch(spark, sf001):
     clean = common.clean(spark, sf001)
     partials = SR.minute_partials(clean)
     t0, t1 = "2026-03-02T12:00:00Z", "2026-03-03T00:00:00Z"
-    got = SR.kpi_timeseries_from_partials(partials, t0, t1, regions=None).collect()
+    got = SR.kpi_timeseries_from_partials(partials, clean, t0, t1, regions=None).collect()
     want = A.kpi_timeseries(A.scope_filter(clean, t0, t1)).collect()
     assert [r["minute_ts"] for r in got] == [r["minute_ts"] for r in want]
     for g, w in zip(got, want):
         assert g["samples"] == w["samples"]
         assert abs(g["avg_latency_ms"] - w["avg_latency_ms"]) < 1e-9
+
+
+def test_minutes_keep_all_labels_and_exact_edges(spark, tmp_path):
+    rows = spark.createDataFrame(
+        [("c", "2026-03-02 10:00:20", "s1", 10.0), ("c", "2026-03-02 10:00:40", "s2", 30.0),
+         ("c", "2026-03-02 10:01:10", "s1", 50.0), ("c", "2026-03-02 10:02:00", "s1", 70.0),
+         ("c", "2026-03-02 10:02:01", "s1", 90.0)],
+        "cell_id string, t string, site_id string, latency_ms double").withColumns(
+        {"event_ts": F.col("t").cast("timestamp"), "region": F.lit("r"), "technology": F.lit("5G"),
+         "throughput_mbps": F.lit(1.0), "packet_loss_pct": F.lit(0.0), "active_users": F.lit(1)})
+    for batch, part in enumerate([rows.filter("site_id = 's1'"), rows]):
+        SR.minute_partials(part).write.parquet(f"{tmp_path}/minutes/batch_id={batch}")
+    table = SR.minute_table(spark, str(tmp_path))
+    means = lambda t0, t1, **scope: [
+        (r["minute_ts"].minute, r["avg_latency_ms"]) for r in SR.kpi_timeseries_from_partials(
+            table, rows, f"2026-03-02T10:{t0}Z", f"2026-03-02T10:{t1}Z", **scope).collect()]
+    assert means("00:00", "02:00") == [(0, 20.0), (1, 50.0), (2, 70.0)]
+    assert means("00:30", "02:30") == [(0, 30.0), (1, 50.0), (2, 80.0)]
+    assert means("00:10", "00:30") == [(0, 10.0)]
+    assert means("00:00", "01:00", site_ids=["s2"]) == [(0, 30.0)]
