@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import rules
-from ..plans.strategy import checked_broadcast, time_bucket
+from ..plans.strategy import checked_broadcast
 from ..duckdb_sql import with_ctes
 from ..session import checkpoint_dir
 from .analytics import parse_instant, ts
+from .sequence import previous_values, running_count
 
 SAMPLE_METRICS = ("cell_id", "site_id", "region", "technology", "active_users", "throughput_mbps",
                   "latency_ms", "packet_loss_pct", "signal_strength_dbm", "cpu_usage_pct",
@@ -217,31 +218,16 @@ def event_time_alert_suppression(pairs: DataFrame, quiet_min: int = 15) -> DataF
     (no per-cell window over all history) and folded independently with
     ``applyInPandas``, so a cell's history is split at every quiet gap.
     """
-    from .sequence import previous_values
     gap_us = quiet_min * 60 * 1_000_000
     p = pairs.select("cell_id", "event_ts", "severity").withColumn("_t", F.unix_micros("event_ts"))
     p = previous_values(p, "cell_id", "event_ts", ["_t"], prefix="_prev")
     starts = F.col("_prev_t").isNull() | (F.col("_t") - F.col("_prev_t") >= gap_us)
-    p = p.withColumn("_start", starts)
-    marked = _episode_ids(p, gap_us)
+    marked = running_count(p, "cell_id", "event_ts", starts, "_episode")
     schema = "cell_id string, event_ts timestamp, severity string"
     return marked.groupBy("cell_id", "_episode").applyInPandas(
         lambda pdf: _suppress_group(pdf, gap_us), schema)
 
 
-def _episode_ids(p: DataFrame, gap_us: int) -> DataFrame:
-    """Episode id per pair: count of episode starts of its cell up to the pair, per hour
-    bucket plus the bucket's carried count."""
-    b = time_bucket("event_ts", 3600)
-    w = Window.partitionBy("cell_id", "_b").orderBy("_t").rowsBetween(Window.unboundedPreceding, 0)
-    framed = p.withColumn("_b", b).withColumn("_s", F.col("_start").cast("int"))
-    inb = framed.withColumn("_c", F.sum("_s").over(w))
-    per_b = inb.groupBy("cell_id", "_b").agg(F.sum("_s").alias("_nb"))
-    wb = Window.partitionBy("cell_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_b.select("cell_id", "_b", F.coalesce(F.sum("_nb").over(wb), F.lit(0)).alias("_before"))
-    return inb.join(carry, ["cell_id", "_b"]).withColumn("_episode", F.col("_before") + F.col("_c"))
-
-
 # ---- SQL restatements (DuckDB), used by the tests ----------------------------
 _ALERT_CTES = ("clean", "scores", "cur_cells", "incidents", "alerts")
 ESCALATE_ALERTS_SQL = with_ctes("""

@@ -61,10 +61,10 @@ def _ratio(num, den):
     return F.round(F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0)), 4)
 
 
-def evaluate_detector(labelled: DataFrame) -> DataFrame:
-    """Confusion counts and precision, recall, F1 and FPR per model version."""
+def evaluate_detector(labelled: DataFrame, by: tuple[str, ...] = ("model_version",)) -> DataFrame:
+    """Confusion counts and precision, recall, F1 and FPR per model version (or other columns ``by``)."""
     a, i = F.col("is_anomaly"), F.col("in_incident")
-    counts = labelled.groupBy("model_version").agg(
+    counts = labelled.groupBy(*by).agg(
         F.count(F.lit(1)).alias("samples"),
         F.count_if(a & i).alias("tp"), F.count_if(a & ~i).alias("fp"),
         F.count_if(~a & ~i).alias("tn"), F.count_if(~a & i).alias("fn"))
@@ -73,9 +73,9 @@ def evaluate_detector(labelled: DataFrame) -> DataFrame:
     r = F.coalesce(F.try_divide(tp.cast("double"), (tp + fn).cast("double")), F.lit(0.0))
     f1 = F.coalesce(F.try_divide(2 * p * r, p + r), F.lit(0.0))
     return counts.select(
-        "model_version", "samples", "tp", "fp", "tn", "fn",
+        *by, "samples", "tp", "fp", "tn", "fn",
         F.round(p, 4).alias("precision"), F.round(r, 4).alias("recall"),
-        F.round(f1, 4).alias("f1"), _ratio(fp, fp + tn).alias("fpr")).orderBy("model_version")
+        F.round(f1, 4).alias("f1"), _ratio(fp, fp + tn).alias("fpr")).orderBy(*by)
 
 
 def save_report(report: DataFrame, path: str) -> str:

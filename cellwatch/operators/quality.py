@@ -94,6 +94,11 @@ def consumer_lag(offsets: DataFrame) -> DataFrame:
     return offsets.agg(F.sum(F.greatest(F.col("high") - start, F.lit(0))).cast("bigint").alias("consumer_lag"))
 
 
+def next_offsets(validated: DataFrame) -> DataFrame:
+    """The position after the last handled message of each partition."""
+    return validated.groupBy("kafka_partition").agg((F.max("kafka_offset") + 1).alias("next_offset"))
+
+
 def topic_offsets(messages: DataFrame, committed: DataFrame | None = None) -> DataFrame:
     """Per-partition offsets of a topic as read from its records.
 

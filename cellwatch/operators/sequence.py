@@ -9,7 +9,7 @@ tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..plans.strategy import time_bucket
@@ -45,6 +45,22 @@ def previous_values(df: DataFrame, key: str, order: str, columns, prefix: str =
     return out.drop(b, "_first", "_carry", *[f"_in_{c}" for c in columns])
 
 
+def running_count(df: DataFrame, key: str, order: str, flag: Column, name: str,
+                  bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
+    """Add ``name``: how many rows of the ``key`` up to this one, by ``order``, have ``flag`` set.
+
+    Rows that tie on ``order`` count each other.  Each bucket is counted on
+    its own; the counts of the key's buckets before it are added.
+    """
+    b = "_bucket"
+    so_far = Window.partitionBy(key, b).orderBy(order)
+    counted = df.withColumn(b, time_bucket(order, bucket_s)).withColumn(name, F.count(F.when(flag, 1)).over(so_far))
+    buckets = counted.groupBy(key, b).agg(F.max(name).alias("_n"))
+    earlier = Window.partitionBy(key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    before = buckets.select(key, b, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return counted.join(before, [key, b]).withColumn(name, F.col(name) + F.col("_before")).drop(b, "_before")
+
+
 def _closed_buckets(intervals: DataFrame, start: str, end: str, bucket_s: int) -> DataFrame:
     """Explode each closed interval into the time buckets it touches."""
     return intervals.filter(F.col(end).isNotNull()).withColumn(

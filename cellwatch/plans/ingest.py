@@ -62,17 +62,9 @@ def replay_dlq(spark: SparkSession, base_dir: str) -> DataFrame:
     return topics.replay_dlq(source(spark, base_dir, "dlq_messages"))
 
 
-def ingest_metrics_batch(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The batch ingest job: write raw audit, quarantine, dead-letter and clean tables.
-
-    The validated frame is materialised once and every output derives from
-    it.  Outputs go to ``out_dir`` (default: a fresh folder under the
-    checkpoint folder); the job records its quality counters and returns
-    the stored clean table.
-    """
-    v = validated(spark, base_dir, with_bytes=True)
-    if out_dir is None:
-        out_dir = scratch_dir(spark, f"ingest-{uuid.uuid4().hex[:12]}")
+def store_ingest(v: DataFrame, out_dir: str) -> None:
+    """Write what the ingest makes of materialised verdicts ``v``: raw audit, quarantine, dead letters,
+    the clean table by event date and the quality counters."""
     write_table(ingest.raw_audit_rows(v), out_dir, "raw_audit")
     write_table(ingest.quarantine_invalid(v), out_dir, "quarantine")
     write_table(ingest.dlq_envelope(v), out_dir, "dead_letter")
@@ -83,8 +75,24 @@ def ingest_metrics_batch(spark: SparkSession, base_dir: str, out_dir: str | None
                 .sortWithinPartitions("event_date", "cell_id", "event_ts"),
                 out_dir, "clean", partition_by=["event_date"])
     write_table(quality.quality_counters(v), out_dir, "quality_counters")
-    stored = spark.read.parquet(os.path.join(out_dir, "clean"))
-    return stored.drop("event_date")
+
+
+def commit_positions(v: DataFrame, out_dir: str) -> None:
+    """Record the next position to read per partition; called after all other writes."""
+    write_table(quality.next_offsets(v), out_dir, "positions")
+
+
+def ingest_metrics_batch(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The batch ingest job: store all outputs, then the source positions; return the stored clean table.
+
+    Outputs go to ``out_dir`` (default: a fresh folder under the checkpoint folder).
+    """
+    v = validated(spark, base_dir, with_bytes=True)
+    if out_dir is None:
+        out_dir = scratch_dir(spark, f"ingest-{uuid.uuid4().hex[:12]}")
+    store_ingest(v, out_dir)
+    commit_positions(v, out_dir)
+    return spark.read.parquet(os.path.join(out_dir, "clean")).drop("event_date")
 
 
 def _stream_run(spark: SparkSession, base_dir: str, hooks=()) -> str:
@@ -104,6 +112,13 @@ def ingest_metrics_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return stream_ingest.clean_table(spark, _stream_run(spark, base_dir))
 
 
+def ingest_positions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the ingest stream to the end of the topic and account for every partition's messages."""
+    from ..streaming import ingest as stream_ingest
+    return stream_ingest.partition_accounts(spark, _stream_run(spark, base_dir),
+                                            source(spark, base_dir, "metric_messages"))
+
+
 def refresh_rollups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest as a stream with the rollup refresh after each batch; return the hourly table."""
     from ..streaming import rollups as stream_rollups

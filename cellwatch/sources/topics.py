@@ -93,7 +93,10 @@ def read_topic_stream(spark: SparkSession, *, path: str | None = None,
     return reader.parquet(path)
 
 
-def to_kafka(records: DataFrame, topic: str, kafka_options: dict) -> None:
-    """Publish (key, value) records to a Kafka topic with a batch write."""
-    (records.select("key", F.col("value").cast("binary").alias("value"))
-     .write.format("kafka").options(**kafka_options).option("topic", topic).save())
+def publish(records: DataFrame, *, kafka_options: dict | None = None, path: str | None = None) -> None:
+    """Append (key, value) records to a Kafka topic (``topic`` among the options) or to Parquet record files."""
+    out = records.select("key", F.col("value").cast("binary").alias("value"))
+    if kafka_options:
+        out.write.format("kafka").options(**kafka_options).save()
+    else:
+        out.write.mode("append").parquet(path)

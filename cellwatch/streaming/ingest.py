@@ -27,11 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ingest, quality
-from ..sources.topics import read_topic_stream
+from ..sources.topics import publish, read_topic_stream
 
 from ..session import has_files
 
-OUTPUTS = ("raw_audit", "accepted", "clean", "quarantine", "dead_letter", "quality_batches")
+OUTPUTS = ("raw_audit", "accepted", "clean", "quarantine", "dead_letter", "quality_batches", "positions")
 POSITION = ["kafka_partition", "kafka_offset"]
 
 
@@ -52,8 +52,10 @@ def _write(df: DataFrame, out_dir: str, name: str, batch_id: int) -> None:
 class IngestBatch:
     """The ``foreachBatch`` function of the ingest stream."""
 
-    def __init__(self, out_dir: str, cells: DataFrame, hooks=()):
+    def __init__(self, out_dir: str, cells: DataFrame, hooks=(), dead_letter_topic: dict | None = None):
+        """``dead_letter_topic``: Kafka options with ``topic``, to also publish rejected messages there."""
         self.out_dir = out_dir
+        self.dead_letter_topic = dead_letter_topic
         self.cells = cells
         self.hooks = tuple(hooks)
 
@@ -89,6 +91,9 @@ class IngestBatch:
                             F.col("kafka_offset").alias("source_offset")),
             ["source_partition", "source_offset"], "left_semi")
         _write(dead, out, "dead_letter", batch_id)
+        if self.dead_letter_topic:
+            publish(spark.read.parquet(os.path.join(out, "dead_letter", f"batch_id={batch_id}")),
+                    kafka_options=self.dead_letter_topic)
 
         cand = ingest.first_wins(ingest.accepted_messages(v),
                                  values=(*ingest.SAMPLE_FIELDS, *POSITION))
@@ -114,6 +119,8 @@ class IngestBatch:
                .withColumn("last_ingest_ts", F.lit(newest["last_ingest_ts"]).cast("timestamp"))
                .withColumn("batch_ts", F.current_timestamp()))
         _write(row.coalesce(1), out, "quality_batches", batch_id)
+        # Last of all writes: what the batch has taken care of.
+        _write(quality.next_offsets(v).coalesce(1), out, "positions", batch_id)
 
 
 def clean_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -124,6 +131,29 @@ def clean_table(spark: SparkSession, out_dir: str) -> DataFrame:
                        F.lit(False).alias("is_duplicate"), "processed_ts")
 
 
+def partition_accounts(spark: SparkSession, out_dir: str, messages: DataFrame) -> DataFrame:
+    """Per topic partition: messages by verdict, dead letters, committed position and what is left to read.
+
+    ``messages`` is the topic as it is now; a partition without a committed
+    position counts from its lowest offset.
+    """
+    def per_partition(name: str, partition: str, offset: str, count: str) -> DataFrame:
+        rows = spark.read.parquet(os.path.join(out_dir, name))
+        return rows.groupBy(F.col(partition).alias("kafka_partition")).agg(F.count_distinct(offset).alias(count))
+
+    committed = (spark.read.parquet(os.path.join(out_dir, "positions")).groupBy("kafka_partition")
+                 .agg(F.max("next_offset").alias("offset")))
+    df = quality.topic_offsets(messages, committed)
+    for part in (per_partition("accepted", "kafka_partition", "kafka_offset", "accepted"),
+                 per_partition("quarantine", "kafka_partition", "kafka_offset", "rejected"),
+                 per_partition("dead_letter", "source_partition", "source_offset", "dead_letters")):
+        df = df.join(part, "kafka_partition", "left")
+    df = df.fillna(0, ["accepted", "rejected", "dead_letters"])
+    return df.select("kafka_partition", (F.col("accepted") + F.col("rejected")).alias("received"), "accepted",
+                     "rejected", "dead_letters", F.col("committed").alias("next_offset"),
+                     F.greatest(F.col("high") - F.coalesce("committed", "low"), F.lit(0)).alias("lag"))
+
+
 def quality_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
     """One cumulative snapshot per processed batch; counters survive restarts."""
     from pyspark.sql import Window
@@ -143,11 +173,11 @@ def quality_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_ingest(spark: SparkSession, out_dir: str, checkpoint: str, cells: DataFrame, *, hooks=(),
                  source_path: str | None = None, kafka_options: dict | None = None,
                  max_files_per_trigger: int | None = None, available_now: bool = True,
-                 processing_time: str | None = None):
+                 processing_time: str | None = None, dead_letter_topic: dict | None = None):
     """Start the ingest stream; returns the ``StreamingQuery``."""
     stream = read_topic_stream(spark, path=source_path, kafka_options=kafka_options,
                                max_files_per_trigger=max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(IngestBatch(out_dir, cells, hooks)) \
+    writer = stream.writeStream.foreachBatch(IngestBatch(out_dir, cells, hooks, dead_letter_topic)) \
                    .option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -30,9 +30,15 @@ class RollupRefresh:
         self.interval_s = interval_s
 
     def __call__(self, spark: SparkSession, out_dir: str, batch_id: int, new_rows: DataFrame) -> None:
-        clean = clean_table(spark, out_dir)
-        hourly, daily = rollups.refresh_rollups(None, None, clean, new_rows, self.scores,
+        # A late message can replace a stored sample that named another site:
+        # all stored versions of a new row's key count as touched.
+        touched = spark.read.parquet(os.path.join(out_dir, "clean")).join(
+            new_rows.select("cell_id", "event_ts"), ["cell_id", "event_ts"], "left_semi")
+        hourly, daily = rollups.refresh_rollups(None, None, clean_table(spark, out_dir), touched, self.scores,
                                                 self.cells, self.interval_s)
+        days = touched.select("site_id", F.to_date("event_ts").alias("day_ts")).distinct()
+        # A site-day that lost its last sample is written without values.
+        daily = days.join(daily, ["site_id", "day_ts"], "left")
         hourly.write.mode("overwrite").parquet(os.path.join(out_dir, "hourly", f"batch_id={batch_id}"))
         daily.write.mode("overwrite").parquet(os.path.join(out_dir, "daily", f"batch_id={batch_id}"))
 
@@ -49,7 +55,7 @@ def hourly_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def daily_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _latest(spark, os.path.join(out_dir, "daily"), ["site_id", "day_ts"])
+    return _latest(spark, os.path.join(out_dir, "daily"), ["site_id", "day_ts"]).where("anomaly_count IS NOT NULL")
 
 
 def minute_partials(clean: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ class ScoringJob:
         self.model_dir = os.path.join(work_dir, "models")
         self.scores_dir = os.path.join(work_dir, "scores")
 
-    def _bundle(self, spark, clean: DataFrame, cells: DataFrame, incidents: DataFrame):
+    def model(self, spark, clean: DataFrame, cells: DataFrame, incidents: DataFrame):
+        """(forest, baselines, global baseline) as stored, else trained on ``clean`` if it has enough normal rows."""
         path = os.path.join(self.model_dir, f"model_version={self.version}")
         if has_files(spark, os.path.join(path, "meta")):
             forest, _, base, glob = iforest.load(spark, self.model_dir, self.version)
@@ -85,7 +86,7 @@ class ScoringJob:
     def run(self, spark: SparkSession, clean: DataFrame, cells: DataFrame, incidents: DataFrame,
             run_id: int) -> int:
         """Score the unscored rows; returns how many score rows were appended."""
-        forest, base, glob = self._bundle(spark, clean, cells, incidents)
+        forest, base, glob = self.model(spark, clean, cells, incidents)
         if forest is None:
             return 0
         new = self.new_rows(spark, clean, run_id)
@@ -107,3 +108,20 @@ class ScoringJob:
         out = os.path.join(self.scores_dir, f"run={run_id}")
         batch.write.mode("overwrite").parquet(out)
         return spark.read.parquet(out).count()
+
+
+def start_scoring(spark: SparkSession, job: ScoringJob, clean_dir: str, cells: DataFrame, incidents: DataFrame,
+                  checkpoint: str, every: str | None = None):
+    """Run the job whenever the stored clean table ``clean_dir`` grows; returns the ``StreamingQuery``.
+
+    New files only trigger a run: each run scores every stored row without a
+    score.  Without ``every`` it stops when all present files are read.
+    """
+    def one_run(_new: DataFrame, batch_id: int) -> None:
+        rows = spark.read.parquet(clean_dir)
+        job.run(spark, rows, cells, incidents, batch_id)
+
+    files = spark.readStream.schema(spark.read.parquet(clean_dir).schema).parquet(clean_dir)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (files.writeStream.foreachBatch(one_run).option("checkpointLocation", checkpoint)
+            .trigger(**trigger).start())

@@ -30,8 +30,8 @@ def _norm(v):
         return v.replace(tzinfo=None)
     if isinstance(v, date):
         return datetime(v.year, v.month, v.day)
-    if hasattr(v, "item"):
-        return _norm(v.item())
+    if hasattr(v, "tolist"):
+        return _norm(v.tolist())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v

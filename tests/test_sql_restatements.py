@@ -11,7 +11,8 @@ from cellwatch.operators import dimensions as M
 from cellwatch.operators import features as X
 from cellwatch.operators import ingest as G
 from cellwatch.operators import rollups as R
-from cellwatch.plans import alerting, detection, ingest, reports
+from cellwatch.operators import service as V
+from cellwatch.plans import alerting, detection, ingest, reports, service
 from tests.compare import assert_same, duck, rows_of
 
 # (query function, SQL restatement, rows in a defined order)
@@ -64,6 +65,10 @@ CASES = {
     "escalate_alerts": (alerting.escalate_alerts, L.ESCALATE_ALERTS_SQL, False),
     "recent_alerts": (alerting.recent_alerts, L.RECENT_ALERTS_SQL, True),
     "cell_latest_alert": (alerting.cell_latest_alert, L.CELL_LATEST_ALERT_SQL, False),
+    "silent_cells": (service.silent_cells, V.SILENT_CELLS_SQL, False),
+    "outage_episodes": (service.outage_episodes, V.OUTAGE_EPISODES_SQL, False),
+    "incident_detection": (service.incident_detection, V.INCIDENT_DETECTION_SQL, False),
+    "site_tickets": (service.site_tickets, V.SITE_TICKETS_SQL, False),
 }
 
 
