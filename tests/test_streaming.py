@@ -123,3 +123,17 @@ def test_minutes_keep_all_labels_and_exact_edges(spark, tmp_path):
     assert means("00:30", "02:30") == [(0, 30.0), (1, 50.0), (2, 80.0)]
     assert means("00:10", "00:30") == [(0, 10.0)]
     assert means("00:00", "01:00", site_ids=["s2"]) == [(0, 30.0)]
+
+
+def test_daily_table_follows_a_winner_that_changes_site(spark, sf0001, tmp_path):
+    out, key = str(tmp_path), ["cell_id", "event_ts"]
+    sample = common.clean(spark, sf0001).orderBy(*key).limit(1).drop("is_duplicate")
+    hook = SR.RollupRefresh(common.scores(spark, sf0001), common.current_cells(spark, sf0001))
+    # The second message arrives later with a lower position, so it replaces the first.
+    for batch, (site, offset) in enumerate([("s1", 5), ("s2", 1)]):
+        rows = sample.withColumns({"site_id": F.lit(site), "kafka_partition": F.lit(0),
+                                   "kafka_offset": F.lit(offset).cast("bigint")})
+        folder = os.path.join(out, "clean", f"batch_id={batch}")
+        rows.write.parquet(folder)
+        hook(spark, out, batch, spark.read.parquet(folder))
+        assert [r["site_id"] for r in SR.daily_table(spark, out).collect()] == [site]
