@@ -9,7 +9,9 @@ Pairs inside a group of near copies grow with its square, so they are never
 listed.  Each text is first linked to the most similar of a few leaders of its
 bands.  Where bands still hold several classes, the texts outside the largest
 one are compared with all around them, in blocks that return only links.  A
-pair that shares a band thus ends up in one class or has been compared.
+pair that shares a band thus ends up in one class or has been compared.  At
+last all texts of a class are compared with each other, in blocks that return
+only how many links each text has.
 """
 
 from __future__ import annotations
@@ -35,6 +37,10 @@ STEP = 16  # MinHash values per 64-bit word, four bits each
 LEADERS = 3
 # Texts on either side of a comparison within one task.
 BLOCK = 512
+# Bytes of n-gram sets on either side, for long texts.
+BLOCK_BYTES = 32 << 20
+# Distinct n-grams that are counted in one matrix product.
+SLICE = 4096
 
 _RANDOM = np.random.default_rng(7)
 MULTIPLY = _RANDOM.integers(1 << 32, size=HASHES, dtype=np.uint32) | np.uint32(1)
@@ -200,12 +206,65 @@ def links_apart(texts: DataFrame, threshold: float, block: int = BLOCK) -> DataF
         compare, "a bigint, b bigint").distinct()
 
 
+def alike(sets: list[np.ndarray], threshold: float) -> np.ndarray:
+    """Which of ``sets`` (distinct values each) reach ``threshold`` with which others, as a matrix."""
+    sizes = np.array([len(s) for s in sets])
+    rows = np.repeat(np.arange(len(sets)), sizes)
+    _, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    several = uses > 1  # a value of one set only is in no intersection
+    rows, column = rows[several[column]], (np.cumsum(several) - 1)[column[several[column]]]
+    order = np.argsort(column, kind="stable")
+    rows, column = rows[order], column[order]
+    both = np.zeros((len(sets), len(sets)))
+    for start in range(0, int(several.sum()), SLICE):
+        a, b = np.searchsorted(column, (start, start + SLICE))
+        held = np.zeros((len(sets), int(column[b - 1]) - start + 1), dtype=np.float32)
+        held[rows[a:b], column[a:b] - start] = 1
+        both += held @ held.T
+    found = both / (sizes[:, None] + sizes - both) >= threshold
+    np.fill_diagonal(found, False)
+    return found
+
+
+def link_counts(classes: DataFrame, sets: DataFrame, threshold: float, block: int = BLOCK) -> DataFrame:
+    """node and n_links: how many texts of its class each text of ``classes`` (node, component) is linked to.
+
+    Every pair of a class is compared on the whole n-gram sets (doc_id, runs).  A
+    class larger than a block is compared block by block, small ones are
+    compared many to a task; only counts leave a task.
+    """
+    known = classes.join(sets.withColumnRenamed("doc_id", "node"), "node")
+    sizes = stored(classes.join(sets.select(F.col("doc_id").alias("node"), F.octet_length("runs").alias("bytes")), "node")
+                   .groupBy("component").agg(F.greatest(F.count("*") / block, F.sum("bytes") / BLOCK_BYTES).alias("load")))
+    tasks = int(np.ceil(sizes.agg(F.sum("load")).first()[0] or 1))
+    large = sizes.where("load > 1").select("component", F.ceil("load").cast("int").alias("blocks"))
+    placed = (known.join(F.broadcast(large), "component", "left")
+              .withColumn("own", F.coalesce(F.pmod(F.xxhash64("node"), "blocks"), F.lit(0)).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)))
+              .withColumn("task", F.when(F.col("blocks").isNull(), F.pmod(F.xxhash64("component"), F.lit(tasks)))
+                          .otherwise(F.col("component")))
+              .select("task", F.col("blocks").isNull().alias("small"), F.least("own", "other").alias("i"),
+                      F.greatest("own", "other").alias("j"), "own", "component", "node", "runs"))
+
+    def count(texts: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for _, rows in texts.groupby("component"):
+            links = alike([np.frombuffer(r, dtype=np.uint64) for r in rows["runs"]], threshold)
+            if rows["i"].iloc[0] != rows["j"].iloc[0]:  # pairs within one block are counted where it meets itself
+                own = rows["own"].to_numpy()
+                links &= own[:, None] != own
+            found.append(pd.DataFrame({"node": rows["node"], "n_links": links.sum(1)}))
+        return pd.concat(found)
+
+    return (placed.groupBy("task", "small", "i", "j").applyInPandas(count, "node bigint, n_links bigint")
+            .groupBy("node").agg(F.sum("n_links").alias("n_links")))
+
+
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, words: int = WORDS) -> DataFrame:
     """Classes of near duplicates among ``docs`` (doc_id, text).
 
     Returns one row per document: doc_id, class_id (the least doc_id that a chain
-    of links reaches) and n_links, the verified links of its text to other texts.
-    Links that a class does not need to hold together are not listed or counted.
+    of links reaches) and n_links, to how many other texts its text is similar.
     Texts with equal n-gram sets, null and empty ones among them, are copies:
     one class without a link.  doc_id should be unique; rows that share one share
     its class.
@@ -248,8 +307,8 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, words: int =
     second = stored(links_apart(grouped, threshold))
 
     links = first.union(second).distinct()
-    classes = connected_components(links).distinct()
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+    classes = stored(connected_components(links).distinct())
+    degree = link_counts(classes, sets, threshold)
     by_text = (texts.select("key", F.col("doc_id").alias("node")).join(classes, "node", "left").join(degree, "node", "left")
                .select("key", F.coalesce("component", "node").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
     return rows.select("doc_id", "key").join(by_text, "key").select("doc_id", "class_id", "n_links")

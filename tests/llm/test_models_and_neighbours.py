@@ -4,7 +4,7 @@ import numpy as np
 
 from cellwatch.llm.components import connected_components
 from cellwatch.llm.language import UNKNOWN, fit_languages
-from cellwatch.llm.near_duplicates import near_duplicates
+from cellwatch.llm.near_duplicates import link_counts, near_duplicates, shingles
 from cellwatch.llm.neighbours import nearest_neighbours
 from cellwatch.llm.quality import fit_quality
 
@@ -69,9 +69,22 @@ def test_near_duplicates_equal_brute_force(spark):
                 parent[high] = low
     rows = near_duplicates(documents(spark, texts)).collect()
     assert {r["doc_id"]: r["class_id"] for r in rows} == {k: top(k) for k in range(len(texts))}
+    distinct = set(map(frozenset, sets))
+    assert {r["doc_id"]: r["n_links"] for r in rows} == {
+        k: sum(len(a & b) >= 0.8 * len(a | b) for b in distinct if a and b != a) for k, a in enumerate(sets)}
     assert near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_every_link_of_a_large_class_is_counted(spark):
+    base = words(3, 400).split()
+    texts = [" ".join([*base[:9 * k], f"edit{k}", *base[9 * k + 1:]]) for k in range(40)]
+    assert {r["n_links"] for r in near_duplicates(documents(spark, texts)).collect()} == {39}
+    classes = spark.createDataFrame([(k, 0) for k in range(40)] + [(50, 50), (51, 50)], "node bigint, component bigint")
+    runs = [(k, bytearray(shingles(t).tobytes())) for k, t in [*enumerate(texts), (50, texts[0]), (51, words(4, 90))]]
+    found = link_counts(classes, spark.createDataFrame(runs, "doc_id bigint, runs binary"), 0.8, block=7).collect()
+    assert {r["node"]: r["n_links"] for r in found} == {k: 39 for k in range(40)} | {50: 0, 51: 0}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(20)] + [(100, k) for k in range(101, 140)] + [(7, 7), (200, 199)]
     rows = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).distinct().collect()
