@@ -129,12 +129,12 @@ def expression(wrapper: list[Item]) -> str:
                     for i in wrapper)
 
 
-def article_slots(slots: list[str]) -> list[str]:
-    """Which of a wrapper's slots hold the article.
+def article_slots(slots: list[str]) -> tuple[list[str], list[str]]:
+    """Which of a wrapper's slots hold the article: those inside an article or main element, and all others.
 
-    Those inside an article or main element, or else all; without what lies in a
-    menu, notice or the like.  Inside an article, such parts count only from the
-    article inwards, and its own header belongs to it.
+    The others are for pages without such an element.  Neither has what lies in
+    a menu, notice or the like.  Inside an article, such parts count only from
+    the article inwards, and its own header belongs to it.
     """
     def inside(slot: str) -> list[set[str]]:
         names = [set(part.split(".")) for part in slot.split("/")]
@@ -142,8 +142,9 @@ def article_slots(slots: list[str]) -> list[str]:
         return names[first:] if first is not None else []
 
     within = {s: [n - {"header"} for n in inside(s)] for s in slots if inside(s)}
-    parts = within or {s: [set(part.split(".")) for part in s.split("/")] for s in slots}
-    return sorted(s for s, names in parts.items() if not any(n & ASIDES for n in names))
+    others = {s: [set(part.split(".")) for part in s.split("/")] for s in slots if s not in within}
+    kept = lambda parts: sorted(s for s, names in parts.items() if not any(n & ASIDES for n in names))
+    return kept(within), kept(others)
 
 
 def host_of(url: str = "url") -> Column:
@@ -152,7 +153,8 @@ def host_of(url: str = "url") -> Column:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One wrapper per host of ``pages`` (url, html): host, wrapper (as text) and slots of the article.
+    """One wrapper per host of ``pages`` (url, html): host, wrapper (as text), slots of the article
+    and other_slots, which hold it on pages that have none of these.
 
     Equal streams of a host are counted as one before they are aligned, first in
     slices and then across them, so a host that holds most pages is spread out.
@@ -174,13 +176,14 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     def whole(groups: pd.DataFrame) -> pd.DataFrame:
         wrapper = merge(groups)
-        slots = article_slots(sorted({s for i in wrapper for s in i.slots}))
-        return pd.DataFrame({"host": groups["host"].iloc[:1], "wrapper": [expression(wrapper)], "slots": [slots]})
+        slots, others = article_slots(sorted({s for i in wrapper for s in i.slots}))
+        return pd.DataFrame({"host": groups["host"].iloc[:1], "wrapper": [expression(wrapper)], "slots": [slots],
+                             "other_slots": [others]})
 
     streams = pages.select(host_of().alias("host"), stream("html").alias("stream")).distinct()
     slices = F.pmod(F.xxhash64("stream"), F.lit(shuffle_partitions(pages.sparkSession)))
     return (streams.groupBy("host", slices.alias("slice")).applyInPandas(partial, "host string, stream array<string>")
-            .groupBy("host").applyInPandas(whole, "host string, wrapper string, slots array<string>"))
+            .groupBy("host").applyInPandas(whole, "host string, wrapper string, slots array<string>, other_slots array<string>"))
 
 
 def main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
@@ -190,14 +193,17 @@ def main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     if the page has none.  A null page is empty.
     """
     @F.pandas_udf("string")
-    def text(pages: pd.Series, slots: pd.Series) -> pd.Series:
-        kept = [set(s) if s is not None else set() for s in slots]
-        return pd.Series(["\n".join(t for slot, t in text_blocks(page) if slot in own)
-                          for page, own in zip(pages, kept)], dtype="object")
+    def text(pages: pd.Series, slots: pd.Series, others: pd.Series) -> pd.Series:
+        found = []
+        for page, *choices in zip(pages, slots, others):
+            blocks = list(text_blocks(page))
+            kept = ([t for slot, t in blocks if slot in own] for own in (set(c if c is not None else ()) for c in choices))
+            found.append("\n".join(next(filter(None, kept), [])))
+        return pd.Series(found, dtype="object")
 
     return (pages.select("page_id", "url", "html", host_of().alias("host"))
-            .join(wrappers.select("host", "slots"), "host", "left")
-            .select("page_id", "url", text("html", "slots").alias("text")))
+            .join(wrappers.select("host", "slots", "other_slots"), "host", "left")
+            .select("page_id", "url", text("html", "slots", "other_slots").alias("text")))
 
 
 def extract_pages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -76,3 +76,11 @@ def test_main_text_without_what_surrounds_it(spark):
     assert rows[5].endswith("One & two\nmore\nthree four")
     assert rows[90] == rows[92] == "" and rows[91] == "no article <here> at all"
     assert "+" in {r["host"]: r["wrapper"] for r in wrappers.collect()}["a.example"]
+
+
+def test_pages_of_one_host_with_and_without_an_article_element(spark):
+    old = "<body><div class=menu><p>menu</div><div class=story><p>Old {n}<p>told</div></body>"
+    made = [(k, "http://c.example/", (old if k % 2 else PAGE).replace("{n}", str(k))) for k in range(10)]
+    pages = spark.createDataFrame(made, "page_id bigint, url string, html string")
+    rows = {r["page_id"]: r["text"] for r in main_text(pages, infer_wrappers(pages)).collect()}
+    assert rows[3].endswith("Old 3\ntold") and rows[4] == "Title 4\nOne & two\nthree four"
