@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ ORDER = 4
 MAX_TEXTS = 6000
 DISCOUNT = 0.75
 UNKNOWN = "und"
-# Share of the calibration texts that may lie beyond a quarter of the entropy limit.
+# Share of the texts in a learnt language that may lie beyond the entropy limit.
 FALSE_REJECTS = 0.001
 
 SPACE = 32
@@ -120,7 +121,12 @@ class KneserNey:
         return total / max(len(packed), 1), len(packed)
 
     def calibrate(self, texts: list[str], truth: list[int]) -> None:
-        """Set the scale of the confidence and the rejection limit on texts the models have not seen."""
+        """Set the scale of the confidence and the rejection limit on texts the models have not seen.
+
+        The limit is a quantile of their excess entropy.  Few texts do not reach
+        that far, so it is at least the quantile of Student's distribution with
+        their spread.
+        """
         if not texts:
             return
         rows = [self.entropies(t) for t in texts]
@@ -128,8 +134,13 @@ class KneserNey:
         right = bits[np.arange(len(own)), own]
         self.mean = np.array([right[own == k].mean() if (own == k).any() else right.mean()
                               for k in range(len(self.languages))])
-        excess = np.maximum(0, right - self.mean[own]) * np.sqrt(size)
-        self.limit = 4 * float(np.quantile(excess, 1 - FALSE_REJECTS))
+        excess = (right - self.mean[own]) * np.sqrt(size)
+        free = len(own) - len(set(truth))
+        if free > 0:
+            z = NormalDist().inv_cdf(1 - FALSE_REJECTS)
+            student = z + (z ** 3 + z) / (4 * free) + (5 * z ** 5 + 16 * z ** 3 + 3 * z) / (96 * free ** 2)
+            spread = np.sqrt((excess ** 2).sum() / free * (1 + 1 / len(own)))
+            self.limit = float(max(np.quantile(excess, 1 - FALSE_REJECTS), student * spread))
         losses = {s: -np.log(np.maximum(self._posterior(bits, s)[np.arange(len(own)), own], 1e-12)).mean()
                   for s in (1.0, 2.0, 4.0, 8.0, 16.0, 32.0)}
         self.sharpness = min(losses, key=losses.get)

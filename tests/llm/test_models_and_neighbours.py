@@ -35,6 +35,17 @@ def test_language_of_held_out_texts(spark):
     assert fit_languages(docs.limit(0)).identify("text") == (UNKNOWN, 0.0, False)
 
 
+def test_texts_in_an_unlearnt_language_are_rejected(spark):
+    rows = [(k, words(k, 60, "en"), "en") for k in range(900)]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    kept = [model.identify(words(k, 60, "en"))[2] for k in range(1000, 1400)]
+    assert np.mean(kept) > 0.99
+    near = str.maketrans("etaoinshr", "teoanihsr")  # the same letters and one more word pattern: another language
+    other = [" ".join(w.translate(near) + "ee" for w in words(k, 60, "en").split()) for k in range(1000, 1200)]
+    assert not any(model.identify(t)[2] for t in other)
+    assert not any(model.identify(words(k, 60, "xx"))[2] for k in range(200))
+
+
 def test_probabilities_of_a_model_sum_to_one(spark):
     docs = spark.createDataFrame([(k, words(k, 30), "en") for k in range(60)], "doc_id bigint, text string, lang string")
     model = fit_languages(docs)
