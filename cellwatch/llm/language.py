@@ -18,11 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import hash_sample, load, text_or_empty
+from ..session import stored
+from .common import load
 
 ORDER = 4
-# Texts that the models are fitted on, whatever the size of the corpus.
-MAX_TEXTS = 6000
+# Texts that the model of each language is fitted on, whatever the size of the corpus.
+MAX_TEXTS = 1500
 DISCOUNT = 0.75
 UNKNOWN = "und"
 # Share of the texts in a learnt language that may lie beyond the entropy limit.
@@ -174,15 +175,18 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def fit_languages(docs: DataFrame, max_texts: int = MAX_TEXTS) -> KneserNey:
-    """Fit on about ``max_texts`` of ``docs`` (doc_id, text, lang) outside the held-out third.
+    """Fit on about ``max_texts`` of each language of ``docs`` (doc_id, text, lang) outside the held-out third.
 
-    Rows without text or lang are skipped.  An eighth of the sample is kept from
-    the counts and calibrates confidence and rejection.
+    Rows without lang or without a letter in the text are skipped.  An eighth of
+    the sample is kept from the counts and calibrates confidence and rejection;
+    the first text of a language is always counted, so each language is learnt.
     """
-    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
-    chosen = hash_sample(known.select("doc_id", "lang"), "doc_id", max_texts)
-    sample = known.select("doc_id", "text", "lang").join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id")
-    aside = F.pmod(F.xxhash64("doc_id"), F.lit(8)) == 0
+    known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & ~held_out()).select("doc_id", "text", "lang")
+    sizes = stored(known.groupBy("lang").agg(F.count("*").alias("texts"), F.min("doc_id").alias("first")))
+    place = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 40))
+    sample = known.join(F.broadcast(sizes), "lang").where(
+        (F.col("doc_id") == F.col("first")) | (place * F.col("texts").cast("double") < F.lit(float(max_texts << 40))))
+    aside = (F.pmod(F.xxhash64("doc_id"), F.lit(8)) == 0) & (F.col("doc_id") != F.col("first"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -3,7 +3,7 @@
 import numpy as np
 
 from cellwatch.llm.components import connected_components
-from cellwatch.llm.language import UNKNOWN, fit_languages
+from cellwatch.llm.language import UNKNOWN, fit_languages, held_out
 from cellwatch.llm.near_duplicates import link_counts, near_duplicates, shingles
 from cellwatch.llm.neighbours import nearest_neighbours
 from cellwatch.llm.quality import fit_quality
@@ -46,6 +46,13 @@ def test_texts_in_an_unlearnt_language_are_rejected(spark):
     assert not any(model.identify(words(k, 60, "xx"))[2] for k in range(200))
 
 
+def test_rare_languages_are_learnt(spark):
+    rows = [(k, words(k, 20, "en"), "en") for k in range(2000)] + [(k, words(k, 20, "xx"), f"x{k}") for k in range(3000, 3030)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    labelled = {r["lang"] for r in docs.where(~held_out()).select("lang").distinct().collect()}
+    assert len(labelled) > 10 and set(fit_languages(docs, max_texts=50).languages) == labelled
+
+
 def test_probabilities_of_a_model_sum_to_one(spark):
     docs = spark.createDataFrame([(k, words(k, 30), "en") for k in range(60)], "doc_id bigint, text string, lang string")
     model = fit_languages(docs)
