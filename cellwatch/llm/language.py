@@ -152,9 +152,14 @@ class KneserNey:
         return weight / weight.sum(-1, keepdims=True)
 
     def identify(self, text: str | None) -> tuple[str, float, bool]:
-        """Language, confidence (0 to 1) and whether the text passes for that language at all."""
+        """Language, confidence (0 to 1) and whether the text passes for that language at all.
+
+        If no language was learnt, every text with a letter passes.
+        """
+        if not self.languages:
+            return UNKNOWN, 0.0, len(grams(text or "")) > 0
         bits, size = self.entropies(text or "")
-        if not size or not self.languages:
+        if not size:
             return UNKNOWN, 0.0, False
         best = int(bits.argmin())
         fits = (bits[best] - self.mean[best]) * np.sqrt(size) <= self.limit

@@ -28,7 +28,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter or unlike every learnt language."""
+    """Drop documents without a letter or unlike every learnt language; without a learnt one, only the former."""
     return docs.where(fit_languages(docs).predict("text")["accepted"])
 
 

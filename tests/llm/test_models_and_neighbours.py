@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from corpus_pipeline import keep_known_languages
 from cellwatch.llm.components import connected_components
 from cellwatch.llm.language import UNKNOWN, fit_languages, held_out
 from cellwatch.llm.near_duplicates import link_counts, near_duplicates, shingles
@@ -32,7 +33,12 @@ def test_language_of_held_out_texts(spark):
     assert [found[k]["language"] for k in range(200, 300)] == langs[200:]
     assert all(found[k]["accepted"] for k in range(200, 300))
     assert found[999]["language"] == found[998]["language"] == UNKNOWN and not found[999]["accepted"]
-    assert fit_languages(docs.limit(0)).identify("text") == (UNKNOWN, 0.0, False)
+    assert fit_languages(docs.limit(0)).identify("text") == (UNKNOWN, 0.0, True)
+
+
+def test_documents_stay_if_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12 !", None), (3, None, None)], "doc_id bigint, text string, lang string")
+    assert [r["doc_id"] for r in keep_known_languages(spark, docs, "").collect()] == [1]
 
 
 def test_texts_in_an_unlearnt_language_are_rejected(spark):
