@@ -85,7 +85,10 @@ def resynchronised_cuts(texts: DataFrame, pattern: str, chunk: int, overlap: int
         split, rows = regex.compile(pattern), []
         for at, piece in zip(start, text):
             found = np.array([m.start() for m in split.finditer(piece)], dtype=np.int64)
-            rows.append((at + found[found < overlap], at + found[(found >= chunk) & (found < len(piece) - LOOKAHEAD_CHARS)]))
+            tail = found[(found >= chunk) & (found < len(piece) - LOOKAHEAD_CHARS)]
+            # White space at the end of a piece is split in another way than before a word.
+            tail = tail[[not piece[k - 1].isspace() for k in tail]] if len(tail) else tail
+            rows.append((at + found[found < overlap], at + tail))
         return pd.DataFrame(rows, columns=["head", "tail"])
 
     order = Window.partitionBy("key").orderBy("part")

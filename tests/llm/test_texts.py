@@ -26,6 +26,14 @@ def test_chunked_encoding_equals_whole_encoding(spark, chunk, overlap):
         assert bytes(r["back"]).decode() == text
 
 
+def test_blank_line_at_the_edge_of_a_chunk(spark):
+    ranks = rank_file("byte_bpe_50k.tiktoken")
+    text = "word " * 9 + "end\n\n" + "Next line and more words " * 8
+    assert text[50 - 2:50] == "\n\n"
+    row = encode_texts(documents(spark, [text]), ranks, chunk=50, overlap=40).first()
+    assert np.frombuffer(row["ids"], "<u4").tolist() == encoder(ranks).encode_ordinary(text)
+
+
 def test_chunks_move_with_the_text():
     data = words(9, 2000).encode()
     ends = chunk_ends(data)
