@@ -33,9 +33,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates: the one with the least doc_id."""
-    copies = near_duplicates(docs).where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each class of near duplicates: the one with the least doc_id.
+
+    Repeated rows count as one, and texts that share a doc_id are told apart.
+    """
+    rows = docs.dropDuplicates(["doc_id", "text"]).withColumn("row", F.xxhash64("doc_id", "text"))
+    classes = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row")
+    kept = (classes.join(rows.select("row", F.col("doc_id").alias("id")), "row")
+            .groupBy("class_id").agg(F.min(F.struct("id", "row")).alias("least")).select("least.row"))
+    return rows.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def pack_kept(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

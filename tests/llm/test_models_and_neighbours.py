@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from corpus_pipeline import keep_known_languages
+from corpus_pipeline import keep_known_languages, keep_one_of_each
 from cellwatch.llm.components import connected_components
 from cellwatch.llm.language import UNKNOWN, fit_languages, held_out
 from cellwatch.llm.near_duplicates import link_counts, near_duplicates, shingles
@@ -99,6 +99,12 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_one_row_of_each_text_stays(spark):
+    a, b, c = (words(k, 40) for k in (21, 22, 23))
+    docs = spark.createDataFrame([(1, a), (1, a), (2, b), (3, b), (3, c), (4, a)], "doc_id bigint, text string")
+    assert sorted(map(tuple, keep_one_of_each(spark, docs, "").collect())) == sorted([(1, a), (2, b), (3, c)])
+
+
 def test_every_link_of_a_large_class_is_counted(spark):
     base = words(3, 400).split()
     texts = [" ".join([*base[:9 * k], f"edit{k}", *base[9 * k + 1:]]) for k in range(40)]
