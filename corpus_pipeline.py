@@ -7,8 +7,6 @@ the last one returns where each piece of a document lies in the sequences.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from cellwatch.llm.near_duplicates import near_duplicates
 from cellwatch.llm.packing import RANKS, pack_digests
 from cellwatch.llm.quality import ACCEPTED, fit_quality
 from cellwatch.llm.tokens import rank_file
-from cellwatch.session import checkpoint_dir
+from cellwatch.session import stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +33,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of near duplicates: the one with the least doc_id.
 
-    Repeated rows count as one, and texts that share a doc_id are told apart.
+    Rows are numbered, so texts that share a doc_id are told apart and of
+    repeated rows one stays.
     """
-    rows = docs.dropDuplicates(["doc_id", "text"]).withColumn("row", F.xxhash64("doc_id", "text"))
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()))
     classes = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row")
     kept = (classes.join(rows.select("row", F.col("doc_id").alias("id")), "row")
             .groupBy("class_id").agg(F.min(F.struct("id", "row")).alias("least")).select("least.row"))
@@ -60,8 +59,6 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``sf_dir``, each over the written result of the one before."""
     docs = load(spark, sf_dir, "documents")
-    folder = f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
-    for k, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{k}")
-        docs = spark.read.parquet(f"{folder}/{k}")
+    for _, stage in STAGES:
+        docs = stored(stage(spark, docs, sf_dir))
     return docs
