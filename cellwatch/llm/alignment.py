@@ -15,8 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -38,85 +37,113 @@ RANKS, MODEL = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 SLICE_PAIRS = 1 << 23
 # Texts are cut and aligned in groups of about this size, and this many characters
 # of distinct segments are remembered: both bound a worker's memory.
-CHARS_AT_ONCE = 1 << 21
+CHARS_AT_ONCE = 1 << 20
 REMEMBERED_CHARS = 1 << 23
 _BLOCK = 1 << 13  # counts in a row of a summed vector
 _SIDE = 32  # bits of a pair that hold the second tokenizer's id
 
-NO_TOKENS = (0, 0, 0, 0, 0, 0)
-
-
-class Segment(NamedTuple):
-    """An aligned piece of text at whose ends both tokenizers cut: pairs of ids that overlap, and its groups."""
-
-    n_a: int
-    n_b: int
-    n_groups: int
-    pairs: list[int]
-    groups: bytes
-
-
-def align(a: list[int], b: list[int], a_bytes: list[bytes], b_bytes: list[bytes]) -> Segment:
-    """Align two cuts of the same non-empty bytes into non-empty tokens."""
-    pairs, groups, i, j, from_a, from_b = [], [], 0, 0, 0, 0
-    a_end, b_end = len(a_bytes[a[0]]), len(b_bytes[b[0]])
-    while True:
-        pairs.append(a[i] << _SIDE | b[j])
-        step_a, step_b = a_end <= b_end, b_end <= a_end
-        if step_a and step_b:
-            groups.append(",".join(map(str, a[from_a:i + 1])) + "|" + ",".join(map(str, b[from_b:j + 1])))
-            from_a, from_b = i + 1, j + 1
-            if from_a == len(a):
-                return Segment(len(a), len(b), len(groups), pairs, ";".join(groups).encode())
-        if step_a:
-            i += 1
-            a_end += len(a_bytes[a[i]])
-        if step_b:
-            j += 1
-            b_end += len(b_bytes[b[j]])
 
 
 class Aligner:
     """Aligns texts under a byte-level rank file and a sentence-piece model.
 
     Both tokenizers cut before a space that follows a word, so texts are cut
-    there and a segment that comes again is not aligned again.  The second one
-    puts a space before what it encodes, so a space at the end is no segment.
+    there into segments, and one that comes again is not aligned again.  The
+    second tokenizer puts a space before what it encodes, so a space at the end
+    is no segment.
+
+    ``number`` gives a segment's row in ``figures`` (tokens of either side,
+    groups, links and two sums over its links) and ``groups``; ``pairs`` holds
+    the links of all rows in order.  A segment that a tokenizer changes has -1.
     """
 
     def __init__(self, ranks: bytes, model: bytes):
         self.first = encoder(ranks)
         self.second = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.a_bytes = token_bytes(ranks)
         pieces = [self.second.id_to_piece(k) for k in range(self.second.get_piece_size())]
-        self.b_bytes = [bytes([int(p[3:-1], 16)]) if self.second.is_byte(k) else p.replace("▁", " ").encode()
-                        for k, p in enumerate(pieces)]
+        self.bytes = token_bytes(ranks), [
+            bytes([int(p[3:-1], 16)]) if self.second.is_byte(k) else p.replace("▁", " ").encode()
+            for k, p in enumerate(pieces)]
+        self.sizes = [np.array([len(t) for t in side], dtype=np.int64) for side in self.bytes]
+        # Each id as it stands in the groups: within its side of a group, and as the last there.
+        self.spelt = [b"%d%s" % (k, mark) for side, last in zip(self.bytes, b"|;")
+                      for mark in (b",", bytes([last])) for k in range(len(side))]
         crossing = any(re.search("[^▁]▁", p) for p in pieces)
         self.cut = re.compile(r"(?!)" if crossing else r"(?<=\S)(?= (?s:.))").split
         self.forget()
 
-    def forget(self) -> None:
-        self.known: dict[str, Segment | None] = {}
+    def forget(self, weigh: Callable[[np.ndarray], np.ndarray] = lambda pairs: np.zeros((len(pairs), 2), np.int64)) -> None:
+        """Start anew; ``weigh`` gives two figures for each link, to be summed up."""
+        self.weigh = weigh
+        self.number: dict[str, int] = {}
+        self.groups: list[bytes] = []
+        self.figures = np.zeros((0, 6), dtype=np.int64)
+        self.pairs = np.zeros(0, dtype=np.int64)
         self.chars = 0
 
-    def learn(self, segments: set[str]) -> None:
-        """Align segments that were not met yet.  None stands for one that a tokenizer changes."""
-        new = list(segments - self.known.keys())
-        firsts = self.first.encode_ordinary_batch(new, num_threads=1)
-        for text, a, b in zip(new, firsts, self.second.encode([s[1:] for s in new], num_threads=1)):
-            same = (data := text.encode()) == b"".join(map(self.a_bytes.__getitem__, a)) \
-                and data == b"".join(map(self.b_bytes.__getitem__, b))
-            self.known[text] = align(a, b, self.a_bytes, self.b_bytes) if same else None
-        self.chars += sum(map(len, new))
-
-    def groups(self, texts: Iterable[str]) -> Iterator[list[list[str]]]:
-        """Groups of texts, each as its segments: known until the next group, and none if a tokenizer changes the text."""
+    def learn(self, segments: list[str]) -> None:
+        """Align new segments, all in one go; where a tokenizer changes something, in halves."""
+        if not segments:
+            return
+        text = "".join(segments)
+        ids = self.first.encode_ordinary(text), self.second.encode(text[1:])
+        if any(text.encode() != b"".join(map(side.__getitem__, own)) for side, own in zip(self.bytes, ids)):
+            if len(segments) == 1:
+                self.number[text] = -1
+            else:
+                self.learn(segments[:len(segments) // 2])
+                self.learn(segments[len(segments) // 2:])
+            return
+        self.number.update(zip(segments, range(len(self.groups), len(self.groups) + len(segments))))
+        self.chars += len(text)
+        self._align(*(np.array(own, dtype=np.int64) for own in ids),
+                    np.cumsum([len(s.encode()) for s in segments], dtype=np.int64))
+
+    def _align(self, a: np.ndarray, b: np.ndarray, segment_ends: np.ndarray) -> None:
+        """Append what two cuts of the same bytes have in common.
+
+        Between neighbouring token ends of either side lies one link; a group
+        ends where both sides end a token.
+        """
+        a_ends, b_ends = (np.cumsum(size[own]) for size, own in zip(self.sizes, (a, b)))
+        side = np.zeros(segment_ends[-1] + 1, dtype=np.int8)
+        side[a_ends] += 1
+        side[b_ends] += 2
+        ends = np.flatnonzero(side)
+        in_a, in_b, closes = (np.isin(side[ends], x).astype(np.int64) for x in ((1, 3), (2, 3), 3))
+        pairs = a[np.cumsum(in_a) - in_a] << _SIDE | b[np.cumsum(in_b) - in_b]
+        first = np.searchsorted(ends, np.concatenate([[0], segment_ends[:-1]]), side="right")
+        figures = np.column_stack([in_a, in_b, closes, np.ones_like(closes), self.weigh(pairs)])
+        self.figures = np.concatenate([self.figures, np.add.reduceat(figures, first)])
+        self.pairs = np.concatenate([self.pairs, pairs])
+
+        # The ids in the order of the groups: a group's tokens of one side, then those of the other.
+        group = np.cumsum(closes) - closes
+        a_last, b_last = (np.flatnonzero(closes[own == 1] == 1) + 1 for own in (in_a, in_b))
+        a_place = np.arange(len(a)) + np.concatenate([[0], b_last])[group[in_a == 1]]
+        b_place = np.arange(len(b)) + a_last[group[in_b == 1]]
+        spelt = np.empty(len(a) + len(b), dtype=np.int64)
+        spelt[a_place] = a + len(self.sizes[0]) * closes[in_a == 1]
+        spelt[b_place] = 2 * len(self.sizes[0]) + b + len(self.sizes[1]) * closes[in_b == 1]
+        words = list(map(self.spelt.__getitem__, spelt.tolist()))
+        tokens = np.concatenate([[0], np.cumsum(np.add.reduceat(in_a + in_b, first))]).tolist()
+        self.groups += [b"".join(words[i:j])[:-1] for i, j in zip(tokens, tokens[1:])]
+
+    def aligned(self, texts: Iterable[str]) -> Iterator[list[list[int]]]:
+        """Groups of texts, each text as the rows of its segments; none if a tokenizer changes it.
+
+        Rows hold until the next group; between groups the caller may ``forget``.
+        """
         for group in _groups(texts):
             split = [self.cut(" " + text) if text else [] for text in group]
-            if self.chars > REMEMBERED_CHARS:
-                self.forget()
-            self.learn(set().union(*split))
-            yield [segments if all(map(self.known.__getitem__, segments)) else [] for segments in split]
+            new = sorted(set().union(*split) - self.number.keys())
+            # Two spaces would become one token, so what ends with one goes by itself.
+            self.learn([s for s in new if not s[-1].isspace()])
+            for segment in new:
+                if segment[-1].isspace():
+                    self.learn([segment])
+            rows = [list(map(self.number.__getitem__, segments)) for segments in split]
+            yield [[] if -1 in own else own for own in rows]
 
 
 def _groups(texts: Iterable[str]) -> Iterator[list[str]]:
@@ -136,8 +163,8 @@ def aligner(ranks: bytes, model: bytes) -> Aligner:
     return Aligner(ranks, model)
 
 
-def _texts(batch: pa.RecordBatch) -> Iterator[str]:
-    return (text.as_py() for text in batch["text"])
+def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[str]:
+    return (text.as_py() for batch in batches for text in batch["text"])
 
 
 class Tally:
@@ -156,6 +183,7 @@ class Tally:
         keys, counts = (np.concatenate([np.array([], dtype=np.int64), *side]) for side in zip(*self.parts or [((), ())]))
         order = np.argsort(keys, kind="stable")
         keys, counts = keys[order].astype(np.int64), counts[order].astype(np.int64)
+        keys, counts = keys[counts > 0], counts[counts > 0]
         starts = np.flatnonzero(np.diff(keys, prepend=-1))
         self.parts = [(keys[starts], np.add.reduceat(counts, starts) if len(starts) else counts)]
         self.folded = len(starts)
@@ -166,19 +194,24 @@ def pair_counts(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
     """How often each pair of tokens overlaps, by task: pair, count.  A pair may come in several rows."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work, tally = aligner(ranks, model), Tally()
+        work.forget()
+        uses = np.zeros(0, dtype=np.int64)
 
         def rows() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(side) for side in tally.totals()], names=["pair", "count"])
 
-        for batch in batches:
-            for group in work.groups(_texts(batch)):
-                seen = Counter(segment for segments in group for segment in segments)
-                pairs = [work.known[segment].pairs for segment in seen]
-                tally.add(np.fromiter((p for some in pairs for p in some), dtype=np.int64),
-                          np.repeat(np.fromiter(seen.values(), dtype=np.int64), [len(some) for some in pairs]))
+        for group in work.aligned(_texts(batches)):
+            new = np.bincount([row for rows in group for row in rows], minlength=len(work.groups))
+            new[:len(uses)] += uses
+            uses = new
+            if work.chars > REMEMBERED_CHARS:
+                tally.add(work.pairs, np.repeat(uses, work.figures[:, 3]))
+                uses = uses[:0]
+                work.forget()
             if tally.folded > SLICE_PAIRS:
                 yield rows()
                 tally = Tally()
+        tally.add(work.pairs, np.repeat(uses, work.figures[:, 3]))
         yield rows()
 
     return docs.select(text_or_empty().alias("text")).mapInArrow(count, "pair bigint, count bigint")
@@ -291,30 +324,25 @@ def align_documents(docs: DataFrame, ranks: bytes, model: bytes, slice_pairs: in
 
 def _measured(docs: DataFrame, ranks: bytes, model: bytes, table: PairTable, best: np.ndarray) -> DataFrame:
     """Align ``docs`` again and add up what ``table`` knows about their pairs."""
+    def weigh(pairs: np.ndarray) -> np.ndarray:
+        counts = table.lookup(pairs)
+        return np.column_stack([(counts > 0) & (counts == best[pairs & (1 << _SIDE) - 1]), counts])
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = aligner(ranks, model)
+        work.forget(weigh)
         for batch in batches:
-            rows: list[tuple] = []
-            for group in work.groups(_texts(batch)):
-                number = {s: k for k, s in enumerate(set().union(*group))}
-                known = [work.known[s] for s in number]
-                sizes = np.array([len(s.pairs) for s in known], dtype=np.int64)
-                pairs = np.fromiter((p for s in known for p in s.pairs), dtype=np.int64, count=sizes.sum())
-                counts = table.lookup(pairs)
-                top = (counts > 0) & (counts == best[pairs & (1 << _SIDE) - 1])
-                ends = np.cumsum(sizes)
-                sums = np.array([[s.n_a, s.n_b, s.n_groups, len(s.pairs)] for s in known], dtype=np.int64).reshape(-1, 4)
-                sums = np.column_stack([sums, *(np.diff(np.concatenate([[0], np.cumsum(x, dtype=np.int64)])[ends],
-                                                        prepend=0) for x in (top, counts))])
-                for segments in group:
-                    at = [number[s] for s in segments]
-                    groups = b";".join([known[k].groups for k in at])
-                    rows.append((*(sums[at].sum(axis=0).tolist() if at else NO_TOKENS),
-                                 hashlib.sha256(groups).hexdigest() if at else ""))
-            columns = list(zip(*rows)) if rows else [()] * 7
+            figures, digests = [np.zeros((0, 6), dtype=np.int64)], []
+            for group in work.aligned(_texts([batch])):
+                for rows in group:
+                    figures.append(work.figures[rows].sum(axis=0, keepdims=True))
+                    groups = b";".join(map(work.groups.__getitem__, rows))
+                    digests.append(hashlib.sha256(groups).hexdigest() if rows else "")
+                if work.chars > REMEMBERED_CHARS:
+                    work.forget(weigh)
+            columns = np.concatenate(figures).T
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *(pa.array(c, pa.int64()) for c in columns[:6]), pa.array(columns[6], pa.string()),
-                 batch["row"]],
+                [batch["doc_id"], *map(pa.array, columns), pa.array(digests, pa.string()), batch["row"]],
                 names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "row"])
 
     row = F.col("row") if "row" in docs.columns else F.lit(0)
