@@ -8,7 +8,7 @@ are then ranked in turn and stand for their two words, so the same counting over
 pair ranks gives the phrases of three and four words.
 
 A phrase is only as frequent as its parts, so nothing is lost by dropping rare
-words and pairs before.  Ranks go to the passages by joins, never by broadcast.
+words and pairs before.  Ranks go to the passages by joins.
 Counts fall with the rank, so a rank's count is found among the ranks where it
 changes; ``n`` words have at most ``sqrt(2 n)`` different counts.
 """
@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..plans.strategy import checked_broadcast
 from ..session import stored
 from .common import load, text_or_empty
 
@@ -35,6 +36,8 @@ SCORE_SCALE = 2_000_000
 TOP = 2000
 PASSAGE_WORDS = 1 << 18
 TILE_SIDE = 1 << 10
+# Rows of ranks that are broadcast: some 30 MB.
+SMALL_TABLE = 250_000
 
 _RANK_BITS = 32
 _NONE = (1 << _RANK_BITS) - 1  # rank of rare words and pairs, and of the breaks between pieces
@@ -147,12 +150,18 @@ def _adjacent(ranks: np.ndarray, step: int = 1) -> np.ndarray:
     return np.flatnonzero(full)
 
 
-def _renumbered(rows: DataFrame, keys: str, table: DataFrame) -> DataFrame:
-    """Add ``at`` and ``rank`` to stored passages: where entries of the array ``keys`` have a rank in ``table``."""
+def _renumbered(rows: DataFrame, keys: str, table: DataFrame, by: str) -> DataFrame:
+    """Add ``found`` to stored passages: which entries of the array ``keys`` have a rank in ``table``, and which one.
+
+    ``by`` names them by their place (``at``) or as they are (``key``).  Most
+    entries are rare, so a table that proves small is broadcast to drop them
+    before the shuffle.
+    """
     entries = rows.select("passage", "lang", F.posexplode(keys).alias("at", "key"))
-    found = (entries.join(table.select("lang", "key", "rank"), ["lang", "key"])
-             .groupBy("passage").agg(F.collect_list(F.struct("at", "rank")).alias("found")))
-    return rows.join(found, "passage").select(*rows.columns, "found.at", "found.rank")
+    known = checked_broadcast(table.select("lang", "key", "rank"), SMALL_TABLE)
+    found = entries.join(known, ["lang", "key"]).groupBy("passage").agg(
+        F.collect_list(by).alias("entry"), F.collect_list("rank").alias("rank"))
+    return rows.drop(keys).join(found, "passage")
 
 
 def word_ranks(cut: DataFrame, words: DataFrame) -> DataFrame:
@@ -169,8 +178,8 @@ def word_ranks(cut: DataFrame, words: DataFrame) -> DataFrame:
             rows.append((ranks.tobytes(), *count_pairs(ranks[first], ranks[first + 1])[:2]))
         return pd.DataFrame(rows, columns=["ranks", "pairs", "counts"])
 
-    found = _renumbered(cut.select("passage", "lang", "numbers", "words"), "words", words)
-    return found.select("passage", "lang", of("numbers", "at", "rank").alias("new")).select("passage", "lang", "new.*")
+    found = _renumbered(cut.select("passage", "lang", "numbers", "words"), "words", words, "at")
+    return found.select("passage", "lang", of("numbers", "entry", "rank").alias("new")).select("passage", "lang", "new.*")
 
 
 def longer_phrases(paired: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -181,15 +190,16 @@ def longer_phrases(paired: DataFrame, pairs: DataFrame) -> DataFrame:
     count.
     """
     @F.pandas_udf("array<struct<first:bigint,second:bigint,third:bigint,head:bigint,tail:bigint,count:bigint>>")
-    def of(ranks: pd.Series, keys: pd.Series, at: pd.Series, rank: pd.Series) -> pd.Series:
+    def of(ranks: pd.Series, entry: pd.Series, rank: pd.Series) -> pd.Series:
         rows = []
-        for words, keys_, places, pair_ranks in zip(ranks, keys, at, rank):
-            words = np.frombuffer(words, dtype="<u4")
-            new = np.full(len(keys_), _NONE, dtype="<u4")
-            new[places] = pair_ranks
+        for words, frequent, pair_ranks in zip(ranks, entry, rank):
+            words, order = np.frombuffer(words, dtype="<u4"), np.argsort(frequent)
+            frequent, pair_ranks = frequent[order], pair_ranks[order]
             start = _adjacent(words)
+            key = words[start].astype(np.int64) << _RANK_BITS | words[start + 1]
+            at = np.minimum(np.searchsorted(frequent, key), len(frequent) - 1)
             pair = np.full(len(words), _NONE, dtype="<u4")
-            pair[start] = new[np.searchsorted(keys_, words[start].astype(np.int64) << _RANK_BITS | words[start + 1])]
+            pair[start] = np.where(frequent[at] == key, pair_ranks[at], _NONE)
             found = []
             for length in (3, 4):
                 start = _adjacent(pair, length - 2)
@@ -201,8 +211,8 @@ def longer_phrases(paired: DataFrame, pairs: DataFrame) -> DataFrame:
             rows.append([dict(zip(("first", "second", "third", "head", "tail", "count"), r)) for r in found])
         return pd.Series(rows)
 
-    rows = _renumbered(paired.select("passage", "lang", "ranks", "pairs"), "pairs", pairs)
-    return (rows.select("lang", F.explode(of("ranks", "pairs", "at", "rank")).alias("phrase")).select("lang", "phrase.*")
+    rows = _renumbered(paired.select("passage", "lang", "ranks", "pairs"), "pairs", pairs, "key")
+    return (rows.select("lang", F.explode(of("ranks", "entry", "rank")).alias("phrase")).select("lang", "phrase.*")
             .groupBy("lang", "first", "second", "third", "head", "tail").agg(F.sum("count").alias("count")))
 
 
