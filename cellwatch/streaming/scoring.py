@@ -10,6 +10,9 @@ its new rows; the lag runs over those rows, the cell's rows from its first
 new row on (late rows may fall between scored ones) and nothing else.
 Scores are appended first-wins per (cell, event time, version), so a
 rerun over the same input adds nothing.
+
+As a stream (``start_scoring``) the job reads only new rows: the previous
+samples are streaming state.
 """
 
 from __future__ import annotations
@@ -20,10 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import rules
-from ..session import has_files
+from ..session import has_files, stored
 from ..operators import detector, features, iforest
 from ..plans.strategy import checked_broadcast
 from ..schemas import SCORES
+from .previous import with_previous
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class ScoringJob:
@@ -60,14 +67,14 @@ class ScoringJob:
 
     def score_table(self, spark: SparkSession) -> DataFrame:
         """The score table; empty (with its schema) until a model exists."""
-        stored = self.stored_scores(spark)
-        return stored if stored is not None else spark.createDataFrame([], SCORES)
+        rows = self.stored_scores(spark)
+        return rows if rows is not None else spark.createDataFrame([], SCORES)
 
     def new_rows(self, spark, clean: DataFrame, but_run: int | None = None) -> DataFrame:
-        stored = self.stored_scores(spark, but_run)
-        if stored is None:
+        scores = self.stored_scores(spark, but_run)
+        if scores is None:
             return clean
-        done = stored.filter(F.col("model_version") == self.version).select("cell_id", "event_ts")
+        done = scores.filter(F.col("model_version") == self.version).select("cell_id", "event_ts")
         return clean.join(done, ["cell_id", "event_ts"], "left_anti")
 
     def _lagged_new(self, clean: DataFrame, new: DataFrame) -> DataFrame:
@@ -83,45 +90,71 @@ class ScoringJob:
         lagged = features.lag_metrics(rows)
         return lagged.join(new.select("cell_id", "event_ts"), ["cell_id", "event_ts"], "left_semi")
 
-    def run(self, spark: SparkSession, clean: DataFrame, cells: DataFrame, incidents: DataFrame,
-            run_id: int) -> int:
-        """Score the unscored rows; returns how many score rows were appended."""
-        forest, base, glob = self.model(spark, clean, cells, incidents)
-        if forest is None:
-            return 0
-        new = self.new_rows(spark, clean, run_id)
-        lagged = self._lagged_new(clean, new)
-        loaded = features.load_features(lagged, cells)
+    def scored(self, lagged: DataFrame, cells: DataFrame, forest, base: DataFrame, glob: DataFrame) -> DataFrame:
+        """Score rows for ``lagged`` samples (with their cell's previous latency and throughput)."""
         # Cells without a baseline use the training-time global statistics,
         # so a score never depends on which rows share its run.
-        feats = features.zscore_features(loaded, base, glob)
-        scored = iforest.score(feats, forest, "_model")
-        forced = new.select("cell_id", "event_ts", rules.forced_anomaly().alias("forced"))
+        feats = features.zscore_features(features.load_features(lagged, cells), base, glob)
+        forced = lagged.select("cell_id", "event_ts", rules.forced_anomaly().alias("forced"))
         score, flag = detector.blend("_model", "forced")
-        batch = scored.join(forced, ["cell_id", "event_ts"]).select(
+        return iforest.score(feats, forest, "_model").join(forced, ["cell_id", "event_ts"]).select(
             "cell_id", "event_ts", F.lit(self.version).alias("model_version"),
             score.alias("anomaly_score"), flag.alias("is_anomaly"),
             F.current_timestamp().alias("detected_ts"))
-        stored = self.stored_scores(spark, run_id)
-        if stored is not None:
-            batch = detector.append_first_wins(stored, batch)
+
+    def run_batch(self, new: DataFrame, cells: DataFrame, incidents: DataFrame, run_id: int) -> None:
+        """Score ``new`` samples of the stream (see ``with_previous``) without reading earlier ones.
+
+        Until enough normal rows for a model have arrived, samples wait in
+        ``waiting/run=N``; the run that trains scores them all.  A repeated run
+        finds its own folder there and does the same again.
+        """
+        spark = new.sparkSession
+        waiting = os.path.join(self.work_dir, "waiting")
+        own = os.path.join(waiting, f"run={run_id}")
+        has_model = has_files(spark, os.path.join(self.model_dir, f"model_version={self.version}", "meta"))
+        if has_model and not has_files(spark, own):
+            rows = stored(new)
+            model = self.model(spark, rows, cells, incidents)
+            self.scored(rows, cells, *model).write.mode("overwrite").parquet(
+                os.path.join(self.scores_dir, f"run={run_id}"))
+            return
+        new.drop("prev_latency_ms", "prev_throughput_mbps").write.mode("overwrite").parquet(own)
+        self.run(spark, spark.read.parquet(waiting).drop("run"), cells, incidents, run_id)
+
+    def run(self, spark: SparkSession, clean: DataFrame, cells: DataFrame, incidents: DataFrame,
+            run_id: int) -> int:
+        """Score the unscored rows; returns how many score rows were appended."""
+        forest, base, glob = self.model(spark, clean, cells, incidents)
+        if forest is None:
+            return 0
+        lagged = self._lagged_new(clean, self.new_rows(spark, clean, run_id))
+        batch = self.scored(lagged, cells, forest, base, glob)
+        earlier = self.stored_scores(spark, run_id)
+        if earlier is not None:
+            batch = detector.append_first_wins(earlier, batch)
         out = os.path.join(self.scores_dir, f"run={run_id}")
         batch.write.mode("overwrite").parquet(out)
         return spark.read.parquet(out).count()
 
 
 def start_scoring(spark: SparkSession, job: ScoringJob, clean_dir: str, cells: DataFrame, incidents: DataFrame,
-                  checkpoint: str, every: str | None = None):
-    """Run the job whenever the stored clean table ``clean_dir`` grows; returns the ``StreamingQuery``.
+                  checkpoint: str, every: str | None = None, max_files_per_trigger: int | None = None):
+    """Score the rows that join the stored clean table ``clean_dir``; returns the ``StreamingQuery``.
 
-    New files only trigger a run: each run scores every stored row without a
-    score.  Without ``every`` it stops when all present files are read.
+    A trigger reads only new files.  What it needs of earlier samples is
+    streaming state, kept in RocksDB.  Without ``every`` the query stops when all
+    present files are read.
     """
-    def one_run(_new: DataFrame, batch_id: int) -> None:
-        rows = spark.read.parquet(clean_dir)
-        job.run(spark, rows, cells, incidents, batch_id)
-
-    files = spark.readStream.schema(spark.read.parquet(clean_dir).schema).parquet(clean_dir)
+    files = spark.readStream.schema(spark.read.parquet(clean_dir).schema)
+    if max_files_per_trigger:
+        files = files.option("maxFilesPerTrigger", max_files_per_trigger)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (files.writeStream.foreachBatch(one_run).option("checkpointLocation", checkpoint)
-            .trigger(**trigger).start())
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:  # a query keeps the settings it was started with
+        return (with_previous(files.parquet(clean_dir)).writeStream
+                .foreachBatch(lambda new, run_id: job.run_batch(new, cells, incidents, run_id))
+                .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+    finally:
+        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)

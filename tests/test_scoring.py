@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from cellwatch.plans import common
-from cellwatch.streaming.scoring import ScoringJob
+from cellwatch.streaming.scoring import ScoringJob, start_scoring
 
 
 def test_incremental_runs_equal_one_run(spark, sf001):
@@ -38,3 +38,38 @@ def test_incremental_runs_equal_one_run(spark, sf001):
     forced = full.join(rows, ["cell_id", "event_ts"]).filter(
         (F.col("network_status") == "DOWN") | (F.col("throughput_mbps") < 1) | (F.col("packet_loss_pct") > 50))
     assert forced.filter(~F.col("is_anomaly") | (F.col("anomaly_score") > -0.25)).count() == 0
+
+
+def test_stream_scores_equal_runs_over_all_rows(spark, sf0001, tmp_path):
+    """Rows in three deliveries, one of them late and one row repeated, with a stop after each."""
+    rows = common.clean(spark, sf0001).where("latency_ms IS NOT NULL")
+    cells, inc = common.current_cells(spark, sf0001), common.incidents(spark, sf0001)
+    late = F.hour("event_ts").between(8, 13) & (F.pmod(F.xxhash64("cell_id", "event_ts"), F.lit(9)) == 0)
+    early = ~late & (F.hour("event_ts") < 14)
+    deliveries = [rows.where(early), rows.where(late | early & (F.minute("event_ts") == 0)), rows.where(~late & ~early)]
+
+    streamed = ScoringJob(str(tmp_path / "stream"), "v", min_rows=100)
+    plain = ScoringJob(str(tmp_path / "plain"), "v", min_rows=100)
+    table, seen = str(tmp_path / "clean"), None
+    for run, part in enumerate(deliveries):
+        part.write.mode("append").parquet(table)
+        start_scoring(spark, streamed, table, cells, inc, str(tmp_path / "checkpoint")).awaitTermination()
+        if run == 0:
+            os.makedirs(plain.model_dir)
+            os.symlink(os.path.join(streamed.model_dir, "model_version=v"), os.path.join(plain.model_dir, "model_version=v"))
+        seen = part if seen is None else seen.unionByName(part).dropDuplicates(["cell_id", "event_ts"])
+        plain.run(spark, seen, cells, inc, run)
+    of = lambda job: {(r["cell_id"], r["event_ts"]): (round(r["anomaly_score"], 9), r["is_anomaly"])
+                      for r in job.score_table(spark).collect()}
+    assert streamed.score_table(spark).count() == rows.count()
+    assert of(streamed) == of(plain)
+
+
+def test_samples_wait_for_a_model(spark, sf0001, tmp_path):
+    rows, table = common.clean(spark, sf0001), str(tmp_path / "clean")
+    cells, inc = common.current_cells(spark, sf0001), common.incidents(spark, sf0001)
+    job = ScoringJob(str(tmp_path / "job"), "v", min_rows=rows.count() // 2)
+    for part, scored in ((rows.where(F.hour("event_ts") < 3), False), (rows.where(F.hour("event_ts") >= 3), True)):
+        part.write.mode("append").parquet(table)
+        start_scoring(spark, job, table, cells, inc, str(tmp_path / "checkpoint")).awaitTermination()
+        assert job.score_table(spark).count() == (rows.count() if scored else 0)
