@@ -37,6 +37,9 @@ _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _FLOAT_TYPES = ("DOUBLE", "FLOAT")
 # ISO 8601 date-time, optional seconds fraction and zone; naive means UTC.
 _ISO_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?([Zz]|[+-][0-9]{2}(:[0-9]{2})?)?$"
+# The rarer forms: without separators, with a decimal comma, with a zone such as +0200.
+_OTHER_ISO_TS = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[Tt ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]{1,9})?)?"
+                 r"|[0-9]{8}[Tt][0-9]{4}([0-9]{2}([.,][0-9]{1,9})?)?)([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)?$")
 _INT_TEXT = r"^[+-]?[0-9]+$"
 _NUM_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _JSON_WS = " \t\r\n"
@@ -87,6 +90,19 @@ def _type_of(f: str) -> Column:
     return F.schema_of_variant(F.expr(f"variant_get(_v, '$.{f}')"))
 
 
+def iso_time(text: Column) -> Column:
+    """The instant of an ISO 8601 date and time; NULL for other text.  Without a zone it is UTC."""
+    spread_out = text
+    for pattern, put in ((",", "."), (r"^([0-9]{4})([0-9]{2})([0-9]{2})[Tt]([0-9]{2})([0-9]{2})", "$1-$2-$3T$4:$5"),
+                         ("^(.{16})([0-9]{2})", "$1:$2"), (r"(?<=[0-9])([+-][0-9]{2})([0-9]{2})$", "$1:$2")):
+        spread_out = F.regexp_replace(spread_out, pattern, put)
+
+    def cast(x: Column) -> Column:
+        return F.regexp_replace(x, "^(.{16})(?=$|[Zz+-])", "$1:00").try_cast("timestamp")
+
+    return F.when(text.rlike(_ISO_TS), cast(text)).when(text.rlike(_OTHER_ISO_TS), cast(spread_out))
+
+
 def typed_stage(df: DataFrame) -> DataFrame:
     """Stages 2-3: presence, then typing of the 13 fields.
 
@@ -122,7 +138,7 @@ def typed_stage(df: DataFrame) -> DataFrame:
     ts_num = F.when(F.abs(secs) < F.lit(2.5e11), F.timestamp_micros((secs * F.lit(1_000_000)).cast("bigint")))
     measures = {f: F.when(r[f].rlike(_NUM_TEXT), F.trim(r[f]).try_cast("double")) for f in MEASURE_FIELDS}
     values = {
-        "timestamp": F.when(ts.rlike(_ISO_TS), F.regexp_replace(ts, "^(.{16})(?=$|[Zz+-])", "$1:00").try_cast("timestamp")).otherwise(ts_num),
+        "timestamp": F.coalesce(iso_time(ts), ts_num),
         "active_users": F.when(users.between(INT_MIN, INT_MAX), users.cast("int")),
         **{f: text(f) for f in ("site_id", "cell_id", "region", "technology", "network_status")},
         **{f: F.when(_finite(m), m) for f, m in measures.items()},
@@ -156,15 +172,15 @@ def range_errors() -> Column:
     """Stage 4: first range violation in declared field order, else NULL."""
     c = F.col
     checks = [
-        (~c("technology").isin("4G", "5G"), "technology must be 4G or 5G"),
+        (~c("technology").isin("4G", "5G"), "technology is neither 4G nor 5G"),
         (c("active_users") < 0, "active_users must be >= 0"),
         (c("throughput_mbps") < 0, "throughput_mbps must be >= 0"),
         (c("latency_ms") < 0, "latency_ms must be >= 0"),
         (~c("packet_loss_pct").between(0, 100), "packet_loss_pct must be between 0 and 100"),
-        (~c("signal_strength_dbm").between(-140, 0), "signal_strength_dbm must be between -140 and 0"),
+        (~c("signal_strength_dbm").between(-140, 0), "signal_strength_dbm lies outside -140 to 0"),
         (~c("cpu_usage_pct").between(0, 100), "cpu_usage_pct must be between 0 and 100"),
         (~c("memory_usage_pct").between(0, 100), "memory_usage_pct must be between 0 and 100"),
-        (~c("network_status").isin("UP", "DOWN"), "network_status must be UP or DOWN"),
+        (~c("network_status").isin("UP", "DOWN"), "network_status is neither UP nor DOWN"),
     ]
     return F.coalesce(*[F.when(cond, F.lit(msg)) for cond, msg in checks])
 

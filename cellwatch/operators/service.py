@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..duckdb_sql import with_ctes
@@ -92,6 +92,24 @@ def site_episodes(severe: DataFrame, gap_min: float = 15) -> DataFrame:
                  F.min("severity").alias("severity")).drop("episode"))  # CRITICAL sorts before HIGH
 
 
+def keep_numbers(episodes: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Add ``number``: the lowest of the stored ``tickets`` that began within each episode, or NULL.
+
+    Episodes of a site do not overlap, so a ticket belongs to the last one that
+    begins no later than it does.
+    """
+    starts = episodes.select("site_id", F.col("first_ts").alias("at"), F.col("first_ts").alias("begins"),
+                             F.col("last_ts").alias("ends"), F.lit(None).cast("string").alias("number"))
+    seen = tickets.select("site_id", F.col("first_ts").alias("at"), F.lit(None).cast("timestamp").alias("begins"),
+                          F.lit(None).cast("timestamp").alias("ends"), "number")
+    order = Window.partitionBy("site_id").orderBy("at", F.col("number").isNotNull())
+    found = (starts.unionByName(seen).withColumns({c: F.last(c, ignorenulls=True).over(order) for c in ("begins", "ends")})
+             .where(F.col("number").isNotNull() & (F.col("at") <= F.col("ends")))
+             .groupBy("site_id", F.col("begins").alias("first_ts"))
+             .agg(F.min_by("number", F.struct(F.length("number"), "number")).alias("number")))
+    return episodes.join(found, ["site_id", "first_ts"], "left")
+
+
 def number_episodes(episodes: DataFrame, prior: int = 0) -> DataFrame:
     """One ticket per episode, numbered gaplessly by its start from ``prior + 1``."""
     ranked = global_rank(episodes, ["first_ts", "site_id"])

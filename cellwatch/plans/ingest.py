@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ..operators import dimensions, ingest, quality
 from ..sources import topics
 from ..sources.tables import write_table
-from ..session import scratch_dir
+from ..session import has_files, scratch_dir
 from .common import clean, materialize, source, validated
 
 
@@ -62,18 +62,33 @@ def replay_dlq(spark: SparkSession, base_dir: str) -> DataFrame:
     return topics.replay_dlq(source(spark, base_dir, "dlq_messages"))
 
 
+def append_clean(rows: DataFrame, out_dir: str) -> None:
+    """Add clean ``rows`` to the stored clean table; a stored (cell, event time) stays as it is.
+
+    Only the dates that ``rows`` can touch are read.
+    """
+    key = ["cell_id", "event_ts"]
+    rows, spark = rows.withColumn("event_date", F.to_date("event_ts")), rows.sparkSession
+    if has_files(spark, os.path.join(out_dir, "clean")):
+        rows = materialize(rows)
+        first, last = rows.agg(F.min("event_date"), F.max("event_date")).first()
+        if first is None:
+            return
+        stored = spark.read.parquet(os.path.join(out_dir, "clean")).where(F.col("event_date").between(first, last))
+        rows = rows.join(stored.select(key), key, "left_anti")
+    # Range partitioning keeps files balanced and sorted by cell and time,
+    # so later scans prune by date and push cell and time filters to Parquet.
+    write_table(rows.repartitionByRange("event_date", *key).sortWithinPartitions("event_date", *key),
+                out_dir, "clean", mode="append", partition_by=["event_date"])
+
+
 def store_ingest(v: DataFrame, out_dir: str) -> None:
     """Write what the ingest makes of materialised verdicts ``v``: raw audit, quarantine, dead letters,
-    the clean table by event date and the quality counters."""
+    new rows of the clean table by event date and the quality counters."""
     write_table(ingest.raw_audit_rows(v), out_dir, "raw_audit")
     write_table(ingest.quarantine_invalid(v), out_dir, "quarantine")
     write_table(ingest.dlq_envelope(v), out_dir, "dead_letter")
-    rows = ingest.clean_rows(v).withColumn("event_date", F.to_date("event_ts"))
-    # Range partitioning keeps files balanced and sorted by cell and time,
-    # so later scans prune by date and push cell and time filters to Parquet.
-    write_table(rows.repartitionByRange("event_date", "cell_id", "event_ts")
-                .sortWithinPartitions("event_date", "cell_id", "event_ts"),
-                out_dir, "clean", partition_by=["event_date"])
+    append_clean(ingest.clean_rows(v), out_dir)
     write_table(quality.quality_counters(v), out_dir, "quality_counters")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..operators import detector, service
 from ..session import has_files, scratch_dir
-from .common import DEFAULT_AS_OF, clean, current_cells, incidents, scores
+from .common import DEFAULT_AS_OF, clean, current_cells, incidents, materialize, scores
 
 
 def silent_cells(spark: SparkSession, base_dir: str, t0="2026-03-02T00:00:00Z", as_of=DEFAULT_AS_OF,
@@ -29,10 +29,12 @@ def incident_detection(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def site_tickets(spark: SparkSession, base_dir: str, gap_min: float = 15, prior: int = 0,
                  tickets_dir: str | None = None) -> DataFrame:
-    """One ticket per site episode of severe samples, appended to the ticket table ``tickets_dir``.
+    """One ticket per site episode of severe samples, kept in the ticket table ``tickets_dir``.
 
-    Episodes that have a ticket there get no second one; numbers go on after
-    ``prior`` and the stored tickets.  Returns the ticket table.
+    An episode that has a ticket there keeps its number and gets its present
+    end, cells, samples and severity; of episodes that have grown together the
+    lowest number stays.  New numbers go on after ``prior`` and the highest
+    stored one.  Returns the ticket table.
     """
     rows = clean(spark, base_dir)
     severe = (detector.classify_severity(scores(spark, base_dir), rows).where(F.col("severity").isin(*service.SEVERE))
@@ -40,11 +42,16 @@ def site_tickets(spark: SparkSession, base_dir: str, gap_min: float = 15, prior:
               .join(rows.select("cell_id", "event_ts", "site_id"), ["cell_id", "event_ts"]))
     episodes = service.site_episodes(severe, gap_min)
     folder = tickets_dir or scratch_dir(spark, f"site-tickets-{uuid.uuid4().hex[:12]}")
+    numbered = None
     if has_files(spark, folder):
-        stored = spark.read.parquet(folder)
-        prior += stored.count()
-        episodes = episodes.join(stored.select("site_id", "first_ts"), ["site_id", "first_ts"], "left_anti")
-    service.number_episodes(episodes, prior).write.mode("append").parquet(folder)
+        tickets = spark.read.parquet(folder)
+        prior = max(prior, tickets.agg(F.max(F.substring("number", 4, 20).cast("bigint"))).first()[0] or 0)
+        numbered = materialize(service.keep_numbers(materialize(episodes), tickets))
+        episodes = numbered.where("number IS NULL").drop("number")
+    tickets = service.number_episodes(episodes, prior)
+    if numbered is not None:
+        tickets = numbered.where("number IS NOT NULL").select(tickets.columns).unionByName(tickets)
+    materialize(tickets).write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)
 
 

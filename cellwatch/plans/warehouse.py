@@ -19,7 +19,7 @@ from ..session import has_files, scratch_dir
 from ..sources import topics
 from ..sources.tables import write_table
 from .common import DEFAULT_AS_OF, incidents, materialize, scores, source, validated
-from .ingest import commit_positions, store_ingest
+from .ingest import append_clean, commit_positions, store_ingest
 
 # Published table name -> (folder, its time column).
 TABLES = {
@@ -59,8 +59,8 @@ def store_dimensions(spark: SparkSession, base_dir: str, warehouse: str) -> None
 def store_all(spark: SparkSession, base_dir: str, warehouse: str) -> None:
     """Write every table from the feeds; source positions are committed after all of them.
 
-    Stored again from the same feeds, all rows stay as they are, processing
-    times aside.
+    Stored again from the same feeds, all rows stay as they are, those that
+    were recovered from dead letters included.
     """
     store_dimensions(spark, base_dir, warehouse)
     write_table(incidents(spark, base_dir), warehouse, "incidents")
@@ -108,13 +108,24 @@ def daily_service_report(spark: SparkSession, base_dir: str, day: str = "2026-03
     return spark.read.parquet(folder).withColumn("day", F.lit(day).cast("date")).select(report.columns)
 
 
+def _not_committed(spark: SparkSession, payloads: DataFrame, warehouse: str) -> DataFrame:
+    """Dead letters from the committed positions of ``warehouse`` on."""
+    if not has_files(spark, os.path.join(warehouse, "dead_letter_positions")):
+        return payloads
+    committed = table(spark, warehouse, "dead_letter_positions").withColumnRenamed("kafka_partition", "dlq_partition")
+    return (payloads.join(F.broadcast(committed), "dlq_partition", "left")  # one row for each topic partition
+            .where(F.col("next_offset").isNull() | (F.col("dlq_offset") >= F.col("next_offset"))).select(payloads.columns))
+
+
 def recover_dead_letters(spark: SparkSession, base_dir: str, replay_ts=DEFAULT_AS_OF,
                          warehouse: str | None = None) -> DataFrame:
     """Replay dead letters through the ingest at ``replay_ts`` and report what became of each.
 
     Their payloads are published to the metrics topic (``published`` in the
-    warehouse).  Those that pass validation and bring a new (cell, event time)
-    join the clean table; of several the lowest dead-letter position wins.
+    warehouse), but only beyond the dead-letter positions that an earlier run
+    committed.  Those that pass validation and bring a new (cell, event time)
+    join the clean table and the rollups; of several the lowest dead-letter
+    position wins.
     Dead-letter positions are committed last, and a repeated run finds every
     recovered row stored, so it recovers nothing.
     """
@@ -124,7 +135,7 @@ def recover_dead_letters(spark: SparkSession, base_dir: str, replay_ts=DEFAULT_A
     position = ["kafka_partition", "kafka_offset"]
     letters = source(spark, base_dir, "dlq_messages")
     payloads = materialize(topics.replay_dlq(letters))
-    topics.publish(payloads, path=os.path.join(warehouse, "published"))
+    topics.publish(_not_committed(spark, payloads, warehouse), path=os.path.join(warehouse, "published"))
     replayed = payloads.select(
         F.col("dlq_partition").alias("kafka_partition"), F.col("dlq_offset").alias("kafka_offset"),
         F.col("key").alias("kafka_key"), ts(replay_ts).alias("kafka_ts"), F.encode("value", "UTF-8").alias("payload"))
@@ -145,9 +156,15 @@ def recover_dead_letters(spark: SparkSession, base_dir: str, replay_ts=DEFAULT_A
                 outcome.alias("outcome"), "error_class",
                 *[F.when(passed, F.col(c)).alias(c) for c in key]))
 
-    rows = new.drop(*position).withColumns({
-        "is_duplicate": F.lit(False), "processed_ts": F.current_timestamp(), "event_date": F.to_date("event_ts")})
-    write_table(rows.select(clean.columns), warehouse, "clean", mode="append", partition_by=["event_date"])
+    append_clean(new.drop(*position).withColumns({
+        "is_duplicate": F.lit(False), "processed_ts": F.current_timestamp()}).select(clean.drop("event_date").columns),
+        warehouse)
+    if has_files(spark, os.path.join(warehouse, "hourly")):
+        fresh = rollups.refresh_rollups(table(spark, warehouse, "hourly"), table(spark, warehouse, "daily"),
+                                        table(spark, warehouse, "clean").drop("event_date"), new,
+                                        table(spark, warehouse, "scores"), table(spark, warehouse, "cells"))
+        for name, rows in zip(("hourly", "daily"), fresh):
+            write_table(materialize(rows), warehouse, name)
     write_table(ingest.quarantine_invalid(v), warehouse, "quarantine_replayed")
     write_table(quality.next_offsets(letters), warehouse, "dead_letter_positions")
     return report

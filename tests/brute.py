@@ -11,7 +11,6 @@ FIELDS = ("timestamp", "site_id", "cell_id", "region", "technology", "active_use
           "throughput_mbps", "latency_ms", "packet_loss_pct", "signal_strength_dbm",
           "cpu_usage_pct", "memory_usage_pct", "network_status")
 MEASURES = FIELDS[6:12]
-ISO = re.compile(r"^\d{4}-\d\d-\d\d[Tt ]\d\d:\d\d(:\d\d(\.\d{1,9})?)?([Zz]|[+-]\d\d(:\d\d)?)?$")
 INT_TEXT = re.compile(r"^[+-]?[0-9]+$")
 NUM_TEXT = re.compile(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
 
@@ -39,14 +38,12 @@ def _number(v):
 
 def _ts(v):
     if isinstance(v, str):
-        if not ISO.match(v):
+        # A date with a time of at least hours and minutes; seconds, fraction and zone may follow.
+        date, _, time = v.upper().replace(" ", "T").partition("T")
+        if "W" in date or sum(c.isdigit() for c in time.split("+")[0].split("-")[0]) < 4:
             return None
-        s = v.replace("z", "Z").replace("t", "T")
-        frac = re.search(r"\.(\d+)", s)
-        if frac and len(frac.group(1)) > 6:
-            s = s.replace(frac.group(0), "." + frac.group(1)[:6])
         try:
-            d = datetime.fromisoformat(s.replace(" ", "T"))
+            d = datetime.fromisoformat(f"{date}T{time}")
         except ValueError:
             return None
         return d if d.tzinfo else d.replace(tzinfo=timezone.utc)

@@ -38,6 +38,13 @@ CASES = [
     ("text between braces", json.dumps(VALID).encode() + b" junk }", "schema_fail", None),
     ("nested extra key", with_(extra={"a": {"b": 1}}), None, None),
     ("time without seconds", with_(timestamp="2026-06-16T14:10Z"), None, None),
+    ("no separators", with_(timestamp="20260616T121600Z"), None, None),
+    ("no separators, no seconds", with_(timestamp="20260616T1216+0000"), None, None),
+    ("decimal comma", with_(timestamp="2026-06-16T12:16:00,250"), None, None),
+    ("zone without colon", with_(timestamp="2026-06-16T14:16:00.5+0200"), None, None),
+    ("zone west without colon", with_(timestamp="2026-06-16T07:16:00-0500"), None, None),
+    ("a date alone", with_(timestamp="2026-06-16"), "schema_fail", None),
+    ("half a time", with_(timestamp="20260616T12"), "schema_fail", None),
     ("zone without minutes", with_(timestamp="2026-06-16T16:10:00+02"), None, None),
     ("integer with many zeros", with_(active_users="0" * 60 + "7"), None, None),
     ("valid", json.dumps(VALID).encode(), None, None),

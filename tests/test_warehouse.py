@@ -42,8 +42,12 @@ def test_dead_letters_join_the_clean_table_once(spark, sf001, built):
     assert clean.count() == clean.select("cell_id", "event_ts").distinct().count() == before + recovered
     again = warehouse.recover_dead_letters(spark, sf001, warehouse=folder).groupBy("outcome").count().collect()
     assert "recovered" not in {r["outcome"] for r in again}
-    # The same feeds stored again give the tables of the first run.
-    assert _counts(warehouse.build_warehouse(spark, sf001, folder).toPandas()) == _counts(report)
+    published = spark.read.parquet(f"{folder}/published").count()
+    assert published == (first["outcome"] != "skipped").sum()
+    # The same feeds stored again keep what was recovered, in the rollups too.
+    report = _counts(warehouse.build_warehouse(spark, sf001, folder).toPandas())
+    assert report["clean.network_metrics"] == before + recovered
+    assert warehouse.table(spark, folder, "hourly").agg(F.sum("sample_count")).first()[0] == before + recovered
 
 
 def test_daily_report_adds_up(spark, sf001, built):
@@ -84,6 +88,24 @@ def test_site_tickets_continue(spark, sf001, tmp_path):
     assert_same(rows_of(first, first.columns), rows_of(again, first.columns))
 
 
+def test_tickets_follow_their_episodes(spark):
+    """An episode that grew at its end, one at its start, two that met, and a new one."""
+    def episodes(*rows):
+        return spark.createDataFrame(rows, "site_id string, a string, b string").select(
+            "site_id", F.col("a").cast("timestamp").alias("first_ts"), F.col("b").cast("timestamp").alias("last_ts"))
+
+    at = "2026-03-02 {}:00".format
+    tickets = spark.createDataFrame(
+        [("s1", at("10:00"), "INC0000002"), ("s1", at("12:00"), "INC0000001"), ("s2", at("10:00"), "INC10000000"),
+         ("s2", at("11:00"), "INC0000003")], "site_id string, t string, number string").select(
+        "site_id", F.col("t").cast("timestamp").alias("first_ts"), "number")
+    now = episodes(("s1", at("10:00"), at("10:30")), ("s1", at("11:50"), at("12:10")), ("s1", at("15:00"), at("15:00")),
+                   ("s2", at("10:00"), at("11:05")), ("s3", at("10:00"), at("10:00")))
+    got = {(r["site_id"], r["first_ts"].hour): r["number"] for r in service.keep_numbers(now, tickets).collect()}
+    assert got == {("s1", 10): "INC0000002", ("s1", 11): "INC0000001", ("s1", 15): None,
+                   ("s2", 10): "INC0000003", ("s3", 10): None}
+
+
 def test_partitions_are_accounted_for(spark, sf0001):
     got = ingest.ingest_positions_stream(spark, sf0001).toPandas()
     verdicts = ingest.validate_messages(spark, sf0001)
