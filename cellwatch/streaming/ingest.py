@@ -7,6 +7,11 @@ overwrites its own folders, so output is idempotent; Spark commits the
 source positions in the checkpoint only after the batch function returns,
 so a stop at any point loses nothing.
 
+Rows lie in folders by date: clean candidates by event time, the others by
+arrival.  A message that is read again has the same arrival time, and a sample
+that is sent again the same event time, so a batch opens only the folders of its
+own dates, however long the stored history is.
+
 Cross-batch rules:
 
 * a source position already stored by another batch is not stored again
@@ -22,33 +27,46 @@ and no watermark drops late rows: a sample up to 25,200 s old is stored.
 from __future__ import annotations
 
 import os
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ingest, quality
-from ..sources.topics import publish, read_topic_stream
-
 from ..session import has_files
+from ..sources.topics import publish, read_topic_stream
 
 OUTPUTS = ("raw_audit", "accepted", "clean", "quarantine", "dead_letter", "quality_batches", "positions")
 POSITION = ["kafka_partition", "kafka_offset"]
 
 
-def _stored(spark: SparkSession, out_dir: str, name: str, exclude_batch: int | None = None):
-    path = os.path.join(out_dir, name)
-    if not has_files(spark, path):
-        return None
-    df = spark.read.parquet(path)
-    if exclude_batch is not None:
-        df = df.filter(F.col("batch_id") != exclude_batch)
-    return df
+# The dated outputs and the column that gives their rows' date.
+DATED = {"clean": "event_ts", "accepted": "kafka_ts", "raw_audit": "ingest_ts", "quarantine": "ingest_ts"}
 
 
 def _write(df: DataFrame, out_dir: str, name: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(out_dir, name, f"batch_id={batch_id}"))
 
 
+def write_dated(df: DataFrame, out_dir: str, name: str, batch_id: int) -> None:
+    """Write a batch's rows of a dated output under ``date=D/batch_id=N``, over what the batch left there before."""
+    (df.withColumns({"date": F.to_date(DATED[name]), "batch_id": F.lit(batch_id).cast("bigint")})
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date", "batch_id")
+     .parquet(os.path.join(out_dir, name)))
+
+
+def read_dated(spark: SparkSession, out_dir: str, name: str, dates: list[date]) -> DataFrame | None:
+    """Rows of a dated output at ``dates``, with batch_id; None if there are none.  Other dates are not even listed."""
+    root = os.path.join(out_dir, name)
+    there = [path for path in (os.path.join(root, f"date={d}") for d in dates) if has_files(spark, path)]
+    return spark.read.option("basePath", root).parquet(*there).drop("date") if there else None
+
+
+def dates_of(df: DataFrame, *columns: str) -> list[list[date]]:
+    """The distinct UTC dates in each of some timestamp columns."""
+    return [sorted(found) for found in df.agg(*(F.collect_set(F.to_date(c)) for c in columns)).first()]
+
+
 class IngestBatch:
     """The ``foreachBatch`` function of the ingest stream."""
 
@@ -64,28 +82,35 @@ class IngestBatch:
         v = ingest.validated_messages(batch, self.cells).persist()
         try:
             self._process(spark, v, batch_id)
-            new_rows = spark.read.parquet(os.path.join(self.out_dir, "clean", f"batch_id={batch_id}"))
-            for hook in self.hooks:
-                hook(spark, self.out_dir, batch_id, new_rows)
+            new_rows = read_dated(spark, self.out_dir, "clean", self.event_dates)
+            if new_rows is not None:
+                new_rows = new_rows.where(F.col("batch_id") == batch_id).drop("batch_id")
+                for hook in () if new_rows.isEmpty() else self.hooks:
+                    hook(spark, self.out_dir, batch_id, new_rows)
         finally:
             v.unpersist()
 
-    def _new_positions(self, spark, df: DataFrame, name: str, batch_id: int) -> DataFrame:
+    def _others(self, spark: SparkSession, name: str, dates: list[date], batch_id: int) -> DataFrame | None:
+        """What other batches have stored at ``dates``."""
+        rows = read_dated(spark, self.out_dir, name, dates)
+        return None if rows is None else rows.where(F.col("batch_id") != batch_id)
+
+    def _store_new(self, spark: SparkSession, df: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """Write the rows of source positions that no other batch has stored."""
         df = df.dropDuplicates(POSITION)
-        old = _stored(spark, self.out_dir, name, exclude_batch=batch_id)
+        old = self._others(spark, name, self.arrival_dates, batch_id)
         if old is not None:
             df = df.join(old.select(*POSITION), POSITION, "left_anti")
+        write_dated(df, self.out_dir, name, batch_id)
         return df
 
     def _process(self, spark: SparkSession, v: DataFrame, batch_id: int) -> None:
         out = self.out_dir
-        raw = self._new_positions(spark, ingest.raw_audit_rows(v), "raw_audit", batch_id)
-        _write(raw, out, "raw_audit", batch_id)
-        accepted = self._new_positions(
-            spark, ingest.accepted_messages(v), "accepted", batch_id)
-        _write(accepted, out, "accepted", batch_id)
-        rejected = self._new_positions(spark, ingest.quarantine_invalid(v), "quarantine", batch_id)
-        _write(rejected, out, "quarantine", batch_id)
+        self.arrival_dates, self.event_dates = dates_of(v.select("kafka_ts", F.expr("if(is_valid, event_ts, NULL) AS event_ts")),
+                                                        "kafka_ts", "event_ts")
+        self._store_new(spark, ingest.raw_audit_rows(v), "raw_audit", batch_id)
+        accepted = self._store_new(spark, ingest.accepted_messages(v), "accepted", batch_id)
+        rejected = self._store_new(spark, ingest.quarantine_invalid(v), "quarantine", batch_id)
         dead = ingest.dlq_envelope(v).join(
             rejected.select(F.col("kafka_partition").alias("source_partition"),
                             F.col("kafka_offset").alias("source_offset")),
@@ -97,20 +122,18 @@ class IngestBatch:
 
         cand = ingest.first_wins(ingest.accepted_messages(v),
                                  values=(*ingest.SAMPLE_FIELDS, *POSITION))
-        old = _stored(spark, out, "clean", exclude_batch=batch_id)
+        old = self._others(spark, "clean", self.event_dates, batch_id)
+        new_keys = accepted.select("cell_id", "event_ts").distinct()
         if old is not None:
+            new_keys = new_keys.join(old.select("cell_id", "event_ts"), ["cell_id", "event_ts"], "left_anti")
             o = old.select("cell_id", "event_ts", F.struct(*POSITION).alias("_old"))
             cand = cand.join(o, ["cell_id", "event_ts"], "left") \
                        .filter(F.col("_old").isNull() | (F.struct(*POSITION) < F.col("_old"))) \
                        .drop("_old")
-        _write(cand.withColumn("processed_ts", F.current_timestamp()), out, "clean", batch_id)
+        write_dated(cand.withColumn("processed_ts", F.current_timestamp()), out, "clean", batch_id)
 
         counts = quality.quality_counters(v.join(
             rejected.select(*POSITION).unionByName(accepted.select(*POSITION)), POSITION, "left_semi"))
-        new_keys = accepted.select("cell_id", "event_ts").distinct()
-        old_acc = _stored(spark, out, "accepted", exclude_batch=batch_id)
-        if old_acc is not None:
-            new_keys = new_keys.join(old_acc.select("cell_id", "event_ts"), ["cell_id", "event_ts"], "left_anti")
         n_new = new_keys.count()
         newest = accepted.agg(F.max("event_ts").alias("newest_event_ts"),
                               F.max("kafka_ts").alias("last_ingest_ts")).first()
@@ -123,9 +146,10 @@ class IngestBatch:
         _write(quality.next_offsets(v).coalesce(1), out, "positions", batch_id)
 
 
-def clean_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The stored clean table: first wins per key over all stored batches."""
-    stored = spark.read.parquet(os.path.join(out_dir, "clean"))
+def clean_table(spark: SparkSession, out_dir: str, dates: list[date] | None = None) -> DataFrame:
+    """The stored clean table, or its rows at some event ``dates``: first wins per key over all stored batches."""
+    stored = (spark.read.parquet(os.path.join(out_dir, "clean")) if dates is None
+              else read_dated(spark, out_dir, "clean", dates))
     rows = ingest.first_wins(stored, values=(*ingest.SAMPLE_FIELDS, "processed_ts"))
     return rows.select("cell_id", "event_ts", *ingest.SAMPLE_FIELDS,
                        F.lit(False).alias("is_duplicate"), "processed_ts")
@@ -138,7 +162,9 @@ def partition_accounts(spark: SparkSession, out_dir: str, messages: DataFrame) -
     position counts from its lowest offset.
     """
     def per_partition(name: str, partition: str, offset: str, count: str) -> DataFrame:
-        rows = spark.read.parquet(os.path.join(out_dir, name))
+        path = os.path.join(out_dir, name)
+        rows = (spark.read.parquet(path) if has_files(spark, path)  # a stream without rejects has no such folder
+                else spark.createDataFrame([], f"{partition} int, {offset} bigint"))
         return rows.groupBy(F.col(partition).alias("kafka_partition")).agg(F.count_distinct(offset).alias(count))
 
     committed = (spark.read.parquet(os.path.join(out_dir, "positions")).groupBy("kafka_partition")

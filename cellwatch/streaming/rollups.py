@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..operators import rollups
 from ..operators.analytics import parse_instant, ts
-from .ingest import clean_table
+from .ingest import clean_table, dates_of, read_dated
 
 
 class RollupRefresh:
@@ -30,11 +30,15 @@ class RollupRefresh:
         self.interval_s = interval_s
 
     def __call__(self, spark: SparkSession, out_dir: str, batch_id: int, new_rows: DataFrame) -> None:
+        # All that a touched bucket needs lies at the event dates of the new rows.
+        dates, = dates_of(new_rows, "event_ts")
         # A late message can replace a stored sample that named another site:
         # all stored versions of a new row's key count as touched.
-        touched = spark.read.parquet(os.path.join(out_dir, "clean")).join(
+        touched = read_dated(spark, out_dir, "clean", dates).join(
             new_rows.select("cell_id", "event_ts"), ["cell_id", "event_ts"], "left_semi")
-        hourly, daily = rollups.refresh_rollups(None, None, clean_table(spark, out_dir), touched, self.scores,
+        scores = self.scores.where((F.col("event_ts") >= F.lit(dates[0]).cast("timestamp"))
+                                   & (F.col("event_ts") < F.lit(dates[-1] + timedelta(days=1)).cast("timestamp")))
+        hourly, daily = rollups.refresh_rollups(None, None, clean_table(spark, out_dir, dates), touched, scores,
                                                 self.cells, self.interval_s)
         days = touched.select("site_id", F.to_date("event_ts").alias("day_ts")).distinct()
         # A site-day that lost its last sample is written without values.
@@ -74,7 +78,8 @@ class MinuteRefresh:
 
     def __call__(self, spark: SparkSession, out_dir: str, batch_id: int, new_rows: DataFrame) -> None:
         touched = new_rows.select("cell_id", F.date_trunc("minute", "event_ts").alias("minute_ts")).distinct()
-        clean = clean_table(spark, out_dir).withColumn("minute_ts", F.date_trunc("minute", "event_ts"))
+        dates, = dates_of(new_rows, "event_ts")
+        clean = clean_table(spark, out_dir, dates).withColumn("minute_ts", F.date_trunc("minute", "event_ts"))
         rows = clean.join(touched, ["cell_id", "minute_ts"], "left_semi").drop("minute_ts")
         minute_partials(rows).write.mode("overwrite").parquet(
             os.path.join(out_dir, "minutes", f"batch_id={batch_id}"))

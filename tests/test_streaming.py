@@ -133,7 +133,31 @@ def test_daily_table_follows_a_winner_that_changes_site(spark, sf0001, tmp_path)
     for batch, (site, offset) in enumerate([("s1", 5), ("s2", 1)]):
         rows = sample.withColumns({"site_id": F.lit(site), "kafka_partition": F.lit(0),
                                    "kafka_offset": F.lit(offset).cast("bigint")})
-        folder = os.path.join(out, "clean", f"batch_id={batch}")
-        rows.write.parquet(folder)
-        hook(spark, out, batch, spark.read.parquet(folder))
+        S.write_dated(rows, out, "clean", batch)
+        hook(spark, out, batch, rows)
         assert [r["site_id"] for r in SR.daily_table(spark, out).collect()] == [site]
+
+
+def test_a_batch_opens_only_its_own_dates(spark, sf0001, tmp_path):
+    """History of other dates is unreadable here, and the batch does not notice."""
+    out, cells = str(tmp_path), common.source(spark, sf0001, "cells")
+    messages = common.source(spark, sf0001, "metric_messages")
+    for name in S.DATED:
+        folder = tmp_path / name / "date=2026-01-01" / "batch_id=0"
+        folder.mkdir(parents=True)
+        (folder / "part-0.parquet").write_text("not a Parquet file")
+    hooks = [SR.RollupRefresh(common.scores(spark, sf0001), common.current_cells(spark, sf0001)), SR.MinuteRefresh()]
+    batch = S.IngestBatch(out, cells, hooks)
+    for number in (1, 2):  # the second finds all its messages stored
+        batch(messages, number)
+    got = S.clean_table(spark, out, batch.event_dates)
+    assert got.count() == common.clean(spark, sf0001).count()
+    raw = S.read_dated(spark, out, "raw_audit", batch.arrival_dates)
+    assert {r["batch_id"] for r in raw.select("batch_id").distinct().collect()} == {1}
+
+
+def test_a_batch_without_valid_messages(spark, sf0001, tmp_path):
+    messages = common.source(spark, sf0001, "metric_messages").limit(20).withColumn("payload", F.lit("no JSON").cast("binary"))
+    S.IngestBatch(str(tmp_path), common.source(spark, sf0001, "cells"), [SR.MinuteRefresh()])(messages, 0)
+    assert S.read_dated(spark, str(tmp_path), "clean", []) is None
+    assert S.quality_snapshots(spark, str(tmp_path)).first()["records_valid"] == 0
