@@ -36,6 +36,10 @@ ASIDES = frozenset("""head title nav header footer aside form menu template nosc
     object video audio canvas ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion navbar
     navigation breadcrumb breadcrumbs masthead sidebar comment comments cookie cookies consent notice newsletter subscribe
     share sharing social related popup modal login search toolbar pagination""".split())
+# Words that say where or how a part is shown.  In a name such as cookie-banner-wrapper they leave the meaning to the rest.
+LAYOUT = frozenset("""area bar block bottom box btn button buttons card col column container content group icon icons inner item
+    items left link links list main module outer page panel post posts right row section site thread title top widget wrap
+    wrapper""".split())
 
 
 class Item(NamedTuple):
@@ -49,7 +53,8 @@ class Item(NamedTuple):
 def text_blocks(page: str | None) -> Iterator[tuple[str, str]]:
     """The text blocks of the whole page in order: the containers around each and its text.
 
-    Containers are named by element and by class, id and role, digits left out.
+    Containers are named by element and by class, id and role, the words of each
+    of these joined by hyphens and digits left out.
     Unclosed elements do no harm: a block ends where the next begins, and an end
     tag closes what is open inside its element.  Character references are decoded
     and white space becomes single spaces; blocks without text are left out.
@@ -79,7 +84,8 @@ def text_blocks(page: str | None) -> Iterator[tuple[str, str]]:
             yield from block()
             if not closing:
                 named = " ".join("".join(x) for x in NAMED.findall(attributes))
-                path.append((tag, ".".join([tag, *re.findall(r"[^\W\d_]+", named.lower())])))
+                names = ("-".join(re.findall(r"[^\W\d_]+", name)) for name in named.lower().split())
+                path.append((tag, ".".join([tag, *filter(None, names)])))
             elif any(tag == name for name, _ in path):
                 while path.pop()[0] != tag:
                     pass
@@ -133,18 +139,24 @@ def article_slots(slots: list[str]) -> tuple[list[str], list[str]]:
     """Which of a wrapper's slots hold the article: those inside an article or main element, and all others.
 
     The others are for pages without such an element.  Neither has what lies in
-    a menu, notice or the like.  Inside an article, such parts count only from
+    a menu, notice or the like; ``social-links`` is one, ``social-policy`` is
+    not, as only layout words may stand beside the marking ones.  Inside an article, such parts count only from
     the article inwards, and its own header belongs to it.
     """
-    def inside(slot: str) -> list[set[str]]:
-        names = [set(part.split(".")) for part in slot.split("/")]
-        first = next((k for k, n in enumerate(names) if n & ARTICLES), None)
-        return names[first:] if first is not None else []
-
-    within = {s: [n - {"header"} for n in inside(s)] for s in slots if inside(s)}
-    others = {s: [set(part.split(".")) for part in s.split("/")] for s in slots if s not in within}
-    kept = lambda parts: sorted(s for s, names in parts.items() if not any(n & ASIDES for n in names))
-    return kept(within), kept(others)
+    def words(part: str) -> set[str]:
+        return set(re.split("[.-]", part))
+
+    def aside(part: str, article: bool) -> bool:
+        marks = ASIDES - {"header"} if article else ASIDES
+        return any(own & marks and own <= ASIDES | LAYOUT for own in (set(name.split("-")) for name in part.split(".")))
+
+    within, others = [], []
+    for slot in slots:
+        parts = slot.split("/")
+        first = next((k for k, part in enumerate(parts) if words(part) & ARTICLES), None)
+        if not any(aside(part, first is not None) for part in parts[first or 0:]):
+            (others if first is None else within).append(slot)
+    return sorted(within), sorted(others)
 
 
 def host_of(url: str = "url") -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cellwatch.llm.bpe import decoded, encode_texts
 from cellwatch.llm.chat import format_conversations, read_turns
 from cellwatch.llm.fingerprints import chunk_ends, fingerprint, fingerprint_likeness, text_fingerprint
-from cellwatch.llm.pages import extract_pages, infer_wrappers, main_text
+from cellwatch.llm.pages import article_slots, extract_pages, infer_wrappers, main_text
 from cellwatch.llm.tokens import encoder, rank_file
 
 from .rows import ODD_TEXTS, documents, words
@@ -92,3 +92,12 @@ def test_pages_of_one_host_with_and_without_an_article_element(spark):
     pages = spark.createDataFrame(made, "page_id bigint, url string, html string")
     rows = {r["page_id"]: r["text"] for r in main_text(pages, infer_wrappers(pages)).collect()}
     assert rows[3].endswith("Old 3\ntold") and rows[4] == "Title 4\nOne & two\nthree four"
+
+
+def test_a_subject_that_sounds_like_a_notice_is_kept():
+    slots = ["html/article/div." + name for name in
+             ("social-policy", "login.research", "search-history", "cookie-recipes", "social-links", "comments", "cookie-banner-wrapper",
+              "story.related-posts", "header")]
+    kept, others = article_slots([*slots, "html/div.menu-top", "html/div.header", "html/div.advert-market"])
+    assert [s.split("/div.")[1] for s in kept] == ["cookie-recipes", "header", "search-history", "social-policy"]
+    assert others == ["html/div.advert-market"]
