@@ -58,8 +58,28 @@ def encode_keyed_json(spark: SparkSession, base_dir: str) -> DataFrame:
     return topics.encode_keyed_json(clean(spark, base_dir))
 
 
-def replay_dlq(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topics.replay_dlq(source(spark, base_dir, "dlq_messages"))
+def not_committed(payloads: DataFrame, out_dir: str) -> DataFrame:
+    """Dead-letter ``payloads`` from the positions on that an earlier run committed in ``out_dir``."""
+    spark, folder = payloads.sparkSession, os.path.join(out_dir, "dead_letter_positions")
+    if not has_files(spark, folder):
+        return payloads
+    committed = spark.read.parquet(folder).withColumnRenamed("kafka_partition", "dlq_partition")
+    return (payloads.join(F.broadcast(committed), "dlq_partition", "left")  # one row for each topic partition
+            .where(F.col("next_offset").isNull() | (F.col("dlq_offset") >= F.col("next_offset"))).select(payloads.columns))
+
+
+def replay_dlq(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the payloads of all dead letters that no earlier run handled, then commit their positions.
+
+    ``out_dir`` (default: a fresh folder under the checkpoint folder) holds the
+    published records and the positions.  Returns what this run published.
+    """
+    out_dir = out_dir or scratch_dir(spark, f"replay-{uuid.uuid4().hex[:12]}")
+    letters = materialize(source(spark, base_dir, "dlq_messages"))
+    payloads = materialize(not_committed(topics.replay_dlq(letters), out_dir))
+    topics.publish(payloads, path=os.path.join(out_dir, "published"))
+    write_table(quality.next_offsets(letters), out_dir, "dead_letter_positions")
+    return payloads
 
 
 def append_clean(rows: DataFrame, out_dir: str) -> None:

@@ -19,7 +19,7 @@ from ..session import has_files, scratch_dir
 from ..sources import topics
 from ..sources.tables import write_table
 from .common import DEFAULT_AS_OF, incidents, materialize, scores, source, validated
-from .ingest import append_clean, commit_positions, store_ingest
+from .ingest import append_clean, commit_positions, not_committed, store_ingest
 
 # Published table name -> (folder, its time column).
 TABLES = {
@@ -108,15 +108,6 @@ def daily_service_report(spark: SparkSession, base_dir: str, day: str = "2026-03
     return spark.read.parquet(folder).withColumn("day", F.lit(day).cast("date")).select(report.columns)
 
 
-def _not_committed(spark: SparkSession, payloads: DataFrame, warehouse: str) -> DataFrame:
-    """Dead letters from the committed positions of ``warehouse`` on."""
-    if not has_files(spark, os.path.join(warehouse, "dead_letter_positions")):
-        return payloads
-    committed = table(spark, warehouse, "dead_letter_positions").withColumnRenamed("kafka_partition", "dlq_partition")
-    return (payloads.join(F.broadcast(committed), "dlq_partition", "left")  # one row for each topic partition
-            .where(F.col("next_offset").isNull() | (F.col("dlq_offset") >= F.col("next_offset"))).select(payloads.columns))
-
-
 def recover_dead_letters(spark: SparkSession, base_dir: str, replay_ts=DEFAULT_AS_OF,
                          warehouse: str | None = None) -> DataFrame:
     """Replay dead letters through the ingest at ``replay_ts`` and report what became of each.
@@ -135,7 +126,7 @@ def recover_dead_letters(spark: SparkSession, base_dir: str, replay_ts=DEFAULT_A
     position = ["kafka_partition", "kafka_offset"]
     letters = source(spark, base_dir, "dlq_messages")
     payloads = materialize(topics.replay_dlq(letters))
-    topics.publish(_not_committed(spark, payloads, warehouse), path=os.path.join(warehouse, "published"))
+    topics.publish(not_committed(payloads, warehouse), path=os.path.join(warehouse, "published"))
     replayed = payloads.select(
         F.col("dlq_partition").alias("kafka_partition"), F.col("dlq_offset").alias("kafka_offset"),
         F.col("key").alias("kafka_key"), ts(replay_ts).alias("kafka_ts"), F.encode("value", "UTF-8").alias("payload"))

@@ -88,6 +88,18 @@ def test_site_tickets_continue(spark, sf001, tmp_path):
     assert_same(rows_of(first, first.columns), rows_of(again, first.columns))
 
 
+def test_dead_letters_are_published_once(spark, sf0001, tmp_path):
+    letters = common.source(spark, sf0001, "dlq_messages")
+    cut = letters.approxQuantile("kafka_offset", [0.5], 0)[0]
+    letters.where(F.col("kafka_offset") <= cut).write.parquet(str(tmp_path / "early" / "dlq_messages"))
+    out, positions = str(tmp_path / "out"), ["dlq_partition", "dlq_offset"]
+    runs = [ingest.replay_dlq(spark, folder, out) for folder in (str(tmp_path / "early"), sf0001, sf0001)]
+    whole = ingest.replay_dlq(spark, sf0001)
+    assert runs[0].count() > 0 and runs[1].count() > 0 and runs[2].count() == 0
+    assert_same(rows_of(runs[0].unionByName(runs[1]).toPandas(), positions), rows_of(whole.toPandas(), positions))
+    assert spark.read.parquet(f"{out}/published").count() == whole.count()
+
+
 def test_tickets_follow_their_episodes(spark):
     """An episode that grew at its end, one at its start, two that met, and a new one."""
     def episodes(*rows):
