@@ -189,31 +189,33 @@ def longer_phrases(paired: DataFrame, pairs: DataFrame) -> DataFrame:
     null for three words), head and tail (ranks of the first and last word) and
     count.
     """
-    @F.pandas_udf("array<struct<first:bigint,second:bigint,third:bigint,head:bigint,tail:bigint,count:bigint>>")
-    def of(ranks: pd.Series, entry: pd.Series, rank: pd.Series) -> pd.Series:
-        rows = []
-        for words, frequent, pair_ranks in zip(ranks, entry, rank):
-            words, order = np.frombuffer(words, dtype="<u4"), np.argsort(frequent)
-            frequent, pair_ranks = frequent[order], pair_ranks[order]
-            start = _adjacent(words)
-            key = words[start].astype(np.int64) << _RANK_BITS | words[start + 1]
-            at = np.minimum(np.searchsorted(frequent, key), len(frequent) - 1)
-            pair = np.full(len(words), _NONE, dtype="<u4")
-            pair[start] = np.where(frequent[at] == key, pair_ranks[at], _NONE)
-            found = []
-            for length in (3, 4):
-                start = _adjacent(pair, length - 2)
-                _, counts, place = count_pairs(pair[start], pair[start + length - 2])
-                p = start[place]
-                third = pair[p + 2].tolist() if length == 4 else [None] * len(p)
-                found += zip(pair[p].tolist(), pair[p + 1].tolist(), third, words[p].tolist(),
-                             words[p + length - 1].tolist(), counts.tolist())
-            rows.append([dict(zip(("first", "second", "third", "head", "tail", "count"), r)) for r in found])
-        return pd.Series(rows)
+    names = ["lang", "first", "second", "third", "head", "tail", "count"]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, ranks, entry, rank in zip(*(batch[c] for c in ("lang", "ranks", "entry", "rank"))):
+                words, frequent = np.frombuffer(ranks.as_buffer(), dtype="<u4"), entry.values.to_numpy()
+                order = np.argsort(frequent)
+                frequent, pair_ranks = frequent[order], rank.values.to_numpy()[order]
+                start = _adjacent(words)
+                key = words[start].astype(np.int64) << _RANK_BITS | words[start + 1]
+                at = np.minimum(np.searchsorted(frequent, key), len(frequent) - 1)
+                pair = np.full(len(words), _NONE, dtype="<u4")
+                pair[start] = np.where(frequent[at] == key, pair_ranks[at], _NONE)
+                for length in (3, 4):
+                    start = _adjacent(pair, length - 2)
+                    _, counts, place = count_pairs(pair[start], pair[start + length - 2])
+                    p = start[place]
+                    found = [pair[p], pair[p + 1], pair[p + 2] if length == 4 else None, words[p], words[p + length - 1], counts]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([lang.as_py()] * len(p), pa.string()),
+                         *(pa.nulls(len(p), pa.int64()) if c is None else pa.array(c.astype(np.int64)) for c in found)],
+                        names=names)
 
     rows = _renumbered(paired.select("passage", "lang", "ranks", "pairs"), "pairs", pairs, "key")
-    return (rows.select("lang", F.explode(of("ranks", "entry", "rank")).alias("phrase")).select("lang", "phrase.*")
-            .groupBy("lang", "first", "second", "third", "head", "tail").agg(F.sum("count").alias("count")))
+    return (rows.select("lang", "ranks", "entry", "rank")
+            .mapInArrow(count, ", ".join(f"{c} {'string' if c == 'lang' else 'bigint'}" for c in names))
+            .groupBy(*names[:-1]).agg(F.sum("count").alias("count")))
 
 
 def _score(a: Column, l: Column, r: Column) -> Column:
