@@ -5,13 +5,13 @@ from __future__ import annotations
 import json
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import rules
 from .features import NORMAL_SAMPLES
 from ..duckdb_sql import with_ctes
-from .sequence import interval_matches
+from .sequence import interval_matches, running_totals
 
 FORCED_SCORE = -0.25
 
@@ -44,12 +44,12 @@ def classify_severity(scores: DataFrame, clean: DataFrame) -> DataFrame:
     return joined.select("cell_id", "event_ts", "model_version", rules.severity().alias("severity"))
 
 
-def label_scores(scores: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Each score with each incident of its cell containing it, or one row with NULL."""
-    s = scores.select("cell_id", "event_ts", "model_version", "is_anomaly")
+def label_scores(scores: DataFrame, incidents: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """Each score with each incident of its cell containing it, or one row with NULL; ``more`` columns stay too."""
+    s = scores.select("cell_id", "event_ts", "model_version", "is_anomaly", *more)
     inc = incidents.select("cell_id", "incident_id", "start_ts", "end_ts")
     inside = interval_matches(s, inc, "cell_id", "event_ts") \
-        .select("cell_id", "event_ts", "model_version", "is_anomaly", "incident_id")
+        .select(*s.columns, "incident_id")
     outside = s.join(inside.select("cell_id", "event_ts", "model_version").distinct(),
                      ["cell_id", "event_ts", "model_version"], "left_anti") \
                .withColumn("incident_id", F.lit(None).cast("string"))
@@ -78,6 +78,60 @@ def evaluate_detector(labelled: DataFrame, by: tuple[str, ...] = ("model_version
         F.round(f1, 4).alias("f1"), _ratio(fp, fp + tn).alias("fpr")).orderBy(*by)
 
 
+def threshold_counts(labelled: DataFrame) -> DataFrame:
+    """Confusion counts per model version if every score up to ``threshold`` raised an alarm, at each distinct score.
+
+    ``lower_pairs`` is twice the number of pairs of a row of this very score in
+    an incident and a row outside with a higher score; equal scores count half.
+    """
+    here = labelled.groupBy("model_version", F.col("anomaly_score").alias("threshold")).agg(
+        F.count_if("in_incident").alias("_in"), F.count_if(~F.col("in_incident")).alias("_out"))
+    counts = running_totals(here, "model_version", "threshold", ["_in", "_out"])
+    # A row per model version.
+    totals = here.groupBy("model_version").agg(F.sum("_in").alias("_all_in"), F.sum("_out").alias("_all_out"))
+    tp, fp = F.col("_in_so_far"), F.col("_out_so_far")
+    higher = F.col("_all_out") - fp
+    return counts.join(F.broadcast(totals), "model_version").select(
+        "model_version", "threshold", tp.alias("tp"), fp.alias("fp"), higher.alias("tn"),
+        (F.col("_all_in") - tp).alias("fn"),
+        (F.col("_in").cast("decimal(18,0)") * (2 * higher + F.col("_out")).cast("decimal(19,0)")).alias("lower_pairs"))
+
+
+def best_thresholds(counts: DataFrame) -> DataFrame:
+    """Per model version the threshold with the greatest F1 (of equals the lowest), its figures and the area under the curve.
+
+    ``auc`` is the chance that a row in an incident scores lower than one
+    outside; NULL if there are none of either kind.
+    """
+    def ratio(part, whole):
+        return F.coalesce(F.try_divide(part.cast("double"), whole.cast("double")), F.lit(0.0))
+
+    tp, fp, tn, fn = (F.col(c) for c in ("tp", "fp", "tn", "fn"))
+    figures = F.struct((-ratio(2 * tp, 2 * tp + fp + fn)).alias("worse"), "threshold", "tp", "fp", "fn", "tn")
+    best = counts.groupBy("model_version").agg(F.min(figures).alias("b"), F.sum("lower_pairs").alias("pairs"))
+    pairs = F.col("pairs").cast("double")
+    return best.select("model_version", "pairs", "b.*").select(
+        "model_version", "threshold", (tp + fp + tn + fn).alias("samples"), "tp", "fp", "tn", "fn",
+        ratio(tp, tp + fp).alias("precision"), ratio(tp, tp + fn).alias("recall"),
+        (-F.col("worse")).alias("f1"), ratio(fp, fp + tn).alias("fpr"),
+        F.try_divide(pairs, 2.0 * (tp + fn).cast("double") * (fp + tn).cast("double")).alias("auc"))
+
+
+def evaluate_causes(causes: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Alerts per true incident type and named cause, and their share of the type.
+
+    ``causes`` has one row per alert (cell_id, event_ts, possible_cause).  It
+    counts once for each incident around it, or once under ``NONE``.
+    """
+    inside = interval_matches(causes, incidents.select("cell_id", "incident_type", "start_ts", "end_ts"), "cell_id", "event_ts")
+    outside = causes.join(inside.select("cell_id", "event_ts"), ["cell_id", "event_ts"], "left_anti")
+    pair = ["incident_type", "possible_cause"]
+    counts = inside.select(pair).unionByName(outside.withColumn("incident_type", F.lit("NONE")).select(pair)) \
+        .groupBy(pair).agg(F.count(F.lit(1)).alias("alerts"))
+    return counts.select(*pair, "alerts", (F.col("alerts") / F.sum("alerts").over(
+        Window.partitionBy("incident_type"))).alias("share"), (F.col(pair[0]) == F.col(pair[1])).alias("correct"))
+
+
 def save_report(report: DataFrame, path: str) -> str:
     """Write the evaluation report as JSON lines (one object per model version)."""
     report.coalesce(1).write.mode("overwrite").json(path)
@@ -186,3 +240,36 @@ FROM (SELECT c.*, k.max_capacity_users, b.base
       FROM clean c JOIN cur_cells k USING (cell_id)
       LEFT JOIN (SELECT cell_id, avg(throughput_mbps) AS base FROM ({NORMAL_SAMPLES}) GROUP BY cell_id) b
       USING (cell_id))""", "clean", "cur_cells", "incidents")
+TUNE_DETECTOR_SQL = with_ctes("""
+, labelled AS (
+  SELECT s.model_version, s.anomaly_score, i.incident_id IS NOT NULL AS inside
+  FROM scores s LEFT JOIN incidents i
+    ON i.cell_id = s.cell_id AND i.start_ts <= s.event_ts AND (i.end_ts IS NULL OR s.event_ts <= i.end_ts)),
+counts AS (
+  SELECT DISTINCT model_version, anomaly_score AS threshold,
+         count(*) OVER v AS samples, count(*) FILTER (WHERE inside) OVER upto AS tp,
+         count(*) FILTER (WHERE NOT inside) OVER upto AS fp,
+         count(*) FILTER (WHERE inside) OVER v AS p, count(*) FILTER (WHERE NOT inside) OVER v AS n
+  FROM labelled WINDOW v AS (PARTITION BY model_version),
+                       upto AS (PARTITION BY model_version ORDER BY anomaly_score)),
+ranks AS (  -- the rank sum of the rows in incidents gives the area under the curve
+  SELECT model_version, sum(r) FILTER (WHERE inside) AS rank_sum
+  FROM (SELECT *, rank() OVER (PARTITION BY model_version ORDER BY anomaly_score)
+                  + (count(*) OVER (PARTITION BY model_version, anomaly_score) - 1) / 2.0 AS r FROM labelled)
+  GROUP BY model_version)
+SELECT model_version, threshold, samples, tp, fp, n - fp AS tn, p - tp AS fn,
+       tp / (tp + fp) AS precision, CASE WHEN p = 0 THEN 0 ELSE tp / p END AS recall,
+       2 * tp / (tp + fp + p) AS f1, CASE WHEN n = 0 THEN 0 ELSE fp / n END AS fpr,
+       CASE WHEN p * n > 0 THEN 1 - (rank_sum - p * (p + 1) / 2) / (p * n) END AS auc
+FROM counts JOIN ranks USING (model_version)
+QUALIFY row_number() OVER (PARTITION BY model_version ORDER BY 2 * tp / (tp + fp + p) DESC, threshold) = 1""",
+                              "scores", "incidents")
+EVALUATE_CAUSES_SQL = with_ctes(f"""
+SELECT incident_type, possible_cause, count(*) AS alerts,
+       count(*) / sum(count(*)) OVER (PARTITION BY incident_type) AS share, incident_type = possible_cause AS correct
+FROM (SELECT coalesce(i.incident_type, 'NONE') AS incident_type, c.possible_cause
+      FROM ({EXPLAIN_CAUSE_SQL}) c
+      SEMI JOIN (SELECT cell_id, event_ts FROM scores WHERE is_anomaly) s USING (cell_id, event_ts)
+      LEFT JOIN incidents i
+        ON i.cell_id = c.cell_id AND i.start_ts <= c.event_ts AND (i.end_ts IS NULL OR c.event_ts <= i.end_ts))
+GROUP BY incident_type, possible_cause""", "scores", "incidents")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 ERROR_CLASSES = ("missing_field", "schema_fail", "range_fail")
@@ -31,37 +31,54 @@ def quality_counters(validated: DataFrame) -> DataFrame:
         *ERROR_CLASSES, F.lit(0).cast("bigint").alias("db_error"))
 
 
-def quality_snapshots(validated: DataFrame, seconds: int = SNAPSHOT_SECONDS) -> DataFrame:
+def last_snapshot(snapshots: DataFrame) -> Row | None:
+    """The newest stored snapshot, with its time and that of the newest sample it knew as microseconds."""
+    end = F.unix_micros("snapshot_ts")
+    age = F.round(F.col("freshness_seconds") * 1e6).cast("bigint")
+    return (snapshots.select("*", end.alias("end_us"), (end - age).alias("newest_us"))
+            .orderBy(F.desc("snapshot_ts")).limit(1).first())
+
+
+def quality_snapshots(validated: DataFrame, seconds: int = SNAPSHOT_SECONDS, last: Row | None = None) -> DataFrame:
     """Cumulative quality counters at the end of each ``seconds`` window of ingest time.
 
     Each window contributes its own increments (messages, classes, first
     sightings of accepted keys, newest event time); running sums over the
     per-window table give the cumulative values.  That table has one row per
     window, so its ordered window is small whatever the message volume.
+
+    With ``last`` (see ``last_snapshot``) only windows after it are returned, and
+    their totals go on from its own.  ``validated`` then still needs the messages
+    before it that can hold the first sighting of a key.
     """
     msgs = _per_message(validated)
+    after = F.lit(True) if last is None else F.col("snapshot_ts") > F.timestamp_micros(F.lit(last["end_us"]))
     win = F.window("kafka_ts", f"{seconds} seconds").end.alias("snapshot_ts")
     per_window = msgs.groupBy(win).agg(
         F.count(F.lit(1)).alias("_received"),
         F.count_if("is_valid").alias("_valid"),
         F.count_if(~F.col("is_valid")).alias("_invalid"),
         *[F.count_if(F.col("error_class") == c).alias(f"_{c}") for c in ERROR_CLASSES],
-        F.max(F.when(F.col("is_valid"), F.col("event_ts"))).alias("_newest"))
+        F.max(F.when(F.col("is_valid"), F.col("event_ts"))).alias("_newest")).where(after)
     first_seen = (msgs.filter("is_valid").groupBy("cell_id", "event_ts")
                   .agg(F.min("kafka_ts").alias("kafka_ts"))
                   .groupBy(F.window("kafka_ts", f"{seconds} seconds").end.alias("snapshot_ts"))
                   .agg(F.count(F.lit(1)).alias("_new_keys")))
-    j = per_window.join(first_seen, "snapshot_ts", "left").fillna(0, ["_new_keys"])
+    j = per_window.join(first_seen, "snapshot_ts", "left").fillna(0, ["_new_keys"]) \
+        .withColumn("_duplicate", F.col("_valid") - F.col("_new_keys"))
     run = Window.orderBy("snapshot_ts").rowsBetween(Window.unboundedPreceding, 0)
-    cum = {c: F.sum(f"_{c}").over(run).cast("bigint") for c in ("received", "valid", "invalid")}
+
+    def total(column: str, stored: str):
+        return (F.sum(column).over(run) + F.lit(last[stored] if last else 0)).cast("bigint").alias(stored)
+
     newest = F.max("_newest").over(run)
+    if last is not None and last["newest_us"] is not None:
+        newest = F.greatest(newest, F.timestamp_micros(F.lit(last["newest_us"])))
     return j.select(
         "snapshot_ts",
-        cum["received"].alias("records_received"),
-        cum["valid"].alias("records_valid"),
-        cum["invalid"].alias("records_invalid"),
-        (cum["valid"] - F.sum("_new_keys").over(run)).cast("bigint").alias("records_duplicate"),
-        *[F.sum(f"_{c}").over(run).cast("bigint").alias(c) for c in ERROR_CLASSES],
+        *[total(f"_{c}", f"records_{c}") for c in ("received", "valid", "invalid")],
+        total("_duplicate", "records_duplicate"),
+        *[total(f"_{c}", c) for c in ERROR_CLASSES],
         F.lit(0).cast("bigint").alias("db_error"),
         F.lit(None).cast("bigint").alias("consumer_lag"),
         ((F.unix_micros("snapshot_ts") - F.unix_micros(newest)) / F.lit(1e6)).alias("freshness_seconds"),

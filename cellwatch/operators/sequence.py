@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..plans.strategy import time_bucket
+from ..session import stored
 
 DEFAULT_BUCKET_S = 3600
 
@@ -61,6 +62,25 @@ def running_count(df: DataFrame, key: str, order: str, flag: Column, name: str,
     return counted.join(before, [key, b]).withColumn(name, F.col(name) + F.col("_before")).drop(b, "_before")
 
 
+def running_totals(df: DataFrame, key: str, order: str, columns: list[str]) -> DataFrame:
+    """Add ``<column>_so_far``: the sum over the rows of ``key`` up to this one, by ``order``.
+
+    Each ``order`` value occurs once per key, and no key is null.  Rows are
+    ranged over tasks by key and order, and each range is summed on its own, so
+    a key with most rows is spread.  What lies before a range comes from a table
+    with one row per range and key.
+    """
+    ranged = stored(df.repartitionByRange(key, order).withColumn("_part", F.spark_partition_id()))
+    so_far = Window.partitionBy("_part", key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = ranged.withColumns({f"{c}_so_far": F.sum(c).over(so_far) for c in columns})
+    parts = ranged.groupBy("_part", key).agg(*(F.sum(c).alias(c) for c in columns))
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = parts.select("_part", key, *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_before_{c}") for c in columns))
+    return (summed.join(before, ["_part", key])
+            .withColumns({f"{c}_so_far": F.col(f"{c}_so_far") + F.col(f"_before_{c}") for c in columns})
+            .select(*df.columns, *(f"{c}_so_far" for c in columns)))
+
+
 def _closed_buckets(intervals: DataFrame, start: str, end: str, bucket_s: int) -> DataFrame:
     """Explode each closed interval into the time buckets it touches."""
     return intervals.filter(F.col(end).isNotNull()).withColumn(
@@ -73,21 +93,21 @@ def interval_matches(facts: DataFrame, intervals: DataFrame, key: str, ts: str,
                      bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
     """Pairs of (fact, interval) with the same key and start <= ts <= end (end NULL = open).
 
-    Closed intervals are exploded into the buckets they touch and joined on
+    Closed intervals are exploded into the buckets they touch, open ones into
+    the later buckets that hold facts of their key.  All are joined on
     (key, bucket) with a residual range test: an equi-join that spreads a
-    busy key over its buckets.  Open intervals are few per key and are
-    joined on the key with ``ts >= start``.  A fact lies in exactly one
-    bucket, so no pair repeats.  Interval columns keep their names.
+    busy key over its buckets.  A fact lies in exactly one bucket, so no pair
+    repeats.  Interval columns keep their names.
     """
     f = facts.withColumn("_bucket", time_bucket(ts, bucket_s))
     closed = _closed_buckets(intervals, start, end, bucket_s)
     icols = [c for c in intervals.columns if c != key]
-    cond_closed = (F.col(ts) >= F.col(start)) & (F.col(ts) <= F.col(end))
-    m_closed = f.join(closed, [key, "_bucket"], "inner").filter(cond_closed)
-    opened = intervals.filter(F.col(end).isNull())
-    m_open = f.join(opened, [key], "inner").filter(F.col(ts) >= F.col(start))
-    cols = [key] + [c for c in f.columns if c != key] + icols
-    return m_closed.select(*cols).unionByName(m_open.select(*cols)).drop("_bucket")
+    held = f.select(key, "_bucket").distinct()
+    opened = (intervals.filter(F.col(end).isNull()).join(held, key)
+              .filter(F.col("_bucket") >= time_bucket(start, bucket_s)))
+    inside = (F.col(ts) >= F.col(start)) & (F.col(end).isNull() | (F.col(ts) <= F.col(end)))
+    matches = f.join(closed.unionByName(opened), [key, "_bucket"]).filter(inside)
+    return matches.select(key, *[c for c in facts.columns if c != key], *icols)
 
 
 def outside_intervals(facts: DataFrame, intervals: DataFrame, key: str, ts: str,

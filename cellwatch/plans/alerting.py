@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from datetime import timedelta
 
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ..operators import alerts as AL
 from ..operators import analytics as A
-from ..session import scratch_dir
+from ..session import has_files, scratch_dir
+from ..sources.tables import write_table
 from ..streaming.alerting import AlertJob
 from .common import (DEFAULT_AS_OF, baselines_from, clean, current_cells, incidents, materialize, scores,
                      within)
@@ -59,15 +61,62 @@ def ticket_payload(spark: SparkSession, base_dir: str) -> DataFrame:
     return AL.ticket_payload(_alerts(spark, base_dir)).drop("event_ts", "cell_id")
 
 
-def number_tickets(spark: SparkSession, base_dir: str, prior: int = 0) -> DataFrame:
-    t = AL.number_tickets(AL.ticket_payload(_alerts(spark, base_dir)), prior)
-    return t.select("sys_id", "number", "alert_id", "short_description", "sink", "created_ts")
+def open_tickets(alerts: DataFrame, out_dir: str, prior: int = 0) -> DataFrame:
+    """Store a ticket for each escalated alert that has none yet; return the ticket table.
+
+    Numbers go on from the ``prior`` tickets of another system and the stored ones.
+    """
+    spark, folder = alerts.sparkSession, os.path.join(out_dir, "tickets")
+    due = AL.ticket_payload(alerts)
+    if has_files(spark, folder):
+        tickets = spark.read.parquet(folder)
+        prior += tickets.count()
+        due = due.join(tickets.select("alert_id"), "alert_id", "left_anti")
+    write_table(AL.number_tickets(due, prior), out_dir, "tickets", mode="append")
+    return spark.read.parquet(folder)
 
 
-def link_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
-    alerts = materialize(_alerts(spark, base_dir))
-    tickets = AL.number_tickets(AL.ticket_payload(alerts))
-    return AL.link_tickets(alerts, tickets)
+def store_linked(alerts: DataFrame, tickets: DataFrame, out_dir: str) -> DataFrame:
+    """Store new alerts and write tickets' numbers, ids and sinks on all of them; return the alert table.
+
+    The table lies by event date.  Only dates with a new alert or a new link
+    are written again; a stored alert keeps its other values.
+    """
+    spark, folder, day = alerts.sparkSession, os.path.join(out_dir, "alerts"), "event_date"
+    links = tickets.select("alert_id", F.col("number").alias("ticket_number"),
+                           F.col("sys_id").alias("ticket_sys_id"), "sink")
+    rows = alerts.withColumn(day, F.to_date("event_ts"))
+    if has_files(spark, folder):
+        first, last = rows.agg(F.min(day), F.max(day)).first()
+        stored = spark.read.parquet(folder).where(F.col(day).between(F.lit(first), F.lit(last)))
+        body = stored.drop("ticket_number", "ticket_sys_id", "sink")
+        linked = body.unionByName(rows.join(body.select("alert_id"), "alert_id", "left_anti")) \
+            .join(links, "alert_id", "left")
+        same = stored.select("alert_id", F.coalesce("ticket_number", F.lit("")).alias("_link"))
+        changed = linked.withColumn("_link", F.coalesce("ticket_number", F.lit(""))) \
+            .join(same, ["alert_id", "_link"], "left_anti").select(day).distinct()
+        rows = materialize(linked.join(changed, day, "left_semi"))
+    else:
+        rows = rows.join(links, "alert_id", "left")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _ticket_dir(spark: SparkSession) -> str:
+    return scratch_dir(spark, f"tickets-{uuid.uuid4().hex[:12]}")
+
+
+def number_tickets(spark: SparkSession, base_dir: str, prior: int = 0, out_dir: str | None = None) -> DataFrame:
+    """Open the tickets that ``out_dir`` (default: a fresh folder) lacks; return all stored ones."""
+    tickets = open_tickets(materialize(_alerts(spark, base_dir)), out_dir or _ticket_dir(spark), prior)
+    return tickets.select("sys_id", "number", "alert_id", "short_description", "sink", "created_ts")
+
+
+def link_tickets(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store alerts, open their tickets and link both; return each stored alert's link."""
+    alerts, out_dir = materialize(_alerts(spark, base_dir)), out_dir or _ticket_dir(spark)
+    return store_linked(alerts, open_tickets(alerts, out_dir), out_dir).select(
+        "alert_id", "cell_id", "event_ts", "ticket_number", "ticket_sys_id", "sink")
 
 
 def recent_alerts(spark: SparkSession, base_dir: str, limit: int = 50) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from ..functions import rules
 from ..operators import detector, features, iforest
 from ..plans.strategy import checked_broadcast
-from ..session import scratch_dir
+from ..session import has_files, scratch_dir
+from ..sources.tables import write_table
 from .common import baselines_from, clean, current_cells, incidents, materialize, scores
 
 MODEL_VERSION = "iforest_spark_v1"
@@ -178,11 +180,40 @@ def model_store(spark: SparkSession, base_dir: str, min_rows: int = 1000,
         "baseline_cells long")
 
 
-def append_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Re-sending every stored score (negated, flag inverted) appends nothing."""
+def append_scores(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append scores to the stored score table, which keeps the first of each cell, time and version.
+
+    The feed is appended first, then sent again with other values, as after a
+    restart of the detector: the second batch changes nothing.
+    """
+    out_dir = out_dir or scratch_dir(spark, f"scores-{uuid.uuid4().hex[:12]}")
     target = scores(spark, base_dir)
+    store_scores(target, out_dir)
     batch = target.select("cell_id", "event_ts", "model_version",
                           (-F.col("anomaly_score")).alias("anomaly_score"),
                           (~F.col("is_anomaly")).alias("is_anomaly"), "detected_ts")
-    new = detector.append_first_wins(target, batch)
-    return target.unionByName(new.select(*target.columns))
+    return store_scores(batch, out_dir).select(*target.columns)
+
+
+def store_scores(batch: DataFrame, out_dir: str) -> DataFrame:
+    """Append the rows of ``batch`` whose keys the score table in ``out_dir`` lacks; return that table."""
+    spark, folder = batch.sparkSession, os.path.join(out_dir, "scores")
+    stored = spark.read.parquet(folder) if has_files(spark, folder) else batch.limit(0)
+    write_table(detector.append_first_wins(stored, batch), out_dir, "scores", mode="append")
+    return spark.read.parquet(folder)
+
+
+def tune_detector(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The best alarm threshold of each detector version; counts at all thresholds are stored in ``out_dir``."""
+    out_dir = out_dir or scratch_dir(spark, f"tuning-{uuid.uuid4().hex[:12]}")
+    labelled = detector.label_scores(scores(spark, base_dir), incidents(spark, base_dir), ("anomaly_score",))
+    write_table(detector.threshold_counts(labelled), out_dir, "thresholds")
+    return detector.best_thresholds(spark.read.parquet(os.path.join(out_dir, "thresholds")))
+
+
+def evaluate_causes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each cause was named for alerts within each true type of incident."""
+    rows, cells, base = _inputs(spark, base_dir)
+    causes = explained(rows, cells, base).select("cell_id", "event_ts", "possible_cause")
+    flagged = scores(spark, base_dir).where("is_anomaly").select("cell_id", "event_ts")
+    return detector.evaluate_causes(causes.join(flagged, ["cell_id", "event_ts"], "left_semi"), incidents(spark, base_dir))

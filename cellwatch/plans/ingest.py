@@ -5,15 +5,19 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.validation import MAX_AGE_SECONDS, MAX_FUTURE_SECONDS
 from ..operators import dimensions, ingest, quality
+from ..operators.analytics import parse_instant
 from ..sources import topics
 from ..sources.tables import write_table
 from ..session import has_files, scratch_dir
 from .common import clean, materialize, source, validated
 
+SAME_SAMPLE_SECONDS = MAX_AGE_SECONDS + MAX_FUTURE_SECONDS
+
 
 def validate_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Verdict per distinct message: accepted, or class and reason of the first failure."""
@@ -50,8 +54,36 @@ def quality_counters(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.quality_counters(validated(spark, base_dir))
 
 
-def quality_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.quality_snapshots(validated(spark, base_dir))
+def last_snapshot(spark: SparkSession, out_dir: str) -> Row | None:
+    folder = os.path.join(out_dir, "quality_snapshots")
+    return quality.last_snapshot(spark.read.parquet(folder)) if has_files(spark, folder) else None
+
+
+def append_snapshots(v: DataFrame, out_dir: str, last: Row | None) -> None:
+    """Add the snapshots after ``last``, the newest stored one, to the quality table."""
+    write_table(quality.quality_snapshots(v, last=last), out_dir, "quality_snapshots", mode="append")
+
+
+def quality_snapshots(spark: SparkSession, base_dir: str, out_dir: str | None = None, until=None) -> DataFrame:
+    """Append the snapshots that ``out_dir`` (default: a fresh folder) lacks; return the stored quality table.
+
+    Totals go on from the last stored snapshot.  Only messages since then are
+    read, and those shortly before that may hold the same samples: two accepted
+    messages of one sample never arrive further apart than ``SAME_SAMPLE_SECONDS``.
+    Windows that end after ``until`` are left to a later run; without it, the
+    newest window counts as complete.
+    """
+    out_dir = out_dir or scratch_dir(spark, f"quality-{uuid.uuid4().hex[:12]}")
+    messages, arrived = source(spark, base_dir, "metric_messages"), F.col("kafka_ts")
+    last = last_snapshot(spark, out_dir)
+    if last is not None:
+        messages = messages.where(arrived >= F.timestamp_micros(F.lit(last["end_us"] - SAME_SAMPLE_SECONDS * 1_000_000)))
+    if until is not None:
+        closed = int(parse_instant(until).timestamp()) // quality.SNAPSHOT_SECONDS * quality.SNAPSHOT_SECONDS
+        messages = messages.where(arrived < F.timestamp_seconds(F.lit(closed)))
+    v = materialize(ingest.validated_messages(messages, source(spark, base_dir, "cells")).drop("payload"))
+    append_snapshots(v, out_dir, last)
+    return spark.read.parquet(os.path.join(out_dir, "quality_snapshots"))
 
 
 def encode_keyed_json(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from ..session import has_files, scratch_dir
 from ..sources import topics
 from ..sources.tables import write_table
 from .common import DEFAULT_AS_OF, incidents, materialize, scores, source, validated
-from .ingest import append_clean, commit_positions, not_committed, store_ingest
+from .ingest import append_clean, append_snapshots, commit_positions, last_snapshot, not_committed, store_ingest
 
 # Published table name -> (folder, its time column).
 TABLES = {
@@ -67,7 +67,7 @@ def store_all(spark: SparkSession, base_dir: str, warehouse: str) -> None:
     write_table(scores(spark, base_dir), warehouse, "scores")
     v = validated(spark, base_dir, with_bytes=True)
     store_ingest(v, warehouse)
-    write_table(quality.quality_snapshots(v), warehouse, "quality_snapshots")
+    append_snapshots(v, warehouse, last_snapshot(spark, warehouse))
     clean, cells = table(spark, warehouse, "clean"), table(spark, warehouse, "cells")
     flagged = table(spark, warehouse, "scores")
     write_table(rollups.hourly_cell_metrics(clean, flagged), warehouse, "hourly")

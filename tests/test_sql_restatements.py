@@ -54,6 +54,8 @@ CASES = {
     "evaluate_detector": (detection.evaluate_detector, D.EVALUATE_DETECTOR_SQL, True),
     "unscored_rows": (detection.unscored_rows, D.UNSCORED_ROWS_SQL, False),
     "append_scores": (detection.append_scores, D.APPEND_SCORES_SQL, False),
+    "tune_detector": (detection.tune_detector, D.TUNE_DETECTOR_SQL, False),
+    "evaluate_causes": (detection.evaluate_causes, D.EVALUATE_CAUSES_SQL, False),
     "lag_metrics": (detection.lag_metrics, X.LAG_METRICS_SQL, False),
     "normal_rows": (detection.normal_rows, X.NORMAL_ROWS_SQL, False),
     "load_features": (detection.load_features, X.LOAD_FEATURES_SQL, False),
