@@ -7,9 +7,10 @@ dataset per feed (``metric_messages``, ``cells``, ``sites``, ``incident_log``,
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Callable
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.validation import MAX_AGE_SECONDS, MAX_FUTURE_SECONDS
@@ -85,6 +86,36 @@ def clean(spark: SparkSession, base_dir: str, reuse: bool = True, event_from=Non
     return materialize(rows) if reuse else rows
 
 
+def newest_rows(times: Column, table: DataFrame, since: Callable[[datetime | None], DataFrame], enough: int) -> DataFrame:
+    """Rows that hold the ``enough`` newest ones, without reading the whole history.
+
+    ``since(start)`` returns all rows from ``start`` on (``None``: all there
+    are).  Where to start is chosen by how many rows ``table`` has in each of its
+    ``times``, such as hours or dates; if too few rows of the wanted kind turn up,
+    the start moves back until four times as many have been read.
+    """
+    slices = (table.groupBy(F.unix_seconds(times).alias("at")).count().orderBy(F.desc("at"))).collect()
+    wanted, seen = 2 * enough, 0
+    for at, count in slices[:-1]:
+        seen += count
+        if seen >= wanted:
+            rows = since(datetime.fromtimestamp(at, timezone.utc))
+            if rows.limit(enough).count() >= enough:
+                return rows
+            wanted = 4 * seen
+    return since(None)
+
+
+def newest_clean(spark: SparkSession, base_dir: str, enough: int, stored: str | None = None) -> DataFrame:
+    """Clean rows that hold the ``enough`` newest samples, from the messages or a folder of ``stored`` tables by date."""
+    if stored is None:
+        return newest_rows(F.date_trunc("hour", "kafka_ts"), source(spark, base_dir, "metric_messages"),
+                           lambda start: clean(spark, base_dir, event_from=start), enough)
+    rows, day = prepare(spark).read.parquet(f"{stored}/clean"), F.col("event_date")
+    return newest_rows(day.cast("timestamp"), rows,
+                       lambda start: rows if start is None else rows.where(day >= F.lit(start.date())), enough)
+
+
 def current_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     return dimensions.upsert_cells(source(spark, base_dir, "cells"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import rules
-from ..operators import detector, features, iforest
+from ..operators import detector, drift, features, iforest
 from ..plans.strategy import checked_broadcast
 from ..session import has_files, scratch_dir
 from ..sources.tables import write_table
@@ -211,6 +211,12 @@ def tune_detector(spark: SparkSession, base_dir: str, out_dir: str | None = None
     return detector.best_thresholds(spark.read.parquet(os.path.join(out_dir, "thresholds")))
 
 
+def kpi_drift(spark: SparkSession, base_dir: str, trained_until="2026-03-02T06:00:00Z") -> DataFrame:
+    """How far each hour's normal KPI values have moved from those before ``trained_until``."""
+    return drift.kpi_drift(materialize(features.normal_samples(
+        clean(spark, base_dir), current_cells(spark, base_dir), incidents(spark, base_dir))), trained_until)
+
+
 def evaluate_causes(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often each cause was named for alerts within each true type of incident."""
     rows, cells, base = _inputs(spark, base_dir)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ..operators import analytics as A
 from ..operators import dimensions, ingest, quality, rollups
 from .common import (DEFAULT_AS_OF, clean, current_cells, current_sites, incidents, materialize,
-                     scores, source, validated)
+                     newest_clean, newest_rows, scores, source, validated, within)
+from .ingest import quality_snapshots
 
 
 # ---- dimensions ----------------------------------------------------------
@@ -138,8 +139,9 @@ def active_incidents(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) ->
     return A.active_incidents(incidents(spark, base_dir), as_of)
 
 
-def freshness(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return A.freshness(clean(spark, base_dir), as_of)
+def freshness(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
+    """Age of the newest sample, from the stored clean table if a ``warehouse`` folder is given."""
+    return A.freshness(newest_clean(spark, base_dir, 1, warehouse), as_of)
 
 
 def kpi_status_bands(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -163,8 +165,9 @@ def _scope_of(clean_rows, as_of, hours=12):
     return A.scope_filter(clean_rows, start, end)
 
 
-def latest_quality(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
-    return quality.latest_quality(quality.quality_snapshots(validated(spark, base_dir)), n)
+def latest_quality(spark: SparkSession, base_dir: str, n: int = 5, out_dir: str | None = None) -> DataFrame:
+    """The newest quality snapshots; a quality table in ``out_dir`` is first brought up to date."""
+    return quality.latest_quality(quality_snapshots(spark, base_dir, out_dir), n)
 
 
 def quality_timeseries(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, t0=None,
@@ -174,7 +177,13 @@ def quality_timeseries(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
 
 
 def recent_invalid(spark: SparkSession, base_dir: str, limit: int = 50) -> DataFrame:
-    return A.recent_invalid(ingest.quarantine_invalid(validated(spark, base_dir, with_bytes=True)), limit)
+    """The newest rejected messages; only messages since the oldest of them are checked."""
+    def since(start) -> DataFrame:
+        rejected = ingest.quarantine_invalid(validated(spark, base_dir, with_bytes=True, event_from=start))
+        return within(rejected, "ingest_ts", start)
+
+    messages = source(spark, base_dir, "metric_messages")
+    return A.recent_invalid(newest_rows(F.date_trunc("hour", "kafka_ts"), messages, since, limit), limit)
 
 
 def consumer_lag(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -184,8 +193,9 @@ def consumer_lag(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- read API -------------------------------------------------------------------
 
-def recent_metrics(spark: SparkSession, base_dir: str, limit: int = 50) -> DataFrame:
-    return A.recent_metrics(clean(spark, base_dir), limit)
+def recent_metrics(spark: SparkSession, base_dir: str, limit: int = 50, warehouse: str | None = None) -> DataFrame:
+    """The newest samples, from the stored clean table if a ``warehouse`` folder is given."""
+    return A.recent_metrics(newest_clean(spark, base_dir, A.capped(limit), warehouse), limit)
 
 
 def recent_anomalies(spark: SparkSession, base_dir: str, limit: int = 50) -> DataFrame:

@@ -12,6 +12,7 @@ from cellwatch.operators import features as X
 from cellwatch.operators import ingest as G
 from cellwatch.operators import rollups as R
 from cellwatch.operators import service as V
+from cellwatch.operators.drift import KPI_DRIFT_SQL
 from cellwatch.plans import alerting, detection, ingest, reports, service
 from tests.compare import assert_same, duck, rows_of
 
@@ -55,6 +56,7 @@ CASES = {
     "unscored_rows": (detection.unscored_rows, D.UNSCORED_ROWS_SQL, False),
     "append_scores": (detection.append_scores, D.APPEND_SCORES_SQL, False),
     "tune_detector": (detection.tune_detector, D.TUNE_DETECTOR_SQL, False),
+    "kpi_drift": (detection.kpi_drift, KPI_DRIFT_SQL, False),
     "evaluate_causes": (detection.evaluate_causes, D.EVALUATE_CAUSES_SQL, False),
     "lag_metrics": (detection.lag_metrics, X.LAG_METRICS_SQL, False),
     "normal_rows": (detection.normal_rows, X.NORMAL_ROWS_SQL, False),
