@@ -53,10 +53,11 @@ def test_dead_letters_join_the_clean_table_once(spark, sf001, built):
 def test_daily_report_adds_up(spark, sf001, built):
     folder, _ = built
     report = warehouse.daily_service_report(spark, sf001, warehouse=folder).toPandas()
-    clean = warehouse.table(spark, folder, "clean").where("event_date = '2026-03-02'")
-    outages = service_jobs.outage_episodes(spark, sf001).where("start_ts >= '2026-03-02'").toPandas()
-    silences = service_jobs.silent_cells(spark, sf001).toPandas()
-    cells = common.current_cells(spark, sf001)
+    # The stored table also holds samples recovered from dead letters, which end silences early.
+    stored, cells = warehouse.table(spark, folder, "clean"), common.current_cells(spark, sf001)
+    clean = stored.where("event_date = '2026-03-02'")
+    outages = service.outage_episodes(stored, common.DEFAULT_AS_OF).where("start_ts >= '2026-03-02'").toPandas()
+    silences = service.silent_cells(stored, cells, "2026-03-02T00:00:00Z", common.DEFAULT_AS_OF).toPandas()
     assert report["samples"].sum() == clean.count()
     assert report["outages"].sum() == len(outages)
     assert report["outage_minutes"].sum() == pytest.approx(outages["minutes"].sum())
