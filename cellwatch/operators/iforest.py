@@ -20,6 +20,7 @@ from __future__ import annotations
 import math
 import os
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -105,44 +106,71 @@ class Forest:
     features: tuple
     n_trees: int
 
-    def arrays(self):
+    def arrays(self) -> ForestArrays:
+        """The trees laid out for :func:`raw_scores`."""
         n = self.nodes.sort_values(["tree_id", "node_id"])
-        width = int(n["node_id"].max()) + 1
-        shape = (self.n_trees, width)
-        feat = np.full(shape, -1, dtype=np.int32)
-        thr = np.zeros(shape)
-        left = np.full(shape, -1, dtype=np.int32)
-        right = np.full(shape, -1, dtype=np.int32)
-        leaf_len = np.zeros(shape)
         t, i = n["tree_id"].to_numpy(), n["node_id"].to_numpy()
-        feat[t, i] = n["feature"].to_numpy()
-        thr[t, i] = n["threshold"].to_numpy()
-        left[t, i] = n["left"].to_numpy()
-        right[t, i] = n["right"].to_numpy()
-        is_leaf = n["feature"].to_numpy() < 0
-        leaf_len[t[is_leaf], i[is_leaf]] = (n["depth"].to_numpy()[is_leaf]
-                                            + c_factor(n["size"].to_numpy()[is_leaf]))
-        return feat, thr, left, right, leaf_len
+        shape = (self.n_trees, int(i.max()) + 1)
+
+        def table(values, fill, dtype) -> np.ndarray:
+            out = np.full(shape, fill, dtype=dtype)
+            out[t, i] = values
+            return out
+
+        feature, threshold = table(n["feature"], -1, np.int64), table(n["threshold"], 0.0, float)
+        left, right = table(n["left"], -1, np.int64), table(n["right"], -1, np.int64)
+        length = table(n["depth"].to_numpy() + c_factor(n["size"].to_numpy()), 0.0, float)
+
+        # Children of place k lie at 2k and 2k + 1.  What lies below a leaf stands for that leaf.
+        tree, at = np.arange(self.n_trees)[:, None], np.zeros((self.n_trees, 1), dtype=np.int64)
+        features, thresholds = [np.zeros_like(at)], [np.full(at.shape, np.inf)]
+        for _ in range(int(n["depth"].max())):
+            leaf = feature[tree, at] < 0
+            features.append(np.where(leaf, 0, feature[tree, at]))
+            thresholds.append(np.where(leaf, np.inf, threshold[tree, at]))
+            at = np.stack([np.where(leaf, at, left[tree, at]), np.where(leaf, at, right[tree, at])], axis=2)
+            at = at.reshape(self.n_trees, -1)
+        features, thresholds = np.hstack(features), np.hstack(thresholds)
+
+        cuts = [np.unique(thresholds[features == f]) for f in range(len(self.features))]
+        ranks = np.zeros(features.shape, dtype=np.min_scalar_type(max(map(len, cuts)) + 1))
+        for f, values in enumerate(cuts):
+            ranks[features == f] = np.searchsorted(values, thresholds[features == f]) + 1
+        return ForestArrays(features, ranks, length[tree, at], cuts)
+
+
+class ForestArrays(NamedTuple):
+    """Trees as complete binary trees: row t holds tree t, its root at place 1.
+
+    A value is compared by its rank among all ``cuts`` (thresholds) of its
+    feature: it goes left where fewer than ``ranks`` of them are at most as large.
+    """
+
+    features: np.ndarray
+    ranks: np.ndarray
+    lengths: np.ndarray  # path length of each place on the lowest level
+    cuts: list[np.ndarray]
 
 
-def raw_scores(x: np.ndarray, arrays, psi: int) -> np.ndarray:
+def raw_scores(x: np.ndarray, arrays: ForestArrays, psi: int, block: int = 10_000) -> np.ndarray:
     """``-2^(-mean path length / c(psi))`` for each row of ``x``."""
-    feat, thr, left, right, leaf_len = arrays
-    n_trees = feat.shape[0]
+    n_trees, lowest = arrays.lengths.shape
     total = np.zeros(len(x))
-    rows = np.arange(len(x))
-    for t in range(n_trees):
-        node = np.zeros(len(x), dtype=np.int64)
-        active = feat[t, node] >= 0
-        while active.any():
-            a = rows[active]
-            f = feat[t, node[a]]
-            go_left = x[a, f] < thr[t, node[a]]
-            node[a] = np.where(go_left, left[t, node[a]], right[t, node[a]])
-            active = feat[t, node] >= 0
-        total += leaf_len[t, node]
-    mean = total / n_trees
-    return -np.power(2.0, -mean / float(c_factor([psi])[0]))
+    for start in range(0, len(x), block):  # blocks whose ranks stay in the processor's cache
+        part = x[start:start + block]
+        ranks = np.concatenate([np.searchsorted(cuts, part[:, f], side="right").astype(arrays.ranks.dtype)
+                                for f, cuts in enumerate(arrays.cuts)])
+        rows, columns = np.arange(len(part)), arrays.features * len(part)
+        for column, rank, length in zip(columns, arrays.ranks, arrays.lengths):
+            place = np.ones(len(part), dtype=np.int64)
+            for _ in range(lowest.bit_length() - 1):  # all rows go down one level; mode="clip" skips a check
+                value = column.take(place, mode="clip")
+                value += rows
+                right = ranks.take(value, mode="clip") >= rank.take(place, mode="clip")
+                place += place
+                place += right
+            total[start:start + block] += length.take(place - lowest, mode="clip")
+    return -np.power(2.0, -(total / n_trees) / float(c_factor([psi])[0]))
 
 
 def training_pool(rows: DataFrame, key_cols, n_trees: int, max_samples: int, seed: int) -> tuple[DataFrame, int]:

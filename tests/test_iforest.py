@@ -38,3 +38,23 @@ def test_tree_depth_and_sample_bound(spark):
     assert f.psi == 64
     assert f.nodes["depth"].max() <= 6
     assert f.nodes.groupby("tree_id")["size"].max().max() == 64
+
+
+def test_scores_follow_each_tree_from_node_to_node(spark):
+    """Leaves at different depths, values equal to a threshold and infinite ones."""
+    f = iforest.fit(_data(spark, n=400), ["a", "b", "c"], key_cols=("id",), n_trees=12, max_samples=32)
+    x = np.random.default_rng(5).normal(size=(50, 3))
+    splits = f.nodes[f.nodes["feature"] >= 0].head(40)
+    x[np.arange(40), splits["feature"]] = splits["threshold"]
+    x[40], x[41] = np.inf, -np.inf
+    nodes = {(n.tree_id, n.node_id): n for n in f.nodes.itertuples()}
+
+    def length(row, tree):
+        n = nodes[tree, 0]
+        while n.feature >= 0:
+            n = nodes[tree, n.left if row[n.feature] < n.threshold else n.right]
+        return n.depth + float(iforest.c_factor([n.size])[0])
+
+    mean = np.array([sum(length(row, t) for t in range(12)) / 12 for row in x])
+    expected = -np.power(2.0, -mean / float(iforest.c_factor([32])[0]))
+    assert np.allclose(iforest.raw_scores(x, f.arrays(), 32, block=7), expected, rtol=0, atol=1e-12)
