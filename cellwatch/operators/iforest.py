@@ -205,6 +205,11 @@ def training_pool(rows: DataFrame, key_cols, n_trees: int, max_samples: int, see
     return pool.withColumn("tree_id", F.explode(trees)).drop("_h", "_pos"), psi
 
 
+def dealt_to_tasks(dealt: DataFrame) -> DataFrame:
+    """Spread the trees: the pool is small, so without a number of partitions one task would grow them all."""
+    return dealt.repartition(dealt.sparkSession.sparkContext.defaultParallelism, "tree_id")
+
+
 def fit(rows: DataFrame, features, key_cols=("cell_id", "event_ts"), n_trees: int = 200,
         max_samples: int = 256, contamination: float = 0.02, seed: int = 42,
         offset_accuracy: int = 10_000) -> Forest:
@@ -219,7 +224,7 @@ def fit(rows: DataFrame, features, key_cols=("cell_id", "event_ts"), n_trees: in
         x = pdf[list(features)].to_numpy(dtype=float)
         return pd.DataFrame(_grow(x, tree_id, seed, max_depth), columns=NODE_SCHEMA.fieldNames())
 
-    nodes = dealt.groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA).toPandas()
+    nodes = dealt_to_tasks(dealt).groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA).toPandas()
     forest = Forest(nodes=nodes, psi=psi, offset=0.0, features=features, n_trees=n_trees)
     scored = score_raw(rows, forest)
     q = scored.agg(F.percentile_approx("_raw", contamination, offset_accuracy)).first()[0]

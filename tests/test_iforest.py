@@ -58,3 +58,11 @@ def test_scores_follow_each_tree_from_node_to_node(spark):
     mean = np.array([sum(length(row, t) for t in range(12)) / 12 for row in x])
     expected = -np.power(2.0, -mean / float(iforest.c_factor([32])[0]))
     assert np.allclose(iforest.raw_scores(x, f.arrays(), 32, block=7), expected, rtol=0, atol=1e-12)
+
+
+def test_trees_grow_in_several_tasks(spark):
+    """The small training pool is not gathered in one task."""
+    grouped = iforest.dealt_to_tasks(spark.range(600).selectExpr("id % 20 AS tree_id"))
+    tasks = grouped.selectExpr("spark_partition_id() AS task", "tree_id").distinct().collect()
+    assert len({r["task"] for r in tasks}) > 1
+    assert len(tasks) == 20
