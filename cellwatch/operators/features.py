@@ -84,9 +84,9 @@ def _finite_or_zero(x: Column) -> Column:
     return F.when(x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), F.lit(0.0)).otherwise(x)
 
 
-def zscore_features(loaded: DataFrame, baselines: DataFrame,
-                    global_baseline: DataFrame | None = None) -> DataFrame:
-    """The 17-column feature row per sample.
+def zscore_features(loaded: DataFrame, baselines: DataFrame, global_baseline: DataFrame | None = None,
+                    keep: tuple[str, ...] = ("cell_id", "event_ts")) -> DataFrame:
+    """The 17-column feature row per sample, after those columns of ``keep`` that it has.
 
     A cell without a baseline is standardised with ``global_baseline`` (one
     row of ``mean_*``/``std_*``), by default the statistics of ``loaded``
@@ -112,8 +112,7 @@ def zscore_features(loaded: DataFrame, baselines: DataFrame,
     cols.update({"utilization": F.col("utilization")})
     cols.update(z)
     cols.update({"d_latency_ms": F.col("d_latency_ms"), "d_throughput_mbps": F.col("d_throughput_mbps")})
-    keep = [c for c in ("cell_id", "event_ts") if c in loaded.columns]
-    return df.select(*keep, *[_finite_or_zero(cols[n]).alias(n) for n in FEATURE_COLUMNS])
+    return df.select(*[c for c in keep if c in loaded.columns], *[_finite_or_zero(cols[n]).alias(n) for n in FEATURE_COLUMNS])
 
 
 # ---- SQL restatements (DuckDB), used by the tests ----------------------

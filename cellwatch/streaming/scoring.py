@@ -71,13 +71,16 @@ class ScoringJob:
         return rows if rows is not None else spark.createDataFrame([], SCORES)
 
     def new_rows(self, spark, clean: DataFrame, but_run: int | None = None) -> DataFrame:
+        """Rows of ``clean`` without a score of this version; ``clean`` itself if no row has one."""
         scores = self.stored_scores(spark, but_run)
         if scores is None:
             return clean
         done = scores.filter(F.col("model_version") == self.version).select("cell_id", "event_ts")
-        return clean.join(done, ["cell_id", "event_ts"], "left_anti")
+        return clean if done.isEmpty() else clean.join(done, ["cell_id", "event_ts"], "left_anti")
 
     def _lagged_new(self, clean: DataFrame, new: DataFrame) -> DataFrame:
+        if new is clean:
+            return features.lag_metrics(clean)
         first_new = new.groupBy("cell_id").agg(F.min("event_ts").alias("_first_new"))
         fn = checked_broadcast(first_new)
         touched = clean.join(fn, "cell_id", "inner")
@@ -94,10 +97,10 @@ class ScoringJob:
         """Score rows for ``lagged`` samples (with their cell's previous latency and throughput)."""
         # Cells without a baseline use the training-time global statistics,
         # so a score never depends on which rows share its run.
-        feats = features.zscore_features(features.load_features(lagged, cells), base, glob)
-        forced = lagged.select("cell_id", "event_ts", rules.forced_anomaly().alias("forced"))
+        loaded = features.load_features(lagged, cells).withColumn("forced", rules.forced_anomaly())
+        feats = features.zscore_features(loaded, base, glob, keep=("cell_id", "event_ts", "forced"))
         score, flag = detector.blend("_model", "forced")
-        return iforest.score(feats, forest, "_model").join(forced, ["cell_id", "event_ts"]).select(
+        return iforest.score(feats, forest, "_model").select(
             "cell_id", "event_ts", F.lit(self.version).alias("model_version"),
             score.alias("anomaly_score"), flag.alias("is_anomaly"),
             F.current_timestamp().alias("detected_ts"))
