@@ -37,27 +37,37 @@ class PreviousSample(StatefulProcessor):
         return np.frombuffer(found[0] if found else b"", dtype=_SAMPLE)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        new = pd.concat(rows).sort_values("event_ts", kind="stable").drop_duplicates("event_ts")
-        new["_at"] = new["event_ts"].to_numpy().astype("datetime64[us]").astype(np.int64)
+        new = pd.concat(rows).sort_values("event_ts", kind="stable").drop_duplicates("event_ts").reset_index(drop=True)
+        at = new["event_ts"].to_numpy().astype("datetime64[us]").astype(np.int64)
+        fresh = np.empty(len(new), dtype=_SAMPLE)
+        for name, values in (("at", at), ("latency", new["latency_ms"]), ("throughput", new["throughput_mbps"])):
+            fresh[name] = values
+        previous, added = np.empty_like(fresh), np.ones(len(new), dtype=bool)
         held = {hour for hour, in self.hours.keys()}
-        for hour, part in new.groupby(new["_at"] // _HOUR):
-            old = self._samples(hour) if hour in held else np.empty(0, dtype=_SAMPLE)
-            part = part[~part["_at"].isin(old["at"])]
-            if not len(part):
-                continue
-            fresh = np.empty(len(part), dtype=_SAMPLE)
-            for name, column in (("at", "_at"), ("latency", "latency_ms"), ("throughput", "throughput_mbps")):
-                fresh[name] = part[column]
-            samples = np.sort(np.concatenate([old, fresh]), order="at")
+        last: dict[int, np.ndarray] = {}
+        hours, starts = np.unique(at // _HOUR, return_index=True)
+        for hour, start, end in zip(hours.tolist(), starts, [*starts[1:], len(new)]):
+            samples, rows_of = fresh[start:end], np.arange(start, end)
+            if hour in held:
+                old = self._samples(hour)
+                added[start:end] = ~np.isin(samples["at"], old["at"])
+                rows_of = rows_of[added[start:end]]
+                if not len(rows_of):
+                    continue
+                samples = np.sort(np.concatenate([old, fresh[rows_of]]), order="at")
             self.hours.updateValue((hour,), (samples.tobytes(),))
             earlier = max((h for h in held if h < hour), default=None)
-            before = self._samples(earlier)[-1:] if earlier is not None else np.array([(0, np.nan, np.nan)], dtype=_SAMPLE)
-            previous = np.concatenate([before, samples])[np.searchsorted(samples["at"], fresh["at"])]
+            before = (np.array([(0, np.nan, np.nan)], dtype=_SAMPLE) if earlier is None
+                      else last[earlier] if earlier in last else self._samples(earlier)[-1:])
+            previous[rows_of] = np.concatenate([before, samples])[np.searchsorted(samples["at"], fresh["at"][rows_of])]
             held.add(hour)
-            yield part[self.columns].assign(
+            last[hour] = samples[-1:]
+        if added.any():  # one frame for all hours: each one that is passed on costs far more than its rows
+            part, previous = new.loc[added, self.columns], previous[added]
+            yield part.assign(
                 **{f"prev_{c}": pd.Series(previous[name], index=part.index).astype(object).where(~np.isnan(previous[name]), None)
                    for c, name in (("latency_ms", "latency"), ("throughput_mbps", "throughput"))})
-        too_old = sorted(h for h in held if (h + 1) * _HOUR <= new["_at"].iloc[-1] - self.keep)
+        too_old = sorted(h for h in held if (h + 1) * _HOUR <= at[-1] - self.keep)
         for hour in too_old[:-1]:  # the last of them is what a sample after a long silence follows
             self.hours.removeKey((hour,))
 

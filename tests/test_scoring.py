@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+from types import SimpleNamespace
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from cellwatch.plans import common
+from cellwatch.streaming.previous import PreviousSample
 from cellwatch.streaming.scoring import ScoringJob, start_scoring
 
 
@@ -73,3 +76,29 @@ def test_samples_wait_for_a_model(spark, sf0001, tmp_path):
         part.write.mode("append").parquet(table)
         start_scoring(spark, job, table, cells, inc, str(tmp_path / "checkpoint")).awaitTermination()
         assert job.score_table(spark).count() == (rows.count() if scored else 0)
+
+
+def test_each_cell_passes_on_one_frame():
+    """Two deliveries made up for the test: several hours of one cell, then late, repeated and newer samples."""
+    state: dict = {}
+    hours = SimpleNamespace(keys=lambda: list(state), getValue=state.get, removeKey=state.pop, updateValue=state.__setitem__)
+    processor = PreviousSample(["event_ts", "latency_ms", "throughput_mbps"])
+    processor.init(SimpleNamespace(getMapState=lambda *_: hours))
+
+    def deliver(minutes):
+        rows = pd.DataFrame({"event_ts": pd.Timestamp("2026-03-02") + pd.to_timedelta(minutes, unit="min"),
+                             "latency_ms": [float(m) for m in minutes], "throughput_mbps": [m / 2 for m in minutes]})
+        frame, = processor.handleInputRows(("c",), iter([rows]), None)
+        return dict(zip(frame["latency_ms"], frame["prev_latency_ms"]))
+
+    assert deliver([200, 10, 70, 20]) == {10: None, 20: 10, 70: 20, 200: 70}
+    assert deliver([15, 20, 130, 210]) == {15: 10, 130: 70, 210: 200}
+
+
+def test_a_new_version_scores_the_stored_rows_as_they_are(spark, tmp_path):
+    """Scores of another version do not make the run look for scored rows."""
+    rows = spark.sql("SELECT 'c' AS cell_id, timestamp'2026-03-02 00:00:00' AS event_ts")
+    job = ScoringJob(str(tmp_path), "new")
+    rows.selectExpr("*", "'old' AS model_version", "0.1D AS anomaly_score").write.parquet(f"{job.scores_dir}/run=0")
+    assert job.new_rows(spark, rows) is rows
+    assert ScoringJob(str(tmp_path), "old").new_rows(spark, rows).count() == 0
