@@ -6,8 +6,6 @@ import os
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -94,23 +92,6 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-@contextmanager
-def stored_meanwhile(df: DataFrame) -> Iterator[DataFrame]:
-    """``df`` written once as Parquet under the checkpoint folder; the folder is deleted at the end of the block.
-
-    Readers fetch only the columns they use, in splits of bounded size, while a
-    cached frame keeps its partitions and is read whole.
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark)}/meanwhile-{uuid.uuid4().hex}"
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    try:
-        df.write.parquet(path)
-        yield spark.read.schema(df.schema).parquet(path)
-    finally:
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-
-
 def has_files(spark: SparkSession, path: str) -> bool:
     """Whether the folder ``path`` exists and holds anything, on any file system that Spark reads."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

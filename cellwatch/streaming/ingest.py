@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ingest, quality
-from ..session import has_files, stored_meanwhile
+from ..session import has_files
 from ..sources.topics import publish, read_topic_stream
 
 OUTPUTS = ("raw_audit", "accepted", "clean", "quarantine", "dead_letter", "quality_batches", "positions")
@@ -79,13 +79,16 @@ class IngestBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        with stored_meanwhile(ingest.validated_messages(batch, self.cells)) as v:
+        v = ingest.validated_messages(batch, self.cells).persist()
+        try:
             self._process(spark, v, batch_id)
-        new_rows = read_dated(spark, self.out_dir, "clean", self.event_dates)
-        if new_rows is not None:
-            new_rows = new_rows.where(F.col("batch_id") == batch_id).drop("batch_id")
-            for hook in () if new_rows.isEmpty() else self.hooks:
-                hook(spark, self.out_dir, batch_id, new_rows)
+            new_rows = read_dated(spark, self.out_dir, "clean", self.event_dates)
+            if new_rows is not None:
+                new_rows = new_rows.where(F.col("batch_id") == batch_id).drop("batch_id")
+                for hook in () if new_rows.isEmpty() else self.hooks:
+                    hook(spark, self.out_dir, batch_id, new_rows)
+        finally:
+            v.unpersist()
 
     def _others(self, spark: SparkSession, name: str, dates: list[date], batch_id: int) -> DataFrame | None:
         """What other batches have stored at ``dates``."""
