@@ -161,3 +161,28 @@ def test_a_batch_without_valid_messages(spark, sf0001, tmp_path):
     S.IngestBatch(str(tmp_path), common.source(spark, sf0001, "cells"), [SR.MinuteRefresh()])(messages, 0)
     assert S.read_dated(spark, str(tmp_path), "clean", []) is None
     assert S.quality_snapshots(spark, str(tmp_path)).first()["records_valid"] == 0
+
+
+def test_a_batch_is_read_in_splits_of_bounded_size(spark, sf0001, tmp_path, monkeypatch):
+    """More data gives more tasks, not larger ones, and a batch leaves no working files behind."""
+    splits = []
+
+    def process(self, spark, v, batch_id):
+        splits.append((v.rdd.getNumPartitions(), v.count(), v.inputFiles()))
+        self.event_dates = []
+
+    monkeypatch.setattr(S.IngestBatch, "_process", process)
+    sizes = {"spark.sql.files.maxPartitionBytes": "16kb", "spark.sql.files.openCostInBytes": "0"}
+    before = {name: spark.conf.get(name) for name in sizes}
+    messages = common.source(spark, sf0001, "metric_messages").coalesce(1)
+    try:
+        for name, value in sizes.items():
+            spark.conf.set(name, value)
+        S.IngestBatch(str(tmp_path), common.source(spark, sf0001, "cells"))(messages, 0)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    (parts, rows, files), = splits
+    assert parts > spark.sparkContext.defaultParallelism
+    assert rows == messages.count()
+    assert files and not any(os.path.exists(f.removeprefix("file://")) for f in files)
