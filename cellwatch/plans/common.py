@@ -24,8 +24,13 @@ from ..sources.tables import read_table
 DEFAULT_AS_OF = "2026-03-03T00:00:00Z"
 
 
+# The largest method, in bytes, that the JVM compiles.  Validation generates a larger
+# one, which would be interpreted; above this limit Spark generates smaller methods.
+COMPILED_METHOD_BYTES = 8000
+
+
 def source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    prepare(spark)
+    prepare(spark).conf.set("spark.sql.codegen.hugeMethodLimit", COMPILED_METHOD_BYTES)
     return read_table(spark, base_dir, name)
 
 

@@ -43,8 +43,8 @@ class PreviousSample(StatefulProcessor):
         for name, values in (("at", at), ("latency", new["latency_ms"]), ("throughput", new["throughput_mbps"])):
             fresh[name] = values
         previous, added = np.empty_like(fresh), np.ones(len(new), dtype=bool)
-        held = {hour for hour, in self.hours.keys()}
-        last: dict[int, np.ndarray] = {}
+        stored = {hour for hour, in self.hours.keys()}
+        held, changed = set(stored), {}
         hours, starts = np.unique(at // _HOUR, return_index=True)
         for hour, start, end in zip(hours.tolist(), starts, [*starts[1:], len(new)]):
             samples, rows_of = fresh[start:end], np.arange(start, end)
@@ -55,21 +55,23 @@ class PreviousSample(StatefulProcessor):
                 if not len(rows_of):
                     continue
                 samples = np.sort(np.concatenate([old, fresh[rows_of]]), order="at")
-            self.hours.updateValue((hour,), (samples.tobytes(),))
             earlier = max((h for h in held if h < hour), default=None)
             before = (np.array([(0, np.nan, np.nan)], dtype=_SAMPLE) if earlier is None
-                      else last[earlier] if earlier in last else self._samples(earlier)[-1:])
+                      else changed[earlier][-1:] if earlier in changed else self._samples(earlier)[-1:])
             previous[rows_of] = np.concatenate([before, samples])[np.searchsorted(samples["at"], fresh["at"][rows_of])]
             held.add(hour)
-            last[hour] = samples[-1:]
+            changed[hour] = samples
         if added.any():  # one frame for all hours: each one that is passed on costs far more than its rows
             part, previous = new.loc[added, self.columns], previous[added]
             yield part.assign(
                 **{f"prev_{c}": pd.Series(previous[name], index=part.index).astype(object).where(~np.isnan(previous[name]), None)
                    for c, name in (("latency_ms", "latency"), ("throughput_mbps", "throughput"))})
         too_old = sorted(h for h in held if (h + 1) * _HOUR <= at[-1] - self.keep)
-        for hour in too_old[:-1]:  # the last of them is what a sample after a long silence follows
+        gone = set(too_old[:-1])  # the last of them is what a sample after a long silence follows
+        for hour in stored & gone:
             self.hours.removeKey((hour,))
+        for hour in changed.keys() - gone:  # every call to the state is a message to another process
+            self.hours.updateValue((hour,), (changed[hour].tobytes(),))
 
 
 def with_previous(clean: DataFrame, keep_s: int = KEEP_SECONDS) -> DataFrame:

@@ -26,9 +26,11 @@ from ..functions import rules
 from ..session import has_files, stored
 from ..operators import detector, features, iforest
 from ..plans.strategy import checked_broadcast
-from ..schemas import SCORES
+from ..schemas import KPI_FIELDS, SCORES
 from .previous import with_previous
 
+# What training and scoring read of a clean row.
+SCORED_FIELDS = ("cell_id", "event_ts", *KPI_FIELDS, "network_status")
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -156,7 +158,7 @@ def start_scoring(spark: SparkSession, job: ScoringJob, clean_dir: str, cells: D
     before = spark.conf.get(STATE_STORE, None)
     spark.conf.set(STATE_STORE, ROCKSDB)
     try:  # a query keeps the settings it was started with
-        return (with_previous(files.parquet(clean_dir)).writeStream
+        return (with_previous(files.parquet(clean_dir).select(*SCORED_FIELDS)).writeStream
                 .foreachBatch(lambda new, run_id: job.run_batch(new, cells, incidents, run_id))
                 .option("checkpointLocation", checkpoint).trigger(**trigger).start())
     finally:

@@ -95,6 +95,20 @@ def test_each_cell_passes_on_one_frame():
     assert deliver([15, 20, 130, 210]) == {15: 10, 130: 70, 210: 200}
 
 
+def test_hours_too_old_for_late_samples_are_never_stored():
+    """Samples of one cell made up for the test, one an hour over two days."""
+    written: dict = {}
+    hours = SimpleNamespace(keys=lambda: [], getValue=lambda key: None, updateValue=written.__setitem__)
+    processor = PreviousSample(["event_ts", "latency_ms", "throughput_mbps"], keep_s=3 * 3600)
+    processor.init(SimpleNamespace(getMapState=lambda *_: hours))
+    rows = pd.DataFrame({"event_ts": pd.date_range("2026-03-01", periods=48, freq="h"),
+                         "latency_ms": [float(n) for n in range(48)], "throughput_mbps": 1.0})
+    frame, = processor.handleInputRows(("c",), iter([rows]), None)
+    assert list(frame["prev_latency_ms"]) == [None, *range(47)]
+    newest = int(rows["event_ts"].iloc[-1].timestamp()) // 3600
+    assert sorted(hour for hour, in written) == [newest - n for n in (4, 3, 2, 1, 0)]
+
+
 def test_a_new_version_scores_the_stored_rows_as_they_are(spark, tmp_path):
     """Scores of another version do not make the run look for scored rows."""
     rows = spark.sql("SELECT 'c' AS cell_id, timestamp'2026-03-02 00:00:00' AS event_ts")
