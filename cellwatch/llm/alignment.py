@@ -1,13 +1,14 @@
 """How two tokenizers cut the same text: aligned groups, and how often their tokens meet in a corpus.
 
-A first pass over the documents counts, for each task, the pairs of tokens that
-overlap.  The distinct pairs get gapless numbers by minimal perfect hashing, so
-counts are dense vectors that are summed up in a tree.  A second pass aligns the
-documents again and looks up the counts of their pairs.
+One pass over the documents aligns them and stores what came out: each text as
+numbers of its segments, and the token pairs that overlap in every segment.  The
+distinct pairs get gapless numbers by minimal perfect hashing, so counts are
+dense vectors that are summed up in a tree.  Figures that need the counts of the
+whole corpus are then added up from the stored numbers, without a tokenizer.
 
 A pair table is made in slices of bounded size, by a hash of the pair; the
-second pass runs once for each slice and its sums are added.  One slice holds
-all pairs of most corpora: there are at most as many pairs as tokens of one
+stored numbers are read once for each slice and its sums are added.  One slice
+holds all pairs of most corpora: there are at most as many pairs as tokens of one
 vocabulary times tokens of the other that can overlap.
 """
 
@@ -15,8 +16,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -39,10 +41,36 @@ SLICE_PAIRS = 1 << 23
 # of distinct segments are remembered: both bound a worker's memory.
 CHARS_AT_ONCE = 1 << 20
 REMEMBERED_CHARS = 1 << 23
+SEGMENTS_AT_ONCE = 256
+# Segments of texts in one stored row, some 400 kB.
+ROW_SEGMENTS = 1 << 16
 _BLOCK = 1 << 13  # counts in a row of a summed vector
 _SIDE = 32  # bits of a pair that hold the second tokenizer's id
+_TEXT_CHARS = 100  # what a text's own figures take, in characters
 
 
+class _Numbers(dict):
+    """Gapless numbers in order of appearance."""
+
+    def __missing__(self, key):
+        self[key] = number = len(self)
+        return number
+
+
+class _SegmentNumbers(_Numbers):
+    """Numbers of segments; -1 for what is empty or ends with a space, which gets none."""
+
+    def __missing__(self, key):
+        return super().__missing__(key) if key and not key[-1].isspace() else -1
+
+
+def _summed(figures: np.ndarray, starts: np.ndarray, filled: np.ndarray) -> np.ndarray:
+    """Sums of the runs of ``figures`` from ``starts``, at the places that are ``filled``; the others are 0."""
+    found = np.zeros((len(filled), figures.shape[1]), dtype=np.int64)
+    if len(starts):
+        found[filled] = np.add.reduceat(figures, starts)
+    return found
+
 
 class Aligner:
     """Aligns texts under a byte-level rank file and a sentence-piece model.
@@ -53,8 +81,9 @@ class Aligner:
     is no segment.
 
     ``number`` gives a segment's row in ``figures`` (tokens of either side,
-    groups, links and two sums over its links) and ``groups``; ``pairs`` holds
-    the links of all rows in order.  A segment that a tokenizer changes has -1.
+    groups and links) and ``groups``; segments stand there without the space that
+    each begins with.  ``links`` holds the pair numbers of all rows in order, as
+    ``pair_number`` gives them.  A segment that a tokenizer changes has zeros.
     """
 
     def __init__(self, ranks: bytes, model: bytes):
@@ -68,36 +97,41 @@ class Aligner:
         # Each id as it stands in the groups: within its side of a group, and as the last there.
         self.spelt = [b"%d%s" % (k, mark) for side, last in zip(self.bytes, b"|;")
                       for mark in (b",", bytes([last])) for k in range(len(side))]
-        crossing = any(re.search("[^▁]▁", p) for p in pieces)
-        self.cut = re.compile(r"(?!)" if crossing else r"(?<=\S)(?= (?s:.))").split
+        self.crossing = any(re.search("[^▁]▁", p) for p in pieces)
+        self.cut = re.compile(r"(?!)" if self.crossing else r"(?<=\S)(?= (?s:.))").split
         self.forget()
 
-    def forget(self, weigh: Callable[[np.ndarray], np.ndarray] = lambda pairs: np.zeros((len(pairs), 2), np.int64)) -> None:
-        """Start anew; ``weigh`` gives two figures for each link, to be summed up."""
-        self.weigh = weigh
-        self.number: dict[str, int] = {}
+    def forget(self) -> None:
+        """Start anew."""
+        self.number, self.pair_number = _SegmentNumbers(), _Numbers()
         self.groups: list[bytes] = []
-        self.figures = np.zeros((0, 6), dtype=np.int64)
-        self.pairs = np.zeros(0, dtype=np.int64)
+        self.figures = np.zeros((0, 4), dtype=np.int64)
+        self.links = np.zeros(0, dtype=np.int64)
         self.chars = 0
+        self.changes = False  # whether a tokenizer changes any of the segments
 
     def learn(self, segments: list[str]) -> None:
         """Align new segments, all in one go; where a tokenizer changes something, in halves."""
         if not segments:
             return
-        text = "".join(segments)
-        ids = self.first.encode_ordinary(text), self.second.encode(text[1:])
+        text = " " + " ".join(segments)
+        ids = self.first.encode_ordinary(text), self._second_ids(segments)
         if any(text.encode() != b"".join(map(side.__getitem__, own)) for side, own in zip(self.bytes, ids)):
             if len(segments) == 1:
-                self.number[text] = -1
+                self.groups.append(b"")
+                self.figures = np.concatenate([self.figures, np.zeros((1, 4), dtype=np.int64)])
             else:
                 self.learn(segments[:len(segments) // 2])
                 self.learn(segments[len(segments) // 2:])
             return
-        self.number.update(zip(segments, range(len(self.groups), len(self.groups) + len(segments))))
         self.chars += len(text)
         self._align(*(np.array(own, dtype=np.int64) for own in ids),
-                    np.cumsum([len(s.encode()) for s in segments], dtype=np.int64))
+                    np.cumsum([len(s) + 1 for s in (segments if text.isascii() else map(str.encode, segments))], dtype=np.int64))
+
+    def _second_ids(self, segments: list[str]) -> list[int]:
+        """Ids under the second tokenizer, whose time for a character grows with the text: a few segments at a time."""
+        parts = [" ".join(segments[k:k + SEGMENTS_AT_ONCE]) for k in range(0, len(segments), SEGMENTS_AT_ONCE)]
+        return list(chain.from_iterable(map(self.second.encode, parts)))
 
     def _align(self, a: np.ndarray, b: np.ndarray, segment_ends: np.ndarray) -> None:
         """Append what two cuts of the same bytes have in common.
@@ -110,12 +144,13 @@ class Aligner:
         side[a_ends] += 1
         side[b_ends] += 2
         ends = np.flatnonzero(side)
-        in_a, in_b, closes = (np.isin(side[ends], x).astype(np.int64) for x in ((1, 3), (2, 3), 3))
-        pairs = a[np.cumsum(in_a) - in_a] << _SIDE | b[np.cumsum(in_b) - in_b]
+        in_a, in_b, closes = ((side[ends] & x == x).astype(np.int64) for x in (1, 2, 3))
+        pairs, link = np.unique(a[np.cumsum(in_a) - in_a] << _SIDE | b[np.cumsum(in_b) - in_b], return_inverse=True)
         first = np.searchsorted(ends, np.concatenate([[0], segment_ends[:-1]]), side="right")
-        figures = np.column_stack([in_a, in_b, closes, np.ones_like(closes), self.weigh(pairs)])
+        figures = np.column_stack([in_a, in_b, closes, np.ones_like(closes)])
         self.figures = np.concatenate([self.figures, np.add.reduceat(figures, first)])
-        self.pairs = np.concatenate([self.pairs, pairs])
+        known = np.array(list(map(self.pair_number.__getitem__, pairs.tolist())), dtype=np.int64)
+        self.links = np.concatenate([self.links, known[link]])
 
         # The ids in the order of the groups: a group's tokens of one side, then those of the other.
         group = np.cumsum(closes) - closes
@@ -129,32 +164,46 @@ class Aligner:
         tokens = np.concatenate([[0], np.cumsum(np.add.reduceat(in_a + in_b, first))]).tolist()
         self.groups += [b"".join(words[i:j])[:-1] for i, j in zip(tokens, tokens[1:])]
 
-    def aligned(self, texts: Iterable[str]) -> Iterator[list[list[int]]]:
-        """Groups of texts, each text as the rows of its segments; none if a tokenizer changes it.
+    def aligned(self, texts: list[str]) -> list[list[int]]:
+        """Align a group of texts, each to the rows of its segments; none if a tokenizer changes it.
 
-        Rows hold until the next group; between groups the caller may ``forget``.
+        Rows hold until the next ``forget``.
         """
-        for group in _groups(texts):
-            split = [self.cut(" " + text) if text else [] for text in group]
-            new = sorted(set().union(*split) - self.number.keys())
-            # Two spaces would become one token, so what ends with one goes by itself.
-            self.learn([s for s in new if not s[-1].isspace()])
-            for segment in new:
-                if segment[-1].isspace():
-                    self.learn([segment])
-            rows = [list(map(self.number.__getitem__, segments)) for segments in split]
-            yield [[] if -1 in own else own for own in rows]
-
-
-def _groups(texts: Iterable[str]) -> Iterator[list[str]]:
-    group, chars = [], 0
-    for text in texts:
-        group.append(text)
-        chars += len(text)
+        known, number = len(self.number), self.number.__getitem__
+        rows, ends = [], []
+        for k, text in enumerate(texts):
+            own = [-1] if self.crossing else list(map(number, text.split(" ")))
+            if -1 in own:  # a space beside another one, or at the end
+                segments = [s[1:] for s in self.cut(" " + text)] if text else []
+                if segments and (self.crossing or segments[-1][-1].isspace()):
+                    ends.append((k, segments.pop()))
+                own = list(map(number, segments))
+            rows.append(own)
+        self.learn(list(islice(self.number, known, None)))
+        # Two spaces would become one token, so what ends with one goes by itself, and so does what has no cuts.
+        for k, segment in ends:
+            if segment not in self.number:
+                self.number[segment] = len(self.number)
+                self.learn([segment])
+            rows[k].append(self.number[segment])
+        self.changes |= not self.figures[known:, 3].all()
+        if self.changes:
+            rows = [own if self.figures[own, 3].all() else [] for own in rows]
+        return rows
+
+
+def _groups(rows: Iterable[tuple[pa.Scalar, pa.Scalar]]) -> Iterator[tuple[list[int], list[str]]]:
+    """Ids and texts in groups of about ``CHARS_AT_ONCE``."""
+    ids, texts, chars = [], [], 0
+    for doc_id, text in rows:
+        ids.append(doc_id.as_py())
+        texts.append(text.as_py())
+        chars += len(texts[-1]) + _TEXT_CHARS
         if chars > CHARS_AT_ONCE:
-            yield group
-            group, chars = [], 0
-    yield group
+            yield ids, texts
+            ids, texts, chars = [], [], 0
+    if ids:
+        yield ids, texts
 
 
 @lru_cache(maxsize=1)
@@ -163,8 +212,68 @@ def aligner(ranks: bytes, model: bytes) -> Aligner:
     return Aligner(ranks, model)
 
 
-def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[str]:
-    return (text.as_py() for batch in batches for text in batch["text"])
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers from 0 in the smallest type that holds them all, after a byte with its size."""
+    kind = np.min_scalar_type(int(numbers.max(initial=0)))
+    return bytes([kind.itemsize]) + numbers.astype(kind).tobytes()
+
+
+def _unpacked(data: pa.BinaryScalar) -> np.ndarray:
+    data = data.as_buffer()
+    return np.frombuffer(data, f"<u{data[0]}", offset=1).astype(np.int64)
+
+
+FIGURES = ("n_a", "n_b", "n_groups", "n_links")
+
+
+def aligned_groups(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
+    """Align ``docs`` (doc_id, text); one row for each group of texts.
+
+    Returns first (a number for the group's first text, the others follow),
+    texts (their ids, own figures and checksums), segments (how many each has) and
+    rows (all of them in order, as rows of the group's distinct segments), sizes
+    and links (how many each distinct segment has and all in order, as places in
+    pairs), pairs and counts (how often each pair occurs in the group).
+    """
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        work, first = aligner(ranks, model), TaskContext.get().partitionId() << 33
+        work.forget()
+        for ids, texts in _groups((pair for batch in batches for pair in zip(batch["doc_id"], batch["text"]))):
+            found = work.aligned(texts)
+            sizes = np.array(list(map(len, found)), dtype=np.int64)
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // ROW_SEGMENTS)) + 1
+            ends = np.cumsum(work.figures[:, 3])
+            names = np.fromiter(work.pair_number, dtype=np.int64, count=len(work.pair_number))
+            for i, j in zip([0, *cuts], [*cuts, len(ids)]):
+                yield row(work, first + i, ids[i:j], found[i:j], sizes[i:j], ends, names)
+            first += len(ids)
+            if work.chars > REMEMBERED_CHARS:
+                work.forget()
+        work.forget()  # the worker lives on, and later steps need its memory
+
+    def row(work: Aligner, first: int, ids: list[int], found: list[list[int]], segments: np.ndarray,
+            ends: np.ndarray, names: np.ndarray) -> pa.RecordBatch:
+        flat = np.fromiter(chain.from_iterable(found), dtype=np.int64, count=segments.sum())
+        figures = _summed(work.figures[flat], (np.cumsum(segments) - segments)[segments > 0], segments > 0)
+        digests = [hashlib.sha256(b";".join(map(work.groups.__getitem__, own))).hexdigest() if own else "" for own in found]
+        texts = pa.StructArray.from_arrays([pa.array(ids, pa.int64()), *map(pa.array, figures.T), pa.array(digests, pa.string())],
+                                           names=["doc_id", *FIGURES, "groups_sha256"])
+        used, rows, uses = np.unique(flat, return_inverse=True, return_counts=True)
+        sizes = work.figures[used, 3]
+        links = work.links[np.repeat(ends[used] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())]
+        counts = np.bincount(links, np.repeat(uses, sizes), len(names)).astype(np.int64)
+        pairs = np.flatnonzero(counts)
+        data = [_packed(segments), _packed(rows), _packed(sizes), _packed((np.cumsum(counts > 0) - 1)[links]),
+                names[pairs].tobytes(), _packed(counts[pairs])]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([first]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), texts),
+             *(pa.array([d], pa.binary()) for d in data)],
+            names=["first", "texts", "segments", "rows", "sizes", "links", "pairs", "counts"])
+
+    figures = ", ".join(f"{name}: bigint" for name in ("doc_id", *FIGURES))
+    return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(
+        align, f"first bigint, texts array<struct<{figures}, groups_sha256: string>>, segments binary, rows binary, "
+               "sizes binary, links binary, pairs binary, counts binary")
 
 
 class Tally:
@@ -190,31 +299,23 @@ class Tally:
         return self.parts[0]
 
 
-def pair_counts(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
+def pair_counts(groups: DataFrame) -> DataFrame:
     """How often each pair of tokens overlaps, by task: pair, count.  A pair may come in several rows."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        work, tally = aligner(ranks, model), Tally()
-        work.forget()
-        uses = np.zeros(0, dtype=np.int64)
+        tally = Tally()
 
         def rows() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(side) for side in tally.totals()], names=["pair", "count"])
 
-        for group in work.aligned(_texts(batches)):
-            new = np.bincount([row for rows in group for row in rows], minlength=len(work.groups))
-            new[:len(uses)] += uses
-            uses = new
-            if work.chars > REMEMBERED_CHARS:
-                tally.add(work.pairs, np.repeat(uses, work.figures[:, 3]))
-                uses = uses[:0]
-                work.forget()
-            if tally.folded > SLICE_PAIRS:
-                yield rows()
-                tally = Tally()
-        tally.add(work.pairs, np.repeat(uses, work.figures[:, 3]))
+        for batch in batches:
+            for pairs, counts in zip(batch["pairs"], batch["counts"]):
+                tally.add(np.frombuffer(pairs.as_buffer(), dtype=np.int64), _unpacked(counts))
+                if tally.folded > SLICE_PAIRS:
+                    yield rows()
+                    tally = Tally()
         yield rows()
 
-    return docs.select(text_or_empty().alias("text")).mapInArrow(count, "pair bigint, count bigint")
+    return groups.select("pairs", "counts").mapInArrow(count, "pair bigint, count bigint")
 
 
 class PairTable(NamedTuple):
@@ -303,7 +404,8 @@ def align_documents(docs: DataFrame, ranks: bytes, model: bytes, slice_pairs: in
     Null and empty texts, and those that a tokenizer does not give back byte by
     byte, have zeros and an empty checksum.  Repeated rows stay and count.
     """
-    counted = stored(pair_counts(docs, ranks, model))
+    groups = stored(aligned_groups(docs, ranks, model))
+    counted = stored(pair_counts(groups))
     best = np.zeros(sentencepiece.SentencePieceProcessor(model_proto=model).get_piece_size(), dtype=np.int64)
     slices = 0
     for table in pair_tables(counted, slice_pairs):
@@ -311,9 +413,8 @@ def align_documents(docs: DataFrame, ranks: bytes, model: bytes, slice_pairs: in
         slices += 1
     if slices < 2:
         only = table if slices else PairTable(PerfectHash(), np.array([], dtype=np.int64), np.array([], dtype=np.int64))
-        return _measured(docs, ranks, model, only, best).drop("row")
-    numbered = stored(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")))
-    parts = [stored(_measured(numbered, ranks, model, table, best)) for table in pair_tables(counted, slice_pairs)]
+        return _measured(groups, only, best).drop("row")
+    parts = [stored(_measured(groups, table, best)) for table in pair_tables(counted, slice_pairs)]
     rest = parts[0].drop("n_best", "count_sum")
     sums = parts[0].select("row", "n_best", "count_sum")
     for part in parts[1:]:
@@ -322,33 +423,26 @@ def align_documents(docs: DataFrame, ranks: bytes, model: bytes, slice_pairs: in
     return rest.join(sums, "row").select(*(c for c in parts[0].columns if c != "row"))
 
 
-def _measured(docs: DataFrame, ranks: bytes, model: bytes, table: PairTable, best: np.ndarray) -> DataFrame:
-    """Align ``docs`` again and add up what ``table`` knows about their pairs."""
-    def weigh(pairs: np.ndarray) -> np.ndarray:
-        counts = table.lookup(pairs)
-        return np.column_stack([(counts > 0) & (counts == best[pairs & (1 << _SIDE) - 1]), counts])
+def _measured(groups: DataFrame, table: PairTable, best: np.ndarray) -> DataFrame:
+    """The texts of stored ``groups``, with the sums of what ``table`` knows about their pairs."""
+    names = ["doc_id", *FIGURES, "n_best", "count_sum", "groups_sha256", "row"]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        work = aligner(ranks, model)
-        work.forget(weigh)
         for batch in batches:
-            figures, digests = [np.zeros((0, 6), dtype=np.int64)], []
-            for group in work.aligned(_texts([batch])):
-                for rows in group:
-                    figures.append(work.figures[rows].sum(axis=0, keepdims=True))
-                    groups = b";".join(map(work.groups.__getitem__, rows))
-                    digests.append(hashlib.sha256(groups).hexdigest() if rows else "")
-                if work.chars > REMEMBERED_CHARS:
-                    work.forget(weigh)
-            columns = np.concatenate(figures).T
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *map(pa.array, columns), pa.array(digests, pa.string()), batch["row"]],
-                names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "row"])
-
-    row = F.col("row") if "row" in docs.columns else F.lit(0)
-    return docs.select("doc_id", text_or_empty().alias("text"), row.cast("bigint").alias("row")).mapInArrow(
-        measure, "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, "
-                 "count_sum bigint, groups_sha256 string, row bigint")
+            for first, texts, pairs, *packed in zip(*(batch[c] for c in (
+                    "first", "texts", "pairs", "segments", "rows", "sizes", "links"))):
+                pairs = np.frombuffer(pairs.as_buffer(), dtype=np.int64)
+                segments, rows, sizes, links = map(_unpacked, packed)
+                counts = table.lookup(pairs)
+                known = np.column_stack([(counts > 0) & (counts == best[pairs & (1 << _SIDE) - 1]), counts])
+                of_segments = _summed(known[links], np.cumsum(sizes) - sizes, sizes > 0)
+                sums = _summed(of_segments[rows], (np.cumsum(segments) - segments)[segments > 0], segments > 0)
+                own = dict(zip(("doc_id", *FIGURES, "groups_sha256"), texts.values.flatten()))
+                own |= {"n_best": pa.array(sums[:, 0]), "count_sum": pa.array(sums[:, 1]),
+                        "row": pa.array(first.as_py() + np.arange(len(segments)))}
+                yield pa.RecordBatch.from_arrays([own[name] for name in names], names=names)
+
+    return groups.mapInArrow(measure, ", ".join(f"{c} {'string' if c == 'groups_sha256' else 'bigint'}" for c in names))
 
 
 def align_corpus(spark: SparkSession, base_dir: str) -> DataFrame:

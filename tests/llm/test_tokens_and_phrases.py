@@ -112,6 +112,20 @@ def test_alignment_equals_comparing_all_tokens(spark, slice_pairs):
         [(k, *row) for k, row in sorted(zip([*range(len(texts)), 3], plainly_aligned([*texts, texts[3]])), key=lambda r: r[0])]
 
 
+@pytest.mark.parametrize("slice_pairs", [1 << 20, 150])
+def test_alignment_reads_each_text_once(spark, slice_pairs):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    docs = documents(spark, random_texts("the ing \n.é", 40)).withColumn("text", counted("text"))
+    assert alignment.align_documents(docs, rank_file(alignment.RANKS), rank_file(alignment.MODEL), slice_pairs).count() == 40
+    assert read.value == 40
+
+
 def test_alignment_of_nothing(spark):
     files = rank_file(alignment.RANKS), rank_file(alignment.MODEL)
     assert alignment.align_documents(documents(spark, ["x"]).where("false"), *files).count() == 0
