@@ -3,12 +3,14 @@
 Texts are cut into passages, stored rows of word numbers that tasks can read
 again.  Frequent words get ranks by falling count, so a pair of ranks lies in a
 tile of the rank plane: tiles that a passage fills well are counted with a dense
-``bincount`` over their cells, the rest as sorted coordinates.  Frequent pairs
-are then ranked in turn and stand for their two words, so the same counting over
-pair ranks gives the phrases of three and four words.
-
-A phrase is only as frequent as its parts, so nothing is lost by dropping rare
-words and pairs before.  Ranks go to the passages by joins.
+``bincount`` over their cells, the rest as sorted coordinates.  Numbers of a
+passage's own pairs stand for two words each, so the same counting gives its
+phrases of three words, and then those of four.
+
+A phrase is only as frequent as its parts, so nothing is lost by dropping what has
+rare parts before.  Ranks of words go to the passages by a join.  A bitmap of
+hashes, whose size is bounded, tells which shorter phrases may be frequent; rare
+ones that it lets through only make phrases that turn out to be rare.
 Counts fall with the rank, so a rank's count is found among the ranks where it
 changes; ``n`` words have at most ``sqrt(2 n)`` different counts.
 """
@@ -16,7 +18,7 @@ changes; ``n`` words have at most ``sqrt(2 n)`` different counts.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -39,6 +41,10 @@ TILE_SIDE = 1 << 10
 # Rows of ranks that are broadcast: some 30 MB.
 SMALL_TABLE = 250_000
 
+# Bits for each frequent phrase in a bitmap of their hashes, and its most bits (16 MB).
+PHRASE_BITS = 32
+MOST_BITS = 1 << 27
+
 _RANK_BITS = 32
 _NONE = (1 << _RANK_BITS) - 1  # rank of rare words and pairs, and of the breaks between pieces
 # Characters that end a piece become full stops, which no word contains; tabs become spaces.
@@ -48,8 +54,8 @@ _BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", b"." * 9 + b" ")
 def passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
     """Cut ``docs`` (text, lang) into rows of about ``words`` words of one language.
 
-    Returns passage, lang, numbers (32-bit, of the passage's own words; 0 is a
-    break), words and counts.  Only breaks cut a text.  A-Z become lower case.
+    Returns passage, lang, numbers (of the passage's own words, in the smallest
+    type that holds them; 0 is a break), words and counts.  Only breaks cut a text.  A-Z become lower case.
     A null text is empty, a null language is ``und``.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,7 +69,7 @@ def passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
             numbers = np.fromiter(map(number.__getitem__, open_.pop(lang)), dtype="<u4")
             made += 1
             return pa.RecordBatch.from_arrays(
-                [pa.array([first + made]), pa.array([lang]), pa.array([numbers.tobytes()], pa.binary()),
+                [pa.array([first + made]), pa.array([lang]), pa.array([numbers.astype(_number_type(len(number))).tobytes()], pa.binary()),
                  pa.array([[w.decode() for w in number]], pa.list_(pa.string())),
                  pa.array([np.bincount(numbers, minlength=len(number))], pa.list_(pa.int64()))],
                 names=["passage", "lang", "numbers", "words", "counts"])
@@ -81,6 +87,11 @@ def passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
         cut, "passage bigint, lang string, numbers binary, words array<string>, counts array<bigint>")
 
 
+def _number_type(words: int) -> np.dtype:
+    """What holds the numbers of so many words."""
+    return np.min_scalar_type(max(words - 1, 0))
+
+
 def _at_breaks(found: list[bytes], words: int) -> Iterator[list[bytes]]:
     """Cut a text's words into parts of at least ``words``, each part but the first beginning with a break."""
     start = 0
@@ -150,72 +161,118 @@ def _adjacent(ranks: np.ndarray, step: int = 1) -> np.ndarray:
     return np.flatnonzero(full)
 
 
-def _renumbered(rows: DataFrame, keys: str, table: DataFrame, by: str) -> DataFrame:
-    """Add ``found`` to stored passages: which entries of the array ``keys`` have a rank in ``table``, and which one.
+def word_ranks(cut: DataFrame, words: DataFrame) -> DataFrame:
+    """Stored passages as numbers and ``ranks``, which gives each number's rank among the frequent ``words``.
 
-    ``by`` names them by their place (``at``) or as they are (``key``).  Most
-    entries are rare, so a table that proves small is broadcast to drop them
-    before the shuffle.
+    Most words of a passage are rare, so a table that proves small is broadcast to
+    drop them before the shuffle.
     """
-    entries = rows.select("passage", "lang", F.posexplode(keys).alias("at", "key"))
-    known = checked_broadcast(table.select("lang", "key", "rank"), SMALL_TABLE)
+    @F.pandas_udf("binary")
+    def of(size: pd.Series, at: pd.Series, rank: pd.Series) -> pd.Series:
+        rows = []
+        for own, places, ranks in zip(size, at, rank):
+            new = np.full(own, _NONE, dtype="<u4")
+            new[places] = ranks
+            rows.append(new.tobytes())
+        return pd.Series(rows)
+
+    entries = cut.select("passage", "lang", F.posexplode("words").alias("at", "key"))
+    known = checked_broadcast(words.select("lang", "key", F.col("rank").cast("int").alias("rank")), SMALL_TABLE)
     found = entries.join(known, ["lang", "key"]).groupBy("passage").agg(
-        F.collect_list(by).alias("entry"), F.collect_list("rank").alias("rank"))
-    return rows.drop(keys).join(found, "passage")
+        F.collect_list("at").alias("at"), F.collect_list("rank").alias("rank"))
+    return (cut.select("passage", "numbers", F.size("words").alias("size")).join(found, "passage")
+            .select("numbers", of("size", "at", "rank").alias("ranks")))
 
 
-def word_ranks(cut: DataFrame, words: DataFrame) -> DataFrame:
-    """Passages with the ranks of their words, and the pairs of frequent words that follow each other."""
-    @F.pandas_udf("ranks binary, pairs array<bigint>, counts array<bigint>")
-    def of(numbers: pd.Series, at: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        rows = []
-        for own, places, ranks in zip(numbers, at, rank):
-            own = np.frombuffer(own, dtype="<u4")
-            new = np.full(own.max(initial=0) + 1, _NONE, dtype="<u4")
-            new[places] = ranks
-            ranks = new[own]
-            first = _adjacent(ranks)
-            rows.append((ranks.tobytes(), *count_pairs(ranks[first], ranks[first + 1])[:2]))
-        return pd.DataFrame(rows, columns=["ranks", "pairs", "counts"])
+def _ranks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Each passage as the ranks of its words."""
+    for batch in batches:
+        for numbers, ranks in zip(batch["numbers"], batch["ranks"]):
+            ranks = np.frombuffer(ranks.as_buffer(), dtype="<u4")
+            yield ranks[np.frombuffer(numbers.as_buffer(), dtype=_number_type(len(ranks)))]
 
-    found = _renumbered(cut.select("passage", "lang", "numbers", "words"), "words", words, "at")
-    return found.select("passage", "lang", of("numbers", "entry", "rank").alias("new")).select("passage", "lang", "new.*")
 
+def _pairs(words: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return words[at].astype(np.int64) << _RANK_BITS | words[at + 1]
 
-def longer_phrases(paired: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Count phrases of three and four words whose pairs are all frequent.
 
-    Returns lang, first, second and third (ranks of their pairs in order; third is
-    null for three words), head and tail (ranks of the first and last word) and
-    count.
-    """
-    names = ["lang", "first", "second", "third", "head", "tail", "count"]
+def pair_totals(ranked_passages: DataFrame) -> DataFrame:
+    """How often each pair of frequent words follows each other: key, count."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in _ranks(batches):
+            at = _adjacent(words)
+            keys, counts, _ = count_pairs(words[at], words[at + 1])
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=["key", "count"])
+
+    return (ranked_passages.mapInArrow(count, "key bigint, count bigint")
+            .groupBy("key").agg(F.sum("count").alias("count")))
 
+
+def _named(words: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Phrases of two to four words as two numbers: their first two ranks and the others, ``_NONE`` for what is not there."""
+    if length == 4:
+        return _pairs(words, at), _pairs(words, at + 2)
+    third = words[at + 2].astype(np.int64) if length == 3 else np.full(len(at), _NONE, dtype=np.int64)
+    return _pairs(words, at), third << _RANK_BITS | _NONE
+
+
+def _slots(start: np.ndarray, end: np.ndarray, bits: int) -> np.ndarray:
+    """Places of phrases among ``bits``, a power of two."""
+    mixed = start.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + end.astype(np.uint64)
+    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed >> np.uint64(32)).astype(np.int64) & bits - 1
+
+
+def bitmap(phrases: DataFrame) -> np.ndarray:
+    """Bytes of a bitmap in which the slot of each of the ``phrases`` (start, end) is set."""
+    bits = min(1 << (PHRASE_BITS * max(phrases.count(), 1 << 10) - 1).bit_length(), MOST_BITS)
+
+    @F.pandas_udf("bigint")
+    def slot(start: pd.Series, end: pd.Series) -> pd.Series:
+        return pd.Series(_slots(start.to_numpy(), end.to_numpy(), bits) + 1)  # Spark's bitmaps begin at 1
+
+    found = np.zeros(-(-bits // 32768) * 4096, dtype=np.uint8)
+    for row in (phrases.select(slot("start", "end").alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
+                .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()):
+        found[(row["bucket"] - 1) * 4096:][:4096] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return found[:max(bits // 8, 1)]
+
+
+def longer_phrases(ranked_passages: DataFrame, frequent: np.ndarray, length: int) -> DataFrame:
+    """Count phrases of ``length`` words, 3 or 4, whose two parts of one word less are set in the bitmap ``frequent``.
+
+    Returns start and end, as ``_named`` gives them, and count.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang, ranks, entry, rank in zip(*(batch[c] for c in ("lang", "ranks", "entry", "rank"))):
-                words, frequent = np.frombuffer(ranks.as_buffer(), dtype="<u4"), entry.values.to_numpy()
-                order = np.argsort(frequent)
-                frequent, pair_ranks = frequent[order], rank.values.to_numpy()[order]
-                start = _adjacent(words)
-                key = words[start].astype(np.int64) << _RANK_BITS | words[start + 1]
-                at = np.minimum(np.searchsorted(frequent, key), len(frequent) - 1)
-                pair = np.full(len(words), _NONE, dtype="<u4")
-                pair[start] = np.where(frequent[at] == key, pair_ranks[at], _NONE)
-                for length in (3, 4):
-                    start = _adjacent(pair, length - 2)
-                    _, counts, place = count_pairs(pair[start], pair[start + length - 2])
-                    p = start[place]
-                    found = [pair[p], pair[p + 1], pair[p + 2] if length == 4 else None, words[p], words[p + length - 1], counts]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang.as_py()] * len(p), pa.string()),
-                         *(pa.nulls(len(p), pa.int64()) if c is None else pa.array(c.astype(np.int64)) for c in found)],
-                        names=names)
-
-    rows = _renumbered(paired.select("passage", "lang", "ranks", "pairs"), "pairs", pairs, "key")
-    return (rows.select("lang", "ranks", "entry", "rank")
-            .mapInArrow(count, ", ".join(f"{c} {'string' if c == 'lang' else 'bigint'}" for c in names))
-            .groupBy(*names[:-1]).agg(F.sum("count").alias("count")))
+        for words in _ranks(batches):
+            at = _adjacent(words, length - 2)
+            slots = _slots(*_named(words, at, length - 1), 8 * len(frequent))
+            part = np.full(len(words), _NONE, dtype="<u4")
+            part[at[frequent[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 == 1]] = 0
+            at = _adjacent(part)
+            numbers = np.unique(np.concatenate([_pairs(words, at), _pairs(words, at + length - 2)]), return_inverse=True)[1]
+            _, counts, place = count_pairs(numbers[:len(at)], numbers[len(at):])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, _named(words, at[place], length)), pa.array(counts)],
+                                             names=["start", "end", "count"])
+
+    return (ranked_passages.mapInArrow(count, "start bigint, end bigint, count bigint")
+            .groupBy("start", "end").agg(F.sum("count").alias("count")))
+
+
+def _by_pair_ranks(longer: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Frequent ``longer`` phrases named by ranks: of their pairs in order (first, second and third, which is null
+    for three words), and of the first and last word (head and tail)."""
+    def ranks(name: str, *more: str) -> DataFrame:
+        return pairs.select(F.col("key").alias(f"_{name}"), F.col("rank").alias(name), *more)
+
+    start, end, none = F.col("start"), F.col("end"), F.lit(_NONE)
+    third_word, fourth_word = F.shiftrightunsigned(end, _RANK_BITS), end.bitwiseAND(none)
+    return (longer.withColumns({
+        "_first": start, "_second": F.shiftleft(start, _RANK_BITS).bitwiseOR(third_word),
+        "_third": F.when(fourth_word != none, end), "head": F.shiftrightunsigned(start, _RANK_BITS),
+        "tail": F.when(fourth_word == none, third_word).otherwise(fourth_word)})
+        .join(ranks("first", "lang"), "_first").join(ranks("second"), "_second").join(ranks("third"), "_third", "left")
+        .select("lang", "first", "second", "third", "head", "tail", "count"))
 
 
 def _score(a: Column, l: Column, r: Column) -> Column:
@@ -253,14 +310,17 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP, word
     cut = stored(passages(docs, words_each))
     frequent = F.col("count") >= least
 
-    def totals(rows: DataFrame, keys: str) -> DataFrame:
-        return (rows.select("lang", F.explode(F.arrays_zip(F.col(keys).alias("key"), F.col("counts").alias("count"))).alias("e"))
-                .groupBy("lang", "e.key").agg(F.sum("e.count").alias("count")).where(frequent))
-
-    words = ranked(totals(cut, "words").where(F.col("key") != "."))
-    paired = stored(word_ranks(cut, words))
-    pairs = ranked(totals(paired, "pairs"))
-    longer = stored(longer_phrases(paired, pairs).where(frequent))
+    words = ranked(cut.select("lang", F.explode(F.arrays_zip(F.col("words").alias("key"), "counts")).alias("e"))
+                   .groupBy("lang", "e.key").agg(F.sum("e.counts").alias("count")).where(frequent & (F.col("key") != ".")))
+    numbered = stored(word_ranks(cut, words))
+    languages = words.select(F.col("rank").alias("head"), "lang")
+    pairs = ranked(pair_totals(numbered).where(frequent)
+                   .withColumn("head", F.shiftrightunsigned("key", _RANK_BITS)).join(languages, "head")
+                   .select("lang", "key", "count"))
+    named = pairs.select(F.col("key").alias("start"), F.lit(-1).cast("bigint").alias("end"))
+    triples = stored(longer_phrases(numbered, bitmap(named), 3).where(frequent))
+    fours = longer_phrases(numbered, bitmap(triples), 4).where(frequent)
+    longer = stored(_by_pair_ranks(triples.unionByName(fours), pairs))
     three, four = longer.where(F.col("third").isNull()), longer.where(F.col("third").isNotNull())
 
     def word(name: str) -> Column:

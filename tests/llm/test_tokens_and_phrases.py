@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from cellwatch.llm import alignment
+from cellwatch.llm import alignment, phrases
 from cellwatch.llm.perfect_hash import PerfectHash
 from cellwatch.llm.phrases import collocations, count_pairs
 from cellwatch.llm.tokens import encoder, rank_file, token_bytes
@@ -170,6 +170,30 @@ def test_collocations_equal_counting_all_phrases(spark, words_each):
     assert len(want) > 200 and sorted(map(tuple, got.collect())) == want
 
 
+def test_passages_are_moved_once_and_small(spark, monkeypatch):
+    """A number takes two bytes among a few thousand words, and longer phrases are counted where the passages lie."""
+    plans, count = [], phrases.longer_phrases
+
+    def seen(*args):
+        plans.append((found := count(*args))._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(phrases, "longer_phrases", seen)
+    docs = spark.createDataFrame([(words(200, 900), "en")] * 9, "text string, lang string")
+    row, = phrases.passages(docs.coalesce(1)).collect()
+    assert len(row["numbers"]) == 2 * sum(row["counts"])
+    assert collocations(docs, least=5).count() > 0
+    assert len(plans) == 2 and all("Join" not in plan and plan.count("Exchange") == 1 for plan in plans)
+
+
+@pytest.mark.parametrize("bits", [8, 64, 1 << 20])
+def test_a_full_bitmap_loses_no_phrase(spark, monkeypatch, bits):
+    monkeypatch.setattr(phrases, "MOST_BITS", bits)
+    rows = [(text, "en") for text in random_texts("ab cd. ", 60)]
+    got = collocations(spark.createDataFrame(rows, "text string, lang string"), least=3, top=50)
+    assert sorted(map(tuple, got.collect())) == plain_collocations(rows, 3, 50)
+
+
 def test_no_texts_have_no_collocations(spark):
     docs = spark.createDataFrame([("a b", "en")], "text string, lang string")
     assert collocations(docs.where("false")).count() == collocations(docs).count() == 0
