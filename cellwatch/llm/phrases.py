@@ -8,9 +8,10 @@ passage's own pairs stand for two words each, so the same counting gives its
 phrases of three words, and then those of four.
 
 A phrase is only as frequent as its parts, so nothing is lost by dropping what has
-rare parts before.  Ranks of words go to the passages by a join.  A bitmap of
+rare parts before.  Tasks look up the ranks of words in a table.  A bitmap of
 hashes, whose size is bounded, tells which shorter phrases may be frequent; rare
-ones that it lets through only make phrases that turn out to be rare.
+ones that it lets through only make phrases that turn out to be rare.  Counts of
+many passages are added up in blocks of packed phrases, which are small to shuffle.
 Counts fall with the rank, so a rank's count is found among the ranks where it
 changes; ``n`` words have at most ``sqrt(2 n)`` different counts.
 """
@@ -18,17 +19,17 @@ changes; ``n`` words have at most ``sqrt(2 n)`` different counts.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..plans.strategy import checked_broadcast
-from ..session import stored
+from ..session import stored, stored_meanwhile
 from .common import load, text_or_empty
 
 LEAST_COUNT = 30
@@ -38,13 +39,19 @@ SCORE_SCALE = 2_000_000
 TOP = 2000
 PASSAGE_WORDS = 1 << 18
 TILE_SIDE = 1 << 10
-# Rows of ranks that are broadcast: some 30 MB.
-SMALL_TABLE = 250_000
+# Frequent words that every task may hold: some 80 MB.
+SMALL_TABLE = 4_000_000
 
 # Bits for each frequent phrase in a bitmap of their hashes, and its most bits (16 MB).
 PHRASE_BITS = 32
 MOST_BITS = 1 << 27
 
+# Counted phrases that a task gathers before it passes them on.
+GATHERED = 1 << 21
+# Counted passages for each block of phrases that is added up at once, and the fewest blocks.
+PASSAGES_EACH = 16
+LEAST_BLOCKS = 1 << 8
+
 _RANK_BITS = 32
 _NONE = (1 << _RANK_BITS) - 1  # rank of rare words and pairs, and of the breaks between pieces
 # Characters that end a piece become full stops, which no word contains; tabs become spaces.
@@ -164,9 +171,35 @@ def _adjacent(ranks: np.ndarray, step: int = 1) -> np.ndarray:
 def word_ranks(cut: DataFrame, words: DataFrame) -> DataFrame:
     """Stored passages as numbers and ``ranks``, which gives each number's rank among the frequent ``words``.
 
-    Most words of a passage are rare, so a table that proves small is broadcast to
-    drop them before the shuffle.
+    Tasks look words up in a table that proves small, so passages stay where they are.
     """
+    if words.count() > SMALL_TABLE:
+        return _joined_ranks(cut, words)
+    table = words.select("lang", "key", "rank").toArrow().combine_chunks().sort_by("lang")
+    keys, rank_of = table["key"].combine_chunks(), table["rank"].to_numpy().astype("<u4")
+    own, start = {}, 0
+    for lang in table["lang"].value_counts().to_pylist():
+        own[lang["values"]] = start, lang["counts"]
+        start += lang["counts"]
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang in batch["lang"].unique():
+                rows = batch.filter(pc.equal(batch["lang"], lang))
+                start, size = own.get(lang.as_py(), (0, 0))
+                place = pc.index_in(rows["words"].flatten(), keys.slice(start, size)).fill_null(-1).to_numpy()
+                ranks = np.full(len(place), _NONE, dtype="<u4")
+                ranks[place >= 0] = rank_of[start + place[place >= 0]]
+                ends = np.cumsum(pc.list_value_length(rows["words"]).to_numpy())
+                yield pa.RecordBatch.from_arrays(
+                    [rows["numbers"], pa.array([r.tobytes() for r in np.split(ranks, ends[:-1])], pa.binary())],
+                    names=["numbers", "ranks"])
+
+    return cut.select("lang", "numbers", "words").mapInArrow(look_up, "numbers binary, ranks binary")
+
+
+def _joined_ranks(cut: DataFrame, words: DataFrame) -> DataFrame:
+    """What ``word_ranks`` returns, by a shuffle of the passages and their words."""
     @F.pandas_udf("binary")
     def of(size: pd.Series, at: pd.Series, rank: pd.Series) -> pd.Series:
         rows = []
@@ -177,9 +210,8 @@ def word_ranks(cut: DataFrame, words: DataFrame) -> DataFrame:
         return pd.Series(rows)
 
     entries = cut.select("passage", "lang", F.posexplode("words").alias("at", "key"))
-    known = checked_broadcast(words.select("lang", "key", F.col("rank").cast("int").alias("rank")), SMALL_TABLE)
-    found = entries.join(known, ["lang", "key"]).groupBy("passage").agg(
-        F.collect_list("at").alias("at"), F.collect_list("rank").alias("rank"))
+    found = entries.join(words.select("lang", "key", F.col("rank").cast("int").alias("rank")), ["lang", "key"]).groupBy(
+        "passage").agg(F.collect_list("at").alias("at"), F.collect_list("rank").alias("rank"))
     return (cut.select("passage", "numbers", F.size("words").alias("size")).join(found, "passage")
             .select("numbers", of("size", "at", "rank").alias("ranks")))
 
@@ -196,16 +228,81 @@ def _pairs(words: np.ndarray, at: np.ndarray) -> np.ndarray:
     return words[at].astype(np.int64) << _RANK_BITS | words[at + 1]
 
 
-def pair_totals(ranked_passages: DataFrame) -> DataFrame:
-    """How often each pair of frequent words follows each other: key, count."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+Counted = tuple[np.ndarray, np.ndarray, np.ndarray]  # start, end and count of phrases
+
+
+def _summed(parts: list[Counted]) -> Counted:
+    """Add up counts of the same phrases, which come out in ascending order."""
+    start, end, counts = map(np.concatenate, zip(*parts))
+    order = np.lexsort((end, start))
+    start, end, counts = start[order], end[order], counts[order]
+    new = np.ones(len(start), dtype=bool)
+    new[1:] = (start[1:] != start[:-1]) | (end[1:] != end[:-1])
+    at = np.flatnonzero(new)
+    return start[at], end[at], np.add.reduceat(counts, at) if len(at) else counts
+
+
+def _packed(start: np.ndarray, end: np.ndarray, counts: np.ndarray) -> bytes:
+    """Ascending phrases in few bytes: steps between first words, the other words and counts, equal bytes side by side."""
+    columns = np.stack([np.diff(start >> _RANK_BITS, prepend=0), start, end >> _RANK_BITS, end, counts]).astype("<u4")
+    return pa.compress(columns.view("u1").reshape(5, -1, 4).transpose(0, 2, 1).tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: pa.Buffer, size: int) -> Counted:
+    """The ``size`` phrases that ``_packed`` gave."""
+    planes = np.frombuffer(pa.decompress(packed, 20 * size, "zstd"), dtype="u1").reshape(5, 4, size)
+    first, second, third, fourth, counts = np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u4")[..., 0].astype(np.int64)
+    return np.cumsum(first) << _RANK_BITS | second, third << _RANK_BITS | fourth, counts
+
+
+def totals(ranked_passages: DataFrame, count: Callable[[np.ndarray], Counted], least: int) -> DataFrame:
+    """Phrases that ``count`` finds ``least`` times or more in all passages: start, end, count.
+
+    Most phrases are rare and there are many, so they are shuffled in packed blocks, dealt by a hash.
+    """
+    blocks = max(LEAST_BLOCKS, 1 << (ranked_passages.count() // PASSAGES_EACH).bit_length())
+
+    def dealt(parts: list[Counted]) -> pa.RecordBatch:
+        found = _summed(parts)
+        block = _slots(*found[:2], blocks)
+        order = np.argsort(block, kind="stable")
+        sizes = np.bincount(block, minlength=blocks)
+        used, ends = np.flatnonzero(sizes), np.cumsum(sizes)
+        packed = [_packed(*(column[order[ends[k] - sizes[k]:ends[k]]] for column in found)) for k in used]
+        return pa.RecordBatch.from_arrays([pa.array(used), pa.array(sizes[used]), pa.array(packed, pa.binary())],
+                                          names=["block", "size", "packed"])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, gathered = [], 0
         for words in _ranks(batches):
-            at = _adjacent(words)
-            keys, counts, _ = count_pairs(words[at], words[at + 1])
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=["key", "count"])
+            parts.append(count(words))
+            gathered += len(parts[-1][0])
+            if gathered >= GATHERED:
+                yield dealt(parts)
+                parts, gathered = [], 0
+        if gathered:
+            yield dealt(parts)
+
+    def add_up(block: pa.Table) -> pa.Table:
+        found = _summed([_unpacked(packed.as_buffer(), size.as_py()) for packed, size in zip(block["packed"], block["size"])])
+        return pa.table([column[found[2] >= least] for column in found], names=["start", "end", "count"])
+
+    return (ranked_passages.mapInArrow(deal, "block bigint, size bigint, packed binary")
+            .groupBy("block").applyInArrow(add_up, "start bigint, end bigint, count bigint"))
 
-    return (ranked_passages.mapInArrow(count, "key bigint, count bigint")
-            .groupBy("key").agg(F.sum("count").alias("count")))
+
+def frequent_pairs(ranked_passages: DataFrame, least: int) -> DataFrame:
+    """Pairs of frequent words that follow each other ``least`` times or more: start, end, count."""
+    def count(words: np.ndarray) -> Counted:
+        at = _adjacent(words)
+        _, counts, place = count_pairs(words[at], words[at + 1])
+        return *_named(words, at[place], 2), counts
+
+    return totals(ranked_passages, count, least)
+
+
+def _pairs(words: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return words[at].astype(np.int64) << _RANK_BITS | words[at + 1]
 
 
 def _named(words: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -238,25 +335,22 @@ def bitmap(phrases: DataFrame) -> np.ndarray:
     return found[:max(bits // 8, 1)]
 
 
-def longer_phrases(ranked_passages: DataFrame, frequent: np.ndarray, length: int) -> DataFrame:
-    """Count phrases of ``length`` words, 3 or 4, whose two parts of one word less are set in the bitmap ``frequent``.
+def longer_phrases(ranked_passages: DataFrame, frequent: np.ndarray, length: int, least: int) -> DataFrame:
+    """Phrases of ``length`` words, 3 or 4, that occur ``least`` times or more: start, end, count.
 
-    Returns start and end, as ``_named`` gives them, and count.
+    Only those are counted whose two parts of one word less are set in the bitmap ``frequent``.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in _ranks(batches):
-            at = _adjacent(words, length - 2)
-            slots = _slots(*_named(words, at, length - 1), 8 * len(frequent))
-            part = np.full(len(words), _NONE, dtype="<u4")
-            part[at[frequent[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 == 1]] = 0
-            at = _adjacent(part)
-            numbers = np.unique(np.concatenate([_pairs(words, at), _pairs(words, at + length - 2)]), return_inverse=True)[1]
-            _, counts, place = count_pairs(numbers[:len(at)], numbers[len(at):])
-            yield pa.RecordBatch.from_arrays([*map(pa.array, _named(words, at[place], length)), pa.array(counts)],
-                                             names=["start", "end", "count"])
+    def count(words: np.ndarray) -> Counted:
+        at = _adjacent(words, length - 2)
+        slots = _slots(*_named(words, at, length - 1), 8 * len(frequent))
+        part = np.full(len(words), _NONE, dtype="<u4")
+        part[at[frequent[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 == 1]] = 0
+        at = _adjacent(part)
+        numbers = np.unique(np.concatenate([_pairs(words, at), _pairs(words, at + length - 2)]), return_inverse=True)[1]
+        _, counts, place = count_pairs(numbers[:len(at)], numbers[len(at):])
+        return *_named(words, at[place], length), counts
 
-    return (ranked_passages.mapInArrow(count, "start bigint, end bigint, count bigint")
-            .groupBy("start", "end").agg(F.sum("count").alias("count")))
+    return totals(ranked_passages, count, least)
 
 
 def _by_pair_ranks(longer: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -307,19 +401,20 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP, word
     language) and score.  Phrases do not pass ``.,;:!?`` or line ends.  Repeated
     rows count again.  An empty table gives no rows.
     """
-    cut = stored(passages(docs, words_each))
-    frequent = F.col("count") >= least
-
-    words = ranked(cut.select("lang", F.explode(F.arrays_zip(F.col("words").alias("key"), "counts")).alias("e"))
-                   .groupBy("lang", "e.key").agg(F.sum("e.counts").alias("count")).where(frequent & (F.col("key") != ".")))
-    numbered = stored(word_ranks(cut, words))
+    with stored_meanwhile(passages(docs, words_each)) as cut:
+        words = ranked(cut.select("lang", F.explode(F.arrays_zip(F.col("words").alias("key"), "counts")).alias("e"))
+                       .groupBy("lang", "e.key").agg(F.sum("e.counts").alias("count"))
+                       .where((F.col("count") >= least) & (F.col("key") != ".")))
+        numbered = stored(word_ranks(cut, words))
+        n = stored(cut.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("bigint"), lambda s, c: s + c)
+                                                 - F.get("counts", F.lit(0))).alias("n")))
     languages = words.select(F.col("rank").alias("head"), "lang")
-    pairs = ranked(pair_totals(numbered).where(frequent)
-                   .withColumn("head", F.shiftrightunsigned("key", _RANK_BITS)).join(languages, "head")
-                   .select("lang", "key", "count"))
+    pairs = ranked(frequent_pairs(numbered, least)
+                   .withColumn("head", F.shiftrightunsigned("start", _RANK_BITS)).join(languages, "head")
+                   .select("lang", F.col("start").alias("key"), "count"))
     named = pairs.select(F.col("key").alias("start"), F.lit(-1).cast("bigint").alias("end"))
-    triples = stored(longer_phrases(numbered, bitmap(named), 3).where(frequent))
-    fours = longer_phrases(numbered, bitmap(triples), 4).where(frequent)
+    triples = stored(longer_phrases(numbered, bitmap(named), 3, least))
+    fours = longer_phrases(numbered, bitmap(triples), 4, least)
     longer = stored(_by_pair_ranks(triples.unionByName(fours), pairs))
     three, four = longer.where(F.col("third").isNull()), longer.where(F.col("third").isNotNull())
 
@@ -355,8 +450,6 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP, word
                   .withColumn("place", F.rank().over(Window.partitionBy("lang").orderBy(*order)))
                   .where(F.col("place") <= top))
     spelt = _spelt(best, words, pairs)
-    n = cut.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("bigint"), lambda s, c: s + c)
-                                      - F.get("counts", F.lit(0))).alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(*order, "phrase"))
     return (spelt.withColumn("rank", place.cast("bigint")).where(F.col("rank") <= top).join(n, "lang")
             .select("lang", "rank", "phrase", F.col("count").alias("a"), "cut.l", "cut.r", "n", "cut.score"))

@@ -7,7 +7,9 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -186,6 +188,38 @@ def test_passages_are_moved_once_and_small(spark, monkeypatch):
     assert len(plans) == 2 and all("Join" not in plan and plan.count("Exchange") == 1 for plan in plans)
 
 
+def test_words_get_their_ranks_where_the_passages_lie(spark):
+    docs = spark.createDataFrame([(words(200, 900), lang) for lang in ("en", "xx", None)], "text string, lang string")
+    cut = phrases.passages(docs).localCheckpoint()
+    known = cut.where("lang != 'xx'").selectExpr("lang", "explode(words) key").where("key < 'n'").withColumn(
+        "rank", F.row_number().over(Window.orderBy("lang", "key")).cast("bigint")).localCheckpoint()
+    found, joined = phrases.word_ranks(cut, known), phrases._joined_ranks(cut, known)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    ranks = [r.tolist() for r in phrases._ranks(found.toArrow().to_batches()) if (r != phrases._NONE).any()]
+    assert len(ranks) == 2 and sorted(ranks) == sorted(r.tolist() for r in phrases._ranks(joined.toArrow().to_batches()))
+
+
+def test_counted_phrases_are_shuffled_in_few_bytes():
+    rng = np.random.default_rng(4)
+    ranks = rng.zipf(1.3, 100_000).clip(max=100_000).astype("<u4")
+    for length, most in ((2, 6), (3, 9), (4, 12)):
+        named = phrases._named(ranks, np.arange(len(ranks) - 4), length)
+        found = phrases._summed([(*named, np.ones(len(ranks) - 4, dtype=np.int64))] * 2)
+        packed = phrases._packed(*found)
+        assert len(packed) < most * len(found[0])
+        back = phrases._unpacked(pa.py_buffer(packed), len(found[0]))
+        assert Counter(dict(zip(zip(*map(np.ndarray.tolist, back[:2])), back[2].tolist()))) == Counter(
+            [*zip(*map(np.ndarray.tolist, named))] * 2)
+
+
+@pytest.mark.parametrize("setting", ["SMALL_TABLE", "GATHERED"])
+def test_large_tables_and_many_blocks_give_the_same_phrases(spark, monkeypatch, setting):
+    monkeypatch.setattr(phrases, setting, 1)
+    rows = [(text, lang) for text in random_texts("ab cd. ", 60) for lang in ("en", None)]
+    got = collocations(spark.createDataFrame(rows, "text string, lang string"), least=3, top=50, words_each=40)
+    assert sorted(map(tuple, got.collect())) == plain_collocations(rows, 3, 50)
+
+
 @pytest.mark.parametrize("bits", [8, 64, 1 << 20])
 def test_a_full_bitmap_loses_no_phrase(spark, monkeypatch, bits):
     monkeypatch.setattr(phrases, "MOST_BITS", bits)
